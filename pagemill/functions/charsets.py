@@ -71,6 +71,9 @@ def is_usable_charset(charset: str) -> Column:
 def decoded(body: str, charset: str) -> Column:
     """The named bytes column as text in each row's own charset, or null if that is unusable.
 
-    The session needs `enable_lenient_decoding`.
+    The session needs `enable_lenient_decoding`. Most pages are valid UTF-8, which is how Spark holds
+    text anyway, so those are only checked and not copied.
     """
-    return F.call_function("decode", F.col(body), F.when(is_usable_charset(charset), F.col(charset)))
+    as_stored = F.expr(f"if(lower(`{charset}`) = 'utf-8', try_validate_utf8(string(`{body}`)), NULL)")
+    usable_name = F.when(is_usable_charset(charset), F.col(charset))
+    return F.coalesce(as_stored, F.call_function("decode", F.col(body), usable_name))

@@ -135,9 +135,14 @@ def period_start(instant: Column, *, seconds: int) -> Column:
     return F.timestamp_seconds(epoch - F.pmod(epoch, F.lit(seconds)))
 
 
+def _utc_clock(instant: Column) -> Column:
+    """What a clock in UTC shows at an instant, as a timestamp without a zone."""
+    return F.timestamp_add("SECOND", F.unix_seconds(instant), F.expr("TIMESTAMP_NTZ '1970-01-01'"))
+
+
 @expression
 def utc_day(instant: Column) -> Column:
-    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
+    return _utc_clock(instant).cast("date")
 
 
 @expression
@@ -154,18 +159,16 @@ def seconds_between(earlier: Column, later: Column) -> Column:
 @expression
 def date_stamp(instant: Column, *, legacy: bool = True) -> Column:
     """An instant in UTC as 14 digits, laid out as LEGACY_STAMP or SORTABLE_STAMP."""
-    day = utc_day(instant)
-    second_of_day = F.pmod(F.unix_seconds(instant), F.lit(SECONDS_PER_DAY))
-    hour = F.floor(second_of_day / 3600)
+    clock = _utc_clock(instant)
     fields = {
-        "month": F.month(day),
-        "day": F.dayofmonth(day),
-        "hour": hour,
-        "clock_hour": (hour + 11) % 12 + 1,
-        "minute": F.floor(second_of_day / 60) % 60,
-        "second": second_of_day % 60,
+        "month": F.month(clock),
+        "day": F.dayofmonth(clock),
+        "hour": F.hour(clock),
+        "clock_hour": (F.hour(clock) + 11) % 12 + 1,
+        "minute": F.minute(clock),
+        "second": F.second(clock),
     }
-    digits = F.year(day).cast("long")
+    digits = F.year(clock).cast("long")
     for name in LEGACY_STAMP if legacy else SORTABLE_STAMP:
         digits = digits * 100 + fields[name]
     return F.lpad(digits.cast("string"), 14, "0")

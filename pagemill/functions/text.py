@@ -9,7 +9,8 @@ from pagemill.functions.base import expression
 
 # A run of two or more ASCII white-space characters, or a single CR or TAB. Both alternatives share
 # their first test because this pattern visits every character of every page.
-_BECOMES_SPACE = r"[\t-\r ](?:[\t-\r ]+|(?<=[\r\t]))"
+_WHITE_SPACE = r"[ \t\n\x0B\f\r]"
+_BECOMES_SPACE = rf"{_WHITE_SPACE}(?:{_WHITE_SPACE}+|(?<=[\r\t]))"
 
 # A line feed without white space beside it. The group is filled unless it is at an end or a tag's edge.
 _LONE_LINE_FEED = r"\n(?<!\s\n)(?!\s)(?:(?<=[^>]\n)(?=([^<])))?"

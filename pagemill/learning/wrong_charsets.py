@@ -17,6 +17,7 @@ from pagemill.functions import charsets
 from pagemill.learning.charset_guess import non_ascii_in_context
 from pagemill.operators.columns import pinned
 from pagemill.operators.extraction import drop_rejects, with_body_text, with_page_key
+from pagemill.sources.framing import GZIP_MAGIC
 
 RIVAL_CHARSETS = ("utf-8", "windows-1252", "iso-8859-15", "windows-1257", "iso-8859-4", "windows-1251", "koi8-r")
 
@@ -58,15 +59,17 @@ def _character_costs(pages: DataFrame) -> np.ndarray:
     totals = texts.mapInArrow(count_kinds, "kind long, count long").groupBy("kind").sum("count").toArrow()
     counts = np.full(_KINDS, 0.01)
     counts[totals[0].to_numpy()] += totals[1].to_numpy()
-    return -np.log(counts / counts.sum()).astype(np.float32)
+    costs = -np.log(counts / counts.sum()).astype(np.float32)
+    # A decoding error can swallow several bytes, so it has to cost more than any one character.
+    costs[_kinds("\N{REPLACEMENT CHARACTER} a\N{REPLACEMENT CHARACTER}")] = 3 * costs.max()
+    return costs
 
 
 def _surprises(texts: Column, costs: np.ndarray) -> Column:
-    """For an array of texts, the total cost of each one's non-ASCII characters; infinite for U+FFFD."""
+    """For an array of texts, the total cost of each one's non-ASCII characters; infinite for a null."""
 
     def surprise(text: str | None) -> float:
-        broken = text is None or "\N{REPLACEMENT CHARACTER}" in text
-        return np.inf if broken else float(costs[_kinds(text)].sum(dtype=np.float64))
+        return np.inf if text is None else float(costs[_kinds(text)].sum(dtype=np.float64))
 
     def score(readings: pa.Array) -> pa.Array:
         return pa.array([[*map(surprise, row.as_py())] for row in readings], pa.list_(pa.float64()))
@@ -77,7 +80,8 @@ def _surprises(texts: Column, costs: np.ndarray) -> Column:
 def find_wrong_charsets(records: DataFrame, rivals: Sequence[str] = RIVAL_CHARSETS) -> DataFrame:
     """Each garbled capture's id, page_key, declared_charset, likely_charset and the kind of evidence."""
     pages = drop_rejects(records)
-    decoded = pinned(with_body_text(pages.where("declared")), "body_text")
+    is_text = F.substring("body", 1, len(GZIP_MAGIC)) != GZIP_MAGIC
+    decoded = pinned(with_body_text(pages.where(F.col("declared") & is_text)), "body_text")
     doubtful = decoded.where("body_text != string(body) AND NOT contains(body_text, '\N{REPLACEMENT CHARACTER}')")
 
     claimed = doubtful.withColumn("claimed", F.lower(charsets.meta_charset("body")))

@@ -21,15 +21,12 @@ def with_http(records: DataFrame) -> DataFrame:
         .withColumn("_kind", http.message_kind("record_content_type", "_head"))
         .withColumn("http_head", F.when(F.isnotnull("_kind"), http.unfolded("_head")))
     )
-    messages = pinned(heads, "_size", "_kind", "http_head").withColumns(
-        {
-            "has_http": F.isnotnull("_kind"),
-            "http_status": F.expr("CASE _kind WHEN 'response' THEN int(substring(http_head, 10, 3)) END"),
-            "body": F.expr("CASE WHEN _kind IS NOT NULL THEN substring(block, _size + 1) END"),
-        }
-    )
-    return with_http_headers(
-        messages.drop("_text_size", "_size", "_head", "_kind"), content_type="Content-Type", http_date="Date"
+    read = with_http_headers(heads, content_type="Content-Type", http_date="Date")
+    return pinned(read, "_size", "_kind", "http_head", "content_type", "http_date").selectExpr(
+        "* EXCEPT (_text_size, _size, _head, _kind)",
+        "_kind IS NOT NULL AS has_http",
+        "if(_kind = 'response', int(substring(http_head, 10, 3)), NULL) AS http_status",
+        "if(_kind IS NULL, NULL, substring(block, _size + 1)) AS body",
     )
 
 

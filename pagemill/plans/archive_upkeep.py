@@ -1,34 +1,57 @@
 """Jobs on the archives themselves: an index of where pages lie, and slimmer copies."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from pagemill.plans.batch import archive_pages
+from pagemill.session import core_count
 from pagemill.sinks.archives import write_warc
-from pagemill.sources.tables import read_parquet
+from pagemill.sources.archives import map_frames
+from pagemill.sources.files import with_location
+from pagemill.sources.framing import ArchiveReader, Frame
+from pagemill.sources.tables import column_names, read_parquet
 
-_INDEX_COLUMNS = {
-    "source_file": "string",
-    "record_index": "long",
-    "page_key": "string",
-    "plain_offset": "long",
-    "plain_length": "long",
-    "stored_offset": "long",
-    "stored_length": "long",
-}
+_INDEX_COLUMNS = (
+    "source_file string, record_index long, page_key string, "
+    "plain_offset long, plain_length long, stored_offset long, stored_length long"
+)
 
 
 def write_offset_index(archives: DataFrame, folder: str) -> None:
     """Write where each page's record lies, before and after decompression, to a new table.
 
     The stored range can be read and decompressed alone. It is null in a gzip file unless the record
-    has a member to itself. Files are sorted by key, so a search by key skips most row groups.
+    has a member to itself. Files are sorted by key, so a search by key skips most of each.
     """
-    index = archive_pages(archives).select(*_INDEX_COLUMNS)
+    index = archive_pages(archives).select(column_names(_INDEX_COLUMNS))
     index.sortWithinPartitions("page_key").write.parquet(folder)
 
 
 def read_offset_index(spark: SparkSession, folder: str) -> DataFrame:
-    return read_parquet(spark, folder, ", ".join(f"{name} {kind}" for name, kind in _INDEX_COLUMNS.items()))
+    return read_parquet(spark, folder, _INDEX_COLUMNS)
+
+
+def _read_entry(stream: pa.NativeFile, entry: dict) -> Iterator[tuple[int, Frame]]:
+    stored = pa.BufferReader(stream.read_at(entry["stored_length"], entry["stored_offset"]))
+    frames = ArchiveReader(stored, plain_offset=entry["plain_offset"]).frames()
+    frame = next(frames, Frame(read_error="indexed range lies beyond the file"))
+    yield entry["record_index"], frame._replace(stored_offset=entry["stored_offset"])
+
+
+def fetch_records(entries: DataFrame, archive_folder: str) -> DataFrame:
+    """The original records behind some rows of the index, reading only their bytes, with indexed_key.
+
+    Entries without a stored range can only be reached by a scan and are left out. If an archive has
+    changed since it was indexed, its entries come back as damaged rows.
+    """
+    reachable = entries.where("stored_offset IS NOT NULL").withColumnsRenamed(
+        {"source_file": "file_path", "page_key": "indexed_key"}
+    )
+    spread = reachable.repartition(core_count(entries.sparkSession), "file_path", "stored_offset")
+    in_file_order = with_location(spread.sortWithinPartitions("file_path", "stored_offset"), archive_folder)
+    return map_frames(in_file_order, _read_entry, carry=["indexed_key"])
 
 
 def repack_pages(archives: DataFrame, folder: str) -> None:

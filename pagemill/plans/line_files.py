@@ -13,6 +13,7 @@ from pagemill.operators.extraction import with_address
 from pagemill.operators.page_lines import good_lines, split_lines, with_written_at
 from pagemill.sinks.page_files import page_line, write_pages
 from pagemill.sinks.tables import current_version, publish_version, read_side_table, write_side_by_side
+from pagemill.sources.page_files import read_lines
 from pagemill.sources.tables import read_parquet
 
 _PAGE_COLUMNS = "out_folder string, written_at timestamp, page_key string, html string"
@@ -55,7 +56,9 @@ def compact_lines(lines: DataFrame, folder: str) -> str:
     first_written = with_written_at(good_lines(lines)).groupBy(page_line().alias("line")).agg(
         F.min("written_at").alias("written_at")
     )
-    daily = first_written.select("line", dates.utc_day("written_at").alias("written_day"))
+    # Readers drop a U+FEFF that opens a file, so a key that starts with one must never come first.
+    line = F.expr(r"if(startswith(line, '\uFEFF'), '\n' || line, line)")
+    daily = first_written.select(line, dates.utc_day("written_at").alias("written_day"))
 
     def write(draft: str) -> None:
         writer = daily.hint("rebalance", "written_day").write.partitionBy("written_day")
@@ -67,11 +70,9 @@ def compact_lines(lines: DataFrame, folder: str) -> str:
 
 def read_compacted(spark: SparkSession, folder: str) -> DataFrame:
     """written_day, page_key and html of the current compacted output."""
-    path = folders.literal(current_version(spark, folder))
-    lines = spark.read.schema("line_text string, written_day date").text(path, lineSep="\n")
-    if not lines.inputFiles():
-        lines = spark.createDataFrame([], lines.schema)
-    return good_lines(lines).drop("line_text")
+    pages = good_lines(read_lines(spark, current_version(spark, folder)))
+    written_day = F.substring_index("out_folder", "=", -1).try_cast("date")
+    return pages.select(written_day.alias("written_day"), "page_key", "html")
 
 
 def convert_lines(lines: DataFrame, folder: str) -> None:

@@ -18,16 +18,17 @@ from pagemill.sinks.page_files import TAB, write_text
 from pagemill.sinks.tables import read_appended
 from pagemill.sources.files import with_location
 from pagemill.sources.page_files import read_lines, read_sequence_files
+from pagemill.sources.tables import column_names
 
-ORDER_COLUMNS = {"file_path": "string", "size_bytes": "long", "decision": "string", "age_seconds": "long"}
+_ORDER_COLUMNS = "file_path string, size_bytes long, decision string, age_seconds long"
 
 
 def _read_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return read_appended(spark, folder, ", ".join(f"{name} {kind}" for name, kind in ORDER_COLUMNS.items()))
+    return read_appended(spark, folder, _ORDER_COLUMNS)
 
 
 def _place_order(decisions: DataFrame, order: str) -> None:
-    folders.publish(decisions.sparkSession, order, decisions.select(*ORDER_COLUMNS).write.parquet)
+    folders.publish(decisions.sparkSession, order, decisions.select(column_names(_ORDER_COLUMNS)).write.parquet)
 
 
 def _carry_out(pages: DataFrame, order: str, output_folder: str, separator: str) -> None:

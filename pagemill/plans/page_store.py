@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pagemill.functions.digests import fingerprint
 from pagemill.operators.history import latest_pages
-from pagemill.sinks.tables import current_version, publish_version
+from pagemill.sinks.tables import current_version, publish_version, read_appended
 from pagemill.sources.tables import TABLE_COLUMNS, read_parquet
 
 _MERGED_COLUMNS = f"{TABLE_COLUMNS['page_store']}, merge_action string"
@@ -59,7 +59,8 @@ def run_upsert(store: DataFrame, records: DataFrame, store_folder: str) -> None:
 
 
 def read_store(spark: SparkSession, store_folder: str) -> DataFrame:
-    return read_parquet(spark, current_version(spark, store_folder), _MERGED_COLUMNS)
+    """The current version of a store; empty if none has been published."""
+    return read_appended(spark, current_version(spark, store_folder), _MERGED_COLUMNS)
 
 
 def compare_with_store(store: DataFrame, records: DataFrame) -> DataFrame:

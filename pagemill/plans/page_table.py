@@ -4,39 +4,21 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pagemill import folders
-from pagemill.operators.extraction import with_html, with_page_key, with_reject_reason
+from pagemill.operators.extraction import judge_records
 from pagemill.operators.http import with_http
 from pagemill.sinks.tables import read_side_table, write_side_by_side
 from pagemill.sources.archives import scan_archives
-from pagemill.sources.tables import read_parquet
+from pagemill.sources.tables import column_names, read_parquet
 
-_PROVENANCE = {
-    "source_file": "string",
-    "record_index": "long",
-    "record_id": "string",
-    "warc_date": "timestamp",
-    "target_uri": "string",
-    "http_status": "int",
-}
-_PAGE_FIELDS = {
-    "page_key": "string",
-    "protocol": "string",
-    "host": "string",
-    "url_path": "string",
-    "url_query": "string",
-    "fetched_at": "timestamp",
-    "charset": "string",
-    "html": "string",
-}
-_REJECT_FIELDS = {"reject_reason": "string", "read_error": "string"}
-
-
-def _columns(fields: dict[str, str]) -> str:
-    return ", ".join(f"{name} {kind}" for name, kind in {**_PROVENANCE, **fields}.items())
-
-
-PAGE_COLUMNS = _columns(_PAGE_FIELDS)
-REJECT_COLUMNS = _columns(_REJECT_FIELDS)
+_PROVENANCE = (
+    "source_file string, record_index long, record_id string, warc_date timestamp, target_uri string, http_status int"
+)
+_PAGE_FIELDS = (
+    "page_key string, protocol string, host string, url_path string, url_query string, "
+    "fetched_at timestamp, charset string, html string"
+)
+PAGE_COLUMNS = f"{_PROVENANCE}, {_PAGE_FIELDS}"
+REJECT_COLUMNS = f"{_PROVENANCE}, reject_reason string, read_error string"
 
 
 def write_page_table(archives: DataFrame, folder: str, legacy: bool = True) -> None:
@@ -46,10 +28,9 @@ def write_page_table(archives: DataFrame, folder: str, legacy: bool = True) -> N
     """
     spark = archives.sparkSession
     folders.require_new(spark, folder)
-    judged = with_html(with_page_key(with_reject_reason(with_http(scan_archives(archives))), legacy), legacy)
-    page_fields = [f"if(reject_reason IS NULL, {name}, NULL) AS {name}" for name in _PAGE_FIELDS]
     scanned = Observation()
-    rows = judged.selectExpr(*_PROVENANCE, *page_fields, *_REJECT_FIELDS)
+    judged = judge_records(with_http(scan_archives(archives)), legacy)
+    rows = judged.select(column_names(f"{REJECT_COLUMNS}, {_PAGE_FIELDS}"))
     counted = rows.observe(scanned, F.count("*").alias("records"))
     write_side_by_side(counted, folder, F.expr("if(reject_reason IS NULL, 'pages', 'rejects')"))
 

@@ -5,25 +5,23 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagemill.operators.extraction import with_html, with_page_key, with_reject_reason
-from pagemill.operators.http import with_http
 from pagemill.operators.page_lines import LONG_SEPARATOR
 from pagemill.plans import archive_upkeep, ingest, page_table
 from pagemill.plans.batch import run_batch
+from pagemill.plans.crawl_tables import write_crawl_tables
 from pagemill.reports import archives as reports
 from pagemill.scratch import scratch_folder
 from pagemill.sinks.archives import unpack_archives
 from pagemill.sources.archives import read_warc
 from pagemill.sources.files import list_files
 from pagemill.sources.page_files import read_lines, read_sequence_files
-from pagemill.sources.salvage import salvage_records
 from pagemill.sources.tables import read_table
 
 # Where the queries that run a job twice end its first run, unless told otherwise.
 FIRST_RUN_UNTIL = datetime(2017, 1, 10, tzinfo=UTC)
 
 
-def unpacked_folder(spark: SparkSession, data_dir: str) -> str:
+def _unpacked_folder(spark: SparkSession, data_dir: str) -> str:
     """A new folder that holds the dataset's archives as files."""
     folder = scratch_folder(spark, "archives")
     unpack_archives(read_table(spark, data_dir, "warc_files"), folder)
@@ -47,19 +45,19 @@ def record_listing(records: DataFrame) -> DataFrame:
 
 def scan_archive_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per record of every archive, and one for the damage that ends a file early."""
-    return record_listing(read_warc(spark, unpacked_folder(spark, data_dir)))
+    return record_listing(read_warc(spark, _unpacked_folder(spark, data_dir)))
 
 
 def batch_archives_to_sequence_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the batch job and return the pairs in its SequenceFiles."""
     output = scratch_folder(spark, "pages")
-    run_batch(spark, unpacked_folder(spark, data_dir), output)
+    run_batch(spark, _unpacked_folder(spark, data_dir), output)
     return read_sequence_files(spark, output)
 
 
 def batch_archives_to_gzip_text(spark: SparkSession, data_dir: str, separator: str = LONG_SEPARATOR) -> DataFrame:
     """Run the batch job with gzip text output and return the lines."""
-    archives, output = unpacked_folder(spark, data_dir), scratch_folder(spark, "pages")
+    archives, output = _unpacked_folder(spark, data_dir), scratch_folder(spark, "pages")
     run_batch(spark, archives, output, file_format="text", separator=separator, compression="gzip")
     return read_lines(spark, output).select("line_text")
 
@@ -67,13 +65,30 @@ def batch_archives_to_gzip_text(spark: SparkSession, data_dir: str, separator: s
 def archives_to_page_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the page and reject tables and return both: one row for every record scanned."""
     output = scratch_folder(spark, "page-table")
-    page_table.write_page_table(list_files(spark, unpacked_folder(spark, data_dir)), output)
+    page_table.write_page_table(list_files(spark, _unpacked_folder(spark, data_dir)), output)
     pages, rejects = page_table.read_pages(spark, output), page_table.read_rejects(spark, output)
     provenance = ("source_file", "record_index", "target_uri", "reject_reason")
     both = pages.unionByName(rejects, allowMissingColumns=True)
     return both.select(*provenance, "page_key", "host", "fetched_at", "charset", "html")
 
 
+def archives_to_crawl_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the archives as the record tables that the reports read, and list the HTTP records."""
+    loaded = scratch_folder(spark, "dataset")
+    write_crawl_tables(read_table(spark, data_dir, "warc_files"), loaded)
+    return read_table(spark, loaded, "http_records").selectExpr(
+        "source_file",
+        "record_index",
+        "warc_date",
+        "target_uri",
+        "has_http",
+        "http_status",
+        "content_type",
+        "http_location",
+        "md5(body) AS body_md5",
+    )
+
+
 def resume_batch_ingest(spark: SparkSession, data_dir: str, first_run_until: datetime = FIRST_RUN_UNTIL) -> DataFrame:
     """Ingest a growing folder in three runs, the last with nothing left to do, and return the ledger."""
     packed = read_table(spark, data_dir, "warc_files")
@@ -98,22 +113,19 @@ def archive_offset_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive_upkeep.read_offset_index(spark, index)
 
 
+def fetch_indexed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index the archives, then fetch the record behind every page key by its byte range alone."""
+    archives, index = _unpacked_folder(spark, data_dir), scratch_folder(spark, "index")
+    archive_upkeep.write_offset_index(list_files(spark, archives), index)
+    fetched = archive_upkeep.fetch_records(archive_upkeep.read_offset_index(spark, index), archives)
+    return fetched.selectExpr(
+        "source_file", "record_index", "indexed_key AS page_key", "record_id", "md5(block) AS block_md5"
+    )
+
+
 def salvage_damaged_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records at and beyond each archive's first damage, with key and text where they give a page."""
-    records = salvage_records(read_table(spark, data_dir, "warc_files"))
-    return with_html(with_page_key(with_reject_reason(with_http(records)))).selectExpr(
-        "source_file",
-        "record_index",
-        "plain_offset",
-        "recovery",
-        "damage",
-        "record_id",
-        "warc_type",
-        "target_uri",
-        "block_bytes",
-        "if(reject_reason IS NULL, page_key, NULL) AS page_key",
-        "if(reject_reason IS NULL, html, NULL) AS html",
-    )
+    return reports.salvaged_pages(read_table(spark, data_dir, "warc_files"))
 
 
 def repeated_archive_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from pagemill.functions import digests, http, text
 from pagemill.operators.columns import pinned
-from pagemill.operators.extraction import with_reject_reason
+from pagemill.operators.extraction import judge_records, with_reject_reason
 from pagemill.operators.http import with_http, with_http_headers
 from pagemill.sources.archives import scan_archives
+from pagemill.sources.salvage import salvage_records
 
 _FILE_VERDICT = """
     CASE
@@ -40,6 +41,13 @@ def file_integrity(archives: DataFrame) -> DataFrame:
     )
 
 
+def salvaged_pages(archives: DataFrame) -> DataFrame:
+    """The records that `salvage_records` recovers, with page_key and html where they give a page."""
+    place = ("source_file", "record_index", "plain_offset", "recovery", "damage")
+    judged = judge_records(with_http(salvage_records(archives)))
+    return judged.select(*place, "record_id", "warc_type", "target_uri", "block_bytes", "page_key", "html")
+
+
 def repeated_records(archives: DataFrame) -> DataFrame:
     """The record ids that occur more than once in archives that have an arrived_at."""
     records = scan_archives(archives, carry=["arrived_at"]).select(

@@ -1,7 +1,7 @@
 """Spark session set-up.
 
-The library works on any classic session. It switches on the two settings that decoding needs by
-itself, and none of its results depend on the session's time zone.
+The library works on any classic session. It makes the few settings it needs by itself, in the
+`enable_*` functions, and none of its results depend on the session's time zone.
 """
 
 from collections.abc import Iterator, Mapping
@@ -37,6 +37,15 @@ def enable_lenient_decoding(spark: SparkSession) -> None:
         spark.conf.set(name, value)
 
 
+def enable_batched_listing(spark: SparkSession) -> None:
+    """Look files and folders up with one task per core, unless the caller has chosen otherwise.
+
+    By default Spark spends a task on each single path, which dominates a micro-batch of small files.
+    """
+    name = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    spark.conf.set(name, spark.conf.get(name, None) or str(core_count(spark)))
+
+
 @contextmanager
 def sql_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, then put the caller's own back."""

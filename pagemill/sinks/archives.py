@@ -1,95 +1,41 @@
-"""Writing web archives from tasks."""
+"""Writing web archives."""
 
-import uuid
 import zlib
-from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagemill import folders
 from pagemill.session import sql_settings
-from pagemill.sources.files import connect
-from pagemill.sources.framing import BLANK_LINE
+from pagemill.sinks.files import write_files
+from pagemill.sources.framing import BLANK_LINE, GZIP_FORMAT
 
-_GZIP_FORMAT = 31
-_DONE = "files long"
 
+def unpack_archives(packed: DataFrame, folder: str) -> None:
+    """Write each row's file_bytes to its file_path under a folder."""
+    write_files(packed.select("file_path", "file_bytes"), folder)
 
-def _write_file(location: str, pieces: Iterable[bytes], drafts: str) -> None:
-    """Write a file among the drafts and move it into place, so that a lost task leaves no torn file."""
-    file_system, path = connect(location)
-    draft = f"{connect(drafts)[1]}/{uuid.uuid4().hex}"
-    with file_system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
-        for piece in pieces:
-            stream.write(piece)
-    file_system.create_dir(path.rpartition("/")[0])
-    file_system.move(draft, path)
 
-
-def _run_writers(rows: DataFrame, folder: str, write_partition) -> int:
-    """Call `write_partition(batches, root, drafts)` in every task and add up the files written."""
-    spark = rows.sparkSession
-    root = folders.qualified(spark, folder)
-    drafts = folders.OwnFolder(spark, root.rpartition("/")[0], "_draft")
-    drafts_path = drafts.path
-    folders.make(spark, root)
-    folders.make(spark, drafts_path)
-
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield pa.record_batch({"files": [write_partition(batches, root, drafts_path)]})
-
-    try:
-        return sum(row.files for row in rows.mapInArrow(run, _DONE).collect())
-    finally:
-        drafts.remove()
-
-
-def unpack_archives(packed: DataFrame, folder: str) -> int:
-    """Write each row's file_bytes to its file_path under a folder, and return the number of files."""
-
-    def write_partition(batches: Iterable[pa.RecordBatch], root: str, drafts: str) -> int:
-        written = 0
-        for batch in batches:
-            for path, content in zip(batch["file_path"].to_pylist(), batch["file_bytes"]):
-                if {"", ".", ".."} & set(path.split("/")):
-                    raise ValueError(f"file_path is not a plain relative path: {path!r}")
-                _write_file(f"{root}/{path}", [content.as_buffer()], drafts)
-                written += 1
-        return written
-
-    return _run_writers(packed.select("file_path", "file_bytes"), folder, write_partition)
+def _gzip_each(records: pa.Array) -> pa.Array:
+    return pa.array([zlib.compress(record.as_buffer(), wbits=GZIP_FORMAT) for record in records], pa.binary())
 
 
 def write_warc(records: DataFrame, folder: str, file_bytes: int = 1 << 30) -> None:
     """Write scanned records, byte for byte, to a new folder of archives of about `file_bytes` each.
 
-    Each record is its own gzip member, so that the archives can be split and indexed.
+    Each record is its own gzip member, so that the archives can be split and indexed. Records are
+    compressed where they are read, and only the compressed bytes are shuffled into files.
     """
     spark = records.sparkSession
     folders.require_new(spark, folder)
-
-    def write_partition(batches: Iterable[pa.RecordBatch], root: str, drafts: str) -> int:
-        members = (member.as_buffer() for batch in batches for member in batch["member"])
-        first = next(members, None)
-        if first is None:
-            return 0
-        name = f"part-{TaskContext.get().partitionId():05d}.warc.gz"
-        _write_file(f"{root}/{name}", (piece for part in ([first], members) for piece in part), drafts)
-        return 1
-
-    @F.arrow_udf("binary")
-    def gzip_member(record: pa.Array) -> pa.Array:
-        return pa.array([zlib.compress(item.as_buffer(), wbits=_GZIP_FORMAT) for item in record], pa.binary())
-
-    members = records.select(gzip_member(F.concat("record_head", "block", F.lit(BLANK_LINE))).alias("member"))
+    member = F.arrow_udf(_gzip_each, "binary")(F.concat("record_head", "block", F.lit(BLANK_LINE)))
+    members = records.select(member.alias("member")).hint("rebalance")
+    pieces = members.selectExpr("format_string('part-%05d.warc.gz', spark_partition_id()) AS name", "member")
     sizing = {
+        "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(file_bytes),
         "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     }
     with sql_settings(spark, sizing):
-        folders.publish(
-            spark, folder, lambda draft: _run_writers(members.hint("rebalance"), draft, write_partition)
-        )
+        folders.publish(spark, folder, lambda draft: write_files(pieces, draft))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagemill import folders
-from pagemill.session import sql_settings
+from pagemill.session import enable_batched_listing, sql_settings
 from pagemill.sources.tables import read_parquet
 
 
@@ -24,6 +24,7 @@ def read_side_table(spark: SparkSession, folder: str, name: str, columns: str) -
 
 def read_appended(spark: SparkSession, folder: str, columns: str) -> DataFrame:
     """All rows published in the subfolders of a table; none if the table isn't there yet."""
+    enable_batched_listing(spark)
     found = [folders.literal(folder)] if folders.exists(spark, folder) else []
     return spark.read.schema(columns).parquet(*found, recursiveFileLookup=True)
 
@@ -42,10 +43,8 @@ def publish_version(spark: SparkSession, folder: str, write: Callable[[str], obj
 
 
 def current_version(spark: SparkSession, folder: str) -> str:
-    number = folders.last_number(spark, folder, "version")
-    if number is None:
-        raise FileNotFoundError(f"no version has been published in {folder}")
-    return folders.numbered(folder, "version", number)
+    """The path of the latest version. Nothing exists there until a first one is published."""
+    return folders.numbered(folder, "version", folders.last_number(spark, folder, "version") or 0)
 
 
 @dataclass(frozen=True)

@@ -117,13 +117,13 @@ def scan_archives(
     carry: columns of `archives` to repeat on each record, which saves a join on a skewed key.
     block_contains: leave out sound records without these bytes. Catalyst can't push a filter into
         Python, so this is how images and the like are kept from crossing into the JVM.
-    keep_empty: give an empty file one row with a null record_index.
+    keep_empty: give a file without content one row with a null record_index.
     """
 
     def read(stream: BinaryIO, span: dict) -> Iterator[tuple[int | None, Frame]]:
-        if keep_empty and stream.size() == 0:
-            yield None, Frame()
         reader = ArchiveReader(stream, span.get("entry_offset", 0), span.get("first_plain_offset", 0))
+        if keep_empty and not span.get("entry_offset") and not reader.fill(1):
+            yield None, Frame()
         frames = islice(reader.frames(), span.get("record_limit"))
         for index, frame in enumerate(frames, span.get("first_index", 0)):
             if frame.block is None or block_contains in frame.block:

@@ -11,13 +11,13 @@ from contextlib import suppress
 from typing import BinaryIO, NamedTuple
 
 GZIP_MAGIC = b"\x1f\x8b"
+GZIP_FORMAT = zlib.MAX_WBITS | 16
 BLANK_LINE = b"\r\n\r\n"
 VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 
 # Larger blocks are stepped over and reported without their bytes: one Spark row can't carry them.
 MAX_BLOCK_BYTES = 1 << 30
 
-_GZIP_FORMAT = 31
 _READ_BYTES = 1 << 20
 # Deflate expands at most about a thousandfold, so small helpings keep memory bounded.
 _INFLATE_BYTES = 1 << 14
@@ -73,7 +73,7 @@ def likely_entries(stream: BinaryIO, start: int, stop: float) -> Iterator[int]:
                 break
             opening = window[match.start() : match.start() + _INFLATE_BYTES]
             with suppress(zlib.error):
-                opening = zlib.decompressobj(_GZIP_FORMAT).decompress(opening, 16) if gzipped else opening
+                opening = zlib.decompressobj(GZIP_FORMAT).decompress(opening, 16) if gzipped else opening
             if VERSION_LINE.match(opening):
                 yield start + match.start()
         if len(window) <= _READ_BYTES:
@@ -91,13 +91,8 @@ class ArchiveReader:
         self.position = plain_offset
         self.failed_member: int | None = None
         self._members: deque[Member] = deque()
-        self.read_from(stored_offset)
-
-    def read_from(self, stored_offset: int) -> None:
-        """Take further bytes from this place in the file."""
-        self.stream.seek(stored_offset)
-        self.failed_member = None
-        chunks = iter(lambda: self.stream.read(_READ_BYTES), b"")
+        stream.seek(stored_offset)
+        chunks = iter(lambda: stream.read(_READ_BYTES), b"")
         self._pieces = self._inflate(chunks, stored_offset) if self.gzipped else chunks
 
     def fill(self, size: int) -> bool:
@@ -184,7 +179,7 @@ class ArchiveReader:
 
     def _inflate(self, chunks: Iterator[bytes], stored: int) -> Iterator[bytes]:
         plain = self.position + len(self.buffer)
-        inflater, plain_start, stored_start = zlib.decompressobj(_GZIP_FORMAT), plain, stored
+        inflater, plain_start, stored_start = zlib.decompressobj(GZIP_FORMAT), plain, stored
         for pending in map(memoryview, chunks):
             while pending:
                 helping = pending[:_INFLATE_BYTES]
@@ -198,7 +193,7 @@ class ArchiveReader:
                 pending, stored, plain = pending[used:], stored + used, plain + len(piece)
                 if inflater.eof:
                     self._members.append(Member(plain_start, plain, stored_start, stored))
-                    inflater, plain_start, stored_start = zlib.decompressobj(_GZIP_FORMAT), plain, stored
+                    inflater, plain_start, stored_start = zlib.decompressobj(GZIP_FORMAT), plain, stored
                 yield piece
         if stored > stored_start:
             self.failed_member = stored_start
@@ -206,7 +201,7 @@ class ArchiveReader:
     def _inflate_up_to_error(self, member_start: int, helping_start: int) -> bytes:
         """What the failed helping gives before its bad byte; zlib drops that along with the error."""
         self.stream.seek(member_start)
-        inflater, recovered = zlib.decompressobj(_GZIP_FORMAT), bytearray()
+        inflater, recovered = zlib.decompressobj(GZIP_FORMAT), bytearray()
         for offset in range(member_start, helping_start, _INFLATE_BYTES):
             inflater.decompress(self.stream.read(min(_INFLATE_BYTES, helping_start - offset)))
         with suppress(zlib.error):

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagemill import folders
+from pagemill.session import enable_batched_listing
 
 
 def read_sequence_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -13,7 +14,8 @@ def read_sequence_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     jvm_spark = spark._jvm.org.apache.spark
     text_class = spark._jvm.java.lang.Class.forName("org.apache.hadoop.io.Text")
-    pattern = folders.literal(folder).replace(",", r"\,")
+    # Outside braces, a comma would separate two paths.
+    pattern = folders.literal(folder).replace(",", r"{\,}")
     writables = spark._jsc.sequenceFile(pattern, text_class, text_class).rdd()
     converter = jvm_spark.api.python.WritableToJavaConverter(None)
     pairs = jvm_spark.api.python.PythonHadoopUtil.convertRDD(writables, converter, converter)
@@ -33,10 +35,12 @@ def _as_lines(text: DataFrame) -> DataFrame:
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """out_folder and line_text of all text files under a folder. Only LF ends a line."""
+    enable_batched_listing(spark)
     return _as_lines(spark.read.text(folders.literal(folder), lineSep="\n", recursiveFileLookup=True))
 
 
 def watch_lines(spark: SparkSession, folder: str) -> DataFrame:
     """`read_lines` as a stream that picks up new subfolders as they appear, however old their files."""
+    enable_batched_listing(spark)
     reader = spark.readStream.option("maxFileAge", "36500d")
     return _as_lines(reader.text(folders.literal(folder), lineSep="\n", recursiveFileLookup=True))

@@ -2,7 +2,6 @@
 
 import math
 from collections.abc import Iterator
-from itertools import count
 from typing import BinaryIO
 
 from pyspark.sql import DataFrame
@@ -60,23 +59,35 @@ def _step_over_damage(reader: ArchiveReader, problem: str) -> Frame | None:
     return frame
 
 
-def _frames_past_damage(stream: BinaryIO, _archive: dict) -> Iterator[tuple[int, Frame]]:
-    reader, indexes, past_damage = ArchiveReader(stream), count(), False
+def _frames_despite_damage(stream: BinaryIO) -> Iterator[Frame | None]:
+    """Every frame of an archive, with None for damage from which no record can be had."""
+    entry, plain_entry = 0, 0
+    reader = ArchiveReader(stream)
     while True:
-        for frame in reader.frames():
-            if frame.read_error:
-                past_damage, frame = True, _step_over_damage(reader, frame.read_error)
-            if frame is not None:
-                index = next(indexes)
-                if past_damage:
-                    yield index, frame
-        if not reader.fill(1):
-            if reader.failed_member is None:
-                return
-            next_member = next(likely_entries(stream, reader.failed_member + 1, math.inf), None)
-            if next_member is None:
+        start = reader.position
+        frame = next(reader.frames(), None)
+        if frame is None:
+            return
+        if frame.read_error and reader.position != start:
+            # The reader has stepped over an outsized block that wasn't there, and must go back.
+            reader = ArchiveReader(stream, entry, plain_entry)
+            reader.discard(start - plain_entry)
+        yield _step_over_damage(reader, frame.read_error) if frame.read_error else frame
+        if frame.read_error and not reader.fill(1) and reader.failed_member is not None:
+            entry, plain_entry = next(likely_entries(stream, reader.failed_member + 1, math.inf), None), reader.position
+            if entry is None:
                 return
-            reader.read_from(next_member)
+            reader = ArchiveReader(stream, entry, plain_entry)
+
+
+def _frames_past_damage(stream: BinaryIO, _archive: dict) -> Iterator[tuple[int, Frame]]:
+    index, past_damage = 0, False
+    for frame in _frames_despite_damage(stream):
+        past_damage = past_damage or frame is None or frame.read_error is not None
+        if frame is not None:
+            if past_damage:
+                yield index, frame
+            index += 1
 
 
 def salvage_records(archives: DataFrame) -> DataFrame:

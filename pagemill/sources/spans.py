@@ -24,6 +24,9 @@ from pagemill.sources.framing import ArchiveReader, likely_entries
 MIN_TASK_BYTES = 32 << 20
 MAX_TASK_BYTES = 1 << 30
 
+# Opening a file takes about as long as reading this much of it.
+_OPEN_COST_BYTES = 256 << 10
+
 # Probing reads a file a second time, which only pays for one that is worth more than this many tasks.
 _CUT_ABOVE_TASKS = 2
 
@@ -114,7 +117,9 @@ def plan_spans(files: DataFrame, task_bytes: int | None = None) -> DataFrame:
     count, total, largest = files.agg(F.count("*"), F.sum("size_bytes"), F.max("size_bytes")).collect()[0]
     if count == 0:
         return spans
-    task_bytes = task_bytes or min(max(total // cores, MIN_TASK_BYTES), MAX_TASK_BYTES)
+    if task_bytes is None:
+        total += count * _OPEN_COST_BYTES
+        task_bytes = min(max(math.ceil(total / cores), MIN_TASK_BYTES), MAX_TASK_BYTES)
     tasks = max(min(count, cores), math.ceil(total / task_bytes))
     if largest > _CUT_ABOVE_TASKS * task_bytes:
         outsized = F.col("size_bytes") > _CUT_ABOVE_TASKS * task_bytes

@@ -33,8 +33,17 @@ _SPREAD_FROM_BYTES = 2 << 20
 _SPREAD_UP_TO_BYTES_PER_CORE = 4 << 20
 
 
+def column_names(columns: str) -> list[str]:
+    """The names in a list of columns like `host string, pages long`."""
+    return [column.split()[0] for column in columns.split(",")]
+
+
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_parquet(spark, f"{data_dir}/{name}.parquet", TABLE_COLUMNS[name])
+    return read_parquet(spark, table_path(data_dir, name), TABLE_COLUMNS[name])
 
 
 def read_parquet(spark: SparkSession, path: str, columns: str) -> DataFrame:
@@ -49,7 +58,7 @@ def read_for_decoding(spark: SparkSession, data_dir: str) -> DataFrame:
     over the cores. A table large enough to occupy them by its own splits is never shuffled.
     """
     records, cores = read_table(spark, data_dir, "http_records"), core_count(spark)
-    size = folders.size_of(spark, f"{data_dir}/http_records.parquet")
+    size = folders.size_of(spark, table_path(data_dir, "http_records"))
     if _SPREAD_FROM_BYTES <= size < cores * _SPREAD_UP_TO_BYTES_PER_CORE:
         return records.repartition(cores, "capture_id")
     return records

@@ -5,7 +5,6 @@ session windows and stream joins hold everything as state. These jobs keep their
 instead, in a form that lets each micro-batch touch only a small part of it.
 """
 
-from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,12 +16,14 @@ from pagemill.functions import dates
 from pagemill.operators.columns import pinned
 from pagemill.operators.extraction import with_host_name, with_reject_reason
 from pagemill.sinks.tables import MergedTable, read_appended
-from pagemill.streaming.runner import DEFAULT_INTERVAL, append_batch, start_batches
+from pagemill.streaming.runner import DEFAULT_INTERVAL, append_batch, cached, start_batches
 
 VISIT_GAP_SECONDS = 1800
 MAX_WAIT_SECONDS = 600
 
-_MESSAGE_COLUMNS = "record_no long, is_request boolean, response_id string, warc_date timestamp, target_uri string, day date"
+_MESSAGE_COLUMNS = (
+    "record_no long, is_request boolean, response_id string, warc_date timestamp, target_uri string, day int"
+)
 _PAIR_COLUMNS = "request_no long, response_no long, wait_seconds long"
 
 
@@ -64,13 +65,26 @@ def start_host_visits(
 
 
 def _matches(requests: DataFrame, responses: DataFrame) -> DataFrame:
-    asked = requests.where("is_request").selectExpr("response_id", "record_no AS request_no", "warc_date AS asked_at")
+    """Pair by id and time. Both are in the join key, so an id that is reused isn't paired all with all.
+
+    Time is cut into periods of twice the longest wait. A request's partners lie in two of them.
+    """
+
+    def period(shift: int) -> str:
+        return f"floor((unix_seconds(warc_date) + {shift}) / {2 * MAX_WAIT_SECONDS})"
+
+    asked = requests.where("is_request").selectExpr(
+        "response_id",
+        f"explode(array({period(-MAX_WAIT_SECONDS)}, {period(MAX_WAIT_SECONDS)})) AS period",
+        "record_no AS request_no",
+        "warc_date AS asked_at",
+    )
     answered = responses.where("NOT is_request").selectExpr(
-        "response_id", "record_no AS response_no", "warc_date AS answered_at"
+        "response_id", f"{period(0)} AS period", "record_no AS response_no", "warc_date AS answered_at"
     )
     in_time = F.abs(dates.micros_between("asked_at", "answered_at")) <= MAX_WAIT_SECONDS * 1_000_000
     wait = dates.seconds_between("asked_at", "answered_at").alias("wait_seconds")
-    return asked.join(answered, "response_id").where(in_time).select("request_no", "response_no", wait)
+    return asked.join(answered, ["response_id", "period"]).where(in_time).select("request_no", "response_no", wait)
 
 
 def _pair_batch(spark: SparkSession, folder: str, batch: DataFrame, batch_id: int) -> None:
@@ -81,17 +95,14 @@ def _pair_batch(spark: SparkSession, folder: str, batch: DataFrame, batch_id: in
     where adaptive execution splits an id that a great many requests name.
     """
     messages = f"{folder}/messages"
-    batch.persist()
-    try:
+    with cached(batch):
         days = {row.day for row in batch.select("day").distinct().collect()}
-        near_days = {day + timedelta(days=shift) for day in days - {None} for shift in (-1, 0, 1)}
+        near_days = {day + shift for day in days - {None} for shift in (-1, 0, 1)}
         is_near = F.col("day").isin(*near_days) | (F.isnull("day") & F.lit(None in days))
         stored = read_appended(spark, messages, f"{_MESSAGE_COLUMNS}, batch_id long")
         earlier = stored.where(is_near & (F.col("batch_id") < batch_id)).drop("batch_id")
         unseen = batch.distinct().join(earlier, "record_no", "left_anti").sortWithinPartitions("day")
         append_batch(unseen.withColumn("batch_id", F.lit(batch_id).cast("long")), messages, batch_id)
-    finally:
-        batch.unpersist()
     new = read_appended(spark, folders.numbered(messages, "batch", batch_id), _MESSAGE_COLUMNS)
     append_batch(_matches(new, earlier.union(new)).union(_matches(earlier, new)), f"{folder}/pairs", batch_id)
 
@@ -104,7 +115,7 @@ def start_request_pairing(records: DataFrame, folder: str, interval: str | None
         F.expr("if(warc_type = 'request', concurrent_to, record_id) AS response_id"),
         "warc_date",
         F.expr("if(warc_type = 'request', target_uri, NULL) AS target_uri"),
-        dates.utc_day("warc_date").alias("day"),
+        F.unix_date(dates.utc_day("warc_date")).alias("day"),
     )
     return start_batches(messages, partial(_pair_batch, records.sparkSession, folder), folder, interval)
 

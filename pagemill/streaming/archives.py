@@ -16,22 +16,17 @@ from pagemill.plans.page_folders import write_micro_batch
 from pagemill.sinks.page_files import TAB
 from pagemill.sinks.tables import MergedTable, read_appended
 from pagemill.sources.archives import RECORD_HEADERS, scan_archives
+from pagemill.sources.tables import column_names
 from pagemill.streaming.arrivals import taken_archives, watch_archives
-from pagemill.streaming.runner import DEFAULT_INTERVAL, append_batch, start_batches
+from pagemill.streaming.runner import DEFAULT_INTERVAL, append_batch, cached, start_batches
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 _MICROSECOND = timedelta(microseconds=1)
 
-_RECORD_COLUMNS = {
-    "source_file": "string",
-    "record_index": "long",
-    **dict.fromkeys(RECORD_HEADERS, "string"),
-    "warc_date": "timestamp",
-    "block": "binary",
-    "block_bytes": "long",
-    "damaged": "boolean",
-    "read_error": "string",
-}
+_RECORD_COLUMNS = (
+    f"source_file string, record_index long, {', '.join(f'{name} string' for name in RECORD_HEADERS)}, "
+    "warc_date timestamp, block binary, block_bytes long, damaged boolean, read_error string"
+)
 
 
 def _first_start(spark: SparkSession, output_folder: str, start: datetime) -> datetime:
@@ -87,13 +82,14 @@ def start_record_table(arrivals: DataFrame, folder: str, interval: str | None =
     """Append all records of every finished archive, whatever its age, to a table with their blocks."""
 
     def append(archives: DataFrame, batch_id: int) -> bool:
-        return append_batch(scan_archives(archives).select(*_RECORD_COLUMNS), folder, batch_id)
+        with cached(archives):
+            return append_batch(scan_archives(archives).select(column_names(_RECORD_COLUMNS)), folder, batch_id)
 
     return start_batches(taken_archives(arrivals, Admission(max_age=None)), append, folder, interval)
 
 
 def read_record_table(spark: SparkSession, folder: str) -> DataFrame:
-    return read_appended(spark, folder, ", ".join(f"{name} {kind}" for name, kind in _RECORD_COLUMNS.items()))
+    return read_appended(spark, folder, _RECORD_COLUMNS)
 
 
 def _volume_table(spark: SparkSession, folder: str) -> MergedTable:
@@ -117,9 +113,11 @@ def start_volume_monitor(
     table = _volume_table(arrivals.sparkSession, folder)
 
     def merge(archives: DataFrame, batch_id: int) -> bool:
-        files = archives.selectExpr("interval_start", "1L AS files", "size_bytes AS input_bytes", "0L AS pages")
-        pages = archive_pages(archives, carry=["interval_start"]).selectExpr("interval_start", "0L", "0L", "1L")
-        return table.merge(files.union(pages), batch_id)
+        with cached(archives):
+            files = archives.selectExpr("interval_start", "1L", "size_bytes", "0L")
+            pages = archive_pages(archives, carry=["interval_start"])
+            both = files.union(pages.selectExpr("interval_start", "0L", "0L", "1L"))
+            return table.merge(both.toDF("interval_start", "files", "input_bytes", "pages"), batch_id)
 
     period = dates.period_start("arrived_at", seconds=period_seconds)
     taken = taken_archives(arrivals, admission).withColumn("interval_start", period)

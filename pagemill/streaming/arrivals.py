@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from pagemill import folders
 from pagemill.operators.admission import Admission
+from pagemill.session import enable_batched_listing
 from pagemill.sources.archives import scan_archives
 from pagemill.sources.files import with_location
 
@@ -23,6 +24,7 @@ def _listed_files(spark: SparkSession, folder: str) -> DataFrame:
 
     The source's own age limit drops files silently, so it is lifted and age is left to `Admission`.
     """
+    enable_batched_listing(spark)
     root = folders.qualified(spark, folder)
     reader = spark.readStream.format("binaryFile").schema(_FILE_SOURCE_COLUMNS)
     files = reader.load(folders.literal(root), recursiveFileLookup=True, maxFileAge="36500d")

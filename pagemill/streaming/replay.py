@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pagemill import folders
 from pagemill.scratch import scratch_folder
 from pagemill.sinks.archives import unpack_archives
+from pagemill.sinks.files import write_files
 from pagemill.sources.page_files import watch_lines
 from pagemill.streaming.arrivals import watch_archives
 
@@ -54,10 +55,13 @@ def replay_lines(lines: DataFrame, clock: str, job: Job, deliveries: int = 2) ->
     """Like `replay_table` for stored output lines, which reappear as folders of text files."""
     spark = lines.sparkSession
     waiting, inbox = scratch_folder(spark, "waiting"), _new_inbox(spark)
-    # A stored line with a line feed in it is broken, and must not come back as two good ones.
-    one_line = F.expr(r"replace(line_text, '\n', '\r')")
-    texts = _with_delivery(lines, clock, deliveries).select("delivery", "out_folder", one_line)
-    texts.hint("rebalance", "out_folder").write.partitionBy("delivery", "out_folder").text(waiting, lineSep="\n")
+    by_folder = _with_delivery(lines, clock, deliveries).hint("rebalance", "out_folder")
+    pieces = by_folder.sortWithinPartitions("delivery", "out_folder").selectExpr(
+        "printf('delivery=%d/out_folder=%s/part-%05d', delivery, url_encode(out_folder), spark_partition_id()) AS path",
+        # A stored line with a line feed in it is broken, and must not come back as two good ones.
+        r"binary(replace(coalesce(line_text, ''), '\n', '\r') || '\n') AS line",
+    )
+    write_files(pieces, waiting)
     _deliver_in_turn(spark, waiting, inbox, watch_lines(spark, inbox), job)
 
 

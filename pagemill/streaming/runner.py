@@ -1,14 +1,16 @@
 """Starting streaming queries with the settings and the replay-safe sinks that all jobs share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from pagemill import folders
-from pagemill.session import core_count, sql_settings
+from pagemill.session import sql_settings
 from pagemill.sinks.tables import MergedTable
+from pagemill.sources.tables import column_names
 
 DEFAULT_INTERVAL = "10 seconds"
 
@@ -21,17 +23,13 @@ _LARGE_STATE = {
 }
 
 
-def _start(
-    spark: SparkSession, writer: DataStreamWriter, folder: str, interval: str | None, large_state: bool
-) -> StreamingQuery:
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    settings = {
-        # By default Spark spends a task on looking up each single file of a micro-batch.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(core_count(spark)),
-        **(_LARGE_STATE if large_state else {}),
-    }
-    with sql_settings(spark, settings):
-        return writer.option("checkpointLocation", f"{folder}/_checkpoint").trigger(**trigger).start()
+@contextmanager
+def cached(batch: DataFrame) -> Iterator[DataFrame]:
+    """Keep a micro-batch at hand for a handler that reads it more than once."""
+    try:
+        yield batch.persist()
+    finally:
+        batch.unpersist()
 
 
 def start_batches(
@@ -52,8 +50,10 @@ def start_batches(
         if handle(batch, batch_id) is False:
             batch.write.format("noop").mode("append").save()
 
-    writer = rows.writeStream.outputMode(mode).foreachBatch(handle_or_drain)
-    return _start(rows.sparkSession, writer, folder, interval, large_state)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    writer = rows.writeStream.outputMode(mode).foreachBatch(handle_or_drain).trigger(**trigger)
+    with sql_settings(rows.sparkSession, _LARGE_STATE if large_state else {}):
+        return writer.start(checkpointLocation=f"{folder}/_checkpoint")
 
 
 def append_batch(rows: DataFrame, folder: str, batch_id: int) -> bool:
@@ -63,7 +63,7 @@ def append_batch(rows: DataFrame, folder: str, batch_id: int) -> bool:
 
 def totals_table(spark: SparkSession, folder: str, key_columns: str, value_columns: str) -> MergedTable:
     """The table behind `start_totals`: for each key, the values of the last micro-batch to report it."""
-    keys, values = ([column.split()[0] for column in part.split(",")] for part in (key_columns, value_columns))
+    keys, values = column_names(key_columns), column_names(value_columns)
 
     def latest(rows: DataFrame) -> DataFrame:
         newest = rows.groupBy(*keys).agg(F.max(F.struct("batch_id", *values)).alias("newest"))

@@ -162,6 +162,17 @@ def archive_offset_index(data):
     ]
 
 
+def fetch_indexed_records(data):
+    pages = [page for file in data.files for page in file.pages if page.stored_range != (None, None)]
+    return [(r.source_file, r.record_index, r.page_key, r.record_id, md5(r.block)) for r in pages]
+
+
+def archives_to_crawl_tables(data):
+    records = [r for file in data.files for r in file.records]
+    rows = columns(records, "source_file record_index warc_date target_uri has_http http_status content_type")
+    return [(*row, rules.header(r, "location"), md5(r.body)) for r, row in zip(records, rows)]
+
+
 def repeated_archive_records(data):
     arrivals = {file.file_path: file.arrived_at for file in data.files}
     for record_id, copies in groups([r for file in data.files for r in file.records], "record_id"):
@@ -444,7 +455,8 @@ def charset_census(data):
     with_body = [r for r in data.captures if r.selected and r.body is not None]
     for name, rows in groups(with_body, lambda r: r.charset.lower()):
         replaced = sum("�" in (r.body_text or "") for r in rows)
-        yield name, rules.is_usable(name), len(rows), sum(not r.declared for r in rows), replaced
+        usable = any(rules.is_usable(r.charset) for r in rows)
+        yield name, usable, len(rows), sum(not r.declared for r in rows), replaced
 
 
 def key_collisions(data):

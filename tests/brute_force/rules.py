@@ -94,6 +94,7 @@ def archive_records(path, stored):
                 record_index=len(records),
                 record_id=headers.get(b"warc-record-id"),
                 warc_type=headers.get(b"warc-type"),
+                warc_date=datetime.fromisoformat(headers[b"warc-date"]) if b"warc-date" in headers else None,
                 target_uri=headers.get(b"warc-target-uri"),
                 record_content_type=headers.get(b"content-type"),
                 block=block,

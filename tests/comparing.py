@@ -1,18 +1,26 @@
 """Comparing results as multisets of rows."""
 
 from collections import Counter
+from pathlib import Path
+
+from pyspark.sql import DataFrame
 
 
 def table_rows(table):
     return list(zip(*(column.to_pylist() for column in table.columns)))
 
 
-def rows_of(frame):
-    """A DataFrame's rows as tuples, with timestamps that know their zone."""
-    return table_rows(frame.toArrow())
+def rows_of(result):
+    """The rows of a DataFrame or an Arrow table as tuples, with timestamps that know their zone."""
+    return table_rows(result.toArrow() if isinstance(result, DataFrame) else result)
 
 
-def assert_same_rows(frame, expected):
-    got, wanted = Counter(rows_of(frame)), Counter(map(tuple, expected))
+def assert_same_rows(result, expected):
+    got, wanted = Counter(rows_of(result)), Counter(map(tuple, expected))
     surplus, missing = (sorted(repr(row)[:400] for row in rows) for rows in (got - wanted, wanted - got))
     assert not surplus and not missing, f"{len(surplus)} surplus: {surplus[:4]}\n{len(missing)} missing: {missing[:4]}"
+
+
+def snapshot(folder, pattern="**/*"):
+    """The content of the files under a folder, by relative path."""
+    return {str(path.relative_to(folder)): path.read_bytes() for path in Path(folder).glob(pattern) if path.is_file()}

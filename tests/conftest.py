@@ -4,6 +4,8 @@ from pathlib import Path
 import pytest
 
 from pagemill.session import build_session
+from tests.awkward_crawl import write_awkward_crawl
+from tests.builders import write_dataset
 
 
 @pytest.fixture(scope="session")
@@ -32,3 +34,13 @@ def spark(tmp_path_factory):
 def data_root():
     """The folder that holds the sample datasets sf0.001, sf0.01 and sf0.1."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def datasets(data_root, tmp_path_factory):
+    """Dataset folders by name: a realistic sample, one of edge cases only, and one without rows."""
+    return {
+        "sample": str(data_root / "sf0.01"),
+        "awkward": write_awkward_crawl(tmp_path_factory.mktemp("awkward")),
+        "empty": write_dataset(tmp_path_factory.mktemp("empty")),
+    }
