@@ -4,7 +4,7 @@ import argparse
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from pagemill import folders
 from pagemill.operators.admission import Admission
@@ -118,8 +118,7 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query on a crawl dataset and write its result as Parquet."""
     folders.require_new(spark, args.output)
-    result: DataFrame = all_queries()[args.name](spark, args.input)
-    result.write.parquet(args.output)
+    all_queries()[args.name](spark, args.input).write.parquet(args.output)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -162,7 +161,8 @@ def build_parser() -> argparse.ArgumentParser:
     add("convert", _convert)
     add("reconcile", _reconcile).add_argument("--stream-output", required=True, help="the stream's output folder")
     add("merge", _merge)
-    add("query", _query).add_argument("--name", required=True, choices=all_queries(), metavar="NAME", help="%(choices)s")
+    query = add("query", _query)
+    query.add_argument("--name", required=True, choices=all_queries(), metavar="NAME", help="%(choices)s")
     return parser
 
 

@@ -60,6 +60,6 @@ def forecast_changes(records: DataFrame, cutoff: datetime) -> DataFrame:
         cases.selectExpr("capture_id", "warc_date", "changed AS label", f"array({', '.join(_FEATURES)}) AS values")
     )
     forecasts = predict_after(examples.withColumn("features", array_to_vector("values")), cutoff, penalty=3e-3)
-    return forecasts.selectExpr(
-        "capture_id", "label AS changed", "coalesce(if(predicted, confidence, 1 - confidence), 0.5) AS probability"
-    )
+    # Further digits would only show the order in which the tasks' sums were added up.
+    probability = "round(coalesce(if(predicted, confidence, 1 - confidence), 0.5), 5) AS probability"
+    return forecasts.selectExpr("capture_id", "label AS changed", probability)

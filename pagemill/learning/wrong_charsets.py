@@ -103,5 +103,5 @@ def find_wrong_charsets(records: DataFrame, rivals: Sequence[str] = RIVAL_CHARSE
         F.when(is_contestable & (claimed_cost + _LEAD_OF_CLAIMED < own_cost), finding(F.col("claimed"), "meta_tag")),
         F.when(is_contestable & (best_cost + _LEAD_OF_OTHERS < own_cost), finding(best_rival, "character_use")),
     )
-    found = pinned(scored.withColumn("verdict", verdict), "verdict").where("verdict IS NOT NULL")
-    return with_page_key(found).selectExpr("capture_id", "page_key", "charset AS declared_charset", "verdict.*").distinct()
+    found = with_page_key(pinned(scored.withColumn("verdict", verdict), "verdict").where("verdict IS NOT NULL"))
+    return found.selectExpr("capture_id", "page_key", "charset AS declared_charset", "verdict.*").distinct()

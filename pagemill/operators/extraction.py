@@ -118,7 +118,7 @@ def with_reject_reason(records: DataFrame) -> DataFrame:
     return with_charset(records).withColumn("reject_reason", F.coalesce(*failures))
 
 
-def judge_records(records: DataFrame, legacy: bool = True) -> DataFrame:
+def assess_records(records: DataFrame, legacy: bool = True) -> DataFrame:
     """Every record, with either a reject_reason or the columns that `extract_pages` gives its page."""
     extracted = with_html(with_page_key(with_reject_reason(records), legacy), legacy)
     added = [name for name in extracted.columns if name not in {*records.columns, "reject_reason"}]

@@ -1,4 +1,4 @@
-"""Graph algorithms as repeated joins.
+"""Following paths through a graph by repeated joins.
 
 Each pass ends in a scratch table, which cuts the lineage, survives lost executors and gives Spark true
 sizes to choose joins by. Hubs are met in two ways: every aggregate combines before its shuffle, and
@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 
 from pagemill.scratch import ScratchTable, materialize
 
-_RANK_STEPS_PER_PASS = 6
-
 
 def follow_pointers(pointers: DataFrame) -> DataFrame:
     """Where each chain of (node, target) pointers ends: node, last and hops, both null in a loop.
@@ -133,51 +131,3 @@ def distances_from_starts(steps: DataFrame) -> DataFrame:
         )
         previous.drop()
     return state.rows.select("node", "depth", "start")
-
-
-def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
-    """node and score for edges of source, target and a positive weight. Scores sum to 1.
-
-    A node without edges shares its score among all nodes. Iteration stops once the scores' total
-    error is provably below `tolerance`. That share and the scale are only renewed between passes,
-    which lets several steps run as one query and doesn't move the fixed point.
-    """
-    stored = materialize(edges.toDF("source", "target", "weight"))
-    ends = stored.selectExpr("inline(array(struct(source AS node, weight), struct(target AS node, 0 AS weight)))")
-    nodes = ScratchTable(
-        ends.groupBy("node").agg(F.sum("weight").alias("outflow")), dead_ends=F.expr("count_if(outflow = 0)")
-    )
-    scores = nodes.rows.select("node", F.lit(1 / max(nodes.count, 1)).alias("score"))
-    if not nodes.count:
-        return scores
-
-    # A loop without a share keeps each node in the result and hands its last score to the next step.
-    loops = nodes.rows.selectExpr("node", "node AS target", "0D AS share", "outflow = 0 AS dead_end")
-    shares = stored.withColumnRenamed("source", "node").join(nodes.rows, "node")
-    flows = materialize(loops.union(shares.selectExpr("node", "target", "weight / outflow", "NULL")))
-
-    stranded, state = nodes.totals["dead_ends"] / nodes.count, None
-    while True:
-        base = (1 - damping + damping * stranded) / nodes.count
-        step = [
-            F.expr(f"{base!r}D + {damping!r}D * sum(share * score) AS score"),
-            F.expr("max(if(dead_end IS NULL, NULL, score)) AS before"),
-            F.expr("max(dead_end) AS dead_end"),
-        ]
-        for _ in range(_RANK_STEPS_PER_PASS):
-            spread = flows.join(scores.select("node", "score"), "node")
-            scores = spread.groupBy(F.expr("target AS node")).agg(*step)
-        previous = state
-        state = ScratchTable(
-            scores,
-            total=F.sum("score"),
-            stranded=F.expr("sum(if(dead_end, score, 0))"),
-            moved=F.expr("sum(abs(score - before))"),
-        )
-        if previous:
-            previous.drop()
-        total = state.totals["total"]
-        scores = state.rows.select("node", (F.col("score") / total).alias("score"))
-        stranded = state.totals["stranded"] / total
-        if 2 * state.totals["moved"] * damping / (1 - damping) <= tolerance * total:
-            return scores

@@ -27,7 +27,7 @@ def latest_pages(records: DataFrame, as_of: datetime | None = None) -> DataFrame
     return with_html(first_per_group(candidates, "address", newest_first)).drop("body", "body_text", "usable")
 
 
-def capture_histories(records: DataFrame, clock: str, slices: int | None = None) -> Histories:
+def capture_histories(records: DataFrame, clock: str) -> Histories:
     """Each address's successful, non-empty captures in order of `clock`, then capture_id.
 
     Texts are reduced to html_md5 before anything is shuffled. changed tells whether a capture's text
@@ -39,16 +39,16 @@ def capture_histories(records: DataFrame, clock: str, slices: int | None = None)
         "address", "capture_id", clock, F.md5("html").alias("html_md5"), fingerprint("html").alias("text")
     )
     return (
-        Histories.of(captures.distinct(), "address", [clock, "capture_id"], slices)
+        Histories.of(captures.distinct(), "address", [clock, "capture_id"])
         .with_previous(previous_text="text", previous_at=clock)
         .with_columns(changed=F.expr("text != previous_text"))
     )
 
 
-def version_history(records: DataFrame, slices: int | None = None) -> DataFrame:
+def version_history(records: DataFrame) -> DataFrame:
     """One row for each run of equal captures: version_no, html_md5, captures, valid_from and valid_to."""
     numbered = (
-        capture_histories(records, "fetched_at", slices)
+        capture_histories(records, "fetched_at")
         .with_columns(opens_version=F.expr("bigint(coalesce(changed, true))"))
         .with_running_sums(version_no="opens_version")
         .to_frame()

@@ -31,12 +31,12 @@ def split_lines(lines: DataFrame) -> DataFrame:
     line_text is cut at its first TAB or, if it has none, at the first LONG_SEPARATOR.
     """
     separator = F.when(F.contains("line_text", F.lit("\t")), "\t").otherwise(LONG_SEPARATOR)
-    judged = (
+    assessed = (
         lines.withColumn("_separator", separator)
         .withColumn("_key", F.expr("substring_index(line_text, _separator, 1)"))
         .withColumn("problem", F.expr(_PROBLEM))
     )
-    return pinned(judged, "_separator", "_key", "problem").selectExpr(
+    return pinned(assessed, "_separator", "_key", "problem").selectExpr(
         "* EXCEPT (_separator, _key)",
         "if(problem IS NULL, _key, NULL) AS page_key",
         "if(problem IS NULL, substring(line_text, length(_key) + length(_separator) + 1), NULL) AS html",

@@ -21,9 +21,12 @@ from pagemill.operators.extraction import (
 )
 from pagemill.operators.grouping import first_per_group, lookup
 from pagemill.operators.http import with_http, with_http_headers
-from pagemill.scratch import materialize
+from pagemill.scratch import ScratchTable
 from pagemill.sources.framing import GZIP_MAGIC, MAX_BLOCK_BYTES
 
+# Eight bytes each.
+_MAX_BROADCAST_HASHES = 2_000_000
+
 _CHUNK_SIZE_LINE = re.compile(rb"([0-9A-Fa-f]+)(?:;.*?)?\r\n", re.DOTALL)
 
 _WRAPPING = """
@@ -76,13 +79,13 @@ def unwrap_bodies(messages: DataFrame) -> DataFrame:
     that need it are handed to Python.
     """
     stated = with_http_headers(messages, transfer="Transfer-Encoding", coding="Content-Encoding")
-    judged = stated.withColumns(
+    assessed = stated.withColumns(
         {name: F.expr(f"nullif(lower({name}), 'identity')") for name in ("transfer", "coding")}
     ).withColumn("outcome", F.expr(_WRAPPING))
     unwrapped = F.arrow_udf(_unwrap, "binary")(
         F.expr("if(outcome = 'wrapped', body, NULL)"), F.isnotnull("transfer"), F.isnotnull("coding")
     )
-    return judged.withColumn("unwrapped", unwrapped).selectExpr(
+    return assessed.withColumn("unwrapped", unwrapped).selectExpr(
         "* EXCEPT (body, outcome, unwrapped, transfer, coding)",
         "if(outcome = 'plain', body, unwrapped) AS body",
         "if(outcome = 'wrapped', if(unwrapped IS NULL, 'broken', 'unwrapped'), outcome) AS outcome",
@@ -96,14 +99,18 @@ def revisited_pages(records: DataFrame) -> DataFrame:
     several such responses give a page, the least record_no is used, and if none does, nulls.
     """
     revisits = keyed_records(with_http(records.where("warc_type = 'revisit'")))
-    wanted = materialize(revisits.selectExpr("record_no", "page_key", "refers_to AS record_id").distinct())
-    responses = drop_rejects(with_http(records.where("warc_type = 'response'")))
-    earliest = first_per_group(
-        responses.select("record_id", "record_no", "charset", "body"), "record_id", ["record_no"]
-    )
-    referred_to = earliest.join(wanted.select("record_id").distinct(), "record_id", "left_semi")
-    originals = with_html(referred_to).selectExpr("record_id", "record_no AS original_no", "html")
-    return lookup(wanted, originals, "record_id", spread_by="record_no").drop("record_id")
+    wanted = ScratchTable(revisits.selectExpr("record_no", "page_key", "refers_to AS record_id").distinct())
+    wanted_ids = wanted.rows.select("record_id").distinct()
+
+    responses = records.where("warc_type = 'response'")
+    if wanted.count <= _MAX_BROADCAST_HASHES:
+        # With few revisits, the bodies that none refers to can be kept out of the shuffle.
+        hashes = F.broadcast(wanted.rows.selectExpr("xxhash64(record_id) AS wanted_hash"))
+        responses = responses.join(hashes, F.expr("xxhash64(record_id) = wanted_hash"), "left_semi")
+    candidates = drop_rejects(with_http(responses)).select("record_id", "record_no", "charset", "body")
+    earliest = first_per_group(candidates, "record_id", ["record_no"]).join(wanted_ids, "record_id")
+    originals = with_html(earliest).selectExpr("record_id", "record_no AS original_no", "html")
+    return lookup(wanted.rows, originals, "record_id", spread_by="record_no").drop("record_id")
 
 
 def pages_by_meta_charset(records: DataFrame) -> DataFrame:

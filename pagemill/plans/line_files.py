@@ -7,7 +7,6 @@ fails a job; it is set aside with its text and its problem.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pagemill import folders
 from pagemill.functions import dates, text, urls
 from pagemill.operators.extraction import with_address
 from pagemill.operators.page_lines import good_lines, split_lines, with_written_at

@@ -53,7 +53,6 @@ def _ordered_pages(orders: DataFrame, input_folder: str, legacy: bool) -> DataFr
 def write_micro_batch(
     decisions: DataFrame,
     batch_id: int,
-    *,
     input_folder: str,
     output_folder: str,
     separator: str = TAB,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pagemill import folders
-from pagemill.operators.extraction import judge_records
+from pagemill.operators.extraction import assess_records
 from pagemill.operators.http import with_http
 from pagemill.sinks.tables import read_side_table, write_side_by_side
 from pagemill.sources.archives import scan_archives
@@ -29,8 +29,8 @@ def write_page_table(archives: DataFrame, folder: str, legacy: bool = True) -> N
     spark = archives.sparkSession
     folders.require_new(spark, folder)
     scanned = Observation()
-    judged = judge_records(with_http(scan_archives(archives)), legacy)
-    rows = judged.select(column_names(f"{REJECT_COLUMNS}, {_PAGE_FIELDS}"))
+    assessed = assess_records(with_http(scan_archives(archives)), legacy)
+    rows = assessed.select(column_names(f"{REJECT_COLUMNS}, {_PAGE_FIELDS}"))
     counted = rows.observe(scanned, F.count("*").alias("records"))
     write_side_by_side(counted, folder, F.expr("if(reject_reason IS NULL, 'pages', 'rejects')"))
 

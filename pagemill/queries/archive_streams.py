@@ -68,7 +68,9 @@ def backfill_skipped_archives(spark: SparkSession, data_dir: str, admission: Adm
     return pages.selectExpr("source_file AS file_path", "record_index", "decision AS skip_reason", "page_key", "html")
 
 
-def reconcile_batch_and_stream(spark: SparkSession, data_dir: str, admission: Admission = REPLAY_ADMISSION) -> DataFrame:
+def reconcile_batch_and_stream(
+    spark: SparkSession, data_dir: str, admission: Admission = REPLAY_ADMISSION
+) -> DataFrame:
     """Run both jobs on the same archives and return the pages on which their outputs disagree."""
     inbox = _full_inbox(spark, data_dir)
     batch_output, stream_output = scratch_folder(spark, "pages"), scratch_folder(spark, "pages")
@@ -85,10 +87,13 @@ def stream_file_admission(spark: SparkSession, data_dir: str, admission: Admissi
     return archives.read_admission_log(spark, log)
 
 
-def stream_archive_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the records of all finished archives into a table, and return its listing."""
-    table = scratch_folder(spark, "records")
-    archives.start_record_table(_full_inbox(spark, data_dir).watch(), table, None).awaitTermination()
+def stream_archive_records(spark: SparkSession, data_dir: str, stop_at: datetime = FIRST_RUN_UNTIL) -> DataFrame:
+    """Stream the records of all finished archives into a table, with one stop, and return its listing."""
+    packed, before_stop = read_table(spark, data_dir, "warc_files"), F.col("arrived_at") < stop_at
+    inbox, table = ArchiveInbox.create(spark), scratch_folder(spark, "records")
+    for arrived in (before_stop, ~before_stop):
+        inbox.deliver(packed.where(arrived))
+        archives.start_record_table(inbox.watch(), table, None).awaitTermination()
     return record_listing(archives.read_record_table(spark, table))
 
 

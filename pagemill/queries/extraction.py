@@ -64,8 +64,8 @@ def decode_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each record gives no page; null if it gives one."""
-    judged = extraction.with_reject_reason(read_table(spark, data_dir, "http_records"))
-    return judged.select("capture_id", "source_file", "target_uri", "reject_reason")
+    assessed = extraction.with_reject_reason(read_table(spark, data_dir, "http_records"))
+    return assessed.select("capture_id", "source_file", "target_uri", "reject_reason")
 
 
 def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:

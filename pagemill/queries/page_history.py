@@ -27,8 +27,9 @@ def page_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_page_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the page store with the crawl merged in, and return it."""
+    store, records = read_table(spark, data_dir, "page_store"), read_table(spark, data_dir, "http_records")
     merged = scratch_folder(spark, "store")
-    page_store.run_upsert(read_table(spark, data_dir, "page_store"), read_table(spark, data_dir, "http_records"), merged)
+    page_store.run_upsert(store, records, merged)
     return page_store.read_store(spark, merged)
 
 

@@ -1 +1 @@
-SELECT capture_id, charset, declared FROM {{judged_records}}
+SELECT capture_id, charset, declared FROM {{assessed_records}}

@@ -10,5 +10,5 @@ SELECT
     count(DISTINCT capture_id) FILTER (reject_reason = 'bad_charset') AS bad_charset,
     pages / records AS page_share,
     count(*) - records AS reloaded
-FROM {{judged_records}}
+FROM {{assessed_records}}
 GROUP BY source_file

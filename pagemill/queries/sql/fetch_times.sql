@@ -1 +1 @@
-SELECT capture_id, fetched_at FROM {{judged_records}}
+SELECT capture_id, fetched_at FROM {{assessed_records}}

@@ -1,2 +1,2 @@
 -- The captures that give a page, each once; shared by other statements.
-SELECT DISTINCT ON (capture_id) * EXCLUDE (body) FROM {{judged_records}} WHERE reject_reason IS NULL
+SELECT DISTINCT ON (capture_id) * EXCLUDE (body) FROM {{assessed_records}} WHERE reject_reason IS NULL

@@ -1,4 +1,4 @@
-WITH judged AS (
+WITH assessed AS (
     SELECT
         *,
         if(contains(line_text, chr(9)), chr(9), '*_*_*_*_*_*_*_*_') AS separator,
@@ -19,4 +19,4 @@ SELECT
     if(problem IS NULL, left(line_text, cut - 1), NULL) AS page_key,
     if(problem IS NULL, substr(line_text, cut + length(separator)), NULL) AS html,
     problem
-FROM judged
+FROM assessed

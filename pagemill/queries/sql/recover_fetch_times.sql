@@ -13,6 +13,11 @@ tried AS (
         END AS candidate
     FROM (SELECT *, unnest(range(24)) AS hour FROM (SELECT *, unnest(range(1, 13)) AS month FROM stamped))
 )
-SELECT out_folder, page_key, count(candidate)::INT AS candidates, min(candidate) AS earliest_at, max(candidate) AS latest_at
+SELECT
+    out_folder,
+    page_key,
+    count(candidate)::INT AS candidates,
+    min(candidate) AS earliest_at,
+    max(candidate) AS latest_at
 FROM tried
 GROUP BY ALL

@@ -1 +1 @@
-SELECT capture_id, target_uri, content_type FROM {{judged_records}} WHERE has_http AND is_html AND has_uri
+SELECT capture_id, target_uri, content_type FROM {{assessed_records}} WHERE has_http AND is_html AND has_uri

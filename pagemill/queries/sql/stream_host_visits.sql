@@ -4,7 +4,7 @@ WITH responses AS (
         warc_date,
         reject_reason,
         epoch_us(warc_date) - lag(epoch_us(warc_date)) OVER (PARTITION BY site ORDER BY warc_date) AS pause
-    FROM {{judged_records}}
+    FROM {{assessed_records}}
     WHERE http_status IS NOT NULL AND warc_date IS NOT NULL AND site <> ''
 ),
 numbered AS (

@@ -3,6 +3,6 @@ SELECT
     coalesce(reject_reason, 'page') AS outcome,
     count(*) AS records,
     sum(coalesce(octet_length(body), 0))::BIGINT AS body_bytes
-FROM {{judged_records}}
+FROM {{assessed_records}}
 WHERE epoch_us(loaded_at) - epoch_us(warc_date) <= 72 * 3600000000
 GROUP BY ALL

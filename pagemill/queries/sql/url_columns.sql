@@ -1 +1 @@
-SELECT capture_id, protocol, host, url_path, url_query FROM {{judged_records}}
+SELECT capture_id, protocol, host, url_path, url_query FROM {{assessed_records}}

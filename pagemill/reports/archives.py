@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pagemill.functions import digests, http, text
 from pagemill.operators.columns import pinned
-from pagemill.operators.extraction import judge_records, with_reject_reason
+from pagemill.operators.extraction import assess_records, with_reject_reason
 from pagemill.operators.http import with_http, with_http_headers
 from pagemill.sources.archives import scan_archives
 from pagemill.sources.salvage import salvage_records
@@ -24,8 +24,8 @@ def file_integrity(archives: DataFrame) -> DataFrame:
     """For each archive its size, whether its name matches its compression, its yield and a verdict."""
     if "size_bytes" not in archives.columns:
         archives = archives.withColumn("size_bytes", F.length("file_bytes").cast("long"))
-    judged = with_reject_reason(with_http(scan_archives(archives, carry=["size_bytes"], keep_empty=True)))
-    totals = judged.groupBy("source_file", "size_bytes", "gzipped").agg(
+    assessed = with_reject_reason(with_http(scan_archives(archives, carry=["size_bytes"], keep_empty=True)))
+    totals = assessed.groupBy("source_file", "size_bytes", "gzipped").agg(
         F.expr("count_if(record_index IS NOT NULL AND NOT damaged) AS records"),
         F.expr("count_if(reject_reason IS NULL) AS pages"),
         F.expr("bool_or(damaged) AS damaged"),
@@ -44,8 +44,8 @@ def file_integrity(archives: DataFrame) -> DataFrame:
 def salvaged_pages(archives: DataFrame) -> DataFrame:
     """The records that `salvage_records` recovers, with page_key and html where they give a page."""
     place = ("source_file", "record_index", "plain_offset", "recovery", "damage")
-    judged = judge_records(with_http(salvage_records(archives)))
-    return judged.select(*place, "record_id", "warc_type", "target_uri", "block_bytes", "page_key", "html")
+    assessed = assess_records(with_http(salvage_records(archives)))
+    return assessed.select(*place, "record_id", "warc_type", "target_uri", "block_bytes", "page_key", "html")
 
 
 def repeated_records(archives: DataFrame) -> DataFrame:

@@ -31,10 +31,24 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     return builder.config(map={**JOB_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def core_count(spark: SparkSession) -> int:
+    """How many tasks the cluster runs at once."""
+    return spark.sparkContext.defaultParallelism
+
+
+def chosen_or_core_count(spark: SparkSession, name: str) -> dict[str, str]:
+    """A setting as the caller has made it, or else with the number of cores as its value."""
+    return {name: spark.conf.get(name, None) or str(core_count(spark))}
+
+
+def _apply(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+
+
 def enable_lenient_decoding(spark: SparkSession) -> None:
     """Let `decode` use every charset of the JVM and turn malformed bytes into U+FFFD."""
-    for name, value in DECODING_SETTINGS.items():
-        spark.conf.set(name, value)
+    _apply(spark, DECODING_SETTINGS)
 
 
 def enable_batched_listing(spark: SparkSession) -> None:
@@ -42,16 +56,14 @@ def enable_batched_listing(spark: SparkSession) -> None:
 
     By default Spark spends a task on each single path, which dominates a micro-batch of small files.
     """
-    name = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    spark.conf.set(name, spark.conf.get(name, None) or str(core_count(spark)))
+    _apply(spark, chosen_or_core_count(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism"))
 
 
 @contextmanager
 def sql_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, then put the caller's own back."""
     before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
+    _apply(spark, settings)
     try:
         yield
     finally:
@@ -60,8 +72,3 @@ def sql_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[N
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
-
-
-def core_count(spark: SparkSession) -> int:
-    """How many tasks the cluster runs at once."""
-    return spark.sparkContext.defaultParallelism

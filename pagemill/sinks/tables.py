@@ -1,6 +1,6 @@
 """Parquet tables that readers only ever see in a complete state."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,10 +22,11 @@ def read_side_table(spark: SparkSession, folder: str, name: str, columns: str) -
     return read_parquet(spark, folder, f"{columns}, table string").where(F.col("table") == name).drop("table")
 
 
-def read_appended(spark: SparkSession, folder: str, columns: str) -> DataFrame:
-    """All rows published in the subfolders of a table; none if the table isn't there yet."""
+def read_appended(spark: SparkSession, folder: str | Sequence[str], columns: str) -> DataFrame:
+    """All rows published at any depth under some folders. A folder that isn't there yet has none."""
     enable_batched_listing(spark)
-    found = [folders.literal(folder)] if folders.exists(spark, folder) else []
+    wanted = [folder] if isinstance(folder, str) else folder
+    found = [folders.literal(path) for path in wanted if folders.exists(spark, path)]
     return spark.read.schema(columns).parquet(*found, recursiveFileLookup=True)
 
 

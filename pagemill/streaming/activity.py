@@ -22,7 +22,7 @@ VISIT_GAP_SECONDS = 1800
 MAX_WAIT_SECONDS = 600
 
 _MESSAGE_COLUMNS = (
-    "record_no long, is_request boolean, response_id string, warc_date timestamp, target_uri string, day int"
+    "record_no long, is_request boolean, response_id string, warc_date timestamp, target_uri string, batch_id long"
 )
 _PAIR_COLUMNS = "request_no long, response_no long, wait_seconds long"
 
@@ -57,9 +57,13 @@ def start_host_visits(
     records: DataFrame, folder: str, interval: str | None = DEFAULT_INTERVAL, gap_seconds: int = VISIT_GAP_SECONDS
 ) -> StreamingQuery:
     """Group each host's responses into visits. A late response may extend a visit or join two."""
-    responses = with_reject_reason(with_host_name(records.where("http_status IS NOT NULL AND warc_date IS NOT NULL")))
-    pieces = pinned(responses, "host").where("host != ''").selectExpr(
-        "host", "warc_date AS first_at", "warc_date AS last_at", "1L AS responses", "bigint(reject_reason IS NULL) AS pages"
+    responses = with_host_name(records.where("http_status IS NOT NULL AND warc_date IS NOT NULL"))
+    pieces = with_reject_reason(pinned(responses, "host").where("host != ''")).selectExpr(
+        "host",
+        "warc_date AS first_at",
+        "warc_date AS last_at",
+        "1L AS responses",
+        "bigint(reject_reason IS NULL) AS pages",
     )
     return start_batches(pieces, visit_table(records.sparkSession, folder, gap_seconds).merge, folder, interval)
 
@@ -87,24 +91,39 @@ def _matches(requests: DataFrame, responses: DataFrame) -> DataFrame:
     return asked.join(answered, ["response_id", "period"]).where(in_time).select("request_no", "response_no", wait)
 
 
+def _store_by_day(messages: DataFrame, folder: str, batch_id: int) -> None:
+    """Publish a micro-batch under each of its days, leaving alone the days an earlier attempt reached."""
+    spark = messages.sparkSession
+    draft = folders.OwnFolder(spark, folder, "_draft")
+    try:
+        messages.hint("rebalance", "day").write.partitionBy("day").parquet(draft.path)
+        for day in folders.children(spark, draft.path, "day="):
+            folders.make(spark, f"{folder}/{day}")
+            target = folders.numbered(f"{folder}/{day}", "batch", batch_id)
+            folders.publish(spark, target, partial(folders.move, spark, f"{draft.path}/{day}"))
+    finally:
+        draft.remove()
+
+
 def _pair_batch(spark: SparkSession, folder: str, batch: DataFrame, batch_id: int) -> None:
     """Store a micro-batch's new messages, then the pairs that have at least one side among them.
 
     Partners lie within minutes of each other, so only the stored messages of the batch's own days and
-    their neighbours are read; Parquet statistics skip the rest. The joins are between stored tables,
-    where adaptive execution splits an id that a great many requests name.
+    their neighbours are read. The joins are between stored tables, where adaptive execution splits an
+    id that a great many requests name.
     """
-    messages = f"{folder}/messages"
+
+    def stored_on(days: set[int]) -> DataFrame:
+        return read_appended(spark, [f"{folder}/messages/day={day}" for day in sorted(days)], _MESSAGE_COLUMNS)
+
     with cached(batch):
-        days = {row.day for row in batch.select("day").distinct().collect()}
-        near_days = {day + shift for day in days - {None} for shift in (-1, 0, 1)}
-        is_near = F.col("day").isin(*near_days) | (F.isnull("day") & F.lit(None in days))
-        stored = read_appended(spark, messages, f"{_MESSAGE_COLUMNS}, batch_id long")
-        earlier = stored.where(is_near & (F.col("batch_id") < batch_id)).drop("batch_id")
-        unseen = batch.distinct().join(earlier, "record_no", "left_anti").sortWithinPartitions("day")
-        append_batch(unseen.withColumn("batch_id", F.lit(batch_id).cast("long")), messages, batch_id)
-    new = read_appended(spark, folders.numbered(messages, "batch", batch_id), _MESSAGE_COLUMNS)
-    append_batch(_matches(new, earlier.union(new)).union(_matches(earlier, new)), f"{folder}/pairs", batch_id)
+        near_days = {row.day + shift for row in batch.select("day").distinct().collect() for shift in (-1, 0, 1)}
+        earlier = stored_on(near_days).where(f"batch_id < {batch_id}")
+        unseen = batch.distinct().join(earlier, "record_no", "left_anti")
+        _store_by_day(unseen.selectExpr("*", f"{batch_id}L AS batch_id"), f"{folder}/messages", batch_id)
+    known = stored_on(near_days)
+    new = known.where(f"batch_id = {batch_id}")
+    append_batch(_matches(new, known).union(_matches(earlier, new)), f"{folder}/pairs", batch_id)
 
 
 def start_request_pairing(records: DataFrame, folder: str, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
@@ -115,7 +134,7 @@ def start_request_pairing(records: DataFrame, folder: str, interval: str | None
         F.expr("if(warc_type = 'request', concurrent_to, record_id) AS response_id"),
         "warc_date",
         F.expr("if(warc_type = 'request', target_uri, NULL) AS target_uri"),
-        F.unix_date(dates.utc_day("warc_date")).alias("day"),
+        F.coalesce(F.unix_date(dates.utc_day("warc_date")), F.lit(0)).alias("day"),
     )
     return start_batches(messages, partial(_pair_batch, records.sparkSession, folder), folder, interval)
 

@@ -2,7 +2,6 @@
 
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +16,7 @@ from pagemill.sinks.page_files import TAB
 from pagemill.sinks.tables import MergedTable, read_appended
 from pagemill.sources.archives import RECORD_HEADERS, scan_archives
 from pagemill.sources.tables import column_names
-from pagemill.streaming.arrivals import taken_archives, watch_archives
+from pagemill.streaming.arrivals import backdated, taken_archives, watch_archives
 from pagemill.streaming.runner import DEFAULT_INTERVAL, append_batch, cached, start_batches
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
@@ -56,10 +55,16 @@ def start_extraction(
     folders.require_named(input_folder=input_folder, output_folder=output_folder)
     arrivals = watch_archives(spark, input_folder, delivery_log)
     start = _first_start(spark, output_folder, admission.start or datetime.now(UTC)) if new_files_only else None
-    write = partial(
-        write_micro_batch, input_folder=input_folder, output_folder=output_folder, separator=separator, legacy=legacy
-    )
-    return start_batches(replace(admission, start=start).decide(arrivals), write, output_folder, interval)
+    rules, busy_for = replace(admission, start=start), timedelta(0)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        nonlocal busy_for
+        began = datetime.now(UTC)
+        decisions = rules.decide(backdated(batch, busy_for))
+        write_micro_batch(decisions, batch_id, input_folder, output_folder, separator, legacy)
+        busy_for = datetime.now(UTC) - began
+
+    return start_batches(arrivals, write, output_folder, interval)
 
 
 def start_admission_log(

@@ -1,6 +1,6 @@
 """A watched folder as a stream with one small row for each archive that arrives in it."""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,31 +36,49 @@ def _listed_files(spark: SparkSession, folder: str) -> DataFrame:
         F.col("length").alias("size_bytes"),
         modified_at.alias("modified_at"),
         (modified_at + age).alias("arrived_at"),
+        F.lit(False).alias("is_logged"),
     )
 
 
+def _corrected_by_log(listed: DataFrame, delivery_log: str) -> DataFrame:
+    spark = listed.sparkSession
+    source = {
+        "path": folders.literal(delivery_log),
+        "format": "parquet",
+        "schema": DELIVERY_COLUMNS,
+        "recursiveFileLookup": True,
+    }
+    times = spark.read.load(**source).selectExpr("file_path", "struct(modified_at, arrived_at) AS logged")
+    timed = (
+        listed.where(f"NOT ({_UNLISTED})")
+        .join(times, "file_path", "left")
+        .selectExpr(
+            "file_path",
+            "size_bytes",
+            "coalesce(logged.modified_at, modified_at) AS modified_at",
+            "coalesce(logged.arrived_at, arrived_at) AS arrived_at",
+            "logged IS NOT NULL AS is_logged",
+        )
+    )
+    return timed.union(spark.readStream.load(**source).where(_UNLISTED).selectExpr("*", "true"))
+
+
 def watch_archives(spark: SparkSession, folder: str, delivery_log: str | None = None) -> DataFrame:
-    """The DELIVERY_COLUMNS and location of each file in a folder tree, once, as it appears.
+    """The DELIVERY_COLUMNS, is_logged and location of each file in a folder tree, once, as it appears.
 
     Producers should move finished files in, or keep an upload marker in the name while writing.
 
     A file counts as arriving when it is first seen. If producers keep a `delivery_log`, a folder of
-    Parquet files with the DELIVERY_COLUMNS, then the times logged before the stream starts are used
-    instead, and the log also announces the files that a listing doesn't show.
+    Parquet files with the DELIVERY_COLUMNS and one row per file, then the times logged before the
+    stream starts are used instead, and the log also announces the files that a listing doesn't show.
     """
-    arrivals = _listed_files(spark, folder)
-    if delivery_log is not None:
-        options = {"path": folders.literal(delivery_log), "format": "parquet", "recursiveFileLookup": True}
-        logged = spark.read.load(schema=DELIVERY_COLUMNS, **options)
-        times = logged.selectExpr("file_path", "struct(modified_at, arrived_at) AS logged")
-        timed = arrivals.where(f"NOT ({_UNLISTED})").join(times, "file_path", "left").selectExpr(
-            "file_path",
-            "size_bytes",
-            "coalesce(logged.modified_at, modified_at) AS modified_at",
-            "coalesce(logged.arrived_at, arrived_at) AS arrived_at",
-        )
-        arrivals = timed.union(spark.readStream.load(schema=DELIVERY_COLUMNS, **options).where(_UNLISTED))
-    return with_location(arrivals, folder)
+    listed = _listed_files(spark, folder)
+    return with_location(listed if delivery_log is None else _corrected_by_log(listed, delivery_log), folder)
+
+
+def backdated(arrivals: DataFrame, delay: timedelta) -> DataFrame:
+    """Allow for a time in which the job was too busy to look, and so saw files later than they came."""
+    return arrivals.withColumn("arrived_at", F.col("arrived_at") - F.lit(delay) * F.expr("int(NOT is_logged)"))
 
 
 def taken_archives(arrivals: DataFrame, admission: Admission) -> DataFrame:

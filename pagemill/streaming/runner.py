@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pagemill import folders
-from pagemill.session import sql_settings
+from pagemill.session import chosen_or_core_count, sql_settings
 from pagemill.sinks.tables import MergedTable
 from pagemill.sources.tables import column_names
 
@@ -52,7 +52,9 @@ def start_batches(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = rows.writeStream.outputMode(mode).foreachBatch(handle_or_drain).trigger(**trigger)
-    with sql_settings(rows.sparkSession, _LARGE_STATE if large_state else {}):
+    # State partitions are fixed at the first start and never coalesced, so the default must fit the cluster.
+    partitions = chosen_or_core_count(rows.sparkSession, "spark.sql.shuffle.partitions")
+    with sql_settings(rows.sparkSession, partitions | (_LARGE_STATE if large_state else {})):
         return writer.start(checkpointLocation=f"{folder}/_checkpoint")
 
 

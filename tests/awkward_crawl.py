@@ -31,7 +31,7 @@ URIS = [
     *"mailto:a@b.example?s file:///tmp/a ftp://f.example httpx://a.example urn:x:5 dns:a.example a+b.c-d:".split(),
     *"<http://a.example/> /relative 1a:b http://a.example/$1\\2 http://a.example/a|b http://😀.example/😀".split(),
     *("", None, " http://a.example/", "http://a.example/a b", "http://a.example/\n", "http://a.example/\x7f"),
-    *("http://a.example/ ?\x85", f"http://a.example/{STARS}", "urn:*_*_"),
+    *("http://a.example/\N{LINE SEPARATOR}?\x85", f"http://a.example/{STARS}", "urn:*_*_"),
 ]
 
 DATES = [
@@ -66,7 +66,8 @@ CHARSET_PARAMETERS = [
 
 BODIES = [
     *(b"", None, b"\n", b" \n", b"\r", b"a\nb\r\nc\td\x0ce\x0b\x0bf \n", b"\na>\nb\n<c\n\xf0\x9f\x98\x80\nd\n"),
-    *(b"\xef\xbb\xbfa", b"\xff\xfea\x00", b"a\xffb\xed\xa0\x80c\xf0\x9f", "a\xa0\xa0 \x85".encode(), b"\x00"),
+    *(b"\xef\xbb\xbfa", b"\xff\xfea\x00", b"a\xffb\xed\xa0\x80c\xf0\x9f", b"\x00"),
+    "a\xa0\xa0\N{LINE SEPARATOR}\x85".encode(),
     f"a{STARS}b::c|d".encode(),
     b"<META x CHARSET='Windows-1257'>\xf0<meta charset=koi8-r>",
     b"<meta a> charset=utf-8 <meta <meta b\ncharset=latin1 >\xf5",
@@ -97,7 +98,8 @@ def _captures():
         rows.append(capture("http://Visited.example/", warc_date=at, loaded_at=at + late * DAY))
     rows.append(capture("http://visited.example/", warc_date=CAPTURED + 180 * MINUTE + TICK))
     rows += [capture(loaded_at=CAPTURED + 72 * HOUR + extra) for extra in (0 * TICK, TICK)]
-    rows += [capture(warc_date=CAPTURED + 900 * DAY), capture(warc_date=CAPTURED + 17 * DAY, loaded_at=CAPTURED + 19 * DAY)]
+    rows.append(capture(warc_date=CAPTURED + 900 * DAY))
+    rows.append(capture(warc_date=CAPTURED + 17 * DAY, loaded_at=CAPTURED + 19 * DAY))
 
     moves = {f"http://r.example/{step}": f"/{step + 1}#part" for step in range(9)}
     moves |= {"http://l1.example/": "http://L2.example/", "http://L2.example/": "http://l1.example/"}
@@ -111,10 +113,12 @@ def _captures():
 def _raw_records():
     page, zipped = b"<p>a\nb</p>", gzip.compress(b"<p>zipped</p>")
     blocks = [
-        *(None, b"", b"\r\n\r\n", b"\nHTTP/1.1 200\n\n", b"HTTP/1.1 200 OK\r\nA: b\r\n", b"HTTP/1.1 200\n", b"ICY 200\n\n"),
+        *(None, b"", b"\r\n\r\n", b"\nHTTP/1.1 200\n\n", b"HTTP/1.1 200 OK\r\nA: b\r\n", b"HTTP/1.1 200\n"),
+        b"ICY 200\n\n",
         b"HTTP/1.1 2000\n\n\r\nbody",
         b"HTTP/1.0 404\nCONTENT-TYPE:text/html\n\tcharset=latin1 \ncontent-type: x\nDate:\ndate: y\n\r\n\xf5\n\n",
-        b"HTTP/1.1 200\r\n folded\r\nContent-Type : text/html\r\n: x\r\nno colon\r\n\xc4-B: \xf0\r\r\n \r\n\r\n\r\n\r\n",
+        b"HTTP/1.1 200\r\n folded\r\nContent-Type : text/html\r\n: x\r\nno colon\r\n"
+        b"\xc4-B: \xf0\r\r\n \r\n\r\n\r\n\r\n",
         b"HTTP/1.1 200\r\nX: \xf0\r\n\r\nContent-Type: text/html\r\n\r\n",
         http_block(page, "Cookie: " + "c" * 100_000, "Content-Length: 011"),
         *(http_block(page, f"Content-Length: {stated}") for stated in (10, 0, "+3", "9" * 18, "9" * 19, "1, 1")),
@@ -127,8 +131,10 @@ def _raw_records():
         for transfer, coding in [("Chunked", "identity"), ("chunked", "GZIP"), ("", "gzip"), ("identity", "br")]:
             blocks.append(http_block(body, f"Transfer-Encoding: {transfer}", f"Content-Encoding: {coding}"))
     rows = [raw_record(block) for block in blocks]
-    rows += [raw_record(http_block(), record_content_type=kind) for kind in (None, REQUEST, "Application/HTTP ;msgtype=response")]
-    rows += [raw_record(http_block(), read_error="lost"), raw_record(http_block(page, "Content-Length: 1"), target_uri=None)]
+    for kind in (None, REQUEST, "Application/HTTP ;msgtype=response"):
+        rows.append(raw_record(http_block(), record_content_type=kind))
+    rows.append(raw_record(http_block(), read_error="lost"))
+    rows.append(raw_record(http_block(page, "Content-Length: 1"), target_uri=None))
 
     for block in (b"", b"abc"):
         for name in ("sha1", "sha256"):
@@ -155,9 +161,10 @@ def _raw_records():
         raw_record(None, warc_type="revisit", record_id="<late>", warc_date=midnight, loaded_at=CAPTURED + 30 * DAY),
     ]
 
-    notes = [("s1", b""), ("s2", b"Via: s1\n via: s1"), ("a", b"x: y\r\nvia: s2\r\nvia: b"), ("a", b"via: s1"), ("s1", b"via: a")]
+    notes = [("s1", b""), ("s2", b"Via: s1\n via: s1"), ("a", b"x: y\r\nvia: s2\r\nvia: b")]
+    notes += [("a", b"via: s1"), ("s1", b"via: a")]
     notes += [("b", b"via: a\n"), ("c", b"via: d"), ("d", b"via: c"), ("e", b"via: "), ("f", b"via: b\r"), ("g", None)]
-    notes += [("�", b"via: b"), ("h", b"via: \xff"), (None, b"via: a"), ("i", b"via: i")]
+    notes += [("\N{REPLACEMENT CHARACTER}", b"via: b"), ("h", b"via: \xff"), (None, b"via: a"), ("i", b"via: i")]
     rows += [raw_record(block, warc_type="metadata", target_uri=uri) for uri, block in notes]
     return rows + rows[::7]
 
@@ -181,7 +188,7 @@ def _files():
         "a/upload.warc._COPYING_": one,
         "xCOPYINGy/folder.warc": two,
         "a/copying.warc": one.replace(b"WARC/1.0", b"WARC/1.1").replace(b"Content-Length: ", b"CONTENT-LENGTH:  0"),
-        "a/twice-named.warc": one.replace(b"WARC-Type:", b"warc-type:\r\nwarc-target-uri: http://\xc3\xb5\xff/ \r\nWARC-Type:"),
+        "a/twice-named.warc": one.replace(b"\r\n", b"\r\nwarc-type:\r\nwarc-target-uri: http://\xc3\xb5\xff/ \r\n", 1),
         "d/text.log": b"no archive",
         "d/magic.gz": b"\x1f\x8b",
         "d/cut.warc": one + two[:-1],
@@ -194,11 +201,12 @@ def _files():
         "d/checksum.warc.gz": bytes(bad_checksum) + gzip_members(three),
         "d/stray.warc.gz": gzip_members(one) + b"\x00" + gzip_members(two),
     }
-    rows = [
-        {"file_path": path, "file_bytes": content, "modified_at": START + number * HOUR, "arrived_at": START + number // 2 * 2 * HOUR}
-        for number, (path, content) in enumerate(contents.items())
-    ]
-    times = [(-TICK, SECOND), (0 * TICK, 600 * SECOND), (0 * TICK, 600 * SECOND + TICK), (400 * DAY, DAY), (TICK, 0 * TICK)]
+    rows = []
+    for number, (path, content) in enumerate(contents.items()):
+        timing = {"modified_at": START + number * HOUR, "arrived_at": START + number // 2 * 2 * HOUR}
+        rows.append({"file_path": path, "file_bytes": content, **timing})
+    times = [(-TICK, SECOND), (0 * TICK, 600 * SECOND), (0 * TICK, 600 * SECOND + TICK)]
+    times += [(400 * DAY, DAY), (TICK, 0 * TICK)]
     for number, (modified, arrived) in enumerate(times):
         timing = {"modified_at": START + modified, "arrived_at": START + arrived}
         rows.append({"file_path": f"t/{number}.warc", "file_bytes": page_record(f"t{number}") + one, **timing})
@@ -206,18 +214,19 @@ def _files():
 
 
 def _lines():
-    addresses = "http::a.example::/::null http::A.example::::q http::::/:: http::[::1]::/x::null http::[::1]x::/::q".split()
-    addresses += "http::[a::/::q http::a::/x::y::z http::a::/x:::q http::a:::/::q http::a::/ HTTP::a::/::q urn:x".split()
+    addresses = "http::a.example::/::null http::A.example::::q http::::/:: HTTP::a::/::q urn:x".split()
+    addresses += "http::[::1]::/x::null http::[::1]x::/::q http::[a::/::q".split()
+    addresses += "http::a::/x::y::z http::a::/x:::q http::a:::/::q http::a::/".split()
     stamps = "20161215081231 20161231121231 20161229011231 20161315081231 20161215131231 20161215081260".split()
     stamps += "19691215081231 19700001120000 20991215081231 20161200081231 2016121508123 201612150812311".split()
     texts = [f"{key}\t<p>😀</p>" for key in addresses + [f"{address}::{stamps[0]}" for address in addresses]]
     texts += [f"{key}::{stamp}{STARS}<p>" for stamp in stamps for key in ("urn:x", "")]
     texts += [None, "", "torn", "\thtml", f"{STARS}html", "k\t", f"k{STARS}", f"k{STARS}a\tb\tc", f"k{STARS}*_{STARS}"]
-    texts += ["k\ta\nk\tb", "k\ta\r", ' k \t "quoted" \x0c\x85 ', "﻿k\tmarked"]
+    texts += ["k\ta\nk\tb", "k\ta\r", ' k \t "quoted" \x0c\x85\N{LINE SEPARATOR}', "\N{BYTE ORDER MARK}k\tmarked"]
     folders = ["out_1479240751000", "out_1479240750999", "out_1456747199000", "out_147924075100", "other folder/x", ""]
     rows = [{"out_folder": folder, "line_text": text} for folder in folders[:2] for text in texts]
     rows += [{"out_folder": folders[number % 6], "line_text": text} for number, text in enumerate(texts)]
-    return rows + [{"out_folder": "undated", "line_text": "﻿only\there"}]
+    return rows + [{"out_folder": "undated", "line_text": "\N{BYTE ORDER MARK}only\there"}]
 
 
 def _store():

@@ -294,9 +294,10 @@ def recover_fetch_times(data):
     for folder, key, written_at in set(columns(data.good_lines, "out_folder page_key written_at")):
         stamp, fitting = rules.key_parts(key).stamp, []
         if stamp and written_at:
+            year, minute, day, second = int(stamp[:4]), int(stamp[4:6]), int(stamp[6:8]), int(stamp[12:])
             for month, hour in product(range(1, 13), range(24)):
                 with suppress(ValueError):
-                    at = datetime(int(stamp[:4]), month, int(stamp[6:8]), hour, int(stamp[4:6]), int(stamp[12:]), 0, UTC)
+                    at = datetime(year, month, day, hour, minute, second, tzinfo=UTC)
                     if rules.legacy_stamp(at) == stamp and EPOCH <= at <= written_at:
                         fitting.append(at)
             yield folder, key, len(fitting), min(fitting, default=None), max(fitting, default=None)
@@ -346,7 +347,8 @@ def resolve_revisits(data):
     pages = sorted(kept(data.raw_records), key=lambda r: -r.record_no)
     originals = {r.record_id: (r.record_no, r.html) for r in pages if r.warc_type == "response"}
     originals.pop(None, None)
-    return [(r.record_no, r.page_key, *originals.get(r.refers_to, (None, None))) for r in pages if r.warc_type == "revisit"]
+    revisits = [r for r in pages if r.warc_type == "revisit"]
+    return [(r.record_no, r.page_key, *originals.get(r.refers_to, (None, None))) for r in revisits]
 
 
 def _unchunked(body):
@@ -365,7 +367,8 @@ def _unchunked(body):
 
 
 def _unwrapped(record):
-    transfer, coding = ((rules.header(record, f"{kind}-encoding") or "identity").lower() for kind in ("transfer", "content"))
+    transfer = (rules.header(record, "transfer-encoding") or "identity").lower()
+    coding = (rules.header(record, "content-encoding") or "identity").lower()
     if not record.body or transfer == coding == "identity":
         return "plain", record.body
     if transfer not in ("identity", "chunked") or coding not in ("identity", "gzip"):
@@ -438,7 +441,8 @@ def extraction_funnel(data):
     all_rows = Counter(r.source_file for r in data.rows)
     for file, rows in groups(data.captures, "source_file"):
         counts = Counter(r.reject_reason for r in rows)
-        yield file, len(rows), *(counts[reason] for reason in reasons), counts[None] / len(rows), all_rows[file] - len(rows)
+        by_reason = [counts[reason] for reason in reasons]
+        yield file, len(rows), *by_reason, counts[None] / len(rows), all_rows[file] - len(rows)
 
 
 def media_type(record):
@@ -454,7 +458,7 @@ def content_type_census(data):
 def charset_census(data):
     with_body = [r for r in data.captures if r.selected and r.body is not None]
     for name, rows in groups(with_body, lambda r: r.charset.lower()):
-        replaced = sum("�" in (r.body_text or "") for r in rows)
+        replaced = sum("\N{REPLACEMENT CHARACTER}" in (r.body_text or "") for r in rows)
         usable = any(rules.is_usable(r.charset) for r in rows)
         yield name, usable, len(rows), sum(not r.declared for r in rows), replaced
 

@@ -177,7 +177,8 @@ def _zone_minutes(zone):
     for hours, names in ZONES_BY_HOURS.items():
         if zone in names.split():
             return hours * 60
-    numeric = re.fullmatch(r"([+-])(\d\d)(\d\d)", zone, re.ASCII) or re.fullmatch(r"gmt([+-])(\d\d):(\d\d)", zone, re.ASCII)
+    form = r"gmt([+-])(\d\d):(\d\d)" if zone.startswith("gmt") else r"([+-])(\d\d)(\d\d)"
+    numeric = re.fullmatch(form, zone, re.ASCII)
     if numeric and int(numeric[2]) < 24 and int(numeric[3]) < 60:
         return int(numeric[1] + "1") * (int(numeric[2]) * 60 + int(numeric[3]))
     return None
@@ -270,7 +271,12 @@ def add_line_parts(line):
     """Give a stored line its time, its key and text or its problem."""
     text = line.line_text or ""
     key, separator, html = text.partition("\t" if "\t" in text else STARS)
-    problems = {"blank": not text, "line_break": "\r" in text or "\n" in text, "no_separator": not separator, "no_key": not key}
+    problems = {
+        "blank": not text,
+        "line_break": "\r" in text or "\n" in text,
+        "no_separator": not separator,
+        "no_key": not key,
+    }
     line.problem = next((problem for problem, applies in problems.items() if applies), None)
     line.page_key, line.html = (None, None) if line.problem else (key, html)
     is_dated = re.fullmatch("out_[0-9]{13}", line.out_folder)
@@ -280,9 +286,8 @@ def add_line_parts(line):
 
 def key_parts(key):
     stamp = key[-14:] if key[-16:-14] == "::" and is_digits(key[-14:]) else None
-    parts = SimpleNamespace(
-        address=key[:-16] if stamp else key, stamp=stamp, protocol=None, host=None, path=None, query=None, ambiguous=False
-    )
+    unsplit = {"protocol": None, "host": None, "path": None, "query": None, "ambiguous": False}
+    parts = SimpleNamespace(address=key[:-16] if stamp else key, stamp=stamp, **unsplit)
     protocol, _, after = parts.address.partition("::")
     host_end = after.find("]") + 1 if after.startswith("[") else after.find("::")
     rest = after[host_end + 2 :]

@@ -10,11 +10,11 @@ from tests.builders import write_dataset
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A local session in an awkward time zone, so that any dependence on it shows."""
+    """A local session that retries tasks, in an awkward time zone so that any dependence on it shows."""
     session = build_session(
         "pagemill-tests",
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*, 2]",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.default.parallelism": "4",

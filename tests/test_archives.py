@@ -17,7 +17,16 @@ from pagemill.sources.files import list_files
 from pagemill.sources.framing import ArchiveReader
 from pagemill.sources.spans import plan_spans
 from tests.brute_force import rules
-from tests.builders import frame, gzip_members, http_block, image_record, page_pair, page_record, warc_record, write_files
+from tests.builders import (
+    frame,
+    gzip_members,
+    http_block,
+    image_record,
+    page_pair,
+    page_record,
+    warc_record,
+    write_files,
+)
 from tests.comparing import assert_same_rows, rows_of
 
 HANDWRITTEN = (
@@ -177,7 +186,8 @@ def test_written_archives_keep_to_their_size(spark, tmp_path):
 
 def test_fetching_by_a_stale_index_reports_damage(spark, tmp_path):
     one, two = page_record("one"), page_record("two")
-    folder, index = write_files(tmp_path / "in", {"kept": gzip_members(one, two), "changed": one + two}), str(tmp_path / "ix")
+    folder = write_files(tmp_path / "in", {"kept": gzip_members(one, two), "changed": one + two})
+    index = str(tmp_path / "index")
     write_offset_index(list_files(spark, folder), index)
     write_files(folder, {"changed": one})
     entries = read_offset_index(spark, index).where(f"page_key = '{page_pair('two')[0]}'")

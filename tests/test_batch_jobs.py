@@ -54,7 +54,8 @@ def test_batch_job_writes_gzip_text_with_any_separator(spark, archives, tmp_path
 @pytest.mark.parametrize(("codec", "class_name"), [("gzip", b"GzipCodec"), ("lz4", b"Lz4Codec")])
 def test_sequence_files_are_compressed_by_record(spark, tmp_path, codec, class_name):
     pairs, output = [("õ", ""), ("k", "😀" * 1000)], tmp_path / "odd [name], too"
-    write_pages(spark.createDataFrame(pairs, "page_key string, html string"), str(output), "sequence", compression=codec)
+    pages = spark.createDataFrame(pairs, "page_key string, html string")
+    write_pages(pages, str(output), "sequence", compression=codec)
     for part in output.glob("part-*"):
         assert part.read_bytes()[56:58] == b"\x01\x00" and class_name in part.read_bytes()
     assert_same_rows(read_sequence_files(spark, str(output)), pairs)

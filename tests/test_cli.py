@@ -31,8 +31,8 @@ def run(spark, tmp_path):
 @pytest.fixture
 def archives(tmp_path):
     # The stray bytes are made up for the test.
-    files = {"a.warc": page_record("one") + image_record(), "b.warc": page_record("two") + b"stray" + page_record("lost")}
-    return write_files(tmp_path / "in", files)
+    damaged = page_record("two") + b"stray" + page_record("lost")
+    return write_files(tmp_path / "in", {"a.warc": page_record("one") + image_record(), "b.warc": damaged})
 
 
 def pairs(pages):

@@ -1,5 +1,6 @@
 """Every query with an exact result, against its brute-force version and its SQL where it has one."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib.resources import files
 
 import duckdb
@@ -36,15 +37,28 @@ def run_sql(name, folder):
         return connection.sql(equivalent_sql(name)).to_arrow_table()
 
 
+@pytest.fixture(scope="module")
+def answers(request, spark, datasets):
+    """The result of each selected test's query. On data this small they mostly wait, so several run at once."""
+
+    def answer(data, name):
+        return QUERIES[name](spark.newSession(), datasets[data]).toArrow()
+
+    cases = [item.callspec.params for item in request.session.items if "answers" in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {(case["data"], case["name"]): pool.submit(answer, **case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 def test_no_query_goes_untested():
     assert set(QUERIES) == set(EXACT) | INEXACT
 
 
 @pytest.mark.parametrize("name", EXACT)
-@pytest.mark.parametrize("data", ["sample", "awkward"])
-def test_query_gives_the_expected_rows(spark, datasets, data, name):
-    result = QUERIES[name](spark, datasets[data]).toArrow()
-    assert result.num_rows > 0
+@pytest.mark.parametrize("data", ["sample", "awkward", "empty"])
+def test_query_gives_the_expected_rows(answers, datasets, data, name):
+    result = answers[data, name].result()
+    assert result.num_rows > 0 or data == "empty"
     assert_same_rows(result, getattr(results, name)(dataset.load(datasets[data])))
 
     if (files("pagemill.queries") / "sql" / f"{name}.sql").is_file():
@@ -53,7 +67,7 @@ def test_query_gives_the_expected_rows(spark, datasets, data, name):
         assert_same_rows(result, table_rows(stated))
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_copes_with_empty_tables(spark, datasets, name):
-    expected = getattr(results, name)(dataset.load(datasets["empty"])) if name in EXACT else []
-    assert_same_rows(QUERIES[name](spark, datasets["empty"]), expected)
+@pytest.mark.parametrize("name", sorted(INEXACT))
+@pytest.mark.parametrize("data", ["empty"])
+def test_inexact_query_gives_nothing_for_nothing(answers, data, name):
+    assert answers[data, name].result().num_rows == 0

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from pagemill.operators import graphs
+from pagemill.operators.ranking import page_rank
 from pagemill.queries.crawl_reports import host_link_rank
 from tests.brute_force import dataset, results
 from tests.comparing import assert_same_rows, rows_of
@@ -32,7 +33,8 @@ def exact_ranks(edges):
         flows[nodes.index(source), nodes.index(target)] = weight
     flows[flows.sum(axis=1) == 0] = 1
     flows /= flows.sum(axis=1, keepdims=True)
-    return dict(zip(nodes, np.linalg.solve(np.eye(len(nodes)) - 0.85 * flows.T, np.full(len(nodes), 0.15 / len(nodes)))))
+    scores = np.linalg.solve(np.eye(len(nodes)) - 0.85 * flows.T, np.full(len(nodes), 0.15 / len(nodes)))
+    return dict(zip(nodes, scores))
 
 
 def test_long_chains_and_loops_take_few_passes(spark, passes):
@@ -69,9 +71,10 @@ def test_a_crawler_trap_does_not_take_a_pass_per_level(spark, passes):
     assert len(passes) <= 25
 
 
-def test_ranks_with_dead_ends_and_a_closed_pair(spark):
+def test_ranks_with_dead_ends_a_closed_pair_and_salted_sources(spark):
     edges = [("a", "b", 3), ("a", "c", 1), ("b", "a", 1), ("d", "a", 2), ("b", "x", 1), ("x", "y", 1), ("y", "x", 5)]
-    ranks = graphs.page_rank(spark.createDataFrame(edges, "source string, target string, weight long"), tolerance=1e-3)
+    graph = spark.createDataFrame(edges, "source string, target string, weight long")
+    ranks = page_rank(graph, tolerance=1e-3, edges_per_task=1)
     assert dict(rows_of(ranks)) == pytest.approx(exact_ranks(edges), abs=1e-3)
 
 

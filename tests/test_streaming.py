@@ -6,6 +6,7 @@ import random
 import re
 import time
 from datetime import timedelta
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -102,6 +103,26 @@ def test_running_job_takes_new_files_and_writes_only_folders_with_pages(spark, i
     assert text.decode() == "\t".join(page_pair("uploaded")) + "\n"
 
 
+def test_a_file_does_not_grow_too_old_while_the_job_is_busy(spark, inbox, output, monkeypatch):
+    decided = []
+
+    def slow_write(decisions, batch_id, *_):
+        decided.extend(rows_of(decisions.select("file_path", "decision")))
+        if batch_id == 0:
+            move_in(inbox, "meanwhile.warc", page_record("meanwhile"))
+            time.sleep(11)
+
+    monkeypatch.setattr(archives, "write_micro_batch", slow_write)
+    move_in(inbox, "first.warc", page_record("first"), age=-600)
+    rules = Admission(max_age=timedelta(seconds=10))
+    query = archives.start_extraction(spark, str(inbox), str(output), admission=rules, interval="200 milliseconds")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert decided == [("first.warc", "taken"), ("meanwhile.warc", "taken")]
+
+
 def test_streaming_job_refuses_missing_arguments(spark, output):
     with pytest.raises(ValueError, match="input_folder"):
         archives.start_extraction(spark, "", str(output))
@@ -223,7 +244,7 @@ def test_visits_do_not_depend_on_micro_batch_borders(spark, inbox, output):
         for _ in range(250)
     ]
     folder = write_dataset(inbox, http_records=rows)
-    records = read_table(spark, folder, "http_records")
-    replay_table(records, "loaded_at", lambda stream: activity.start_host_visits(stream, str(output), None), deliveries=6)
+    job = partial(activity.start_host_visits, folder=str(output), interval=None)
+    replay_table(read_table(spark, folder, "http_records"), "loaded_at", job, deliveries=6)
     assert len(list(output.glob("generation-*"))) > 1
     assert_same_rows(activity.visit_table(spark, str(output)).read(), results.stream_host_visits(dataset.load(folder)))
