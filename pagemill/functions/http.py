@@ -16,6 +16,13 @@ def record_header(record_head: Column, *, name: str) -> Column:
     return empty_to_null(F.trim(F.regexp_extract(text, rf"(?is)\r\n\Q{name}\E:(.*?)\r\n", 1)))
 
 
+@expression
+def record_date(record_head: Column) -> Column:
+    """The time of capture in a WARC record's head; null unless it is given in UTC, as it must be."""
+    stated = record_header(record_head, name="WARC-Date")
+    return F.regexp_extract(stated, r"\A[\d-]+T[\d:.]+Z\z", 0).try_cast("timestamp")
+
+
 @expression
 def head_text_size(block: Column) -> Column:
     """Bytes before the line feed that precedes a block's first empty line, if it has one.

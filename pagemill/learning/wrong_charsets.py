@@ -77,31 +77,41 @@ def _surprises(texts: Column, costs: np.ndarray) -> Column:
     return F.arrow_udf(score, "array<double>")(texts)
 
 
-def find_wrong_charsets(records: DataFrame, rivals: Sequence[str] = RIVAL_CHARSETS) -> DataFrame:
-    """Each garbled capture's id, page_key, declared_charset, likely_charset and the kind of evidence."""
-    pages = drop_rejects(records)
-    is_text = F.substring("body", 1, len(GZIP_MAGIC)) != GZIP_MAGIC
-    decoded = pinned(with_body_text(pages.where(F.col("declared") & is_text)), "body_text")
-    doubtful = decoded.where("body_text != string(body) AND NOT contains(body_text, '\N{REPLACEMENT CHARACTER}')")
-
-    claimed = doubtful.withColumn("claimed", F.lower(charsets.meta_charset("body")))
-    readings = F.array("body_text", charsets.decoded("body", "claimed"), *(F.decode("body", name) for name in rivals))
-    scored = claimed.withColumn("costs", _surprises(readings, _character_costs(pages)))
-
+def _statistical_evidence(rivals: Sequence[str]) -> Column:
+    """A finding from costs: those of the declared reading, the meta tag's, and then each rival's."""
     own_cost, claimed_cost = F.col("costs")[0], F.col("costs")[1]
     rival_costs = F.slice("costs", 3, len(rivals))
     best_cost = F.array_min(rival_costs)
     best_rival = F.element_at(F.lit(list(rivals)), F.array_position(rival_costs, best_cost).cast("int"))
-    # A multi-byte charset that decodes cleanly, or a meta tag that agrees, outweighs the statistics.
-    is_contestable = (F.length("body_text") == F.length("body")) & (claimed_cost != own_cost)
 
     def finding(charset: Column, evidence: str) -> Column:
         return F.struct(charset.alias("likely_charset"), F.lit(evidence).alias("evidence"))
 
-    verdict = F.coalesce(
-        F.expr(_CERTAIN_EVIDENCE),
-        F.when(is_contestable & (claimed_cost + _LEAD_OF_CLAIMED < own_cost), finding(F.col("claimed"), "meta_tag")),
-        F.when(is_contestable & (best_cost + _LEAD_OF_OTHERS < own_cost), finding(best_rival, "character_use")),
+    # A multi-byte charset that decodes cleanly, or a meta tag that agrees, outweighs the statistics.
+    is_confirmed = (F.length("body_text") != F.length("body")) | (claimed_cost == own_cost)
+    return (
+        F.when(is_confirmed, None)
+        .when(claimed_cost + _LEAD_OF_CLAIMED < own_cost, finding(F.col("claimed"), "meta_tag"))
+        .when(best_cost + _LEAD_OF_OTHERS < own_cost, finding(best_rival, "character_use"))
+    )
+
+
+def find_wrong_charsets(records: DataFrame, rivals: Sequence[str] = RIVAL_CHARSETS) -> DataFrame:
+    """Each garbled capture's id, page_key, declared_charset, likely_charset and the kind of evidence.
+
+    Pages that read the same as UTF-8 are beyond doubt, so most of a crawl never reaches the scoring.
+    `character_use` is the weakest evidence: it can wrong a language that no UTF-8 page is written in.
+    """
+    pages = drop_rejects(records)
+    is_text = F.substring("body", 1, len(GZIP_MAGIC)) != GZIP_MAGIC
+    decoded = pinned(with_body_text(pages.where(F.col("declared") & is_text)), "body_text")
+    doubtful = decoded.where("body_text != string(body) AND NOT contains(body_text, '\N{REPLACEMENT CHARACTER}')")
+
+    readings = F.array("body_text", charsets.decoded("body", "claimed"), *(F.decode("body", name) for name in rivals))
+    weighed = (
+        doubtful.withColumn("claimed", F.lower(charsets.meta_charset("body")))
+        .withColumn("costs", _surprises(readings, _character_costs(pages)))
+        .withColumn("finding", F.coalesce(F.expr(_CERTAIN_EVIDENCE), _statistical_evidence(rivals)))
     )
-    found = with_page_key(pinned(scored.withColumn("verdict", verdict), "verdict").where("verdict IS NOT NULL"))
-    return found.selectExpr("capture_id", "page_key", "charset AS declared_charset", "verdict.*").distinct()
+    found = with_page_key(pinned(weighed, "finding").where("finding IS NOT NULL"))
+    return found.selectExpr("capture_id", "page_key", "charset AS declared_charset", "finding.*").distinct()

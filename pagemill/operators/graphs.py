@@ -59,17 +59,46 @@ def connected_components(ties: DataFrame) -> DataFrame:
         hooks = edges.rows.groupBy("high").agg(F.min("low")).toDF("node", "target")
         roots = follow_pointers(hooks).select("node", "last")
         levels.append(roots)
-        edges = distinct_ties(
-            edges.rows.join(roots.toDF("high", "high_root"), "high")
-            .join(roots.toDF("low", "low_root"), "low", "left")
-            .selectExpr("high_root", "coalesce(low_root, low)")
-        )
+        half_moved = edges.rows.join(roots.toDF("high", "high_root"), "high").select("high_root", "low").distinct()
+        moved = half_moved.join(roots.toDF("low", "low_root"), "low", "left")
+        edges = distinct_ties(moved.selectExpr("high_root", "coalesce(low_root, low)"))
     members = reduce(DataFrame.union, levels)
     if len(levels) > 1:
         members = follow_pointers(members.toDF("node", "target")).select("node", "last")
     return members.union(members.select("last", "last").distinct()).toDF("node", "root")
 
 
+def _relaxed(nodes: DataFrame, links: DataFrame, node_count: int) -> DataFrame:
+    """One pass of the search: take the best of what is known, a parent's news and the ancestor's depth.
+
+    A node then moves on to its ancestor's ancestor. At a start, or in a loop, it begins again from its
+    origin, so that later improvements travel as fast as the first ones.
+    """
+    news = nodes.where("improved").selectExpr("node AS parent", "struct(depth + 1 AS depth, start) AS offer")
+    by_parent = links.join(news, "parent").groupBy("node").agg(F.min("offer").alias("offer"))
+    ancestors = nodes.selectExpr("node AS ancestor", "struct(ancestor, gap, depth, start) AS above")
+    options = {
+        "known": "if(depth IS NULL, NULL, struct(depth, start))",
+        "shortcut": "if(above.depth IS NULL, NULL, struct(above.depth + gap AS depth, above.start))",
+        "climbs": f"above.ancestor IS NOT NULL AND gap + above.gap <= {node_count}",
+    }
+    return (
+        nodes.join(ancestors, "ancestor", "left")
+        .join(by_parent, "node", "left")
+        .withColumns({name: F.expr(sql) for name, sql in options.items()})
+        .withColumn("best", F.least("known", "shortcut", "offer"))
+        .selectExpr(
+            "node",
+            "origin",
+            "if(climbs, above.ancestor, origin) AS ancestor",
+            "if(climbs, gap + above.gap, 1L) AS gap",
+            "best.depth",
+            "best.start",
+            "NOT (best <=> known) AS improved",
+        )
+    )
+
+
 def distances_from_starts(steps: DataFrame) -> DataFrame:
     """node, depth and start: the fewest steps from any start, and the least start at that distance.
 
@@ -82,52 +111,20 @@ def distances_from_starts(steps: DataFrame) -> DataFrame:
     shortcuts are real paths: they speed the search up and can't change its result.
     """
     links = materialize(steps.groupBy("node", "parent").agg(F.min("seen_at").alias("seen_at")))
-    earliest = F.expr("min(struct(parent IS NOT NULL, seen_at IS NULL, seen_at, parent)).parent AS origin")
-    state = ScratchTable(
-        links.groupBy("node")
-        .agg(earliest)
-        .selectExpr(
-            "node",
-            "origin",
-            "origin AS ancestor",
-            "1L AS gap",
-            "if(origin IS NULL, 0L, NULL) AS depth",
-            "if(origin IS NULL, node, NULL) AS start",
-            "origin IS NULL AS improved",
-        ),
-        improved=F.count_if("improved"),
+    earliest_parent = F.expr("min(struct(parent IS NOT NULL, seen_at IS NULL, seen_at, parent)).parent AS origin")
+    origins = links.groupBy("node").agg(earliest_parent)
+    nodes = origins.selectExpr(
+        "node",
+        "origin",
+        "origin AS ancestor",
+        "1L AS gap",
+        "if(origin IS NULL, 0L, NULL) AS depth",
+        "if(origin IS NULL, node, NULL) AS start",
+        "origin IS NULL AS improved",
     )
+    state = ScratchTable(nodes, improved=F.count_if("improved"))
     while state.totals["improved"]:
-        frontier = state.rows.where("improved").selectExpr("node AS parent", "depth + 1 AS depth", "start")
-        by_step = links.join(frontier, "parent").groupBy("node").agg(F.expr("min(struct(depth, start)) AS step"))
-        ancestors = state.rows.selectExpr("node AS ancestor", "struct(ancestor, gap, depth, start) AS above")
-        compared = (
-            state.rows.join(ancestors, "ancestor", "left")
-            .join(by_step, "node", "left")
-            .selectExpr(
-                "node",
-                "origin",
-                "if(depth IS NULL, NULL, struct(depth, start)) AS known",
-                "if(above.depth IS NULL, NULL, struct(above.depth + gap AS depth, above.start)) AS shortcut",
-                "step",
-                f"above.ancestor IS NOT NULL AND gap + above.gap <= {state.count} AS climbs",
-                "above.ancestor AS further",
-                "gap + above.gap AS further_gap",
-            )
-            .withColumn("best", F.least("known", "shortcut", "step"))
-        )
         previous = state
-        state = ScratchTable(
-            compared.selectExpr(
-                "node",
-                "origin",
-                "if(climbs, further, origin) AS ancestor",
-                "if(climbs, further_gap, 1L) AS gap",
-                "best.depth",
-                "best.start",
-                "NOT (best <=> known) AS improved",
-            ),
-            improved=F.count_if("improved"),
-        )
+        state = ScratchTable(_relaxed(state.rows, links, state.count), improved=F.count_if("improved"))
         previous.drop()
     return state.rows.select("node", "depth", "start")

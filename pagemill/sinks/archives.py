@@ -35,6 +35,7 @@ def write_warc(records: DataFrame, folder: str, file_bytes: int = 1 << 30) -> No
     sizing = {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(file_bytes),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": str(file_bytes // 5 + 1),
         "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     }
     with sql_settings(spark, sizing):

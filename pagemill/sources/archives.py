@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from pagemill.functions.http import record_header
+from pagemill.functions.http import record_date, record_header
 from pagemill.sources.files import connect, list_files
 from pagemill.sources.framing import ArchiveReader, Frame, is_gzip
 from pagemill.sources.spans import plan_spans
@@ -95,7 +95,7 @@ def map_frames(archives: DataFrame, read: FrameReader, carry: Sequence[str] = ()
     return frames.withColumns(
         {
             **{column: record_header("record_head", name=name) for column, name in RECORD_HEADERS.items()},
-            "warc_date": record_header("record_head", name="WARC-Date").try_cast("timestamp"),
+            "warc_date": record_date("record_head"),
             "damaged": F.isnotnull("read_error"),
         }
     )

@@ -10,6 +10,7 @@ first damage included. A file gzipped as a whole has no inner entry points and s
 
 import math
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
@@ -21,15 +22,19 @@ from pagemill.session import core_count
 from pagemill.sources.files import connect
 from pagemill.sources.framing import ArchiveReader, likely_entries
 
-MIN_TASK_BYTES = 32 << 20
+MIN_TASK_BYTES = 1 << 20
 MAX_TASK_BYTES = 1 << 30
 
-# Opening a file takes about as long as reading this much of it.
-_OPEN_COST_BYTES = 256 << 10
+# Opening a file takes about as long as extracting this much of it.
+_OPEN_COST_BYTES = 32 << 10
 
-# Probing reads a file a second time, which only pays for one that is worth more than this many tasks.
+# Probing reads a file a second time. That only pays if it has both this many bytes and tasks' worth.
+_CUT_ABOVE_BYTES = 16 << 20
 _CUT_ABOVE_TASKS = 2
 
+# File sizes are added up in this many independent groups.
+_LANES = 64
+
 _SPAN_FIELDS = ("entry_offset", "first_index", "first_plain_offset", "record_limit")
 _WHOLE_FILE = ("0L AS entry_offset", "0L AS first_index", "0L AS first_plain_offset", "bigint(NULL) AS record_limit")
 
@@ -97,31 +102,43 @@ def _cut(files: DataFrame, task_bytes: int, tasks: int) -> DataFrame:
                 entry, index, plain = leg.next_entry, index + leg.records, plain + leg.plain_bytes
         return _table(location, _SPAN_FIELDS, spans)
 
-    ranges = files.selectExpr("location", f"explode(sequence(0L, size_bytes - 1, {task_bytes}L)) AS start")
-    probes = ranges.repartition(tasks).mapInArrow(probe_ranges, _schema(Leg._fields))
+    ranges = files.selectExpr("*", f"explode(sequence(0L, size_bytes - 1, {task_bytes}L)) AS start")
+    shared_out = ranges.repartitionById(tasks, F.expr(f"int((position + start) DIV {task_bytes})"))
+    probes = shared_out.select("location", "start").mapInArrow(probe_ranges, _schema(Leg._fields))
     spans = probes.groupBy("location").applyInArrow(chain_probes, _schema(_SPAN_FIELDS))
     return files.join(materialize(spans), "location")
 
 
+def _laid_end_to_end(files: DataFrame) -> tuple[DataFrame, int, int]:
+    """The files with their weight and its running total as position, the total weight, the largest size."""
+    weighed = files.selectExpr(
+        "*", f"size_bytes + {_OPEN_COST_BYTES} AS weight", f"pmod(hash(file_path), {_LANES}) AS lane"
+    )
+    lanes = weighed.groupBy("lane").agg(F.sum("weight").alias("weight"), F.max("size_bytes").alias("largest")).collect()
+    weights = {row.lane: row.weight for row in lanes}
+    starts = list(accumulate((weights.get(lane, 0) for lane in range(_LANES)), initial=0))
+    lane_start = f"array({', '.join(f'{start}L' for start in starts)})[lane]"
+    position = f"{lane_start} + sum(weight) OVER (PARTITION BY lane ORDER BY file_path) - weight AS position"
+    return weighed.selectExpr("* EXCEPT (lane)", position), starts[-1], max((row.largest for row in lanes), default=0)
+
+
 def plan_spans(files: DataFrame, task_bytes: int | None = None) -> DataFrame:
-    """Turn rows of location and size_bytes into spans, partitioned to about `task_bytes` each.
+    """Turn rows of file_path, location and size_bytes into spans, partitioned to about `task_bytes` each.
 
-    Only these small rows are shuffled, never an archive's content. By default a task gets an even
-    share of the input, within MIN_TASK_BYTES and MAX_TASK_BYTES. A stream has no known size, so its
-    files are spread over the cores uncut.
+    Only these small rows are shuffled, never an archive's content, and `files` is read more than once.
+    By default a task gets an even share of the input, within MIN_TASK_BYTES and MAX_TASK_BYTES. A
+    stream has no known size, so its files are spread over the cores uncut.
     """
     cores = core_count(files.sparkSession)
-    spans = files.selectExpr("*", *_WHOLE_FILE)
     if files.isStreaming:
-        return spans.repartition(cores)
-    count, total, largest = files.agg(F.count("*"), F.sum("size_bytes"), F.max("size_bytes")).collect()[0]
-    if count == 0:
-        return spans
-    if task_bytes is None:
-        total += count * _OPEN_COST_BYTES
-        task_bytes = min(max(math.ceil(total / cores), MIN_TASK_BYTES), MAX_TASK_BYTES)
-    tasks = max(min(count, cores), math.ceil(total / task_bytes))
-    if largest > _CUT_ABOVE_TASKS * task_bytes:
-        outsized = F.col("size_bytes") > _CUT_ABOVE_TASKS * task_bytes
-        spans = spans.where(~outsized).unionByName(_cut(files.where(outsized), task_bytes, tasks))
-    return spans.repartition(tasks)
+        return files.selectExpr("*", *_WHOLE_FILE).repartition(cores)
+    placed, total, largest = _laid_end_to_end(files)
+    share = task_bytes or min(max(math.ceil(total / cores), MIN_TASK_BYTES), MAX_TASK_BYTES)
+    tasks = max(math.ceil(total / share), 1)
+    cut_above = max(_CUT_ABOVE_TASKS * share, 0 if task_bytes else _CUT_ABOVE_BYTES)
+
+    spans = placed.where(f"size_bytes <= {cut_above}").selectExpr("*", *_WHOLE_FILE)
+    if largest > cut_above:
+        spans = spans.unionByName(_cut(placed.where(f"size_bytes > {cut_above}"), share, tasks))
+    middle = f"position + entry_offset + least(weight, {share}) DIV 2"
+    return spans.repartitionById(tasks, F.expr(f"int(({middle}) DIV {share})")).drop("position", "weight")

@@ -60,5 +60,5 @@ def read_for_decoding(spark: SparkSession, data_dir: str) -> DataFrame:
     records, cores = read_table(spark, data_dir, "http_records"), core_count(spark)
     size = folders.size_of(spark, table_path(data_dir, "http_records"))
     if _SPREAD_FROM_BYTES <= size < cores * _SPREAD_UP_TO_BYTES_PER_CORE:
-        return records.repartition(cores, "capture_id")
+        return records.repartition(cores)
     return records

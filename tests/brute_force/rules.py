@@ -82,6 +82,13 @@ def _record_at(plain, start):
     return headers, plain[head_end + 4 : block_end], block_end + 4
 
 
+def _iso_instant(text):
+    try:
+        return datetime.fromisoformat(text or "")
+    except ValueError:
+        return None
+
+
 def archive_records(path, stored):
     gzipped = stored.startswith(b"\x1f\x8b")
     plain, members, sound = inflate(stored) if gzipped else (stored, {}, True)
@@ -94,7 +101,7 @@ def archive_records(path, stored):
                 record_index=len(records),
                 record_id=headers.get(b"warc-record-id"),
                 warc_type=headers.get(b"warc-type"),
-                warc_date=datetime.fromisoformat(headers[b"warc-date"]) if b"warc-date" in headers else None,
+                warc_date=_iso_instant(headers.get(b"warc-date")),
                 target_uri=headers.get(b"warc-target-uri"),
                 record_content_type=headers.get(b"content-type"),
                 block=block,

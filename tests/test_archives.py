@@ -15,7 +15,7 @@ from pagemill.sinks.archives import unpack_archives, write_warc
 from pagemill.sources.archives import read_warc
 from pagemill.sources.files import list_files
 from pagemill.sources.framing import ArchiveReader
-from pagemill.sources.spans import plan_spans
+from pagemill.sources.spans import MAX_TASK_BYTES, plan_spans
 from tests.brute_force import rules
 from tests.builders import (
     frame,
@@ -113,6 +113,19 @@ def test_a_dominant_archive_is_shared_among_tasks(spark, tmp_path):
     assert max(records for _, records in placed) < 40
 
 
+def test_equal_archives_get_a_task_each(spark):
+    files = spark.range(4).selectExpr("string(id) AS file_path", "string(id) AS location", "900000000L AS size_bytes")
+    assert_same_rows(plan_spans(files).selectExpr("spark_partition_id()"), [(task,) for task in range(4)])
+
+
+def test_tasks_get_even_shares_of_uneven_archives(spark):
+    sizes = "bigint(pow(id % 100, 4)) AS size_bytes"
+    files = spark.range(5000).selectExpr("string(id) AS file_path", "string(id) AS location", sizes)
+    placed = plan_spans(files).selectExpr("spark_partition_id() AS task", "size_bytes")
+    loads = [load for _, load in rows_of(placed.groupBy("task").sum("size_bytes"))]
+    assert len(loads) > 80 and max(loads) < 1.1 * MAX_TASK_BYTES
+
+
 def test_listing_takes_folders_files_and_patterns(spark, tmp_path):
     write_files(tmp_path, {"a/1.warc": b"1", "a/deep/er/_2.gz": b"", "b/3[x].warc": b"333", "b/.3[x].warc.crc": b"sum"})
 
