@@ -72,7 +72,8 @@ def _surprises(texts: Column, costs: np.ndarray) -> Column:
         return np.inf if text is None else float(costs[_kinds(text)].sum(dtype=np.float64))
 
     def score(readings: pa.Array) -> pa.Array:
-        return pa.array([[*map(surprise, row.as_py())] for row in readings], pa.list_(pa.float64()))
+        scores = [[*map(surprise, row.as_py())] if row.is_valid else None for row in readings]
+        return pa.array(scores, pa.list_(pa.float64()))
 
     return F.arrow_udf(score, "array<double>")(texts)
 
@@ -87,12 +88,9 @@ def _statistical_evidence(rivals: Sequence[str]) -> Column:
     def finding(charset: Column, evidence: str) -> Column:
         return F.struct(charset.alias("likely_charset"), F.lit(evidence).alias("evidence"))
 
-    # A multi-byte charset that decodes cleanly, or a meta tag that agrees, outweighs the statistics.
-    is_confirmed = (F.length("body_text") != F.length("body")) | (claimed_cost == own_cost)
-    return (
-        F.when(is_confirmed, None)
-        .when(claimed_cost + _LEAD_OF_CLAIMED < own_cost, finding(F.col("claimed"), "meta_tag"))
-        .when(best_cost + _LEAD_OF_OTHERS < own_cost, finding(best_rival, "character_use"))
+    return F.coalesce(
+        F.when(claimed_cost + _LEAD_OF_CLAIMED < own_cost, finding(F.col("claimed"), "meta_tag")),
+        F.when(best_cost + _LEAD_OF_OTHERS < own_cost, finding(best_rival, "character_use")),
     )
 
 
@@ -107,7 +105,10 @@ def find_wrong_charsets(records: DataFrame, rivals: Sequence[str] = RIVAL_CHARSE
     decoded = pinned(with_body_text(pages.where(F.col("declared") & is_text)), "body_text")
     doubtful = decoded.where("body_text != string(body) AND NOT contains(body_text, '\N{REPLACEMENT CHARACTER}')")
 
-    readings = F.array("body_text", charsets.decoded("body", "claimed"), *(F.decode("body", name) for name in rivals))
+    # A multi-byte charset that decodes cleanly, or a meta tag that agrees, outweighs any statistics.
+    as_claimed = charsets.decoded("body", "claimed")
+    is_open = (F.length("body_text") == F.length("body")) & ~as_claimed.eqNullSafe(F.col("body_text"))
+    readings = F.when(is_open, F.array("body_text", as_claimed, *(F.decode("body", name) for name in rivals)))
     weighed = (
         doubtful.withColumn("claimed", F.lower(charsets.meta_charset("body")))
         .withColumn("costs", _surprises(readings, _character_costs(pages)))

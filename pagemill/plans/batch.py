@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from pagemill import folders
+from pagemill.operators.columns import pinned
 from pagemill.operators.extraction import HTML_TYPE, extract_pages
 from pagemill.operators.http import with_http
 from pagemill.sinks.page_files import TAB, write_pages
@@ -15,7 +16,7 @@ from pagemill.sources.files import list_files
 def archive_pages(archives: DataFrame, legacy: bool = True, carry: Sequence[str] = ()) -> DataFrame:
     """The pages of some archives, given as `scan_archives` takes them, with their records' columns."""
     records = scan_archives(archives, carry=carry, block_contains=HTML_TYPE.encode())
-    return extract_pages(with_http(records), legacy)
+    return extract_pages(with_http(pinned(records, "target_uri")), legacy)
 
 
 def run_batch(

@@ -1,6 +1,8 @@
 """Intermediate tables in the cluster's shared checkpoint folder, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +35,16 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folders.OwnFolder(spark, _root(spark), label).path
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """A `scratch_folder` that is removed at the end of the block."""
+    folder = folders.OwnFolder(spark, _root(spark), label)
+    try:
+        yield folder.path
+    finally:
+        folder.remove()
+
+
 def clear_scratch(spark: SparkSession) -> None:
     """Remove this application's intermediate tables. DataFrames built on them stop working."""
     root = _roots.pop(spark.sparkContext.applicationId, None)

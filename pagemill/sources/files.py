@@ -8,10 +8,11 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pagemill import folders
 from pagemill.scratch import materialize
-from pagemill.session import core_count
+from pagemill.session import core_count, enable_batched_listing
 
 # Hadoop schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
@@ -83,6 +84,13 @@ def with_location(files: DataFrame, folder: str) -> DataFrame:
     return files.withColumn("location", F.concat(F.lit(f"{root}/"), "file_path"))
 
 
+def watch_files(spark: SparkSession, folder: str, file_format: str, columns: StructType | str, **options) -> DataFrame:
+    """Spark's file stream over a folder tree, less its age limit, which would drop files unnoticed."""
+    enable_batched_listing(spark)
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d", **options)
+    return reader.load(folders.literal(folder), file_format, columns)
+
+
 def list_files(spark: SparkSession, path: str) -> DataFrame:
     """file_path, size_bytes and location of every file in a folder tree, a file or a glob pattern.
 

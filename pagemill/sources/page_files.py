@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pagemill import folders
 from pagemill.session import enable_batched_listing
+from pagemill.sources.files import watch_files
 
 
 def read_sequence_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,6 +42,4 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def watch_lines(spark: SparkSession, folder: str) -> DataFrame:
     """`read_lines` as a stream that picks up new subfolders as they appear, however old their files."""
-    enable_batched_listing(spark)
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    return _as_lines(reader.text(folders.literal(folder), lineSep="\n", recursiveFileLookup=True))
+    return _as_lines(watch_files(spark, folder, "text", "value string", lineSep="\n"))

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from pagemill import folders
 from pagemill.operators.admission import Admission
-from pagemill.session import enable_batched_listing
+from pagemill.sinks.tables import read_appended
 from pagemill.sources.archives import scan_archives
-from pagemill.sources.files import with_location
+from pagemill.sources.files import watch_files, with_location
 
 DELIVERY_COLUMNS = "file_path string, size_bytes long, modified_at timestamp, arrived_at timestamp"
 
@@ -20,14 +20,9 @@ _UNLISTED = r"size_bytes = 0 OR file_path RLIKE r'(\A|/)[._]|\._COPYING_(/|\z)'"
 
 
 def _listed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """New files as Spark's file source finds them. Their content is not selected, so it isn't read.
-
-    The source's own age limit drops files silently, so it is lifted and age is left to `Admission`.
-    """
-    enable_batched_listing(spark)
+    """New files as Spark's file source finds them. Their content is not selected, so it isn't read."""
     root = folders.qualified(spark, folder)
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SOURCE_COLUMNS)
-    files = reader.load(folders.literal(root), recursiveFileLookup=True, maxFileAge="36500d")
+    files = watch_files(spark, root, "binaryFile", _FILE_SOURCE_COLUMNS)
     modified_at = F.col("modificationTime")
     # A file doesn't age while nobody is watching, or a restart would lose what came during the stop.
     age = F.current_timestamp() - F.greatest(modified_at, F.lit(datetime.now(UTC)))
@@ -42,13 +37,8 @@ def _listed_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def _corrected_by_log(listed: DataFrame, delivery_log: str) -> DataFrame:
     spark = listed.sparkSession
-    source = {
-        "path": folders.literal(delivery_log),
-        "format": "parquet",
-        "schema": DELIVERY_COLUMNS,
-        "recursiveFileLookup": True,
-    }
-    times = spark.read.load(**source).selectExpr("file_path", "struct(modified_at, arrived_at) AS logged")
+    logged = read_appended(spark, delivery_log, DELIVERY_COLUMNS)
+    times = logged.selectExpr("file_path", "struct(modified_at, arrived_at) AS logged")
     timed = (
         listed.where(f"NOT ({_UNLISTED})")
         .join(times, "file_path", "left")
@@ -60,7 +50,8 @@ def _corrected_by_log(listed: DataFrame, delivery_log: str) -> DataFrame:
             "logged IS NOT NULL AS is_logged",
         )
     )
-    return timed.union(spark.readStream.load(**source).where(_UNLISTED).selectExpr("*", "true"))
+    announced = watch_files(spark, delivery_log, "parquet", DELIVERY_COLUMNS).where(_UNLISTED)
+    return timed.unionByName(announced.withColumn("is_logged", F.lit(True)))
 
 
 def watch_archives(spark: SparkSession, folder: str, delivery_log: str | None = None) -> DataFrame:

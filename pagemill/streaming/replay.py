@@ -2,67 +2,65 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pagemill import folders
-from pagemill.scratch import scratch_folder
+from pagemill.scratch import scratch_folder, temporary_folder
 from pagemill.sinks.archives import unpack_archives
 from pagemill.sinks.files import write_files
+from pagemill.sources.files import watch_files
 from pagemill.sources.page_files import watch_lines
 from pagemill.streaming.arrivals import watch_archives
 
 Job = Callable[[DataFrame], StreamingQuery | Sequence[StreamingQuery]]
 
 
-def _deliver_in_turn(spark: SparkSession, waiting: str, inbox: str, stream: DataFrame, job: Job) -> None:
-    """Move each waiting delivery into the inbox and run the job, from its checkpoint, until it stops."""
-    names = folders.children(spark, waiting, "delivery=")
-    for name in sorted(names, key=lambda name: int(name.partition("=")[2])) or [None]:
-        if name is not None:
-            folders.move(spark, f"{waiting}/{name}", f"{inbox}/{name}")
-        started = job(stream)
-        for query in [started] if isinstance(started, StreamingQuery) else started:
-            query.awaitTermination()
-
-
-def _new_inbox(spark: SparkSession) -> str:
-    inbox = scratch_folder(spark, "inbox")
-    folders.make(spark, inbox)
-    return inbox
-
-
 def _with_delivery(rows: DataFrame, clock: str, deliveries: int) -> DataFrame:
     """Number the rows by which of some equal periods of `clock` they fall in."""
     micros = F.unix_micros(clock)
-    first, last = rows.agg(F.min(micros), F.max(micros)).collect()[0]
-    period = ((last or 0) - (first or 0)) // deliveries + 1
-    return rows.withColumn("delivery", F.expr(f"coalesce((unix_micros({clock}) - {first or 0}) DIV {period}, 0)"))
+    first, last = (bound or 0 for bound in rows.agg(F.min(micros), F.max(micros)).first())
+    period = (last - first) // deliveries + 1
+    return rows.withColumn("delivery", F.expr(f"coalesce((unix_micros({clock}) - {first}L) DIV {period}L, 0)"))
+
+
+def _deliver_in_turn(
+    spark: SparkSession, write: Callable[[str], object], watch: Callable[[str], DataFrame], job: Job
+) -> None:
+    """Move each written delivery into an inbox and run the job, from its checkpoint, until it stops."""
+    with temporary_folder(spark, "replay") as folder:
+        waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
+        write(waiting)
+        folders.make(spark, f"{waiting}/delivery=0")
+        folders.make(spark, inbox)
+        for name in sorted(folders.children(spark, waiting, "delivery="), key=lambda name: (len(name), name)):
+            folders.move(spark, f"{waiting}/{name}", f"{inbox}/{name}")
+            started = job(watch(inbox))
+            for query in [started] if isinstance(started, StreamingQuery) else started:
+                query.awaitTermination()
 
 
 def replay_table(rows: DataFrame, clock: str, job: Job, deliveries: int = 2) -> None:
     """Run a job, started with `interval=None`, over a table in order of a timestamp column."""
     spark = rows.sparkSession
-    waiting, inbox = scratch_folder(spark, "waiting"), _new_inbox(spark)
-    _with_delivery(rows, clock, deliveries).write.partitionBy("delivery").parquet(waiting)
-    stream = spark.readStream.schema(rows.schema).parquet(inbox, recursiveFileLookup=True)
-    _deliver_in_turn(spark, waiting, inbox, stream, job)
+    writer = _with_delivery(rows, clock, deliveries).write.partitionBy("delivery")
+    _deliver_in_turn(spark, writer.parquet, lambda inbox: watch_files(spark, inbox, "parquet", rows.schema), job)
 
 
 def replay_lines(lines: DataFrame, clock: str, job: Job, deliveries: int = 2) -> None:
     """Like `replay_table` for stored output lines, which reappear as folders of text files."""
     spark = lines.sparkSession
-    waiting, inbox = scratch_folder(spark, "waiting"), _new_inbox(spark)
     by_folder = _with_delivery(lines, clock, deliveries).hint("rebalance", "out_folder")
     pieces = by_folder.sortWithinPartitions("delivery", "out_folder").selectExpr(
         "printf('delivery=%d/out_folder=%s/part-%05d', delivery, url_encode(out_folder), spark_partition_id()) AS path",
         # A stored line with a line feed in it is broken, and must not come back as two good ones.
         r"binary(replace(coalesce(line_text, ''), '\n', '\r') || '\n') AS line",
     )
-    write_files(pieces, waiting)
-    _deliver_in_turn(spark, waiting, inbox, watch_lines(spark, inbox), job)
+    _deliver_in_turn(spark, partial(write_files, pieces), partial(watch_lines, spark), job)
 
 
 @dataclass(frozen=True)
@@ -74,8 +72,8 @@ class ArchiveInbox:
     delivery_log: str
 
     @classmethod
-    def create(cls, spark: SparkSession) -> "ArchiveInbox":
-        return cls(spark, _new_inbox(spark), _new_inbox(spark))
+    def create(cls, spark: SparkSession) -> Self:
+        return cls(spark, scratch_folder(spark, "inbox"), scratch_folder(spark, "deliveries"))
 
     def deliver(self, packed: DataFrame) -> None:
         unpack_archives(packed, self.folder)

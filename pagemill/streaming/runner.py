@@ -52,9 +52,14 @@ def start_batches(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = rows.writeStream.outputMode(mode).foreachBatch(handle_or_drain).trigger(**trigger)
-    # State partitions are fixed at the first start and never coalesced, so the default must fit the cluster.
-    partitions = chosen_or_core_count(rows.sparkSession, "spark.sql.shuffle.partitions")
-    with sql_settings(rows.sparkSession, partitions | (_LARGE_STATE if large_state else {})):
+    settings = {
+        # State partitions are fixed at the first start and never coalesced, so they must fit the cluster.
+        **chosen_or_core_count(rows.sparkSession, "spark.sql.shuffle.partitions"),
+        # No job waits for the watermark to emit anything; old state can go with the next real batch.
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+        **(_LARGE_STATE if large_state else {}),
+    }
+    with sql_settings(rows.sparkSession, settings):
         return writer.start(checkpointLocation=f"{folder}/_checkpoint")
 
 
