@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagemill.functions import charsets, dates, keys, text, urls
-from pagemill.operators.columns import with_struct_fields
+from pagemill.operators.columns import pinned, with_struct_fields
 from pagemill.session import enable_lenient_decoding
 
 HTML_TYPE = "text/html"
@@ -120,7 +120,7 @@ def with_reject_reason(records: DataFrame) -> DataFrame:
 
 def assess_records(records: DataFrame, legacy: bool = True) -> DataFrame:
     """Every record, with either a reject_reason or the columns that `extract_pages` gives its page."""
-    extracted = with_html(with_page_key(with_reject_reason(records), legacy), legacy)
+    extracted = with_html(with_page_key(pinned(with_reject_reason(records), "reject_reason"), legacy), legacy)
     added = [name for name in extracted.columns if name not in {*records.columns, "reject_reason"}]
     return extracted.withColumns({name: F.expr(f"if(reject_reason IS NULL, {name}, NULL)") for name in added})
 

@@ -132,7 +132,12 @@ def scan_archives(
     if "file_bytes" in archives.columns:
         return map_frames(archives.select("file_path", "file_bytes", *carry), read, carry)
     needed = dict.fromkeys(["file_path", "location", "size_bytes", *carry])
-    return map_frames(plan_spans(archives.select(*needed), task_bytes), read, carry)
+    plan = plan_spans(archives.select(*needed), task_bytes)
+    records = map_frames(plan.even, read, carry)
+    if plan.bulky is None:
+        return records
+    # What can't be cut has to be framed by one task, but all further work on its records is spread.
+    return records.union(map_frames(plan.bulky, read, carry).repartition(plan.bulky_tasks))
 
 
 def read_warc(spark: SparkSession, path: str, **options) -> DataFrame:

@@ -5,7 +5,7 @@ like a record, so a large file is cut in two steps. First every byte range is pr
 the first place that seems to start a record. Then the probes are chained from offset 0: one is
 believed only if it starts where the one before it ended, and a range whose probe was fooled is
 walked again. The spans therefore give exactly the rows of a sequential read, record numbers and
-first damage included. A file gzipped as a whole has no inner entry points and stays one span.
+first damage included. A file gzipped as a whole has no inner entry points and stays one bulky span.
 """
 
 import math
@@ -35,8 +35,22 @@ _CUT_ABOVE_TASKS = 2
 # File sizes are added up in this many independent groups.
 _LANES = 64
 
-_SPAN_FIELDS = ("entry_offset", "first_index", "first_plain_offset", "record_limit")
-_WHOLE_FILE = ("0L AS entry_offset", "0L AS first_index", "0L AS first_plain_offset", "bigint(NULL) AS record_limit")
+_WHOLE_FILE = {
+    "entry_offset": "0L",
+    "span_bytes": "size_bytes",
+    "first_index": "0L",
+    "first_plain_offset": "0L",
+    "record_limit": "bigint(NULL)",
+}
+_SPAN_FIELDS = tuple(_WHOLE_FILE)
+
+
+class SpanPlan(NamedTuple):
+    """Spans partitioned into even tasks, any that are too bulky for that, and the tasks these are worth."""
+
+    even: DataFrame
+    bulky: DataFrame | None = None
+    bulky_tasks: int = 0
 
 
 class Leg(NamedTuple):
@@ -98,7 +112,8 @@ def _cut(files: DataFrame, task_bytes: int, tasks: int) -> DataFrame:
         with file_system.open_input_file(path) as stream:
             while entry is not None:
                 leg = legs.get(entry) or _walk(stream, entry, (entry // task_bytes + 1) * task_bytes)
-                spans.append((entry, index, plain, None if leg.next_entry is None else leg.records))
+                end, limit = (stream.size(), None) if leg.next_entry is None else (leg.next_entry, leg.records)
+                spans.append((entry, end - entry, index, plain, limit))
                 entry, index, plain = leg.next_entry, index + leg.records, plain + leg.plain_bytes
         return _table(location, _SPAN_FIELDS, spans)
 
@@ -106,11 +121,11 @@ def _cut(files: DataFrame, task_bytes: int, tasks: int) -> DataFrame:
     shared_out = ranges.repartitionById(tasks, F.expr(f"int((position + start) DIV {task_bytes})"))
     probes = shared_out.select("location", "start").mapInArrow(probe_ranges, _schema(Leg._fields))
     spans = probes.groupBy("location").applyInArrow(chain_probes, _schema(_SPAN_FIELDS))
-    return files.join(materialize(spans), "location")
+    return materialize(files.join(spans, "location"))
 
 
 def _laid_end_to_end(files: DataFrame) -> tuple[DataFrame, int, int]:
-    """The files with their weight and its running total as position, the total weight, the largest size."""
+    """The files with the weight of all before them as position, their total weight, and the largest size."""
     weighed = files.selectExpr(
         "*", f"size_bytes + {_OPEN_COST_BYTES} AS weight", f"pmod(hash(file_path), {_LANES}) AS lane"
     )
@@ -119,26 +134,39 @@ def _laid_end_to_end(files: DataFrame) -> tuple[DataFrame, int, int]:
     starts = list(accumulate((weights.get(lane, 0) for lane in range(_LANES)), initial=0))
     lane_start = f"array({', '.join(f'{start}L' for start in starts)})[lane]"
     position = f"{lane_start} + sum(weight) OVER (PARTITION BY lane ORDER BY file_path) - weight AS position"
-    return weighed.selectExpr("* EXCEPT (lane)", position), starts[-1], max((row.largest for row in lanes), default=0)
+    largest = max((row.largest for row in lanes), default=0)
+    return weighed.selectExpr("* EXCEPT (weight, lane)", position), starts[-1], largest
 
 
-def plan_spans(files: DataFrame, task_bytes: int | None = None) -> DataFrame:
+def _uncut(files: DataFrame) -> DataFrame:
+    return files.selectExpr("*", *(f"{value} AS {name}" for name, value in _WHOLE_FILE.items()))
+
+
+def plan_spans(files: DataFrame, task_bytes: int | None = None) -> SpanPlan:
     """Turn rows of file_path, location and size_bytes into spans, partitioned to about `task_bytes` each.
 
-    Only these small rows are shuffled, never an archive's content, and `files` is read more than once.
-    By default a task gets an even share of the input, within MIN_TASK_BYTES and MAX_TASK_BYTES. A
-    stream has no known size, so its files are spread over the cores uncut.
+    Only these small rows are shuffled, and `files` is read more than once. By default a task gets an
+    even share of the input, within MIN_TASK_BYTES and MAX_TASK_BYTES. A stream has no known size, so
+    its files are spread over the cores uncut.
     """
     cores = core_count(files.sparkSession)
     if files.isStreaming:
-        return files.selectExpr("*", *_WHOLE_FILE).repartition(cores)
+        return SpanPlan(_uncut(files).repartition(cores))
     placed, total, largest = _laid_end_to_end(files)
     share = task_bytes or min(max(math.ceil(total / cores), MIN_TASK_BYTES), MAX_TASK_BYTES)
     tasks = max(math.ceil(total / share), 1)
-    cut_above = max(_CUT_ABOVE_TASKS * share, 0 if task_bytes else _CUT_ABOVE_BYTES)
-
-    spans = placed.where(f"size_bytes <= {cut_above}").selectExpr("*", *_WHOLE_FILE)
-    if largest > cut_above:
-        spans = spans.unionByName(_cut(placed.where(f"size_bytes > {cut_above}"), share, tasks))
-    middle = f"position + entry_offset + least(weight, {share}) DIV 2"
-    return spans.repartitionById(tasks, F.expr(f"int(({middle}) DIV {share})")).drop("position", "weight")
+    limit = max(_CUT_ABOVE_TASKS * share, 0 if task_bytes else _CUT_ABOVE_BYTES)
+
+    def shared_out(spans: DataFrame) -> DataFrame:
+        middle = f"position + entry_offset + (span_bytes + {_OPEN_COST_BYTES}) DIV 2"
+        return spans.repartitionById(tasks, F.expr(f"int(({middle}) DIV {share})")).drop("position")
+
+    whole = _uncut(placed.where(f"size_bytes <= {limit}"))
+    if largest <= limit:
+        return SpanPlan(shared_out(whole))
+    pieces = _cut(placed.where(f"size_bytes > {limit}"), share, tasks)
+    even, bulky = whole.unionByName(pieces.where(f"span_bytes <= {limit}")), pieces.where(f"span_bytes > {limit}")
+    bulky_bytes = bulky.agg(F.sum("span_bytes")).first()[0]
+    if not bulky_bytes:
+        return SpanPlan(shared_out(even))
+    return SpanPlan(shared_out(even), shared_out(bulky), math.ceil(bulky_bytes / share))

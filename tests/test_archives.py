@@ -3,6 +3,7 @@
 import gzip
 import io
 import random
+from collections import Counter
 
 import pytest
 from hypothesis import given, settings
@@ -105,23 +106,24 @@ def test_cut_archives_give_the_rows_of_a_sequential_read(spark, tmp_path, task_b
     assert_same_rows(scanned, [row for path, content in files.items() for row in expected_frames(path, content)])
 
 
-def test_a_dominant_archive_is_shared_among_tasks(spark, tmp_path):
-    folder = write_files(tmp_path, {"large": PACKINGS["members"](misleading_records(200)), "small": HANDWRITTEN})
-    spans = plan_spans(list_files(spark, folder), task_bytes=20_000).where("file_path = 'large'")
-    placed = rows_of(spans.selectExpr("spark_partition_id()", "coalesce(record_limit, 0)"))
-    assert len({task for task, _ in placed}) >= 5
-    assert max(records for _, records in placed) < 40
+@pytest.mark.parametrize("packing", ["members", "whole"])
+def test_a_dominant_archive_is_shared_among_tasks(spark, tmp_path, packing):
+    folder = write_files(tmp_path, {"large": PACKINGS[packing](misleading_records(300)), "small": HANDWRITTEN})
+    task_bytes = (tmp_path / "large").stat().st_size // 6
+    assert (plan_spans(list_files(spark, folder), task_bytes).bulky is None) == (packing == "members")
+    loads = Counter(rows_of(read_warc(spark, folder, task_bytes=task_bytes).selectExpr("spark_partition_id()")))
+    assert loads.total() == 301 and max(loads.values()) < 80
 
 
 def test_equal_archives_get_a_task_each(spark):
     files = spark.range(4).selectExpr("string(id) AS file_path", "string(id) AS location", "900000000L AS size_bytes")
-    assert_same_rows(plan_spans(files).selectExpr("spark_partition_id()"), [(task,) for task in range(4)])
+    assert_same_rows(plan_spans(files).even.selectExpr("spark_partition_id()"), [(task,) for task in range(4)])
 
 
 def test_tasks_get_even_shares_of_uneven_archives(spark):
     sizes = "bigint(pow(id % 100, 4)) AS size_bytes"
     files = spark.range(5000).selectExpr("string(id) AS file_path", "string(id) AS location", sizes)
-    placed = plan_spans(files).selectExpr("spark_partition_id() AS task", "size_bytes")
+    placed = plan_spans(files).even.selectExpr("spark_partition_id() AS task", "size_bytes")
     loads = [load for _, load in rows_of(placed.groupBy("task").sum("size_bytes"))]
     assert len(loads) > 80 and max(loads) < 1.1 * MAX_TASK_BYTES
 
