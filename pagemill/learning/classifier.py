@@ -11,7 +11,7 @@ from pagemill.scratch import scratch_folder
 
 
 def predict_after(
-    examples: DataFrame, cutoff: datetime, penalty: float, balanced: bool = False, passes: int = 25
+    examples: DataFrame, cutoff: datetime, penalty: float, balanced: bool = False, passes: int = 15
 ) -> DataFrame:
     """Fit a logistic regression on the labelled rows dated before `cutoff`, and apply it to all others.
 

@@ -35,5 +35,5 @@ def guess_html(records: DataFrame, cutoff: datetime) -> DataFrame:
     )
     captures = materialize(described.distinct())
     hashing = HashingTF(inputCol="marks", outputCol="features", numFeatures=1 << 12, binary=True)
-    guesses = predict_after(hashing.transform(captures), cutoff, penalty=1e-3, balanced=True, passes=15)
+    guesses = predict_after(hashing.transform(captures), cutoff, penalty=1e-3, balanced=True)
     return guesses.selectExpr("capture_id", "label", "coalesce(predicted, false) AS predicted")

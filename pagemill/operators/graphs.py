@@ -12,28 +12,27 @@ from pyspark.sql import functions as F
 
 from pagemill.scratch import ScratchTable, materialize
 
+_JUMPS_PER_PASS = 3
+
 
 def follow_pointers(pointers: DataFrame) -> DataFrame:
     """Where each chain of (node, target) pointers ends: node, last and hops, both null in a loop.
 
-    A node has at most one pointer. Every pass makes a node point where its target points, so a chain
-    of n hops takes about log2(n) passes. Chains that end finish in order of length, so once a pass
-    finishes none, the rest lead into loops.
+    A node has at most one pointer. Every pass makes a node jump along a few of the last pass's
+    pointers, so their reach grows geometrically: a million hops take ten passes. Chains that end
+    finish in order of length, so once a pass finishes none, the rest lead into loops.
     """
     state = ScratchTable(pointers.selectExpr("node", "target", "1L AS hops", "false AS done"))
     finished = 0
     while finished < state.count:
-        onward = state.rows.toDF("target", "next_target", "next_hops", "next_done")
-        advanced = (
-            state.rows.where("NOT done")
-            .join(onward, "target", "left")
-            .selectExpr(
+        advanced, onward = state.rows.where("NOT done"), state.rows.toDF("target", "further", "more_hops", "ends")
+        for _ in range(_JUMPS_PER_PASS):
+            advanced = advanced.join(onward, "target", "left").selectExpr(
                 "node",
-                "coalesce(next_target, target) AS target",
-                "hops + coalesce(next_hops, 0) AS hops",
-                "coalesce(next_done, true) AS done",
+                "coalesce(further, target) AS target",
+                "hops + coalesce(more_hops, 0) AS hops",
+                "coalesce(ends, true) AS done",
             )
-        )
         previous = state
         state = ScratchTable(advanced.unionByName(state.rows.where("done")), finished=F.count_if("done"))
         previous.drop()

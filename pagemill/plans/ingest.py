@@ -11,7 +11,7 @@ from pagemill import folders
 from pagemill.operators.admission import is_uploading
 from pagemill.plans.page_table import PAGE_COLUMNS, read_outcomes, write_page_table
 from pagemill.scratch import ScratchTable
-from pagemill.sources.files import list_files
+from pagemill.sources.files import find_files
 
 _LEDGER_COLUMNS = "file_path string, run_no int, pages long, damaged boolean"
 
@@ -36,7 +36,7 @@ def run_ingest(spark: SparkSession, input_path: str, table_folder: str, legacy:
     """Add the archives that are neither finished nor being uploaded, and return how many there were."""
     folders.require_named(input_path=input_path, table_folder=table_folder)
     run_no = (folders.last_number(spark, table_folder, "run") or 0) + 1
-    complete = list_files(spark, input_path).where(~is_uploading())
+    complete = find_files(spark, input_path).where(~is_uploading())
     pending = ScratchTable(complete.join(finished_archives(spark, table_folder), "file_path", "left_anti"))
 
     def write_run(draft: str) -> None:

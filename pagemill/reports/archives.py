@@ -43,7 +43,7 @@ def file_integrity(archives: DataFrame) -> DataFrame:
 
 def salvaged_pages(archives: DataFrame) -> DataFrame:
     """The records that `salvage_records` recovers, with page_key and html where they give a page."""
-    place = ("source_file", "record_index", "plain_offset", "recovery", "damage")
+    place = ("source_file", "record_index", "plain_offset", "recovery")
     assessed = assess_records(with_http(salvage_records(archives)))
     return assessed.select(*place, "record_id", "warc_type", "target_uri", "block_bytes", "page_key", "html")
 

@@ -91,14 +91,19 @@ def watch_files(spark: SparkSession, folder: str, file_format: str, columns: Str
     return reader.load(folders.literal(folder), file_format, columns)
 
 
-def list_files(spark: SparkSession, path: str) -> DataFrame:
+def find_files(spark: SparkSession, path: str) -> DataFrame:
     """file_path, size_bytes and location of every file in a folder tree, a file or a glob pattern.
 
     Spark's own file sources pass over empty files and names such as `_a.warc` or `a.warc._COPYING_`.
-    This listing leaves out only Hadoop's checksum files. Subfolders are listed in parallel, and the
-    result is stored, so a retried task sees the same files even if the folder has grown meanwhile.
+    This listing leaves out only Hadoop's checksum files. Subfolders are listed in parallel, anew each
+    time the result is used.
     """
     root, entries = _starting_points(spark, path)
     found = _open_folders(entries.repartition(core_count(spark), "file_path"), root, recursive=True)
     files = found.where(r"NOT is_folder AND file_path NOT RLIKE r'(\A|/)\.[^/]*\.crc\z'").drop("is_folder")
-    return with_location(materialize(files), root)
+    return with_location(files, root)
+
+
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """`find_files` done once and stored, so that every use and every retry sees the same files."""
+    return materialize(find_files(spark, path))

@@ -3,6 +3,7 @@
 This runs inside tasks and only cuts bytes. Headers are interpreted afterwards, by Spark.
 """
 
+import math
 import re
 import zlib
 from collections import deque
@@ -84,7 +85,7 @@ def likely_entries(stream: BinaryIO, start: int, stop: float) -> Iterator[int]:
 class ArchiveReader:
     """Reads an archive's records from a stored offset on, holding about one record in memory."""
 
-    def __init__(self, stream: BinaryIO, stored_offset: int = 0, plain_offset: int = 0):
+    def __init__(self, stream: BinaryIO, stored_offset: int = 0, plain_offset: int = 0, stored_end: float = math.inf):
         self.stream = stream
         self.gzipped = is_gzip(stream)
         self.buffer = bytearray()
@@ -92,7 +93,7 @@ class ArchiveReader:
         self.failed_member: int | None = None
         self._members: deque[Member] = deque()
         stream.seek(stored_offset)
-        chunks = iter(lambda: stream.read(_READ_BYTES), b"")
+        chunks = iter(lambda: stream.read(min(_READ_BYTES, stored_end - stream.tell())), b"")
         self._pieces = self._inflate(chunks, stored_offset) if self.gzipped else chunks
 
     def fill(self, size: int) -> bool:

@@ -25,8 +25,10 @@ def _is_quoted(reader: ArchiveReader, start: int) -> bool:
     Real records must have an id; without one, a record has to be followed by another or by the end.
     """
     head = reader.head_at(start)
-    if head is None or b"\r\nwarc-record-id:" in head.lower():
-        return head is None
+    if head is None:
+        return True
+    if b"\r\nwarc-record-id:" in head.lower():
+        return False
     end = start + len(head) + (declared_length(head) or 0) + len(BLANK_LINE)
     return end > MAX_BLOCK_BYTES or (reader.fill(end + 1) and reader.head_at(end) is None)
 
@@ -44,8 +46,8 @@ def _damaged_size(reader: ArchiveReader) -> int:
     return len(reader.buffer)
 
 
-def _step_over_damage(reader: ArchiveReader, problem: str) -> Frame | None:
-    """Move the reader to the next record, and return the damaged one if at least its head is whole."""
+def _step_over_damage(reader: ArchiveReader) -> Frame | None:
+    """Move the reader to the next record. If the damaged one has a whole head, return it, marked as such."""
     size, head, frame = _damaged_size(reader), reader.head_at(0), None
     if head is not None and len(head) <= size:
         block = bytes(reader.buffer[len(head) : size]).removesuffix(BLANK_LINE)
@@ -53,30 +55,39 @@ def _step_over_damage(reader: ArchiveReader, problem: str) -> Frame | None:
         if stated is not None and BLANK_LINE.startswith(block[stated:]):
             block = block[:stated]
         is_whole = reader.buffer.endswith(BLANK_LINE, len(head), size) or len(block) == stated
-        outcome = f"{'reframed' if is_whole else 'partial'}: {problem}"
-        frame = Frame(head, block, len(block), reader.position, size, read_error=outcome)
+        frame = Frame(head, block, len(block), reader.position, size, read_error="reframed" if is_whole else "partial")
     reader.discard(size)
     return frame
 
 
+def _member_after_failure(reader: ArchiveReader) -> int | None:
+    """Where to go on if the damage at the reader's position involves broken gzip data."""
+    _damaged_size(reader)
+    if reader.failed_member is None:
+        return None
+    return next(likely_entries(reader.stream, reader.failed_member + 1, math.inf), None)
+
+
 def _frames_despite_damage(stream: BinaryIO) -> Iterator[Frame | None]:
     """Every frame of an archive, with None for damage from which no record can be had."""
-    entry, plain_entry = 0, 0
-    reader = ArchiveReader(stream)
+    reader, entry, plain_entry = ArchiveReader(stream), 0, 0
     while True:
-        start = reader.position
-        frame = next(reader.frames(), None)
+        start, frame = reader.position, next(reader.frames(), None)
         if frame is None:
             return
-        if frame.read_error and reader.position != start:
-            # The reader has stepped over an outsized block that wasn't there, and must go back.
-            reader = ArchiveReader(stream, entry, plain_entry)
+        if not frame.read_error:
+            yield frame
+            continue
+        next_member = _member_after_failure(reader)
+        if next_member is not None or reader.position != start:
+            # A torn member has run on into the next one, or a false length has led the reader astray.
+            reader = ArchiveReader(stream, entry, plain_entry, stored_end=next_member or math.inf)
             reader.discard(start - plain_entry)
-        yield _step_over_damage(reader, frame.read_error) if frame.read_error else frame
-        if frame.read_error and not reader.fill(1) and reader.failed_member is not None:
-            entry, plain_entry = next(likely_entries(stream, reader.failed_member + 1, math.inf), None), reader.position
-            if entry is None:
+        yield _step_over_damage(reader)
+        if not reader.fill(1):
+            if next_member is None:
                 return
+            entry, plain_entry = next_member, reader.position
             reader = ArchiveReader(stream, entry, plain_entry)
 
 
@@ -102,8 +113,5 @@ def salvage_records(archives: DataFrame) -> DataFrame:
     else:
         inputs = archives.select("file_path", "location").repartition(core_count(archives.sparkSession))
     return map_frames(inputs, _frames_past_damage).selectExpr(
-        "* EXCEPT (read_error, damaged)",
-        "coalesce(substring_index(read_error, ': ', 1), 'intact') AS recovery",
-        "substring_index(read_error, ': ', -1) AS damage",
-        "string(NULL) AS read_error",
+        "* EXCEPT (read_error, damaged)", "coalesce(read_error, 'intact') AS recovery", "string(NULL) AS read_error"
     )

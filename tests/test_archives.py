@@ -180,6 +180,24 @@ def test_salvage_recovers_what_lies_beyond_the_damage(spark):
     )
 
 
+def test_scan_and_salvage_together_lose_only_the_record_that_was_hit(spark):
+    chance, files = random.Random(11), []
+    names = ["a", "b", "hit", "y", "z"]
+    for number in range(600):
+        pack = PACKINGS[chance.choice(["plain", "members", "stored-members"])]
+        pieces = [pack([page_record(name, record_id=name)]) for name in names]
+        at, removed = chance.randrange(len(pieces[2])), chance.choice([0, 1, 999])
+        pieces[2] = pieces[2][:at] + chance.randbytes(chance.randrange(4)) + pieces[2][at + removed :]
+        # Some splices leave a well-formed archive, as when a torn head runs into the next one.
+        if rules.archive_records("", b"".join(pieces))[-1].read_error:
+            files.append({"file_path": str(number), "file_bytes": b"".join(pieces)})
+    assert len(files) > 400
+    packed = frame(spark, "warc_files", files)
+    found = archive_pages(packed).unionByName(salvaged_pages(packed), allowMissingColumns=True)
+    untouched = found.where("record_id IN ('a', 'b', 'y', 'z')").select("source_file", "html")
+    assert_same_rows(untouched, [(file["file_path"], name) for file in files for name in "abyz"])
+
+
 def test_repacked_archives_hold_the_page_records_byte_for_byte(spark, tmp_path):
     records = [page_record(f"p{number}") for number in range(30)]
     folder = write_files(tmp_path / "in", {f"{n}.warc": image_record() + record for n, record in enumerate(records)})
