@@ -15,10 +15,9 @@ from pagemill.operators.admission import SKIPPED_FOR_AGE
 from pagemill.operators.page_lines import good_lines
 from pagemill.plans.batch import archive_pages
 from pagemill.sinks.page_files import TAB, write_text
-from pagemill.sinks.tables import read_appended
 from pagemill.sources.files import with_location
 from pagemill.sources.page_files import read_lines, read_sequence_files
-from pagemill.sources.tables import column_names
+from pagemill.sources.tables import column_names, read_appended
 
 _ORDER_COLUMNS = "file_path string, size_bytes long, decision string, age_seconds long"
 

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from pagemill.functions.digests import fingerprint
 from pagemill.operators.history import latest_pages
-from pagemill.sinks.tables import current_version, publish_version, read_appended
-from pagemill.sources.tables import TABLE_COLUMNS, read_parquet
+from pagemill.sinks.tables import current_version, publish_version
+from pagemill.sources.tables import TABLE_COLUMNS, read_appended, read_parquet
 
 _MERGED_COLUMNS = f"{TABLE_COLUMNS['page_store']}, merge_action string"
 

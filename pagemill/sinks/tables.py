@@ -1,14 +1,14 @@
 """Parquet tables that readers only ever see in a complete state."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagemill import folders
-from pagemill.session import enable_batched_listing, sql_settings
-from pagemill.sources.tables import read_parquet
+from pagemill.session import sql_settings
+from pagemill.sources.tables import read_appended, read_parquet
 
 
 def write_side_by_side(rows: DataFrame, folder: str, table_name: Column) -> None:
@@ -22,14 +22,6 @@ def read_side_table(spark: SparkSession, folder: str, name: str, columns: str) -
     return read_parquet(spark, folder, f"{columns}, table string").where(F.col("table") == name).drop("table")
 
 
-def read_appended(spark: SparkSession, folder: str | Sequence[str], columns: str) -> DataFrame:
-    """All rows published at any depth under some folders. A folder that isn't there yet has none."""
-    enable_batched_listing(spark)
-    wanted = [folder] if isinstance(folder, str) else folder
-    found = [folders.literal(path) for path in wanted if folders.exists(spark, path)]
-    return spark.read.schema(columns).parquet(*found, recursiveFileLookup=True)
-
-
 def publish_version(spark: SparkSession, folder: str, write: Callable[[str], object]) -> str:
     """Replace a dataset by publishing its next version, and return that version's path.
 

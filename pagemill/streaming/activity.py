@@ -15,7 +15,8 @@ from pagemill import folders
 from pagemill.functions import dates
 from pagemill.operators.columns import pinned
 from pagemill.operators.extraction import with_host_name, with_reject_reason
-from pagemill.sinks.tables import MergedTable, read_appended
+from pagemill.sinks.tables import MergedTable
+from pagemill.sources.tables import read_appended
 from pagemill.streaming.runner import DEFAULT_INTERVAL, append_batch, cached, start_batches
 
 VISIT_GAP_SECONDS = 1800

@@ -13,9 +13,9 @@ from pagemill.operators.admission import Admission
 from pagemill.plans.batch import archive_pages
 from pagemill.plans.page_folders import write_micro_batch
 from pagemill.sinks.page_files import TAB
-from pagemill.sinks.tables import MergedTable, read_appended
+from pagemill.sinks.tables import MergedTable
 from pagemill.sources.archives import RECORD_HEADERS, scan_archives
-from pagemill.sources.tables import column_names
+from pagemill.sources.tables import column_names, read_appended
 from pagemill.streaming.arrivals import backdated, taken_archives, watch_archives
 from pagemill.streaming.runner import DEFAULT_INTERVAL, append_batch, cached, start_batches
 

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from pagemill import folders
 from pagemill.operators.admission import Admission
-from pagemill.sinks.tables import read_appended
 from pagemill.sources.archives import scan_archives
 from pagemill.sources.files import watch_files, with_location
+from pagemill.sources.tables import read_appended
 
 DELIVERY_COLUMNS = "file_path string, size_bytes long, modified_at timestamp, arrived_at timestamp"
 
@@ -22,7 +22,8 @@ _UNLISTED = r"size_bytes = 0 OR file_path RLIKE r'(\A|/)[._]|\._COPYING_(/|\z)'"
 def _listed_files(spark: SparkSession, folder: str) -> DataFrame:
     """New files as Spark's file source finds them. Their content is not selected, so it isn't read."""
     root = folders.qualified(spark, folder)
-    files = watch_files(spark, root, "binaryFile", _FILE_SOURCE_COLUMNS)
+    # An upload may be given its final name between being listed and being looked at.
+    files = watch_files(spark, root, "binaryFile", _FILE_SOURCE_COLUMNS, ignoreMissingFiles=True)
     modified_at = F.col("modificationTime")
     # A file doesn't age while nobody is watching, or a restart would lose what came during the stop.
     age = F.current_timestamp() - F.greatest(modified_at, F.lit(datetime.now(UTC)))

@@ -9,7 +9,8 @@ from pagemill.functions import dates, urls
 from pagemill.operators.columns import pinned
 from pagemill.operators.extraction import with_host_name, with_reject_reason
 from pagemill.operators.page_lines import good_lines, with_key_parts, with_written_at
-from pagemill.sinks.tables import MergedTable, read_appended
+from pagemill.sinks.tables import MergedTable
+from pagemill.sources.tables import read_appended
 from pagemill.streaming.runner import DEFAULT_INTERVAL, append_batch, start_batches, start_totals, totals_table
 
 _MICROS_PER_HOUR = 3_600_000_000

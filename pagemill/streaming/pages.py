@@ -12,8 +12,8 @@ from pagemill.functions.digests import fingerprint
 from pagemill.operators.extraction import extract_pages
 from pagemill.operators.grouping import first_per_group
 from pagemill.operators.history import latest_pages
-from pagemill.sinks.tables import MergedTable, read_appended
-from pagemill.sources.tables import TABLE_COLUMNS
+from pagemill.sinks.tables import MergedTable
+from pagemill.sources.tables import TABLE_COLUMNS, read_appended
 from pagemill.streaming.runner import DEFAULT_INTERVAL, append_batch, start_batches
 
 

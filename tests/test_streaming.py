@@ -123,6 +123,21 @@ def test_a_file_does_not_grow_too_old_while_the_job_is_busy(spark, inbox, output
     assert decided == [("first.warc", "taken"), ("meanwhile.warc", "taken")]
 
 
+def test_an_upload_renamed_in_the_middle_of_a_micro_batch_does_not_stop_the_job(spark, inbox, output, monkeypatch):
+    write = archives.write_micro_batch
+
+    def rename_then_write(*args):
+        for upload in inbox.glob("*COPYING*"):
+            upload.rename(inbox / "done.warc")
+        write(*args)
+
+    monkeypatch.setattr(archives, "write_micro_batch", rename_then_write)
+    move_in(inbox, "COPYING.warc", page_record("uploaded"))
+    for _ in range(2):
+        extract_once(spark, inbox, output, new_files_only=False)
+    assert written_texts(spark, output) == ["uploaded"]
+
+
 def test_streaming_job_refuses_missing_arguments(spark, output):
     with pytest.raises(ValueError, match="input_folder"):
         archives.start_extraction(spark, "", str(output))
