@@ -23,6 +23,7 @@ from pagemill.sources.files import list_files
 from pagemill.sources.page_files import read_lines
 from pagemill.sources.tables import read_table
 from pagemill.streaming.archives import start_extraction
+from pagemill.streaming.follow import FOLLOWERS, follow
 from pagemill.streaming.runner import DEFAULT_INTERVAL
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
@@ -44,11 +45,16 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         admission=Admission(max_age=timedelta(seconds=args.max_age)),
         new_files_only=not args.include_existing,
         delivery_log=args.delivery_log,
-        interval=None if args.once else args.interval,
+        interval=args.interval,
         legacy=args.legacy,
     ).awaitTermination()
 
 
+def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep a table current from a growing folder of archives, text output or records, until stopped."""
+    follow(spark, args.job, args.input, args.output, args.interval)
+
+
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add the archives that the stream skipped as too old to its output."""
     decisions = page_folders.logged_decisions(spark, args.output)
@@ -142,12 +148,16 @@ def build_parser() -> argparse.ArgumentParser:
     batch.add_argument("--compression", choices=SEQUENCE_CODECS)
 
     stream = add("stream", _stream, extracts=True, writes_lines=True)
-    stream.add_argument("--interval", default=DEFAULT_INTERVAL, help="how often to look (default: %(default)s)")
-    stream.add_argument("--once", action="store_true", help="handle what has arrived, then stop")
     stream.add_argument("--max-age", type=float, default=Admission.max_age.total_seconds(), help="in seconds")
     stream.add_argument("--include-existing", action="store_true", help="also take files from before the start")
     stream.add_argument("--delivery-log", help="folder of Parquet files with the true times of arrival")
 
+    follower = add("follow", _follow)
+    follower.add_argument("--job", required=True, choices=FOLLOWERS)
+    for command in (stream, follower):
+        command.add_argument("--interval", default=DEFAULT_INTERVAL, help="how often to look (default: %(default)s)")
+        command.add_argument("--once", dest="interval", action="store_const", help="handle what is there, then stop")
+
     add("backfill", _backfill, extracts=True, writes_lines=True)
     add("page-table", _page_table, extracts=True)
     add("ingest", _ingest, extracts=True)

@@ -26,6 +26,12 @@ def flattened(text: Column, *, legacy: bool = True) -> Column:
     return F.replace(F.regexp_replace(text, _BECOMES_SPACE, " "), F.lit("\n"), F.lit("" if legacy else " "))
 
 
+@expression
+def glued(text: Column) -> Column:
+    """A text with the same words as its legacy flattening, though not the same spaces, at a third of the cost."""
+    return F.replace(F.replace(text, F.lit("\n\n"), F.lit(" ")), F.lit("\n"))
+
+
 @expression
 def lone_line_feeds(text: Column) -> Column:
     """One array element for each line feed that legacy flattening deletes; empty if it does no harm."""

@@ -46,7 +46,7 @@ def stream_upsert_page_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page store after the crawl has streamed into it."""
     records, store = read_table(spark, data_dir, "http_records"), read_table(spark, data_dir, "page_store")
     table = scratch_folder(spark, "store")
-    replay_table(records, "loaded_at", lambda stream: pages.start_store_updates(stream, store, table, None))
+    replay_table(records, "loaded_at", lambda stream: pages.start_store_updates(stream, table, None, store))
     return pages.live_store(spark, table).read()
 
 

@@ -13,7 +13,7 @@ from pagemill.operators.extraction import extract_pages
 from pagemill.operators.grouping import first_per_group
 from pagemill.operators.history import latest_pages
 from pagemill.sinks.tables import MergedTable
-from pagemill.sources.tables import TABLE_COLUMNS, read_appended
+from pagemill.sources.tables import TABLE_COLUMNS, column_names, read_appended
 from pagemill.streaming.runner import DEFAULT_INTERVAL, append_batch, start_batches
 
 
@@ -59,11 +59,12 @@ def live_store(spark: SparkSession, folder: str) -> MergedTable:
 
 
 def start_store_updates(
-    records: DataFrame, initial_store: DataFrame, folder: str, interval: str | None = DEFAULT_INTERVAL
+    records: DataFrame, folder: str, interval: str | None = DEFAULT_INTERVAL, initial_store: DataFrame | None = None
 ) -> StreamingQuery:
-    """Keep a copy of a page store current. A late, older capture never replaces a newer page."""
+    """Keep a page store current, starting from a copy of another. An older capture never replaces a newer."""
     table = live_store(records.sparkSession, folder)
-    table.seed(initial_store.selectExpr("address", "fetched_at", "charset_name", "html", "bigint(NULL) AS capture_id"))
+    if initial_store is not None:
+        table.seed(initial_store.selectExpr(*column_names(TABLE_COLUMNS["page_store"]), "bigint(NULL) AS capture_id"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         pages = latest_pages(batch).selectExpr("address", "fetched_at", "charset AS charset_name", "html", "capture_id")

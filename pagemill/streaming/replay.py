@@ -1,6 +1,6 @@
 """Feeding stored history to the streaming jobs, to build their tables for a crawl that is already over."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from typing import Self
@@ -16,8 +16,9 @@ from pagemill.sinks.files import write_files
 from pagemill.sources.files import watch_files
 from pagemill.sources.page_files import watch_lines
 from pagemill.streaming.arrivals import watch_archives
+from pagemill.streaming.runner import await_all
 
-Job = Callable[[DataFrame], StreamingQuery | Sequence[StreamingQuery]]
+Job = Callable[[DataFrame], StreamingQuery | list[StreamingQuery]]
 
 
 def _with_delivery(rows: DataFrame, clock: str, deliveries: int) -> DataFrame:
@@ -39,9 +40,7 @@ def _deliver_in_turn(
         folders.make(spark, inbox)
         for name in sorted(folders.children(spark, waiting, "delivery="), key=lambda name: (len(name), name)):
             folders.move(spark, f"{waiting}/{name}", f"{inbox}/{name}")
-            started = job(watch(inbox))
-            for query in [started] if isinstance(started, StreamingQuery) else started:
-                query.awaitTermination()
+            await_all(job(watch(inbox)))
 
 
 def replay_table(rows: DataFrame, clock: str, job: Job, deliveries: int = 2) -> None:

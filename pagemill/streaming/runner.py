@@ -63,6 +63,17 @@ def start_batches(
         return writer.start(checkpointLocation=f"{folder}/_checkpoint")
 
 
+def await_all(started: StreamingQuery | list[StreamingQuery]) -> None:
+    """Wait until all queries of a job have ended. If one fails, stop the others and raise its error."""
+    running = [started] if isinstance(started, StreamingQuery) else started
+    try:
+        while running:
+            running = [query for query in running if not query.awaitTermination(1)]
+    finally:
+        for query in running:
+            query.stop()
+
+
 def append_batch(rows: DataFrame, folder: str, batch_id: int) -> bool:
     """Add a micro-batch to a Parquet table exactly once. `read_appended` reads the table."""
     return folders.publish(rows.sparkSession, folders.numbered(folder, "batch", batch_id), rows.write.parquet)

@@ -180,6 +180,7 @@ def _files():
         "a/whole.warc.gz": gzip_members(one + two),
         "a/not zipped 100%25 +.GZ": three,
         "a/[odd]{name},*?.warc": two,
+        "k=v/12:30 #\\'%zz\n.warc": three,
         "_hidden/.name.warc": one,
         "a/_name.warc.gz": gzip_members(two),
         "a/empty.gz": b"",

@@ -121,6 +121,12 @@ def archive_records(path, stored):
     return records
 
 
+def _is_request_line(line):
+    method, _, rest = line.partition(" ")
+    is_token = method and set(method) <= set(string.ascii_letters + string.digits + "!#$%&'*+-.^_`|~")
+    return is_token and re.fullmatch(r"[^ ]+ HTTP/[0-9]\.[0-9]", rest)
+
+
 def add_http(record):
     """Give a record with a block the fields of its HTTP message."""
     vars(record).update(has_http=False, http_status=None, content_type=None, http_date=None, body=None, headers=[])
@@ -133,7 +139,7 @@ def add_http(record):
     kind = (record.record_content_type or "").replace(" ", "").lower()
     if kind == "application/http;msgtype=response" and re.match(r"HTTP/[0-9]\.[0-9] [0-9]{3}", lines[0]):
         record.http_status = int(lines[0][9:12])
-    elif kind != "application/http;msgtype=request" or not re.fullmatch(r"\w+ [^ ]+ HTTP/[0-9]\.[0-9]", lines[0]):
+    elif kind != "application/http;msgtype=request" or not _is_request_line(lines[0]):
         return record
     joined = []
     for line in lines:
@@ -167,7 +173,7 @@ def url_parts(uri):
     if path.startswith("//"):
         authority, slash, path = path[2:].partition("/")
         path, server = slash + path, authority.split("@", 1)[-1]
-        bracketed = re.match(r"\[.*?\](?=:|$)", server)
+        bracketed = re.match(r"\[[^]]*\](?![^:])", server)
         host = bracketed[0] if bracketed else server.split(":")[0]
         port = server[len(host) + 1 :]
         if port and not is_digits(port):

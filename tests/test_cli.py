@@ -9,6 +9,7 @@ from pagemill.cli import build_parser
 from pagemill.plans import ingest, line_files, page_folders, page_store, page_table
 from pagemill.sources.archives import read_warc
 from pagemill.sources.page_files import read_sequence_files
+from pagemill.streaming.follow import FOLLOWERS
 from tests.builders import image_record, page_pair, page_record, write_files
 from tests.comparing import assert_same_rows
 
@@ -49,7 +50,7 @@ def test_missing_arguments_are_refused(argv, capsys):
 def test_defaults_of_the_two_main_jobs():
     batch, stream = (build_parser().parse_args([command, "in", "out"]) for command in ("batch", "stream"))
     assert (batch.format, batch.compression, batch.separator, batch.legacy) == ("sequence", None, "\t", True)
-    assert (stream.interval, stream.max_age, stream.once, stream.include_existing) == ("10 seconds", 600, False, False)
+    assert (stream.interval, stream.max_age, stream.include_existing) == ("10 seconds", 600, False)
 
 
 def test_separator_and_corrections_take_effect(spark, run, archives):
@@ -85,6 +86,18 @@ def test_commands_on_a_dataset(spark, run, archives):
     assert_same_rows(page_store.read_store(spark, run("merge", crawl)).select("html"), [("one",), ("two",)])
 
 
+def test_every_follower_writes_its_table(spark, run, archives, tmp_path):
+    crawl = run("load", archives)
+    inputs = dict.fromkeys(["records", "admissions", "volumes"], archives)
+    inputs["host-totals"] = run("batch", archives, "--format", "text")
+    inputs["request-pairs"] = f"{crawl}/warc_records.parquet"
+    for job in FOLLOWERS:
+        source = inputs.get(job, f"{crawl}/http_records.parquet")
+        args = build_parser().parse_args(["follow", source, str(tmp_path / job), "--job", job, "--once"])
+        args.run(spark, args)
+        assert spark.read.parquet(args.output, recursiveFileLookup=True).count() > 0, job
+
+
 def test_scratch_tables_lie_in_the_checkpoint_folder_and_can_be_cleared(spark):
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     folder = scratch.scratch_folder(spark, "probe")

@@ -233,7 +233,7 @@ def test_replayed_or_older_captures_leave_the_live_store_as_it_is(spark, inbox,
     store = frame(spark, "page_store", [{"address": "urn:a", "charset_name": "UTF-8", "html": "stored"}])
     for day, newest in [(5, "5"), (3, "5"), (7, "7")]:
         add(capture("urn:a", b"%d" % day, http_date=f"Tue, {day} Nov 2016 00:00:00 GMT"))
-        pages.start_store_updates(stream, store, str(output), None).awaitTermination()
+        pages.start_store_updates(stream, str(output), None, store).awaitTermination()
         forget_last_commit(output)
         assert_same_rows(pages.live_store(spark, str(output)).read().select("html"), [(newest,)])
 
