@@ -1,8 +1,10 @@
 """Turn web-crawl archives (WARC files) into keyed, one-line HTML pages, and look after the result."""
 
 import argparse
+import signal
 from collections.abc import Callable, Sequence
 from datetime import timedelta
+from threading import Thread
 
 from pyspark.sql import SparkSession
 
@@ -176,9 +178,25 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _stop_streams_on_signals(spark: SparkSession) -> None:
+    """Let Ctrl-C and SIGTERM end a streaming job in good order.
+
+    The signal arrives while the main thread is inside a call to the JVM, so another has to make the call.
+    """
+
+    def stop_streams() -> None:
+        for query in spark.streams.active:
+            query.stop()
+
+    for number in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(number, lambda *_: Thread(target=stop_streams).start())
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     with build_session("pagemill") as spark:
+        if args.run in (_stream, _follow):
+            _stop_streams_on_signals(spark)
         try:
             args.run(spark, args)
         finally:

@@ -32,8 +32,9 @@ ZONE_HOURS = {
     "PST": -8,
 }
 
-# The fields after the year in each kind of stamp. Existing consumers expect the legacy one, which has
-# the minute where the month should be and can't tell morning from evening.
+# The fields after the year in each kind of stamp: yyyymmddhhmmss and yyyyMMddHHmmss in pattern letters.
+# Existing consumers expect the first, which has the minute where the month should be and can't tell
+# morning from evening. `date_format` isn't used because it follows the session's time zone.
 LEGACY_STAMP = ("minute", "day", "clock_hour", "minute", "second")
 SORTABLE_STAMP = ("month", "day", "hour", "minute", "second")
 

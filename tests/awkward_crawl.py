@@ -18,7 +18,7 @@ from tests.builders import (
     write_dataset,
 )
 
-STARS = "*_" * 8
+STARS = "*_*_*_*_*_*_*_*_"
 START = datetime(2017, 1, 9, 3, tzinfo=UTC)
 TICK = timedelta(microseconds=1)
 SECOND, MINUTE, HOUR, DAY = (timedelta(seconds=seconds) for seconds in (1, 60, 3600, 86400))

@@ -13,7 +13,7 @@ from pyspark.errors import IllegalArgumentException
 from pyspark.sql import SparkSession
 
 PROTOCOLS = ("http", "https", "ftp", "file", "mailto")
-STARS = "*_" * 8
+STARS = "*_*_*_*_*_*_*_*_"
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 SECOND = timedelta(seconds=1)
@@ -67,7 +67,8 @@ def inflate(stored):
 def _record_at(plain, start):
     head_end = plain.find(b"\r\n\r\n", start)
     version, *lines = plain[start:head_end].split(b"\r\n")
-    if head_end < 0 or version not in (b"WARC/1.0", b"WARC/1.1") or any(line.find(b":") < 1 for line in lines):
+    all_named = all(re.match(rb"[^:\r\n]+:", line) for line in lines)
+    if head_end < 0 or version not in (b"WARC/1.0", b"WARC/1.1") or not all_named:
         return None
     headers = {}
     for line in lines:

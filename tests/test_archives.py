@@ -71,7 +71,7 @@ def test_handwritten_record_gives_its_page_in_every_packing(spark, tmp_path):
     assert_same_rows(pages, [(name, "http::example.com::/a::b=1::20161215081231", "<p>Tere</p>") for name in PACKINGS])
 
 
-@settings(max_examples=300, deadline=None, database=None)
+@settings(max_examples=300, deadline=None, derandomize=True)
 @given(st.sampled_from(list(PACKINGS)), st.floats(0, 1), st.binary(max_size=3), st.sampled_from([0, 1, 10**9]))
 def test_reader_agrees_with_brute_force_after_any_splice(packing, place, inserted, removed):
     content = PACKINGS[packing](misleading_records(5))
