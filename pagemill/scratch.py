@@ -8,6 +8,10 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pagemill import folders
+from pagemill.session import sql_settings
+
+# Once a table is written nothing reads the shuffles behind it again, so they needn't wait for a garbage collection.
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _roots: dict[str, folders.OwnFolder] = {}
 
@@ -64,7 +68,8 @@ class ScratchTable:
         self._folder = folders.OwnFolder(spark, _root(spark), "table")
         observation = Observation()
         measures = [column.alias(name) for name, column in aggregates.items()]
-        source.observe(observation, F.expr("count(*) AS _rows"), *measures).write.parquet(self._folder.path)
+        with sql_settings(spark, _RELEASE_SHUFFLES):
+            source.observe(observation, F.expr("count(*) AS _rows"), *measures).write.parquet(self._folder.path)
         self.totals = dict(observation.get)
         self.count: int = self.totals.pop("_rows")
         self.rows = spark.read.schema(source.schema).parquet(folders.literal(self._folder.path))
