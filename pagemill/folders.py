@@ -11,10 +11,15 @@ from collections.abc import Callable
 from pyspark.sql import SparkSession
 
 
+def hadoop_settings(spark: SparkSession):
+    """The JVM's Hadoop configuration as the session's readers and writers see it."""
+    return spark._jsparkSession.sessionState().newHadoopConf()
+
+
 def _resolve(spark: SparkSession, path: str):
     """The JVM's file system and path objects for a path."""
     hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+    return hadoop_path.getFileSystem(hadoop_settings(spark)), hadoop_path
 
 
 def qualified(spark: SparkSession, path: str) -> str:
@@ -38,11 +43,11 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(hadoop_path)
 
 
-def matching(spark: SparkSession, pattern: str) -> list[tuple[str, int, bool]]:
-    """Path, size and folder flag of each match of a glob pattern."""
+def matching(spark: SparkSession, pattern: str) -> list[tuple[str, int, int, bool]]:
+    """Path, size, modification time in microseconds and folder flag of each match of a glob pattern."""
     file_system, hadoop_path = _resolve(spark, pattern)
     found = file_system.globStatus(hadoop_path) or []
-    return [(status.getPath().toString(), status.getLen(), status.isDirectory()) for status in found]
+    return [(s.getPath().toString(), s.getLen(), 1000 * s.getModificationTime(), s.isDirectory()) for s in found]
 
 
 def require_new(spark: SparkSession, path: str) -> None:

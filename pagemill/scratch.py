@@ -24,7 +24,7 @@ def _shared_folder(spark: SparkSession) -> str:
         return folders.qualified(spark, named)
     if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    return f"file:{tempfile.mkdtemp(prefix='pagemill-')}"
+    return f"file:{tempfile.gettempdir()}"
 
 
 def _root(spark: SparkSession) -> str:

@@ -1,7 +1,7 @@
-"""Writing files of any format, under chosen names, from tasks."""
+"""Writing and copying files of any format, under chosen names, from tasks."""
 
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import groupby
 from operator import itemgetter
 
@@ -9,38 +9,62 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from pagemill import folders
-from pagemill.sources.files import connect
+from pagemill.sources.storage import Storage, task_location
 
+_COPY_BYTES = 8 << 20
 
-def _write_file(root: str, file_path: str, pieces: Iterable[pa.Scalar], drafts: str) -> None:
-    """Write a file among the drafts and move it into place, so that a lost task leaves no torn file."""
-    if {"", ".", ".."} & set(file_path.split("/")):
-        raise ValueError(f"file_path is not a plain relative path: {file_path!r}")
-    file_system, path = connect(f"{root}/{file_path}")
-    draft = f"{connect(drafts)[1]}/{uuid.uuid4().hex}"
-    with file_system.open_output_stream(draft, compression=None, buffer_size=1 << 16) as stream:
-        for piece in pieces:
-            stream.write(piece.as_buffer())
-    file_system.create_dir(path.rpartition("/")[0])
-    file_system.move(draft, path)
+Rows = Iterator[tuple[pa.Scalar, ...]]
 
 
-def write_files(pieces: DataFrame, folder: str) -> None:
-    """Write rows of a relative path and some bytes. A file's rows must be adjacent in one partition."""
-    spark = pieces.sparkSession
-    root = folders.qualified(spark, folder)
-    drafts = folders.OwnFolder(spark, root.rpartition("/")[0], "_draft")
-    drafts_path = drafts.path
+def run_in_tasks(rows: DataFrame, act: Callable[[Storage, Rows], None]) -> None:
+    """Call `act` with each partition's rows. It must be safe to repeat, as tasks may be."""
+    storage = Storage.of(rows.sparkSession)
 
-    def write_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(batch[0].to_pylist(), batch[1]))
-        for file_path, own_rows in groupby(rows, key=itemgetter(0)):
-            _write_file(root, file_path, map(itemgetter(1), own_rows), drafts_path)
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        act(storage, (row for batch in batches for row in zip(*batch.columns)))
         yield from ()
 
+    rows.mapInArrow(run, rows.schema).write.format("noop").mode("append").save()
+
+
+def _place_files(rows: DataFrame, folder: str, content: Callable[[Storage, pa.Scalar], Iterable[pa.Buffer]]) -> None:
+    """Write each file among drafts beside the folder and move it in, so that a lost task leaves no torn file."""
+    spark = rows.sparkSession
+    root = task_location(spark, folder)
+    drafts = folders.OwnFolder(spark, task_location(spark, root.rpartition("/")[0]), "_draft")
+    drafts_path = drafts.path
+
+    def place(storage: Storage, own_rows: Rows) -> None:
+        for name, pieces in groupby(own_rows, key=itemgetter(0)):
+            file_path = name.as_py()
+            if {"", ".", ".."} & set(file_path.split("/")):
+                raise ValueError(f"file_path is not a plain relative path: {file_path!r}")
+            file_system, path = storage.connect(f"{root}/{file_path}")
+            draft = f"{storage.connect(drafts_path)[1]}/{uuid.uuid4().hex}"
+            with file_system.open_output_stream(draft, compression=None, buffer_size=1 << 16) as stream:
+                stream.writelines(buffer for _, piece in pieces for buffer in content(storage, piece))
+            file_system.create_dir(path.rpartition("/")[0])
+            file_system.move(draft, path)
+
     folders.make(spark, root)
     folders.make(spark, drafts_path)
     try:
-        pieces.mapInArrow(write_partition, pieces.schema).write.format("noop").mode("append").save()
+        run_in_tasks(rows, place)
     finally:
         drafts.remove()
+
+
+def write_files(pieces: DataFrame, folder: str) -> None:
+    """Write rows of a relative path and some bytes. A file's rows must be adjacent in one partition."""
+    _place_files(pieces, folder, lambda _, piece: [piece.as_buffer()])
+
+
+def _chunks(storage: Storage, location: pa.Scalar) -> Iterator[pa.Buffer]:
+    with storage.open(location.as_py()) as stream:
+        while chunk := stream.read_buffer(_COPY_BYTES):
+            yield chunk
+
+
+def copy_files(files: DataFrame, folder: str) -> None:
+    """Copy the file at each row's location to its file_path under a folder."""
+    _place_files(files.select("file_path", "location"), folder, _chunks)

@@ -1,7 +1,8 @@
-"""File access from inside tasks, and a listing of archive folders that runs on the cluster."""
+"""Listing and watching folders of files."""
 
 import re
 from collections.abc import Iterable, Iterator
+from contextlib import suppress
 from itertools import islice
 
 import pyarrow as pa
@@ -13,48 +14,51 @@ from pyspark.sql.types import StructType
 from pagemill import folders
 from pagemill.scratch import materialize
 from pagemill.session import core_count, enable_batched_listing
+from pagemill.sources.storage import Storage, task_location
 
-# Hadoop schemes that Arrow knows under another name.
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+# A micro-batch takes about this many bytes of files at most. The rest of a backlog waits for the next ones.
+BATCH_BYTES = 16 << 30
 
-_ENTRY_COLUMNS = "file_path string, size_bytes long, is_folder boolean"
-_ENTRY_SCHEMA = pa.schema({"file_path": pa.string(), "size_bytes": pa.int64(), "is_folder": pa.bool_()})
+_ENTRY_COLUMNS = "file_path string, size_bytes long, modified_micros long, is_folder boolean"
+_ENTRY_SCHEMA = pa.schema(
+    {"file_path": pa.string(), "size_bytes": pa.int64(), "modified_micros": pa.int64(), "is_folder": pa.bool_()}
+)
 _ENTRIES_PER_BATCH = 10_000
 
-_connections: dict[str, tuple[fs.FileSystem, str]] = {}
+# The name and the first bytes of the checksum file that Hadoop keeps beside each local file.
+_CHECKSUM_NAME = re.compile(r"(\A|/)\.[^/]*\.crc\Z")
+_CHECKSUM_SIGNATURE = b"crc\0"
 
 
-def connect(location: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's file system and path for a qualified Hadoop path, which is not percent-encoded."""
-    scheme, authority, path = re.fullmatch(r"([^:/]+):(?://([^/]*))?(.*)", location, re.DOTALL).groups()
-    if scheme == "file":
-        return fs.LocalFileSystem(), path
-    origin = f"{_ARROW_SCHEMES.get(scheme, scheme)}://{authority or ''}/"
-    if origin not in _connections:
-        _connections[origin] = fs.FileSystem.from_uri(origin)
-    file_system, root = _connections[origin]
-    return file_system, root.rstrip("/") + path
-
-
-def _contents(root: str, folder: str, recursive: bool) -> Iterator[dict]:
-    """The entries of a folder, with paths relative to `root`."""
-    file_system, base = connect(root)
-    selector = fs.FileSelector(f"{base}/{folder}" if folder else base, recursive=recursive)
+def _contents(storage: Storage, root: str, folder: str, recursive: bool) -> Iterator[dict]:
+    """The entries of a folder, with paths relative to `root`; none if it has just been moved away."""
+    file_system, base = storage.connect(root)
+    selector = fs.FileSelector(f"{base}/{folder}" if folder else base, allow_not_found=True, recursive=recursive)
     for info in file_system.get_file_info(selector):
         if info.type in (fs.FileType.File, fs.FileType.Directory):
-            relative = info.path[len(base) :].lstrip("/")
-            yield {"file_path": relative, "size_bytes": info.size, "is_folder": not info.is_file}
+            entry = info.path[len(base) :].lstrip("/"), info.size, (info.mtime_ns or 0) // 1000, not info.is_file
+            yield dict(zip(_ENTRY_SCHEMA.names, entry))
+
+
+def _is_checksum_file(storage: Storage, root: str, entry: dict) -> bool:
+    if entry["is_folder"] or not _CHECKSUM_NAME.search(entry["file_path"]):
+        return False
+    with suppress(FileNotFoundError), storage.open(f"{root}/{entry['file_path']}") as stream:
+        return stream.read(len(_CHECKSUM_SIGNATURE)) == _CHECKSUM_SIGNATURE
+    return True
 
 
 def _open_folders(entries: DataFrame, root: str, recursive: bool) -> DataFrame:
-    """Replace each folder among the entries by what it holds."""
+    """Replace each folder among the entries by what it holds, and leave out checksum files."""
+    storage = Storage.of(entries.sparkSession)
 
     def open_folders(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = (
             item
             for batch in batches
             for entry in batch.to_pylist()
-            for item in (_contents(root, entry["file_path"], recursive) if entry["is_folder"] else [entry])
+            for item in (_contents(storage, root, entry["file_path"], recursive) if entry["is_folder"] else [entry])
+            if not _is_checksum_file(storage, root, item)
         )
         while chunk := list(islice(found, _ENTRIES_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(chunk, _ENTRY_SCHEMA)
@@ -64,7 +68,7 @@ def _open_folders(entries: DataFrame, root: str, recursive: bool) -> DataFrame:
 
 def _starting_points(spark: SparkSession, path: str) -> tuple[str, DataFrame]:
     """The folder that file paths are relative to, and the entries that a path or pattern names."""
-    path = folders.qualified(spark, path)
+    path = task_location(spark, path)
     if folders.is_folder(spark, path):
         top = spark.range(1, numPartitions=1).selectExpr("'' AS file_path", "true AS is_folder")
         return path, _open_folders(top, path, recursive=False)
@@ -74,34 +78,40 @@ def _starting_points(spark: SparkSession, path: str) -> tuple[str, DataFrame]:
         raise FileNotFoundError(f"input path does not exist: {path}")
     fixed_part = re.split(r"[*?\[{]", path)[0] if pattern == path else path
     root = fixed_part.rpartition("/")[0]
-    entries = [(match[len(root) + 1 :], size, is_folder) for match, size, is_folder in matches]
-    return root, spark.createDataFrame(entries, _ENTRY_COLUMNS)
+    return root, spark.createDataFrame([(match[len(root) + 1 :], *rest) for match, *rest in matches], _ENTRY_COLUMNS)
 
 
 def with_location(files: DataFrame, folder: str) -> DataFrame:
     """Add location, the full path of each file_path under a folder."""
-    root = folders.qualified(files.sparkSession, folder)
-    return files.withColumn("location", F.concat(F.lit(f"{root}/"), "file_path"))
+    return files.withColumn("location", F.concat(F.lit(f"{task_location(files.sparkSession, folder)}/"), "file_path"))
 
 
-def watch_files(spark: SparkSession, folder: str, file_format: str, columns: StructType | str, **options) -> DataFrame:
+def watch_files(
+    spark: SparkSession,
+    folder: str,
+    file_format: str,
+    columns: StructType | str,
+    batch_bytes: int = BATCH_BYTES,
+    **options,
+) -> DataFrame:
     """Spark's file stream over a folder tree, less its age limit, which would drop files unnoticed."""
     enable_batched_listing(spark)
-    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d", **options)
+    limits = {"maxFileAge": "36500d", "maxBytesPerTrigger": batch_bytes}
+    reader = spark.readStream.options(recursiveFileLookup=True, **limits, **options)
     return reader.load(folders.literal(folder), file_format, columns)
 
 
 def find_files(spark: SparkSession, path: str) -> DataFrame:
-    """file_path, size_bytes and location of every file in a folder tree, a file or a glob pattern.
+    """file_path, size_bytes, modified_at and location of every file in a folder tree, a file or a glob pattern.
 
     Spark's own file sources pass over empty files and names such as `_a.warc` or `a.warc._COPYING_`.
-    This listing leaves out only Hadoop's checksum files. Subfolders are listed in parallel, anew each
-    time the result is used.
+    This listing leaves out only what is, by name and content, one of Hadoop's checksum files.
+    Subfolders are listed in parallel, anew each time the result is used.
     """
     root, entries = _starting_points(spark, path)
     found = _open_folders(entries.repartition(core_count(spark), "file_path"), root, recursive=True)
-    files = found.where(r"NOT is_folder AND file_path NOT RLIKE r'(\A|/)\.[^/]*\.crc\z'").drop("is_folder")
-    return with_location(files, root)
+    modified_at = F.timestamp_micros("modified_micros").alias("modified_at")
+    return with_location(found.where("NOT is_folder").select("file_path", "size_bytes", modified_at), root)
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:

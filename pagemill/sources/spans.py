@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 from pagemill.scratch import materialize
 from pagemill.session import core_count
-from pagemill.sources.files import connect
 from pagemill.sources.framing import ArchiveReader, likely_entries
+from pagemill.sources.storage import Storage
 
 MIN_TASK_BYTES = 1 << 20
 MAX_TASK_BYTES = 1 << 30
@@ -63,15 +63,21 @@ class Leg(NamedTuple):
 
 
 def _walk(stream: BinaryIO, entry: int, stop: int) -> Leg:
-    """Count records from `entry` to the first entry point at or beyond `stop`."""
+    """Count records from `entry` to the first entry point at or beyond `stop`.
+
+    A gzip member that outlasts the whole range is taken to hold the rest of the file, so that a file
+    gzipped as a whole isn't inflated just to learn that it can't be cut.
+    """
     reader, records = ArchiveReader(stream, entry, entry), 0
-    for frame in reader.frames(max_block_bytes=0):
+    for frame in reader.frames(blocks=False):
         if frame.read_error:
             break
         records += 1
         next_entry = reader.next_entry()
         if next_entry is not None and next_entry >= stop:
             return Leg(entry, next_entry, records, reader.position - entry)
+        if next_entry is None and records > 1 and reader.in_member_spanning(entry, stop):
+            break
     return Leg(entry, None, records, reader.position - entry)
 
 
@@ -94,12 +100,12 @@ def _schema(names: Iterable[str]) -> str:
 
 def _cut(files: DataFrame, task_bytes: int, tasks: int) -> DataFrame:
     """The spans of outsized files. A file's group holds one small row per range, never its records."""
+    storage = Storage.of(files.sparkSession)
 
     def probe_ranges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for location, start in zip(*batch.to_pydict().values()):
-                file_system, path = connect(location)
-                with file_system.open_input_file(path) as stream:
+                with storage.open(location) as stream:
                     leg = _probe(stream, start, start + task_bytes)
                 if leg:
                     yield from _table(location, Leg._fields, [leg]).to_batches()
@@ -108,8 +114,7 @@ def _cut(files: DataFrame, task_bytes: int, tasks: int) -> DataFrame:
         location = probes["location"][0].as_py()
         legs = {row["entry"]: Leg(**row) for row in probes.select(Leg._fields).to_pylist()}
         spans, entry, index, plain = [], 0, 0, 0
-        file_system, path = connect(location)
-        with file_system.open_input_file(path) as stream:
+        with storage.open(location) as stream:
             while entry is not None:
                 leg = legs.get(entry) or _walk(stream, entry, (entry // task_bytes + 1) * task_bytes)
                 end, limit = (stream.size(), None) if leg.next_entry is None else (leg.next_entry, leg.records)
@@ -142,12 +147,12 @@ def _uncut(files: DataFrame) -> DataFrame:
     return files.selectExpr("*", *(f"{value} AS {name}" for name, value in _WHOLE_FILE.items()))
 
 
-def plan_spans(files: DataFrame, task_bytes: int | None = None) -> SpanPlan:
+def plan_spans(files: DataFrame, task_bytes: int | None = None, cut: bool = True) -> SpanPlan:
     """Turn rows of file_path, location and size_bytes into spans, partitioned to about `task_bytes` each.
 
     Only these small rows are shuffled, and `files` is read more than once. By default a task gets an
-    even share of the input, within MIN_TASK_BYTES and MAX_TASK_BYTES. A stream has no known size, so
-    its files are spread over the cores uncut.
+    even share of the input, within MIN_TASK_BYTES and MAX_TASK_BYTES. Without `cut`, every span is a whole
+    file. A stream has no known size, so its files are spread over the cores uncut.
     """
     cores = core_count(files.sparkSession)
     if files.isStreaming:
@@ -155,7 +160,7 @@ def plan_spans(files: DataFrame, task_bytes: int | None = None) -> SpanPlan:
     placed, total, largest = _laid_end_to_end(files)
     share = task_bytes or min(max(math.ceil(total / cores), MIN_TASK_BYTES), MAX_TASK_BYTES)
     tasks = max(math.ceil(total / share), 1)
-    limit = max(_CUT_ABOVE_TASKS * share, 0 if task_bytes else _CUT_ABOVE_BYTES)
+    limit = max(_CUT_ABOVE_TASKS * share, 0 if task_bytes else _CUT_ABOVE_BYTES) if cut else largest
 
     def shared_out(spans: DataFrame) -> DataFrame:
         middle = f"position + entry_offset + (span_bytes + {_OPEN_COST_BYTES}) DIV 2"
