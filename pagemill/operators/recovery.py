@@ -4,6 +4,7 @@ import gzip
 import io
 import re
 import zlib
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -12,20 +13,20 @@ from pyspark.sql import functions as F
 from pagemill.functions import charsets, dates
 from pagemill.operators.columns import pinned
 from pagemill.operators.extraction import (
-    drop_rejects,
     keyed_records,
     select_html,
+    with_charset,
     with_html,
     with_page_key,
     with_reject_reason,
 )
-from pagemill.operators.grouping import first_per_group, lookup
+from pagemill.operators.grouping import lookup
 from pagemill.operators.http import with_http, with_http_headers
-from pagemill.scratch import ScratchTable
-from pagemill.sources.framing import GZIP_MAGIC, MAX_BLOCK_BYTES
+from pagemill.scratch import materialize
+from pagemill.sources.framing import GZIP_MAGIC, MAX_BLOCK_BYTES, OutsizedRecord
 
-# Eight bytes each.
-_MAX_BROADCAST_HASHES = 2_000_000
+# Unwrapped bodies leave Python in batches of about this size, however well they were compressed.
+_UNWRAPPED_BATCH_BYTES = 16 << 20
 
 _CHUNK_SIZE_LINE = re.compile(rb"([0-9A-Fa-f]+)(?:;.*?)?\r\n", re.DOTALL)
 
@@ -51,25 +52,35 @@ def _join_chunks(body: bytes) -> bytes | None:
     return None
 
 
-def _gunzip(body: bytes) -> bytes | None:
-    """Decompress in pieces, so that a body that inflates beyond what a row can hold counts as broken."""
-    plain = bytearray()
+def _gunzip(body: bytes, name: str) -> bytes | None:
+    """None for malformed data. Sound data that inflates beyond what a row can hold is an error."""
+    plain, size = io.BytesIO(), 0
     try:
         with gzip.open(io.BytesIO(body)) as stream:
-            while len(plain) <= MAX_BLOCK_BYTES and (piece := stream.read1()):
-                plain += piece
+            while piece := stream.read1(1 << 20):
+                size += len(piece)
+                if size <= MAX_BLOCK_BYTES:
+                    plain.write(piece)
     except (OSError, EOFError, zlib.error):
         return None
-    return bytes(plain) if body.startswith(GZIP_MAGIC) and len(plain) <= MAX_BLOCK_BYTES else None
-
-
-def _unwrap(bodies: pa.Array, chunked: pa.Array, gzipped: pa.Array) -> pa.Array:
-    def unwrap(body: bytes | None, is_chunked: bool, is_gzipped: bool) -> bytes | None:
-        if body is not None and is_chunked:
-            body = _join_chunks(body)
-        return _gunzip(body) if body is not None and is_gzipped else body
-
-    return pa.array(map(unwrap, bodies.to_pylist(), chunked.to_pylist(), gzipped.to_pylist()), pa.binary())
+    if size > MAX_BLOCK_BYTES:
+        raise OutsizedRecord(f"{name} inflates to {size} bytes, more than a row can hold")
+    return plain.getvalue() if body.startswith(GZIP_MAGIC) else None
+
+
+def _unwrap(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+    for columns in batches:
+        done, size = [], 0
+        for body, is_chunked, is_gzipped, name in zip(*(column.to_pylist() for column in columns)):
+            if body is not None and is_chunked:
+                body = _join_chunks(body)
+            done.append(_gunzip(body, name) if body is not None and is_gzipped else body)
+            size += len(done[-1] or b"")
+            if size >= _UNWRAPPED_BATCH_BYTES:
+                yield pa.array(done, pa.binary())
+                done, size = [], 0
+        if done:
+            yield pa.array(done, pa.binary())
 
 
 def unwrap_bodies(messages: DataFrame) -> DataFrame:
@@ -82,8 +93,9 @@ def unwrap_bodies(messages: DataFrame) -> DataFrame:
     assessed = stated.withColumns(
         {name: F.expr(f"nullif(lower({name}), 'identity')") for name in ("transfer", "coding")}
     ).withColumn("outcome", F.expr(_WRAPPING))
+    name = F.expr("if(outcome = 'wrapped', printf('%s: record %d', source_file, record_index), NULL)")
     unwrapped = F.arrow_udf(_unwrap, "binary")(
-        F.expr("if(outcome = 'wrapped', body, NULL)"), F.isnotnull("transfer"), F.isnotnull("coding")
+        F.expr("if(outcome = 'wrapped', body, NULL)"), F.isnotnull("transfer"), F.isnotnull("coding"), name
     )
     return assessed.withColumn("unwrapped", unwrapped).selectExpr(
         "* EXCEPT (body, outcome, unwrapped, transfer, coding)",
@@ -97,20 +109,25 @@ def revisited_pages(records: DataFrame) -> DataFrame:
 
     A revisit has a head but no body; the body is in the response whose record_id it refers to. If
     several such responses give a page, the least record_no is used, and if none does, nulls.
+
+    Originals are chosen on ids alone, and only then are their bodies fetched.
     """
-    revisits = keyed_records(with_http(records.where("warc_type = 'revisit'")))
-    wanted = ScratchTable(revisits.selectExpr("record_no", "page_key", "refers_to AS record_id").distinct())
-    wanted_ids = wanted.rows.select("record_id").distinct()
-
-    responses = records.where("warc_type = 'response'")
-    if wanted.count <= _MAX_BROADCAST_HASHES:
-        # With few revisits, the bodies that none refers to can be kept out of the shuffle.
-        hashes = F.broadcast(wanted.rows.selectExpr("xxhash64(record_id) AS wanted_hash"))
-        responses = responses.join(hashes, F.expr("xxhash64(record_id) = wanted_hash"), "left_semi")
-    candidates = drop_rejects(with_http(responses)).select("record_id", "record_no", "charset", "body")
-    earliest = first_per_group(candidates, "record_id", ["record_no"]).join(wanted_ids, "record_id")
-    originals = with_html(earliest).selectExpr("record_id", "record_no AS original_no", "html")
-    return lookup(wanted.rows, originals, "record_id", spread_by="record_no").drop("record_id")
+    pages = keyed_records(with_http(records.where("warc_type IN ('revisit', 'response')"))).selectExpr(
+        "record_no",
+        "if(warc_type = 'revisit', page_key, NULL) AS page_key",
+        "if(warc_type = 'revisit', refers_to, record_id) AS record_id",
+    )
+    ids = materialize(pages)
+    revisits = ids.where("page_key IS NOT NULL").distinct()
+    by_id = ids.where("record_id IS NOT NULL").groupBy("record_id").agg(
+        F.expr("min(record_no) FILTER (WHERE page_key IS NULL) AS record_no"), F.expr("count(page_key) AS revisits")
+    )
+    chosen = materialize(by_id.where("revisits > 0 AND record_no IS NOT NULL").select("record_no"))
+
+    fetched = records.where("warc_type = 'response'").join(chosen, "record_no", "left_semi")
+    decoded = with_html(with_charset(with_http(fetched.dropDuplicates(["record_no"]))))
+    originals = decoded.selectExpr("record_id", "record_no AS original_no", "html")
+    return lookup(revisits, originals, "record_id", spread_by="record_no").drop("record_id")
 
 
 def pages_by_meta_charset(records: DataFrame) -> DataFrame:

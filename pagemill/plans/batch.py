@@ -9,13 +9,15 @@ from pagemill.operators.columns import pinned
 from pagemill.operators.extraction import HTML_TYPE, extract_pages
 from pagemill.operators.http import with_http
 from pagemill.sinks.page_files import TAB, write_pages
-from pagemill.sources.archives import scan_archives
+from pagemill.sources.archives import Needs, scan_archives
 from pagemill.sources.files import list_files
 
 
-def archive_pages(archives: DataFrame, legacy: bool = True, carry: Sequence[str] = ()) -> DataFrame:
+def archive_pages(
+    archives: DataFrame, legacy: bool = True, carry: Sequence[str] = (), needs: Needs = Needs.HTML_BYTES
+) -> DataFrame:
     """The pages of some archives, given as `scan_archives` takes them, with their records' columns."""
-    records = scan_archives(archives, carry=carry, block_contains=HTML_TYPE.encode())
+    records = scan_archives(archives, needs=needs, carry=carry, block_contains=HTML_TYPE.encode())
     return extract_pages(with_http(pinned(records, "target_uri")), legacy)
 
 

@@ -7,7 +7,7 @@ from pagemill import folders
 from pagemill.operators.extraction import assess_records
 from pagemill.operators.http import with_http
 from pagemill.sinks.tables import read_side_table, write_side_by_side
-from pagemill.sources.archives import scan_archives
+from pagemill.sources.archives import Needs, scan_archives
 from pagemill.sources.tables import column_names, read_parquet
 
 _PROVENANCE = (
@@ -29,7 +29,7 @@ def write_page_table(archives: DataFrame, folder: str, legacy: bool = True) -> N
     spark = archives.sparkSession
     folders.require_new(spark, folder)
     scanned = Observation()
-    assessed = assess_records(with_http(scan_archives(archives)), legacy)
+    assessed = assess_records(with_http(scan_archives(archives, needs=Needs.HTML_BYTES)), legacy)
     rows = assessed.select(column_names(f"{REJECT_COLUMNS}, {_PAGE_FIELDS}"))
     counted = rows.observe(scanned, F.count("*").alias("records"))
     write_side_by_side(counted, folder, F.expr("if(reject_reason IS NULL, 'pages', 'rejects')"))

@@ -28,8 +28,8 @@ def resolve_revisits(spark: SparkSession, data_dir: str) -> DataFrame:
 def unwrap_encoded_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pages with their chunking and gzip coding undone."""
     records = keyed_records(with_http(read_table(spark, data_dir, "warc_records")))
-    pages = with_html(recovery.unwrap_bodies(records))
-    return pages.select("record_no", "page_key", "outcome", "html").distinct()
+    pages = with_html(recovery.unwrap_bodies(records.dropDuplicates(["record_no"])))
+    return pages.select("record_no", "page_key", "outcome", "html")
 
 
 def rescue_meta_charsets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,8 @@
 """Checks on a delivery of archives and on the records cut from them."""
 
+import hashlib
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,8 +10,10 @@ from pagemill.functions import digests, http, text
 from pagemill.operators.columns import pinned
 from pagemill.operators.extraction import assess_records, with_reject_reason
 from pagemill.operators.http import with_http, with_http_headers
-from pagemill.sources.archives import scan_archives
+from pagemill.sources.archives import Needs, scan_archives
 from pagemill.sources.salvage import salvage_records
+from pagemill.sources.spans import plan_spans
+from pagemill.sources.storage import Storage
 
 _FILE_VERDICT = """
     CASE
@@ -24,7 +29,8 @@ def file_integrity(archives: DataFrame) -> DataFrame:
     """For each archive its size, whether its name matches its compression, its yield and a verdict."""
     if "size_bytes" not in archives.columns:
         archives = archives.withColumn("size_bytes", F.length("file_bytes").cast("long"))
-    assessed = with_reject_reason(with_http(scan_archives(archives, carry=["size_bytes"], keep_empty=True)))
+    records = scan_archives(archives, needs=Needs.HEADS, carry=["size_bytes"], keep_empty=True)
+    assessed = with_reject_reason(with_http(records))
     totals = assessed.groupBy("source_file", "size_bytes", "gzipped").agg(
         F.expr("count_if(record_index IS NOT NULL AND NOT damaged) AS records"),
         F.expr("count_if(reject_reason IS NULL) AS pages"),
@@ -41,6 +47,21 @@ def file_integrity(archives: DataFrame) -> DataFrame:
     )
 
 
+def file_digests(files: DataFrame) -> DataFrame:
+    """file_path and file_md5, the digest of the stored bytes, for the rows of `list_files`."""
+    storage = Storage.of(files.sparkSession)
+
+    def digest(location: str) -> str:
+        with storage.open(location) as stream:
+            return hashlib.file_digest(stream, "md5").hexdigest()
+
+    def digest_each(locations: pa.Array) -> pa.Array:
+        return pa.array(map(digest, locations.to_pylist()), pa.string())
+
+    file_md5 = F.arrow_udf(digest_each, "string")("location").alias("file_md5")
+    return plan_spans(files, cut=False).even.select("file_path", file_md5)
+
+
 def salvaged_pages(archives: DataFrame) -> DataFrame:
     """The records that `salvage_records` recovers, with page_key and html where they give a page."""
     place = ("source_file", "record_index", "plain_offset", "recovery")
@@ -50,8 +71,8 @@ def salvaged_pages(archives: DataFrame) -> DataFrame:
 
 def repeated_records(archives: DataFrame) -> DataFrame:
     """The record ids that occur more than once in archives that have an arrived_at."""
-    records = scan_archives(archives, carry=["arrived_at"]).select(
-        "record_id", "source_file", "arrived_at", digests.fingerprint("block").alias("version")
+    records = scan_archives(archives, needs=Needs.HEADS, carry=["arrived_at"]).selectExpr(
+        "record_id", "source_file", "arrived_at", "struct(block_md5, xxhash64(block)) AS version"
     )
     totals = records.where("record_id IS NOT NULL").groupBy("record_id").agg(
         F.expr("count(*) AS copies"),

@@ -6,7 +6,8 @@ so their size is not limited by memory. Plain and gzip files are told apart by t
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import islice
+from enum import Enum, auto
+from itertools import groupby, islice
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -16,9 +17,11 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from pagemill.functions.http import record_date, record_header
-from pagemill.sources.files import connect, list_files
-from pagemill.sources.framing import ArchiveReader, Frame, is_gzip
+from pagemill.operators.extraction import HTML_TYPE
+from pagemill.sources.files import list_files
+from pagemill.sources.framing import ArchiveReader, Frame, OutsizedRecord, is_gzip
 from pagemill.sources.spans import plan_spans
+from pagemill.sources.storage import Storage
 
 # The columns that are read from a record's head, and the header behind each.
 RECORD_HEADERS = {
@@ -44,6 +47,7 @@ _FRAME_SCHEMA = pa.schema(
         "stored_offset": pa.int64(),
         "stored_length": pa.int64(),
         "read_error": pa.string(),
+        "block_md5": pa.string(),
     }
 )
 _BATCH_BYTES = 4 << 20
@@ -51,17 +55,48 @@ _BATCH_BYTES = 4 << 20
 FrameReader = Callable[[BinaryIO, dict], Iterator[tuple[int | None, Frame]]]
 
 
-def _opened(archives: pa.RecordBatch) -> Iterator[tuple[BinaryIO, dict]]:
-    """An open stream and the other values of each archive in a batch."""
-    packed = "file_bytes" in archives.schema.names
-    described = archives.drop_columns(["file_bytes"]) if packed else archives
-    for position, row in enumerate(described.to_pylist()):
-        if packed:
-            yield pa.BufferReader(archives["file_bytes"][position].as_buffer()), row
-        else:
-            file_system, path = connect(row["location"])
-            with file_system.open_input_file(path) as stream:
-                yield stream, row
+class Needs(Enum):
+    """What a job needs of the blocks it scans, which decides the fate of one that no row can hold.
+
+    If its bytes are needed, the job fails and names the record. Otherwise its row has the size and the
+    digest of the whole block, and only the HTTP head as `block`.
+    """
+
+    ALL_BYTES = auto()
+    HTML_BYTES = auto()
+    HEADS = auto()
+    NOTHING = auto()
+
+    def check(self, frame: Frame, index: int) -> None:
+        if frame.outsized_md5 is None:
+            return
+        if self is Needs.ALL_BYTES or (self is Needs.HTML_BYTES and HTML_TYPE.encode() in frame.block):
+            raise OutsizedRecord(f"record {index} has {frame.block_bytes} bytes, more than a row can hold")
+
+
+def _opened(
+    batches: Iterable[pa.RecordBatch], storage: Storage, missing_ok: bool
+) -> Iterator[tuple[pa.RecordBatch, int, BinaryIO, dict]]:
+    """Each row's batch and place in it, its archive as a stream, and its values. Adjacent rows share a file."""
+
+    def rows() -> Iterator[tuple[pa.RecordBatch, int, dict]]:
+        for batch in batches:
+            described = batch.select([name for name in batch.schema.names if name != "file_bytes"])
+            yield from ((batch, position, row) for position, row in enumerate(described.to_pylist()))
+
+    for location, own_rows in groupby(rows(), lambda row: row[2].get("location")):
+        if location is None:
+            for batch, position, row in own_rows:
+                yield batch, position, pa.BufferReader(batch["file_bytes"][position].as_buffer()), row
+            continue
+        try:
+            stream = storage.open(location)
+        except FileNotFoundError:
+            if not missing_ok:
+                raise
+            stream = pa.BufferReader(b"")
+        with stream:
+            yield from ((batch, position, stream, row) for batch, position, row in own_rows)
 
 
 def _record_batch(carried: pa.RecordBatch, rows: list[tuple]) -> pa.RecordBatch:
@@ -72,21 +107,29 @@ def _record_batch(carried: pa.RecordBatch, rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(carried.take(pa.array(positions)).columns + arrays, names)
 
 
-def map_frames(archives: DataFrame, read: FrameReader, carry: Sequence[str] = ()) -> DataFrame:
-    """Open each archive in a task and make a record row of each numbered frame that `read` finds."""
-    carried = ["file_path", *carry]
+def map_frames(
+    archives: DataFrame, read: FrameReader, carry: Sequence[str] = (), missing_ok: bool = False
+) -> DataFrame:
+    """Open each archive in a task and make a record row of each numbered frame that `read` finds.
+
+    With `missing_ok`, a file that is gone is read as empty.
+    """
+    carried, storage = ["file_path", *carry], Storage.of(archives.sparkSession)
 
     def cut_records(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for _, own_rows in groupby(_opened(batches, storage, missing_ok), lambda row: id(row[0])):
             rows, size = [], 0
-            for position, (stream, archive) in enumerate(_opened(batch)):
+            for batch, position, stream, archive in own_rows:
                 gzipped = is_gzip(stream)
-                for index, frame in read(stream, archive):
-                    rows.append((position, gzipped, index, *frame))
-                    size += frame.plain_length or 0
-                    if size >= _BATCH_BYTES:
-                        yield _record_batch(batch.select(carried), rows)
-                        rows, size = [], 0
+                try:
+                    for index, frame in read(stream, archive):
+                        rows.append((position, gzipped, index, *frame))
+                        size += frame.plain_length or 0
+                        if size >= _BATCH_BYTES:
+                            yield _record_batch(batch.select(carried), rows)
+                            rows, size = [], 0
+                except OutsizedRecord as error:
+                    raise OutsizedRecord(f"{archive['file_path']}: {error}") from None
             if rows:
                 yield _record_batch(batch.select(carried), rows)
 
@@ -96,6 +139,7 @@ def map_frames(archives: DataFrame, read: FrameReader, carry: Sequence[str] = ()
         {
             **{column: record_header("record_head", name=name) for column, name in RECORD_HEADERS.items()},
             "warc_date": record_date("record_head"),
+            "block_md5": F.expr("coalesce(block_md5, md5(block))"),
             "damaged": F.isnotnull("read_error"),
         }
     )
@@ -104,16 +148,18 @@ def map_frames(archives: DataFrame, read: FrameReader, carry: Sequence[str] = ()
 def scan_archives(
     archives: DataFrame,
     *,
+    needs: Needs = Needs.ALL_BYTES,
     carry: Sequence[str] = (),
     block_contains: bytes = b"",
     keep_empty: bool = False,
     task_bytes: int | None = None,
 ) -> DataFrame:
-    """One row per record, with source_file, record_index, block, its offsets and RECORD_HEADERS.
+    """One row per record, with source_file, record_index, block, its digest and offsets, and RECORD_HEADERS.
 
     The first damage ends a file with one row in which damaged is true and read_error says why; other
     files are unaffected.
 
+    needs: with `Needs.NOTHING`, blocks are stepped over and only those rows of damage are returned.
     carry: columns of `archives` to repeat on each record, which saves a join on a skewed key.
     block_contains: leave out sound records without these bytes. Catalyst can't push a filter into
         Python, so this is how images and the like are kept from crossing into the JVM.
@@ -124,9 +170,10 @@ def scan_archives(
         reader = ArchiveReader(stream, span.get("entry_offset", 0), span.get("first_plain_offset", 0))
         if keep_empty and not span.get("entry_offset") and not reader.fill(1):
             yield None, Frame()
-        frames = islice(reader.frames(), span.get("record_limit"))
+        frames = islice(reader.frames(blocks=needs is not Needs.NOTHING), span.get("record_limit"))
         for index, frame in enumerate(frames, span.get("first_index", 0)):
-            if frame.block is None or block_contains in frame.block:
+            if frame.read_error or (frame.block is not None and block_contains in frame.block):
+                needs.check(frame, index)
                 yield index, frame
 
     if "file_bytes" in archives.columns:

@@ -3,32 +3,47 @@
 This runs inside tasks and only cuts bytes. Headers are interpreted afterwards, by Spark.
 """
 
+import copy
+import hashlib
 import math
 import re
 import zlib
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import suppress
-from typing import BinaryIO, NamedTuple
+from typing import BinaryIO, NamedTuple, Self
 
 GZIP_MAGIC = b"\x1f\x8b"
 GZIP_FORMAT = zlib.MAX_WBITS | 16
 BLANK_LINE = b"\r\n\r\n"
 VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 
-# Larger blocks are stepped over and reported without their bytes: one Spark row can't carry them.
+# The most that one value of a Spark row can safely hold.
 MAX_BLOCK_BYTES = 1 << 30
 
 _READ_BYTES = 1 << 20
 # Deflate expands at most about a thousandfold, so small helpings keep memory bounded.
 _INFLATE_BYTES = 1 << 14
 
+_BLANK_LINE = re.compile(BLANK_LINE)
+_LINE_END = re.compile(rb"\r\n")
+_END_OF_NAME = re.compile(rb":|\r\n")
+_END_OF_HTTP_HEAD = re.compile(rb"\n\r?\n")
+# None of the marks that are searched for is longer.
+_MARK_BYTES = 10
 _LINE_WITHOUT_NAME = re.compile(rb"\r\n(?![^:\r\n]+:)")
 _CONTENT_LENGTH = re.compile(rb"\r\n(?i:content-length):(?: *0*(\d{1,18}) *\r\n)?")
 
 
+class OutsizedRecord(Exception):
+    """A job needs bytes that no Spark row can hold."""
+
+
 class Frame(NamedTuple):
-    """One record, or with `read_error` alone, the damage that ended an archive."""
+    """One record, or with `read_error` alone, the damage that ended an archive.
+
+    A block over MAX_BLOCK_BYTES is abridged to its HTTP head, and `outsized_md5` is the digest of all of it.
+    """
 
     record_head: bytes | None = None
     block: bytes | None = None
@@ -38,6 +53,7 @@ class Frame(NamedTuple):
     stored_offset: int | None = None
     stored_length: int | None = None
     read_error: str | None = None
+    outsized_md5: str | None = None
 
 
 class Member(NamedTuple):
@@ -91,37 +107,67 @@ class ArchiveReader:
         self.buffer = bytearray()
         self.position = plain_offset
         self.failed_member: int | None = None
+        self._stored, self._stored_end, self._unread = stored_offset, stored_end, memoryview(b"")
         self._members: deque[Member] = deque()
-        stream.seek(stored_offset)
-        chunks = iter(lambda: stream.read(min(_READ_BYTES, stored_end - stream.tell())), b"")
-        self._pieces = self._inflate(chunks, stored_offset) if self.gzipped else chunks
+        self._start_member(plain_offset)
+
+    def fork(self) -> Self:
+        """A reader at the same place, with which to look ahead as far as need be."""
+        twin = copy.copy(self)
+        twin.buffer, twin._members, twin._inflater = self.buffer.copy(), self._members.copy(), self._inflater.copy()
+        return twin
 
     def fill(self, size: int) -> bool:
         """Try to have `size` bytes in the buffer."""
         while len(self.buffer) < size:
-            piece = next(self._pieces, None)
-            if piece is None:
+            if not self._unread:
+                self.stream.seek(self._stored)
+                self._unread = memoryview(self.stream.read(min(_READ_BYTES, self._stored_end - self._stored)))
+            if self.gzipped and not self._unread and self._stored > self._member_start[1]:
+                self.failed_member = self._member_start[1]
+            if not self._unread or self.failed_member is not None:
                 return False
-            self.buffer += piece
+            self.buffer += self._inflate() if self.gzipped else self._take_stored(len(self._unread))
         return True
 
-    def discard(self, size: int) -> None:
+    def discard(self, size: int, observe: Callable[[bytearray], None] | None = None) -> None:
         while size and self.fill(1):
             step = min(size, len(self.buffer))
+            if observe:
+                observe(self.buffer[:step])
             del self.buffer[:step]
             self.position += step
             size -= step
 
-    def head_at(self, start: int) -> bytes | None:
-        """The head that begins at this place in the buffer, through its empty line, if there is one."""
-        if not self.fill(start + 10) or not VERSION_LINE.match(self.buffer, start):
+    def skip_to(self, mark: re.Pattern) -> bool:
+        """Discard everything before the next match, or up to the end if there is none."""
+        while not (match := mark.search(self.buffer)):
+            self.discard(max(len(self.buffer) - _MARK_BYTES, 0))
+            if not self.fill(len(self.buffer) + 1):
+                self.discard(len(self.buffer))
+                return False
+        self.discard(match.start())
+        return True
+
+    def head(self) -> bytes | None:
+        """The head that begins here, through its empty line, if there is one."""
+        if not self.fill(_MARK_BYTES) or not VERSION_LINE.match(self.buffer):
             return None
-        searched = start
-        while (end := self.buffer.find(BLANK_LINE, searched)) < 0:
-            searched = len(self.buffer) - len(BLANK_LINE)
-            if searched - start > MAX_BLOCK_BYTES or not self.fill(len(self.buffer) + 1):
-                return None
-        return bytes(self.buffer[start : end + len(BLANK_LINE)])
+        head = self._through(_BLANK_LINE, MAX_BLOCK_BYTES)
+        if head is None and self._has_outsized_head():
+            raise OutsizedRecord(f"the head at offset {self.position} has over {MAX_BLOCK_BYTES} bytes")
+        return head
+
+    def read_block(self, size: int) -> tuple[bytes, str | None]:
+        """Take up to `size` bytes: a frame's `block` and `outsized_md5`."""
+        if size <= MAX_BLOCK_BYTES:
+            self.fill(size)
+            block = bytes(memoryview(self.buffer)[:size])
+            self.discard(size)
+            return block, None
+        http_head, digest = self._through(_END_OF_HTTP_HEAD, MAX_BLOCK_BYTES), hashlib.md5(usedforsecurity=False)
+        self.discard(size, digest.update)
+        return http_head or b"", digest.hexdigest()
 
     def next_entry(self) -> int | None:
         """The stored offset from which a new reader could go on; None inside a gzip member."""
@@ -130,38 +176,66 @@ class ArchiveReader:
         member = self._member_ending_here()
         return member.stored_end if member else None
 
-    def frames(self, max_block_bytes: int = MAX_BLOCK_BYTES) -> Iterator[Frame]:
+    def in_member_spanning(self, start: int, stop: int) -> bool:
+        """Whether the gzip member being read covers this whole range of stored offsets."""
+        return self.gzipped and self._member_start[1] <= start and stop <= self._stored
+
+    def frames(self, blocks: bool = True) -> Iterator[Frame]:
         """The records up to the end or to the first damage, which gives a last frame of its own.
 
         A record's end is found by its stated length, so record-like text in a block starts nothing.
+        Without `blocks`, these are stepped over.
         """
         while self.fill(1):
-            frame = self._next_frame(max_block_bytes)
+            frame = self._next_frame(blocks)
             yield frame
             if frame.read_error:
                 return
         if self.failed_member is not None:
             yield Frame(read_error="broken gzip data")
 
-    def _next_frame(self, max_block_bytes: int) -> Frame:
-        start = self.position
-        head = self.head_at(0)
+    def _next_frame(self, blocks: bool) -> Frame:
+        start, head = self.position, self.head()
         if head is None:
             return Frame(read_error="stray bytes or incomplete record head")
         length = declared_length(head)
         if length is None:
             return Frame(read_error="malformed record head")
-        end = len(head) + length
-        if length > max_block_bytes:
-            self.discard(end)
-            end = 0
+        # A block that is held whole is checked first, so that the reader stays at a damaged record.
+        is_held = blocks and length <= MAX_BLOCK_BYTES
+        if is_held and (damage := self._bad_end(len(head) + length)):
+            return damage
+        self.discard(len(head) if blocks else len(head) + length)
+        block, digest = self.read_block(length) if blocks else (None, None)
+        if not is_held and (damage := self._bad_end(0)):
+            return damage
+        self.discard(len(BLANK_LINE))
+        return Frame(head, block, length, start, self.position - start, *self._stored_range(start), None, digest)
+
+    def _bad_end(self, end: int) -> Frame | None:
         if not self.fill(end + len(BLANK_LINE)):
             return Frame(read_error="record cut short")
-        if not self.buffer.startswith(BLANK_LINE, end):
-            return Frame(read_error="wrong record length")
-        block = bytes(memoryview(self.buffer)[len(head) : end]) if end else None
-        self.discard(end + len(BLANK_LINE))
-        return Frame(head, block, length, start, self.position - start, *self._stored_range(start))
+        return None if self.buffer.startswith(BLANK_LINE, end) else Frame(read_error="wrong record length")
+
+    def _through(self, mark: re.Pattern, limit: int) -> bytes | None:
+        """The bytes from here through the next match, if they are at most `limit`. Only those are buffered."""
+        if not (match := mark.search(self.buffer)):
+            ahead = self.fork()
+            if not ahead.skip_to(mark) or ahead.position - self.position > limit:
+                return None
+            self.fill(ahead.position - self.position + _MARK_BYTES)
+            match = mark.search(self.buffer)
+        return bytes(self.buffer[: match.end()]) if match.end() <= limit else None
+
+    def _has_outsized_head(self) -> bool:
+        """Whether header lines go on to an empty line, however far off, rather than into stray bytes."""
+        ahead = self.fork()
+        while ahead.skip_to(_LINE_END):
+            ahead.discard(2)
+            line_start = ahead.position
+            if not ahead.skip_to(_END_OF_NAME) or not ahead.buffer.startswith(b":"):
+                return ahead.position == line_start and ahead.fill(1)
+        return False
 
     def _stored_range(self, start: int) -> tuple[int | None, int | None]:
         """Offset and length of the stored bytes that hold the record just read and nothing else."""
@@ -178,34 +252,37 @@ class ArchiveReader:
             self._members.popleft()
         return self._members[0] if self._members and self._members[0].plain_end == self.position else None
 
-    def _inflate(self, chunks: Iterator[bytes], stored: int) -> Iterator[bytes]:
-        plain = self.position + len(self.buffer)
-        inflater, plain_start, stored_start = zlib.decompressobj(GZIP_FORMAT), plain, stored
-        for pending in map(memoryview, chunks):
-            while pending:
-                helping = pending[:_INFLATE_BYTES]
-                try:
-                    piece = inflater.decompress(helping)
-                except zlib.error:
-                    self.failed_member = stored_start
-                    yield self._inflate_up_to_error(stored_start, stored)
-                    return
-                used = len(helping) - len(inflater.unused_data)
-                pending, stored, plain = pending[used:], stored + used, plain + len(piece)
-                if inflater.eof:
-                    self._members.append(Member(plain_start, plain, stored_start, stored))
-                    inflater, plain_start, stored_start = zlib.decompressobj(GZIP_FORMAT), plain, stored
-                yield piece
-        if stored > stored_start:
+    def _take_stored(self, size: int) -> memoryview:
+        taken, self._unread = self._unread[:size], self._unread[size:]
+        self._stored += size
+        return taken
+
+    def _start_member(self, plain_offset: int) -> None:
+        self._inflater, self._member_start = zlib.decompressobj(GZIP_FORMAT), (plain_offset, self._stored)
+
+    def _inflate(self) -> bytes:
+        """What the next helping of stored bytes gives."""
+        plain_start, stored_start = self._member_start
+        helping = self._unread[:_INFLATE_BYTES]
+        try:
+            piece = self._inflater.decompress(helping)
+        except zlib.error:
             self.failed_member = stored_start
-
-    def _inflate_up_to_error(self, member_start: int, helping_start: int) -> bytes:
+            return self._inflate_up_to_error(stored_start, helping)
+        self._take_stored(len(helping) - len(self._inflater.unused_data))
+        if self._inflater.eof:
+            plain_end = self.position + len(self.buffer) + len(piece)
+            self._members.append(Member(plain_start, plain_end, stored_start, self._stored))
+            self._start_member(plain_end)
+        return piece
+
+    def _inflate_up_to_error(self, member_start: int, helping: memoryview) -> bytes:
         """What the failed helping gives before its bad byte; zlib drops that along with the error."""
         self.stream.seek(member_start)
         inflater, recovered = zlib.decompressobj(GZIP_FORMAT), bytearray()
-        for offset in range(member_start, helping_start, _INFLATE_BYTES):
-            inflater.decompress(self.stream.read(min(_INFLATE_BYTES, helping_start - offset)))
+        for offset in range(member_start, self._stored, _INFLATE_BYTES):
+            inflater.decompress(self.stream.read(min(_INFLATE_BYTES, self._stored - offset)))
         with suppress(zlib.error):
-            for byte in self.stream.read(_INFLATE_BYTES):
+            for byte in helping:
                 recovered += inflater.decompress(bytes([byte]))
         return bytes(recovered)

@@ -6,66 +6,64 @@ from typing import BinaryIO
 
 from pyspark.sql import DataFrame
 
-from pagemill.session import core_count
-from pagemill.sources.archives import map_frames
-from pagemill.sources.framing import (
-    BLANK_LINE,
-    MAX_BLOCK_BYTES,
-    VERSION_LINE,
-    ArchiveReader,
-    Frame,
-    declared_length,
-    likely_entries,
-)
-
-
-def _is_quoted(reader: ArchiveReader, start: int) -> bool:
-    """Whether a version line is more likely text in a body than the start of a record.
+from pagemill.scratch import materialize
+from pagemill.sources.archives import Needs, map_frames, scan_archives
+from pagemill.sources.framing import BLANK_LINE, VERSION_LINE, ArchiveReader, Frame, declared_length, likely_entries
+from pagemill.sources.spans import plan_spans
+
+
+def _is_quoted(reader: ArchiveReader) -> bool:
+    """Whether the version line here is more likely text in a body than the start of a record.
 
     Real records must have an id; without one, a record has to be followed by another or by the end.
     """
-    head = reader.head_at(start)
+    head = reader.head()
     if head is None:
         return True
     if b"\r\nwarc-record-id:" in head.lower():
         return False
-    end = start + len(head) + (declared_length(head) or 0) + len(BLANK_LINE)
-    return end > MAX_BLOCK_BYTES or (reader.fill(end + 1) and reader.head_at(end) is None)
+    ahead = reader.fork()
+    ahead.discard(len(head) + (declared_length(head) or 0) + len(BLANK_LINE))
+    return ahead.fill(1) and ahead.head() is None
 
 
-def _damaged_size(reader: ArchiveReader) -> int:
-    """Bytes from the reader's position to the next record, or to where the readable data ends."""
-    searched = 1
-    while searched < MAX_BLOCK_BYTES:
-        match = VERSION_LINE.search(reader.buffer, searched)
-        if match and not _is_quoted(reader, match.start()):
-            return match.start()
-        searched = match.end() if match else max(searched, len(reader.buffer) - 9)
-        if not match and not reader.fill(len(reader.buffer) + 1):
-            break
-    return len(reader.buffer)
+def _past_damage(reader: ArchiveReader) -> ArchiveReader:
+    """Another reader, at the next record or where the readable data ends."""
+    ahead = reader.fork()
+    ahead.discard(1)
+    while ahead.skip_to(VERSION_LINE) and _is_quoted(ahead):
+        ahead.discard(1)
+    return ahead
 
 
 def _step_over_damage(reader: ArchiveReader) -> Frame | None:
     """Move the reader to the next record. If the damaged one has a whole head, return it, marked as such."""
-    size, head, frame = _damaged_size(reader), reader.head_at(0), None
-    if head is not None and len(head) <= size:
-        block = bytes(reader.buffer[len(head) : size]).removesuffix(BLANK_LINE)
-        stated = declared_length(head)
-        if stated is not None and BLANK_LINE.startswith(block[stated:]):
-            block = block[:stated]
-        is_whole = reader.buffer.endswith(BLANK_LINE, len(head), size) or len(block) == stated
-        frame = Frame(head, block, len(block), reader.position, size, read_error="reframed" if is_whole else "partial")
-    reader.discard(size)
-    return frame
+    start, size, head = reader.position, _past_damage(reader).position - reader.position, reader.head()
+    if head is None or len(head) > size:
+        reader.discard(size)
+        return None
+    reader.discard(len(head))
+    length, stated, ahead = size - len(head), declared_length(head), reader.fork()
+    ahead.discard(max(length - 2 * len(BLANK_LINE), 0))
+    tail, _ = ahead.read_block(start + size - ahead.position)
+
+    is_closed, unclosed = tail.endswith(BLANK_LINE), tail.removesuffix(BLANK_LINE)
+    length -= len(tail) - len(unclosed)
+    surplus = -1 if stated is None else length - stated
+    if 0 <= surplus <= len(BLANK_LINE) and unclosed.endswith(BLANK_LINE[:surplus]):
+        length = stated
+    block, digest = reader.read_block(length)
+    reader.discard(start + size - reader.position)
+    recovery = "reframed" if is_closed or length == stated else "partial"
+    return Frame(head, block, length, start, size, read_error=recovery, outsized_md5=digest)
 
 
 def _member_after_failure(reader: ArchiveReader) -> int | None:
     """Where to go on if the damage at the reader's position involves broken gzip data."""
-    _damaged_size(reader)
-    if reader.failed_member is None:
+    failed_member = _past_damage(reader).failed_member
+    if failed_member is None:
         return None
-    return next(likely_entries(reader.stream, reader.failed_member + 1, math.inf), None)
+    return next(likely_entries(reader.stream, failed_member + 1, math.inf), None)
 
 
 def _frames_despite_damage(stream: BinaryIO) -> Iterator[Frame | None]:
@@ -97,6 +95,7 @@ def _frames_past_damage(stream: BinaryIO, _archive: dict) -> Iterator[tuple[int,
         past_damage = past_damage or frame is None or frame.read_error is not None
         if frame is not None:
             if past_damage:
+                Needs.HTML_BYTES.check(frame, index)
                 yield index, frame
             index += 1
 
@@ -107,11 +106,15 @@ def salvage_records(archives: DataFrame) -> DataFrame:
     Reading resumes at the next version line or gzip member. recovery says how far a record can be
     trusted: `intact` if it is sound in itself, `reframed` if its end had to be found by searching,
     and `partial` if its block is cut short. Sound archives give no rows.
+
+    Files are first skimmed for damage, large ones by many tasks, and only the damaged ones are salvaged.
     """
     if "file_bytes" in archives.columns:
         inputs = archives.select("file_path", "file_bytes")
     else:
-        inputs = archives.select("file_path", "location").repartition(core_count(archives.sparkSession))
+        damaged = scan_archives(archives, needs=Needs.NOTHING, carry=["location", "size_bytes"])
+        files = materialize(damaged.selectExpr("source_file AS file_path", "location", "size_bytes"))
+        inputs = plan_spans(files, cut=False).even
     return map_frames(inputs, _frames_past_damage).selectExpr(
         "* EXCEPT (read_error, damaged)", "coalesce(read_error, 'intact') AS recovery", "string(NULL) AS read_error"
     )

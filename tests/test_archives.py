@@ -9,14 +9,20 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from pagemill.operators import recovery
+from pagemill.operators.http import with_http
+from pagemill.plans import page_table
 from pagemill.plans.archive_upkeep import fetch_records, read_offset_index, repack_pages, write_offset_index
 from pagemill.plans.batch import archive_pages
-from pagemill.reports.archives import salvaged_pages
+from pagemill.queries.archive_jobs import fetch_kept_records
+from pagemill.reports.archives import file_integrity, salvaged_pages
 from pagemill.sinks.archives import unpack_archives, write_warc
-from pagemill.sources.archives import read_warc
+from pagemill.sources import framing
+from pagemill.sources.archives import Needs, read_warc
 from pagemill.sources.files import list_files
 from pagemill.sources.framing import ArchiveReader
 from pagemill.sources.spans import MAX_TASK_BYTES, plan_spans
+from pagemill.sources.storage import Storage
 from tests.brute_force import rules
 from tests.builders import (
     frame,
@@ -25,6 +31,7 @@ from tests.builders import (
     image_record,
     page_pair,
     page_record,
+    raw_record,
     warc_record,
     write_files,
 )
@@ -90,10 +97,59 @@ def test_damage_deep_in_a_gzip_member_keeps_everything_before_it():
     assert [frame.block for frame in frames] == [row[2] for row in expected_frames("f", bytes(content))]
 
 
-def test_outsized_block_is_stepped_over():
-    content = warc_record(b"x" * 3_000_000) + warc_record(b"small")
-    frames = ArchiveReader(io.BytesIO(content)).frames(max_block_bytes=100)
-    assert [(frame.block, frame.block_bytes) for frame in frames] == [(None, 3_000_000), (b"small", 5)]
+@pytest.fixture
+def small_rows(monkeypatch):
+    """Pretend that a row can't hold more than 100 kB."""
+    for module in (framing, recovery):
+        monkeypatch.setattr(module, "MAX_BLOCK_BYTES", 100_000)
+
+
+@pytest.mark.parametrize("packing", ["plain", "members"])
+def test_an_outsized_video_has_its_true_digest_and_reason(spark, tmp_path, small_rows, packing):
+    video = http_block(random.Random(1).randbytes(3_000_000), content_type="video/mp4")
+    folder = write_files(tmp_path / "in", {"a.warc": PACKINGS[packing]([warc_record(video), page_record("after")])})
+
+    listed = read_warc(spark, folder, needs=Needs.HEADS).where("record_index = 0")
+    assert_same_rows(listed.select("block_bytes", "block_md5", "damaged"), [(len(video), rules.md5(video), False)])
+    page_table.write_page_table(list_files(spark, folder), str(tmp_path / "out"))
+    outcomes = page_table.read_outcomes(spark, str(tmp_path / "out"))
+    assert_same_rows(outcomes.select("record_index", "reject_reason"), [(0, "not_html"), (1, None)])
+    with pytest.raises(Exception, match=f"a.warc: record 0 has {len(video)} bytes"):
+        read_warc(spark, folder).collect()
+
+
+def test_an_outsized_page_or_head_is_an_error_that_names_it(spark, tmp_path, small_rows):
+    page = warc_record(http_block(b"x" * 3_000_000))
+    files = {"page": page_record("a") + page, "cut": page[:-9], "head": page_record("x" * 3_000_000)}
+    write_files(tmp_path, files)
+    assert_same_rows(file_integrity(list_files(spark, str(tmp_path / "page"))).select("pages"), [(2,)])
+    for name, job, problem in [
+        ("page", archive_pages, "record 1 has"),
+        ("cut", salvaged_pages, "record 0 has"),
+        ("head", archive_pages, "the head at offset 0"),
+    ]:
+        with pytest.raises(Exception, match=f"{name}: {problem}"):
+            job(list_files(spark, str(tmp_path / name))).collect()
+
+
+def test_salvage_looks_ahead_however_far_it_takes(spark, tmp_path, small_rows):
+    unnamed = warc_record(b"x" * 3_000_000).replace(b"WARC-Record-ID", b"No-ID")
+    files = {"unnamed": b"junk" + unnamed, "zeros": b"WARC/1.0\r\n" + bytes(3_000_000) + b"\r\nnameless\r\n"}
+    folder = write_files(tmp_path, {name: content + page_record("after") for name, content in files.items()})
+    found = salvaged_pages(list_files(spark, write_files(folder, {"sound": HANDWRITTEN})))
+    expected = [("unnamed", "intact", None), ("unnamed", "intact", "after"), ("zeros", "intact", "after")]
+    assert_same_rows(found.select("source_file", "recovery", "html"), expected)
+
+
+def test_a_body_that_inflates_beyond_a_row_is_an_error_unless_it_is_broken(spark, small_rows):
+    def outcomes(*bodies):
+        rows = [raw_record(http_block(body, "Content-Encoding: gzip"), record_index=7) for body in bodies]
+        return rows_of(recovery.unwrap_bodies(with_http(frame(spark, "warc_records", rows))).select("outcome"))
+
+    bomb = gzip_members(bytes(3_000_000))
+    assert outcomes(bomb[:-9], *[gzip_members(bytes(99_000))] * 800) == [("broken",)] + [("unwrapped",)] * 800
+    with pytest.raises(Exception, match="file.warc: record 7 inflates to 3000000 bytes"):
+        outcomes(bomb)
 
 
 @pytest.mark.parametrize("task_bytes", [6_000, 15_000])
@@ -129,12 +185,13 @@ def test_tasks_get_even_shares_of_uneven_archives(spark):
 
 
 def test_listing_takes_folders_files_and_patterns(spark, tmp_path):
-    write_files(tmp_path, {"a/1.warc": b"1", "a/deep/er/_2.gz": b"", "b/3[x].warc": b"333", "b/.3[x].warc.crc": b"sum"})
+    write_files(tmp_path, {"a/1.warc": b"1", "a/deep/er/_2.gz": b"", "b/3[x].warc": b"333", "b/.4.crc": b"WARC"})
+    write_files(tmp_path, {"b/.3[x].warc.crc": b"crc\0sum"})
 
     def listed(path):
         return sorted(rows_of(list_files(spark, str(tmp_path / path)).select("file_path", "size_bytes")))
 
-    assert listed("") == [("a/1.warc", 1), ("a/deep/er/_2.gz", 0), ("b/3[x].warc", 3)]
+    assert listed("") == [("a/1.warc", 1), ("a/deep/er/_2.gz", 0), ("b/.4.crc", 4), ("b/3[x].warc", 3)]
     assert listed("b/3[x].warc") == [("3[x].warc", 3)]
     assert listed("*/*.warc") == [("a/1.warc", 1), ("b/3[x].warc", 3)]
     assert listed("a/d*") == [("deep/er/_2.gz", 0)]
@@ -217,12 +274,21 @@ def test_written_archives_keep_to_their_size(spark, tmp_path):
     assert read_warc(spark, str(tmp_path / "out")).where("NOT damaged").count() == 400
 
 
-def test_fetching_by_a_stale_index_reports_damage(spark, tmp_path):
-    one, two = page_record("one"), page_record("two")
-    folder = write_files(tmp_path / "in", {"kept": gzip_members(one, two), "changed": one + two})
-    index = str(tmp_path / "index")
-    write_offset_index(list_files(spark, folder), index)
-    write_files(folder, {"changed": one})
-    entries = read_offset_index(spark, index).where(f"page_key = '{page_pair('two')[0]}'")
-    fetched = fetch_records(entries, folder).select("source_file", "target_uri", "damaged")
-    assert_same_rows(fetched, [("kept", "http://a.example/two", False), ("changed", None, True)])
+def test_fetching_by_a_stale_index_reports_damage(spark, datasets):
+    damaged = fetch_kept_records(spark, datasets["awkward"]).where("damaged")
+    fetched = rows_of(damaged.select("source_file", "record_id"))
+    lost = {"removed": 2, "emptied": 2, "swapped": 2, "shortened": 1, "altered": 1}
+    packings = ("plain", "members", "whole")
+    assert Counter(fetched) == {(f"{name}/{fate}", None): count for name in packings for fate, count in lost.items()}
+
+
+def test_fetching_opens_each_file_once(spark, tmp_path, monkeypatch):
+    records = [page_record(f"p{number}") for number in range(20)]
+    folder = write_files(tmp_path / "in", {name: pack(records) for name, pack in PACKINGS.items()})
+    write_offset_index(list_files(spark, folder), str(tmp_path / "index"))
+    opened, open_file = spark.sparkContext.accumulator(0), Storage.open
+    monkeypatch.setattr(Storage, "open", lambda *arguments: opened.add(1) or open_file(*arguments))
+
+    fetched = fetch_records(read_offset_index(spark, str(tmp_path / "index")), folder)
+    assert_same_rows(fetched.selectExpr("record_head || block"), [(record[:-4],) for record in records] * len(PACKINGS))
+    assert opened.value == len(PACKINGS)
