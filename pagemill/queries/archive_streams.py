@@ -93,12 +93,12 @@ def stream_archive_records(spark: SparkSession, data_dir: str, stop_at: datetime
     inbox, table = ArchiveInbox.create(spark), scratch_folder(spark, "records")
     for arrived in (before_stop, ~before_stop):
         inbox.deliver(packed.where(arrived))
-        archives.start_record_table(inbox.watch(), table, None).awaitTermination()
+        inbox.replay(lambda arrivals: archives.start_record_table(arrivals, table, None), table)
     return record_listing(archives.read_record_table(spark, table))
 
 
 def stream_interval_volume(spark: SparkSession, data_dir: str, admission: Admission = REPLAY_ADMISSION) -> DataFrame:
     """The streaming job's load: archives, bytes and pages for each ten seconds that produce output."""
-    table = scratch_folder(spark, "volumes")
-    archives.start_volume_monitor(_full_inbox(spark, data_dir).watch(), table, admission, None).awaitTermination()
+    inbox, table = _full_inbox(spark, data_dir), scratch_folder(spark, "volumes")
+    inbox.replay(lambda arrivals: archives.start_volume_monitor(arrivals, table, admission, None), table)
     return archives.read_volumes(spark, table)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pagemill.operators.page_lines import with_written_at
 from pagemill.scratch import scratch_folder
-from pagemill.sources.tables import read_for_decoding, read_table
+from pagemill.sources.tables import read_table
 from pagemill.streaming import activity, monitoring, pages
 from pagemill.streaming.replay import replay_lines, replay_table
 
@@ -36,7 +36,7 @@ def stream_frequent_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_drop_redelivered_captures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct capture once, with the digest of its text."""
-    records, table = read_for_decoding(spark, data_dir), scratch_folder(spark, "captures")
+    records, table = read_table(spark, data_dir, "http_records"), scratch_folder(spark, "captures")
     replay_table(records, "loaded_at", lambda stream: pages.start_distinct_captures(stream, table, None))
     captures = pages.read_distinct_captures(spark, table)
     return captures.selectExpr("target_uri", "warc_date", "page_key", "md5(html) AS html_md5")

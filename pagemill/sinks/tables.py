@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pagemill import folders
 from pagemill.session import sql_settings
-from pagemill.sources.tables import read_appended, read_parquet
+from pagemill.sources.tables import column_names, read_appended, read_parquet
 
 
 def write_side_by_side(rows: DataFrame, folder: str, table_name: Column) -> None:
@@ -85,3 +85,13 @@ class MergedTable:
     def _start_generation(self, first_batch: int, base: DataFrame) -> bool:
         target = folders.numbered(self.folder, "generation", first_batch)
         return folders.publish(self.spark, target, lambda draft: base.write.parquet(f"{draft}/base"))
+
+
+def summed_table(spark: SparkSession, folder: str, key_columns: str, value_columns: str) -> MergedTable:
+    """A table of sums per key. It holds no streaming state, so no row is ever too late for it."""
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in column_names(value_columns))
+        return rows.groupBy(column_names(key_columns)).agg(*sums)
+
+    return MergedTable(spark, folder, f"{key_columns}, {value_columns}", add_up)

@@ -4,7 +4,6 @@ from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pagemill import folders
@@ -13,25 +12,32 @@ from pagemill.operators.admission import Admission
 from pagemill.plans.batch import archive_pages
 from pagemill.plans.page_folders import write_micro_batch
 from pagemill.sinks.page_files import TAB
-from pagemill.sinks.tables import MergedTable
-from pagemill.sources.archives import RECORD_HEADERS, scan_archives
+from pagemill.sinks.tables import MergedTable, summed_table
+from pagemill.sources.archives import RECORD_HEADERS, Needs, scan_archives
+from pagemill.sources.files import BATCH_BYTES
 from pagemill.sources.tables import column_names, read_appended
-from pagemill.streaming.arrivals import backdated, taken_archives, watch_archives
-from pagemill.streaming.runner import DEFAULT_INTERVAL, append_batch, cached, start_batches
+from pagemill.streaming.arrivals import taken_archives, watch_archives
+from pagemill.streaming.runner import DEFAULT_INTERVAL, Queries, append_batch, cached, start_batches
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 _MICROSECOND = timedelta(microseconds=1)
 
 _RECORD_COLUMNS = (
     f"source_file string, record_index long, {', '.join(f'{name} string' for name in RECORD_HEADERS)}, "
-    "warc_date timestamp, block binary, block_bytes long, damaged boolean, read_error string"
+    "warc_date timestamp, block binary, block_bytes long, block_md5 string, damaged boolean, read_error string"
 )
 
 
-def _first_start(spark: SparkSession, output_folder: str, start: datetime) -> datetime:
-    """The start time of the first job on this output, so that files from a stop don't count as old."""
-    micros = (start.astimezone(UTC) - _EPOCH) // _MICROSECOND
-    return _EPOCH + folders.remember(spark, f"{output_folder}/_first_start", micros) * _MICROSECOND
+def since_first_start(spark: SparkSession, output_folder: str, admission: Admission, store: bool = True) -> Admission:
+    """The rules with the start of the first job on an output, so that files from a stop don't count as old.
+
+    If there has been none, then with `store` this is it: it starts at `admission.start`, or else now.
+    """
+    folder = f"{output_folder}/_first_start"
+    if not store and not folders.exists(spark, folder):
+        return admission
+    micros = ((admission.start or datetime.now(UTC)).astimezone(UTC) - _EPOCH) // _MICROSECOND
+    return replace(admission, start=_EPOCH + folders.remember(spark, folder, micros) * _MICROSECOND)
 
 
 def start_extraction(
@@ -43,9 +49,10 @@ def start_extraction(
     admission: Admission = Admission(),
     new_files_only: bool = True,
     delivery_log: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
     interval: str | None = DEFAULT_INTERVAL,
     legacy: bool = True,
-) -> StreamingQuery:
+) -> Queries:
     """The streaming job: write the pages of arriving archives as gzip text, a folder per micro-batch.
 
     Uploads in progress and files that are too old on arrival are skipped. With `new_files_only`, so
@@ -53,18 +60,13 @@ def start_extraction(
     decision is logged (see `logged_decisions`), so that `run_backfill` can make up for the skips.
     """
     folders.require_named(input_folder=input_folder, output_folder=output_folder)
-    arrivals = watch_archives(spark, input_folder, delivery_log)
-    start = _first_start(spark, output_folder, admission.start or datetime.now(UTC)) if new_files_only else None
-    rules, busy_for = replace(admission, start=start), timedelta(0)
+    rules = since_first_start(spark, output_folder, admission) if new_files_only else replace(admission, start=None)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        nonlocal busy_for
-        began = datetime.now(UTC)
-        decisions = rules.decide(backdated(batch, busy_for))
-        write_micro_batch(decisions, batch_id, input_folder, output_folder, separator, legacy)
-        busy_for = datetime.now(UTC) - began
+        write_micro_batch(rules.decide(batch), batch_id, input_folder, output_folder, separator, legacy)
 
-    return start_batches(arrivals, write, output_folder, interval)
+    watched = watch_archives(spark, input_folder, output_folder, delivery_log=delivery_log, batch_bytes=batch_bytes)
+    return watched.feed(lambda arrivals: start_batches(arrivals, write, output_folder, interval), interval)
 
 
 def start_admission_log(
@@ -98,10 +100,7 @@ def read_record_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _volume_table(spark: SparkSession, folder: str) -> MergedTable:
-    def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("interval_start").agg(*(F.sum(name).alias(name) for name in rows.columns[1:]))
-
-    return MergedTable(spark, folder, "interval_start timestamp, files long, input_bytes long, pages long", add_up)
+    return summed_table(spark, folder, "interval_start timestamp", "files long, input_bytes long, pages long")
 
 
 def start_volume_monitor(
@@ -120,7 +119,7 @@ def start_volume_monitor(
     def merge(archives: DataFrame, batch_id: int) -> bool:
         with cached(archives):
             files = archives.selectExpr("interval_start", "1L", "size_bytes", "0L")
-            pages = archive_pages(archives, carry=["interval_start"])
+            pages = archive_pages(archives, carry=["interval_start"], needs=Needs.HEADS)
             both = files.union(pages.selectExpr("interval_start", "0L", "0L", "1L"))
             return table.merge(both.toDF("interval_start", "files", "input_bytes", "pages"), batch_id)
 

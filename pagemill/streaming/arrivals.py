@@ -1,82 +1,95 @@
-"""A watched folder as a stream with one small row for each archive that arrives in it."""
+"""A watched folder as a stream with one small row for each file that arrives in it.
 
-from datetime import UTC, datetime, timedelta
+Spark's file source won't do for archives: it hides empty files and names that start with `_` or `.`,
+remembers every path in one process, and doesn't look while a micro-batch runs. So the folder is listed
+on the cluster, by a query of its own, and new files are appended to a log. Jobs stream that log.
+"""
+
+import math
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from pagemill import folders
 from pagemill.operators.admission import Admission
+from pagemill.scratch import ScratchTable
 from pagemill.sources.archives import scan_archives
-from pagemill.sources.files import watch_files, with_location
-from pagemill.sources.tables import read_appended
+from pagemill.sources.files import BATCH_BYTES, find_files, with_location
+from pagemill.sources.tables import column_names, read_appended
+from pagemill.streaming.runner import Queries, start_batches
 
 DELIVERY_COLUMNS = "file_path string, size_bytes long, modified_at timestamp, arrived_at timestamp"
 
-_FILE_SOURCE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
-
-# What Spark's file source may pass over: empty files, hidden names and uploads in progress.
-_UNLISTED = r"size_bytes = 0 OR file_path RLIKE r'(\A|/)[._]|\._COPYING_(/|\z)'"
-
-
-def _listed_files(spark: SparkSession, folder: str) -> DataFrame:
-    """New files as Spark's file source finds them. Their content is not selected, so it isn't read."""
-    root = folders.qualified(spark, folder)
-    # An upload may be given its final name between being listed and being looked at.
-    files = watch_files(spark, root, "binaryFile", _FILE_SOURCE_COLUMNS, ignoreMissingFiles=True)
-    modified_at = F.col("modificationTime")
-    # A file doesn't age while nobody is watching, or a restart would lose what came during the stop.
-    age = F.current_timestamp() - F.greatest(modified_at, F.lit(datetime.now(UTC)))
-    return files.select(
-        F.substr("path", F.lit(len(root) + 2)).alias("file_path"),
-        F.col("length").alias("size_bytes"),
-        modified_at.alias("modified_at"),
-        (modified_at + age).alias("arrived_at"),
-        F.lit(False).alias("is_logged"),
-    )
-
-
-def _corrected_by_log(listed: DataFrame, delivery_log: str) -> DataFrame:
-    spark = listed.sparkSession
-    logged = read_appended(spark, delivery_log, DELIVERY_COLUMNS)
-    times = logged.selectExpr("file_path", "struct(modified_at, arrived_at) AS logged")
-    timed = (
-        listed.where(f"NOT ({_UNLISTED})")
-        .join(times, "file_path", "left")
-        .selectExpr(
-            "file_path",
-            "size_bytes",
-            "coalesce(logged.modified_at, modified_at) AS modified_at",
-            "coalesce(logged.arrived_at, arrived_at) AS arrived_at",
-            "logged IS NOT NULL AS is_logged",
-        )
-    )
-    announced = watch_files(spark, delivery_log, "parquet", DELIVERY_COLUMNS).where(_UNLISTED)
-    return timed.unionByName(announced.withColumn("is_logged", F.lit(True)))
-
-
-def watch_archives(spark: SparkSession, folder: str, delivery_log: str | None = None) -> DataFrame:
-    """The DELIVERY_COLUMNS, is_logged and location of each file in a folder tree, once, as it appears.
-
-    Producers should move finished files in, or keep an upload marker in the name while writing.
-
-    A file counts as arriving when it is first seen. If producers keep a `delivery_log`, a folder of
-    Parquet files with the DELIVERY_COLUMNS and one row per file, then the times logged before the
-    stream starts are used instead, and the log also announces the files that a listing doesn't show.
-    """
-    listed = _listed_files(spark, folder)
-    return with_location(listed if delivery_log is None else _corrected_by_log(listed, delivery_log), folder)
 
+@dataclass(frozen=True)
+class WatchedFolder:
+    """A folder tree, and the `log` in which each of its files is noted once.
+
+    Producers should move finished files in, or keep an upload marker in the name while writing. A file
+    arrives when it is first seen. If producers keep a `delivery_log`, a folder of Parquet files with the
+    DELIVERY_COLUMNS and one row per file, the times found there at that moment count instead.
+    """
 
-def backdated(arrivals: DataFrame, delay: timedelta) -> DataFrame:
-    """Allow for a time in which the job was too busy to look, and so saw files later than they came."""
-    return arrivals.withColumn("arrived_at", F.col("arrived_at") - F.lit(delay) * F.expr("int(NOT is_logged)"))
+    spark: SparkSession
+    folder: str
+    log: str
+    delivery_log: str | None = None
+    batch_bytes: int = BATCH_BYTES
+
+    def look(self, after_downtime: bool = False) -> None:
+        """Log the files that are new, oldest first, in parts of about `batch_bytes` of archives.
+
+        Nobody knows when a file came while nobody watched, so `after_downtime` it gets the age 0.
+        """
+        found = find_files(self.spark, self.folder)
+        unseen = found.join(read_appended(self.spark, self.log, DELIVERY_COLUMNS), "file_path", "left_anti")
+        timed = unseen.withColumn("arrived_at", F.col("modified_at") if after_downtime else F.current_timestamp())
+        new = ScratchTable(self._as_delivered(timed).select(column_names(DELIVERY_COLUMNS)), size=F.sum("size_bytes"))
+        try:
+            folders.make(self.spark, self.log)
+            if new.count:
+                parts = min(max(math.ceil(new.totals["size"] / self.batch_bytes), 1), new.count)
+                number = (folders.last_number(self.spark, self.log, "look") or 0) + 1
+                in_order = new.rows.repartitionByRange(parts, "arrived_at", "file_path")
+                folders.publish(self.spark, folders.numbered(self.log, "look", number), in_order.write.parquet)
+        finally:
+            new.drop()
+
+    def arrivals(self) -> DataFrame:
+        """The log as a stream of the DELIVERY_COLUMNS and location, with one part in each micro-batch."""
+        reader = self.spark.readStream.options(recursiveFileLookup=True, maxFilesPerTrigger=1)
+        return with_location(reader.load(folders.literal(self.log), "parquet", DELIVERY_COLUMNS), self.folder)
+
+    def feed(self, job: Callable[[DataFrame], StreamingQuery], interval: str | None) -> Queries:
+        """Start a job on the arrivals, and look for more at every `interval`, however busy the job is."""
+        self.look(after_downtime=True)
+        started = [job(self.arrivals())]
+        if interval:
+            ticks = self.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+            started.append(start_batches(ticks, lambda *_: self.look(), self.log, interval))
+        return Queries(started)
+
+    def _as_delivered(self, files: DataFrame) -> DataFrame:
+        if self.delivery_log is None:
+            return files
+        logged = read_appended(self.spark, self.delivery_log, DELIVERY_COLUMNS)
+        times = logged.groupBy("file_path").agg(F.expr("min(struct(arrived_at, modified_at)) AS logged"))
+        corrections = {name: F.coalesce(f"logged.{name}", name) for name in ("modified_at", "arrived_at")}
+        return files.join(times, "file_path", "left").withColumns(corrections)
+
+
+def watch_archives(spark: SparkSession, folder: str, output_folder: str, **options) -> WatchedFolder:
+    """A folder as watched by the job that writes to `output_folder`, where the log is kept."""
+    return WatchedFolder(spark, folder, f"{output_folder}/_arrivals/log", **options)
 
 
 def taken_archives(arrivals: DataFrame, admission: Admission) -> DataFrame:
     return admission.decide(arrivals).where("decision = 'taken'")
 
 
-def read_warc_stream(spark: SparkSession, folder: str, admission: Admission, **options) -> DataFrame:
-    """The records of a watched folder as a streaming DataFrame, for queries of your own."""
-    return scan_archives(taken_archives(watch_archives(spark, folder), admission), **options)
+def read_warc_stream(arrivals: DataFrame, admission: Admission, **options) -> DataFrame:
+    """The records of arriving archives as a streaming DataFrame, for jobs of your own to `feed`."""
+    return scan_archives(taken_archives(arrivals, admission), **options)

@@ -3,40 +3,60 @@
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from pagemill import folders
 from pagemill.operators.admission import Admission
 from pagemill.sources.files import watch_files
 from pagemill.sources.page_files import watch_lines
 from pagemill.sources.tables import TABLE_COLUMNS
 from pagemill.streaming import activity, archives, monitoring, pages
 from pagemill.streaming.arrivals import watch_archives
-from pagemill.streaming.runner import DEFAULT_INTERVAL, await_all
-
-_watch_http_records = partial(watch_files, file_format="parquet", columns=TABLE_COLUMNS["http_records"])
-_watch_warc_records = partial(watch_files, file_format="parquet", columns=TABLE_COLUMNS["warc_records"])
-
-Watch = Callable[[SparkSession, str], DataFrame]
-Start = Callable[..., StreamingQuery | list[StreamingQuery]]
-
-FOLLOWERS: dict[str, tuple[Watch, Start]] = {
-    "records": (watch_archives, archives.start_record_table),
-    "admissions": (watch_archives, partial(archives.start_admission_log, admission=Admission())),
-    "volumes": (watch_archives, partial(archives.start_volume_monitor, admission=Admission())),
-    "host-totals": (watch_lines, monitoring.start_host_totals),
-    "hourly-outcomes": (_watch_http_records, monitoring.start_hourly_outcomes),
-    "frequent-hosts": (_watch_http_records, monitoring.start_frequent_hosts),
-    "distinct-captures": (_watch_http_records, pages.start_distinct_captures),
-    "live-store": (_watch_http_records, pages.start_store_updates),
-    "host-visits": (_watch_http_records, activity.start_host_visits),
-    "request-pairs": (_watch_warc_records, activity.start_request_pairing),
+from pagemill.streaming.runner import DEFAULT_INTERVAL, Queries
+
+# What each job follows: archives, archives under the rules of admission, text output, or a record table.
+FOLLOWERS: dict[str, tuple[str, Callable[..., StreamingQuery]]] = {
+    "records": ("archives", archives.start_record_table),
+    "admissions": ("admitted", archives.start_admission_log),
+    "volumes": ("admitted", archives.start_volume_monitor),
+    "host-totals": ("lines", monitoring.start_host_totals),
+    "hourly-outcomes": ("http_records", monitoring.start_hourly_outcomes),
+    "frequent-hosts": ("http_records", monitoring.start_frequent_hosts),
+    "distinct-captures": ("http_records", pages.start_distinct_captures),
+    "live-store": ("http_records", pages.start_store_updates),
+    "host-visits": ("http_records", activity.start_host_visits),
+    "request-pairs": ("warc_records", activity.start_request_pairing),
 }
 
 
-def follow(
-    spark: SparkSession, job: str, input_folder: str, output_folder: str, interval: str | None = DEFAULT_INTERVAL
-) -> None:
-    """Run one of FOLLOWERS on a folder of archives, text output or Parquet records until it stops."""
-    watch, start = FOLLOWERS[job]
-    await_all(start(watch(spark, input_folder), output_folder, interval=interval))
+def start_follower(
+    spark: SparkSession,
+    job: str,
+    input_folder: str,
+    output_folder: str,
+    interval: str | None = DEFAULT_INTERVAL,
+    *,
+    admission: Admission = Admission(),
+    stream_output: str | None = None,
+    separator: str | None = None,
+) -> StreamingQuery | Queries:
+    """Start one of FOLLOWERS.
+
+    Given the `stream_output` of a streaming job on the same archives, a follower goes by that job's
+    log of arrivals and its first start, so the two agree on every file. Otherwise it keeps its own.
+    """
+    source, start_job = FOLLOWERS[job]
+    start = partial(start_job, folder=output_folder, interval=interval)
+    if source in TABLE_COLUMNS:
+        return start(watch_files(spark, input_folder, "parquet", TABLE_COLUMNS[source]))
+    if source == "lines":
+        return start(watch_lines(spark, input_folder), separator=separator)
+
+    watched = watch_archives(spark, input_folder, stream_output or output_folder)
+    if stream_output and not folders.exists(spark, watched.log):
+        raise FileNotFoundError(f"no streaming job has been started on {stream_output}")
+    if source == "admitted":
+        rules = archives.since_first_start(spark, stream_output or output_folder, admission, store=not stream_output)
+        start = partial(start, admission=rules)
+    return start(watched.arrivals()) if stream_output else watched.feed(start, interval)

@@ -9,7 +9,7 @@ from pagemill.functions import dates, urls
 from pagemill.operators.columns import pinned
 from pagemill.operators.extraction import with_host_name, with_reject_reason
 from pagemill.operators.page_lines import good_lines, with_key_parts, with_written_at
-from pagemill.sinks.tables import MergedTable
+from pagemill.sinks.tables import MergedTable, summed_table
 from pagemill.sources.tables import read_appended
 from pagemill.streaming.runner import DEFAULT_INTERVAL, append_batch, start_batches, start_totals, totals_table
 
@@ -20,47 +20,35 @@ _TRACKED_HOSTS = 4_000
 
 
 def _hourly_table(spark: SparkSession, folder: str) -> MergedTable:
-    keys = "hour_start timestamp, outcome string, closes_with timestamp"
-    return totals_table(spark, f"{folder}/hours", keys, "records long, body_bytes long")
+    keys = "hour_start timestamp, outcome string"
+    return summed_table(spark, f"{folder}/hours", keys, "records long, body_bytes long")
 
 
 def start_hourly_outcomes(
     records: DataFrame, folder: str, interval: str | None = DEFAULT_INTERVAL, late_hours: int = 72
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Count pages and rejects by hour of capture; write undated and very late records to a side table.
 
-    Records must come in order of loaded_at, give or take `late_hours`. The watermark then frees the
-    state of old hours without ever dropping a row that isn't set aside. It follows the earlier of
-    capture and load time, so that one capture dated in the future can't close the open hours.
+    A record is late by its own two timestamps, so the order in which records come doesn't matter.
     """
-    on_time = F.coalesce(
-        dates.micros_between("warc_date", "loaded_at") <= late_hours * _MICROS_PER_HOUR, F.lit(False)
-    )
-    outcomes = with_reject_reason(records.where(on_time)).select(
-        dates.period_start("warc_date", seconds=3600).alias("hour_start"),
-        F.expr("coalesce(reject_reason, 'page') AS outcome"),
-        F.expr("least(warc_date, loaded_at) AS event_time"),
-        F.expr("coalesce(length(body), 0) AS size"),
-    )
-    hours = (
-        outcomes.withWatermark("event_time", f"{2 * late_hours} hours")
-        .groupBy("hour_start", "outcome", F.window("event_time", "1 hour"))
-        .agg(F.expr("count(*) AS records"), F.expr("sum(size) AS body_bytes"))
-        .selectExpr("* EXCEPT (window)", "window.end AS closes_with")
-    )
+    table = _hourly_table(records.sparkSession, folder)
+    on_time = F.coalesce(dates.micros_between("warc_date", "loaded_at") <= late_hours * _MICROS_PER_HOUR, F.lit(False))
 
-    def set_aside(batch: DataFrame, batch_id: int) -> bool:
-        return append_batch(batch, f"{folder}/set_aside", batch_id)
+    def count(batch: DataFrame, batch_id: int) -> None:
+        outcomes = with_reject_reason(batch.where(on_time)).select(
+            dates.period_start("warc_date", seconds=3600).alias("hour_start"),
+            F.expr("coalesce(reject_reason, 'page') AS outcome"),
+            F.expr("1L AS records"),
+            F.expr("coalesce(length(body), 0) AS body_bytes"),
+        )
+        table.merge(outcomes, batch_id)
+        append_batch(batch.where(~on_time), f"{folder}/set_aside", batch_id)
 
-    return [
-        start_totals(hours, _hourly_table(records.sparkSession, folder), interval),
-        start_batches(records.where(~on_time), set_aside, f"{folder}/set_aside", interval),
-    ]
+    return start_batches(records, count, folder, interval)
 
 
 def read_hourly_outcomes(spark: SparkSession, folder: str) -> DataFrame:
-    hours = _hourly_table(spark, folder).read().groupBy("hour_start", "outcome")
-    return hours.agg(F.expr("sum(records) AS records"), F.expr("sum(body_bytes) AS body_bytes"))
+    return _hourly_table(spark, folder).read()
 
 
 def read_set_aside(spark: SparkSession, folder: str, columns: str) -> DataFrame:
@@ -73,9 +61,11 @@ def _host_totals_table(spark: SparkSession, folder: str) -> MergedTable:
     return totals_table(spark, folder, "host string", values)
 
 
-def start_host_totals(lines: DataFrame, folder: str, interval: str | None = DEFAULT_INTERVAL) -> StreamingQuery:
+def start_host_totals(
+    lines: DataFrame, folder: str, interval: str | None = DEFAULT_INTERVAL, separator: str | None = None
+) -> StreamingQuery:
     """Keep running totals per host over a stream of output lines, as `watch_lines` gives it."""
-    pages = with_written_at(with_key_parts(good_lines(lines)))
+    pages = with_written_at(with_key_parts(good_lines(lines, separator)))
     totals = pages.groupBy(urls.host_name("host").alias("host")).agg(
         F.expr("count(*) AS pages"),
         F.expr("count_if(stamp IS NULL) AS unstamped"),

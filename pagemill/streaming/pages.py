@@ -1,9 +1,5 @@
 """Page tables fed by a stream of HTTP records: each capture once, and the newest page per address."""
 
-from collections.abc import Iterable, Iterator
-
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,10 +12,18 @@ from pagemill.sinks.tables import MergedTable
 from pagemill.sources.tables import TABLE_COLUMNS, column_names, read_appended
 from pagemill.streaming.runner import DEFAULT_INTERVAL, append_batch, start_batches
 
+_CAPTURE_COLUMNS = "target_uri string, warc_date timestamp, page_key string, html string"
+
+
+def new_captures(records: DataFrame, seen: DataFrame) -> DataFrame:
+    """The page of each capture whose digest is not among those `seen`, once, with that digest as `capture`.
 
-def _drop_nearby_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield batch.take(pc.index_in(pc.unique(batch["capture"]), batch["capture"]))
+    A capture is its URI, capture time, key and text. Copies are dropped in each task before the shuffle.
+    """
+    pages = extract_pages(records).select(column_names(_CAPTURE_COLUMNS))
+    captured_at = F.expr("coalesce(string(unix_micros(warc_date)), '')")
+    capture = fingerprint(F.concat_ws("\t", "target_uri", captured_at, "page_key", "html"))
+    return pages.withColumn("capture", capture).dropDuplicates(["capture"]).join(seen, "capture", "left_anti")
 
 
 def start_distinct_captures(
@@ -27,25 +31,21 @@ def start_distinct_captures(
 ) -> StreamingQuery:
     """Append each capture's page to a table once, however often and however late it is delivered again.
 
-    A capture is its URI, capture time, key and text; the state holds only a digest of these. Streaming
-    deduplication has no step before its shuffle, so copies are first dropped within each Arrow batch,
-    lest a capture that is delivered millions of times should flood one task.
+    The table is its own memory. A micro-batch reads only its digests, and of those only the ones from
+    its own span of capture times, by which Parquet skips the rest.
     """
-    pages = extract_pages(records).select("target_uri", "warc_date", "page_key", "html")
-    captured_at = F.expr("coalesce(string(unix_micros(warc_date)), '')")
-    identified = pages.withColumn(
-        "capture", fingerprint(F.concat_ws("\t", "target_uri", captured_at, "page_key", "html"))
-    )
-    first_seen = identified.mapInArrow(_drop_nearby_copies, identified.schema).dropDuplicates(["capture"])
 
-    def append(batch: DataFrame, batch_id: int) -> bool:
-        return append_batch(batch.drop("capture"), folder, batch_id)
+    def append(batch: DataFrame, batch_id: int) -> None:
+        span = batch.selectExpr("unix_micros(min(warc_date))", "unix_micros(max(warc_date))").first()
+        is_near = F.col("warc_date").between(*(F.timestamp_micros(F.lit(bound or 0)) for bound in span))
+        stored = read_appended(batch.sparkSession, folder, "capture binary, warc_date timestamp")
+        append_batch(new_captures(batch, stored.where(is_near | F.isnull("warc_date"))), folder, batch_id)
 
-    return start_batches(first_seen, append, folder, interval, large_state=True)
+    return start_batches(records, append, folder, interval)
 
 
 def read_distinct_captures(spark: SparkSession, folder: str) -> DataFrame:
-    return read_appended(spark, folder, "target_uri string, warc_date timestamp, page_key string, html string")
+    return read_appended(spark, folder, _CAPTURE_COLUMNS)
 
 
 def _newest_per_address(pages: DataFrame) -> DataFrame:

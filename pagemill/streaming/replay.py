@@ -13,12 +13,12 @@ from pagemill import folders
 from pagemill.scratch import scratch_folder, temporary_folder
 from pagemill.sinks.archives import unpack_archives
 from pagemill.sinks.files import write_files
+from pagemill.sinks.page_files import line_file_pieces
 from pagemill.sources.files import watch_files
 from pagemill.sources.page_files import watch_lines
 from pagemill.streaming.arrivals import watch_archives
-from pagemill.streaming.runner import await_all
 
-Job = Callable[[DataFrame], StreamingQuery | list[StreamingQuery]]
+Job = Callable[[DataFrame], StreamingQuery]
 
 
 def _with_delivery(rows: DataFrame, clock: str, deliveries: int) -> DataFrame:
@@ -40,7 +40,7 @@ def _deliver_in_turn(
         folders.make(spark, inbox)
         for name in sorted(folders.children(spark, waiting, "delivery="), key=lambda name: (len(name), name)):
             folders.move(spark, f"{waiting}/{name}", f"{inbox}/{name}")
-            await_all(job(watch(inbox)))
+            job(watch(inbox)).awaitTermination()
 
 
 def replay_table(rows: DataFrame, clock: str, job: Job, deliveries: int = 2) -> None:
@@ -53,12 +53,7 @@ def replay_table(rows: DataFrame, clock: str, job: Job, deliveries: int = 2) ->
 def replay_lines(lines: DataFrame, clock: str, job: Job, deliveries: int = 2) -> None:
     """Like `replay_table` for stored output lines, which reappear as folders of text files."""
     spark = lines.sparkSession
-    by_folder = _with_delivery(lines, clock, deliveries).hint("rebalance", "out_folder")
-    pieces = by_folder.sortWithinPartitions("delivery", "out_folder").selectExpr(
-        "printf('delivery=%d/out_folder=%s/part-%05d', delivery, url_encode(out_folder), spark_partition_id()) AS path",
-        # A stored line with a line feed in it is broken, and must not come back as two good ones.
-        r"binary(replace(coalesce(line_text, ''), '\n', '\r') || '\n') AS line",
-    )
+    pieces = line_file_pieces(_with_delivery(lines, clock, deliveries), F.expr("printf('delivery=%d/', delivery)"))
     _deliver_in_turn(spark, partial(write_files, pieces), partial(watch_lines, spark), job)
 
 
@@ -79,5 +74,7 @@ class ArchiveInbox:
         log = packed.selectExpr("file_path", "bigint(length(file_bytes)) AS size_bytes", "modified_at", "arrived_at")
         log.write.mode("append").parquet(self.delivery_log)
 
-    def watch(self) -> DataFrame:
-        return watch_archives(self.spark, self.folder, self.delivery_log)
+    def replay(self, job: Job, output_folder: str) -> None:
+        """Run a job, started with `interval=None`, over what has been delivered since it last ran."""
+        watched = watch_archives(self.spark, self.folder, output_folder, delivery_log=self.delivery_log)
+        watched.feed(job, None).awaitTermination()

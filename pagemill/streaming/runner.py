@@ -2,13 +2,14 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pagemill import folders
-from pagemill.session import chosen_or_core_count, sql_settings
+from pagemill.session import sql_settings
 from pagemill.sinks.tables import MergedTable
 from pagemill.sources.tables import column_names
 
@@ -52,25 +53,26 @@ def start_batches(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = rows.writeStream.outputMode(mode).foreachBatch(handle_or_drain).trigger(**trigger)
-    settings = {
-        # State partitions are fixed at the first start and never coalesced, so they must fit the cluster.
-        **chosen_or_core_count(rows.sparkSession, "spark.sql.shuffle.partitions"),
-        # No job waits for the watermark to emit anything; old state can go with the next real batch.
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-        **(_LARGE_STATE if large_state else {}),
-    }
-    with sql_settings(rows.sparkSession, settings):
+    with sql_settings(rows.sparkSession, _LARGE_STATE if large_state else {}):
         return writer.start(checkpointLocation=f"{folder}/_checkpoint")
 
 
-def await_all(started: StreamingQuery | list[StreamingQuery]) -> None:
-    """Wait until all queries of a job have ended. If one fails, stop the others and raise its error."""
-    running = [started] if isinstance(started, StreamingQuery) else started
-    try:
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
-    finally:
-        for query in running:
+@dataclass(frozen=True)
+class Queries:
+    """The queries of one job, which are awaited and stopped like a single one."""
+
+    members: list[StreamingQuery]
+
+    def awaitTermination(self) -> None:
+        """Wait until one of them has ended, then stop the others. If it failed, raise its error."""
+        try:
+            while not any(query.awaitTermination(1) for query in self.members):
+                pass
+        finally:
+            self.stop()
+
+    def stop(self) -> None:
+        for query in self.members:
             query.stop()
 
 

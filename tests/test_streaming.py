@@ -5,6 +5,7 @@ import os
 import random
 import re
 import time
+from contextlib import contextmanager
 from datetime import timedelta
 from functools import partial
 
@@ -13,11 +14,15 @@ import pytest
 
 from pagemill.operators.admission import Admission
 from pagemill.plans.page_folders import logged_decisions, read_page_folders, run_backfill
+from pagemill.queries.record_streams import stream_consume_page_lines
+from pagemill.sources.files import watch_files
 from pagemill.sources.page_files import watch_lines
 from pagemill.sources.tables import TABLE_COLUMNS, read_table
 from pagemill.streaming import activity, archives, monitoring, pages
-from pagemill.streaming.arrivals import read_warc_stream, watch_archives
+from pagemill.streaming.arrivals import DELIVERY_COLUMNS, read_warc_stream, watch_archives
+from pagemill.streaming.follow import start_follower
 from pagemill.streaming.replay import replay_table
+from pagemill.streaming.runner import start_batches
 from tests.brute_force import dataset, results
 from tests.builders import (
     CAPTURED,
@@ -80,22 +85,38 @@ def table_stream(spark, inbox, name):
     return spark.readStream.schema(TABLE_COLUMNS[name]).parquet(str(inbox)), add
 
 
+def wait_for(condition):
+    deadline = time.monotonic() + 120
+    while not condition():
+        assert time.monotonic() < deadline
+        time.sleep(0.3)
+
+
+@contextmanager
+def running_job(spark, inbox, output, **options):
+    job = archives.start_extraction(spark, str(inbox), str(output), interval="200 milliseconds", **options)
+    try:
+        yield
+    finally:
+        job.stop()
+
+
+def decided(spark, output):
+    return dict(rows_of(logged_decisions(spark, str(output)).select("file_path", "decision")))
+
+
 def test_running_job_takes_new_files_and_writes_only_folders_with_pages(spark, inbox, output):
     move_in(inbox, "existing.warc", page_record("existing"), age=5)
-    query = archives.start_extraction(spark, str(inbox), str(output), interval="200 milliseconds")
-    try:
+    with running_job(spark, inbox, output):
         move_in(inbox, "images.warc", image_record())
         move_in(inbox, "upload.warc._COPYING_", page_record("uploaded"))
         move_in(inbox, "xCOPYINGy.warc", page_record("never"))
-        query.processAllAvailable()
+        wait_for(lambda: len(decided(spark, output)) == 4)
+        wait_for(lambda: all((order / "_done").exists() for order in output.glob("_orders/stream/batch-*")))
         assert not list(output.glob("out_*")) + list(output.glob("_draft*"))
 
         (inbox / "upload.warc._COPYING_").rename(inbox / "upload.warc")
-        deadline = time.monotonic() + 120
-        while not list(output.glob("out_*")) and time.monotonic() < deadline:
-            query.processAllAvailable()
-    finally:
-        query.stop()
+        wait_for(lambda: list(output.glob("out_*")))
 
     (folder,) = output.glob("out_*")
     assert re.fullmatch(r"out_\d{13}", folder.name) and abs(int(folder.name[4:]) / 1000 - time.time()) < 300
@@ -104,23 +125,84 @@ def test_running_job_takes_new_files_and_writes_only_folders_with_pages(spark, i
 
 
 def test_a_file_does_not_grow_too_old_while_the_job_is_busy(spark, inbox, output, monkeypatch):
-    decided = []
+    seen = []
 
     def slow_write(decisions, batch_id, *_):
-        decided.extend(rows_of(decisions.select("file_path", "decision")))
+        seen.extend(rows_of(decisions.select("file_path", "decision")))
         if batch_id == 0:
             move_in(inbox, "meanwhile.warc", page_record("meanwhile"))
             time.sleep(11)
 
     monkeypatch.setattr(archives, "write_micro_batch", slow_write)
     move_in(inbox, "first.warc", page_record("first"), age=-600)
-    rules = Admission(max_age=timedelta(seconds=10))
-    query = archives.start_extraction(spark, str(inbox), str(output), admission=rules, interval="200 milliseconds")
-    try:
-        query.processAllAvailable()
-    finally:
-        query.stop()
-    assert decided == [("first.warc", "taken"), ("meanwhile.warc", "taken")]
+    with running_job(spark, inbox, output, admission=Admission(max_age=timedelta(seconds=10))):
+        wait_for(lambda: len(seen) == 2)
+    assert seen == [("first.warc", "taken"), ("meanwhile.warc", "taken")]
+
+
+def test_only_files_from_the_downtime_are_spared_the_age_limit(spark, inbox, output):
+    extract_once(spark, inbox, output, admission=Admission(start=CAPTURED))
+    move_in(inbox, "downtime.warc", page_record("downtime"), age=7200)
+    with running_job(spark, inbox, output):
+        move_in(inbox, "_stale.warc", page_record("stale"), age=7200)
+        wait_for(lambda: len(decided(spark, output)) == 2)
+    assert decided(spark, output) == {"downtime.warc": "taken", "_stale.warc": "too_old"}
+    assert 7190 < logged_decisions(spark, str(output)).where("decision = 'too_old'").first().age_seconds < 7320
+
+
+def test_deliveries_logged_after_the_start_count(spark, inbox, output, tmp_path):
+    with running_job(spark, inbox, output, new_files_only=False, delivery_log=str(tmp_path / "log")):
+        delivery = [("a.warc", 0, CAPTURED, CAPTURED + HOUR)]
+        spark.createDataFrame(delivery, DELIVERY_COLUMNS).write.parquet(str(tmp_path / "log"))
+        move_in(inbox, "a.warc", b"")
+        wait_for(lambda: decided(spark, output))
+    assert decided(spark, output) == {"a.warc": "too_old"}
+
+
+def test_stream_and_backfill_lose_no_file_by_its_name(spark, inbox, output):
+    names = ["_a.warc", "_d/a.warc", ".a.warc", ".a.crc"]
+    write_files(inbox, {"empty": b"", **{name: page_record(name) for name in names[:2]}})
+    extract_once(spark, inbox, output)
+    write_files(inbox, {name: page_record(name) for name in names[2:]})
+    extract_once(spark, inbox, output)
+    assert written_texts(spark, output) == sorted(names[2:]) and set(decided(spark, output)) == {"empty", *names}
+
+    run_backfill(logged_decisions(spark, str(output)), str(inbox), str(output))
+    assert written_texts(spark, output) == sorted(names)
+
+
+def test_a_backlog_drains_over_several_micro_batches(spark, inbox, output):
+    names = [f"p{number}" for number in range(6)]
+    write_files(inbox, {name: page_record(name, record_id=name) for name in names})
+    extract_once(spark, inbox, output, new_files_only=False, batch_bytes=2 * (inbox / "p0").stat().st_size)
+    assert written_texts(spark, output) == names and len(list(output.glob("out_*"))) == 3
+
+
+def test_followers_agree_with_the_job(spark, inbox, output, tmp_path):
+    def follow(job, name, **options):
+        start_follower(spark, job, str(inbox), str(tmp_path / name), None, **options).awaitTermination()
+        return str(tmp_path / name)
+
+    move_in(inbox, "old.warc", page_record("old"), age=7 * 86400)
+    extract_once(spark, inbox, output)
+    own = archives.read_admission_log(spark, follow("admissions", "own"))
+    assert_same_rows(own.drop("age_seconds"), [("old.warc", "before_start")])
+
+    move_in(inbox, "new.warc", page_record("new"))
+    extract_once(spark, inbox, output)
+    shared = archives.read_admission_log(spark, follow("admissions", "shared", stream_output=str(output)))
+    assert_same_rows(shared, rows_of(logged_decisions(spark, str(output)).drop("size_bytes")))
+    volumes = archives.read_volumes(spark, follow("volumes", "volumes", stream_output=str(output)))
+    assert_same_rows(volumes.select("files", "pages"), [(1, 1)])
+
+
+def test_state_partitions_do_not_follow_the_cores_at_the_start(spark, inbox, output):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.shuffle.partitions")
+    stream, add = table_stream(session, inbox, "http_records")
+    add(capture())
+    start_batches(stream, lambda *_: False, str(output), None).awaitTermination()
+    assert '"spark.sql.shuffle.partitions":"200"' in (output / "_checkpoint/offsets/0").read_text()
 
 
 def test_an_upload_renamed_in_the_middle_of_a_micro_batch_does_not_stop_the_job(spark, inbox, output, monkeypatch):
@@ -163,19 +245,21 @@ def test_restart_and_replay_neither_lose_nor_repeat_pages(spark, inbox, output):
 
 
 def test_backfill_completes_the_output_once(spark, inbox, output):
-    rules = Admission(start=CAPTURED, max_age=timedelta(0))
-    move_in(inbox, "ancient.warc", page_record("ancient"), age=time.time() - CAPTURED.timestamp() + 1)
-    move_in(inbox, "stale.warc", page_record("stale"), age=900)
-    move_in(inbox, "fresh.warc", page_record("fresh"), age=-900)
-    extract_once(spark, inbox, output, admission=rules)
+    with running_job(spark, inbox, output, admission=Admission(start=CAPTURED)):
+        move_in(inbox, "ancient.warc", page_record("ancient"), age=time.time() - CAPTURED.timestamp() + 1)
+        move_in(inbox, "stale.warc", page_record("stale"), age=900)
+        move_in(inbox, "fresh.warc", page_record("fresh"), age=300)
+        wait_for(lambda: len(decided(spark, output)) == 3 and list(output.glob("out_*")))
     decisions = logged_decisions(spark, str(output))
     assert_same_rows(
         decisions.select("file_path", "decision"),
         [("ancient.warc", "before_start"), ("stale.warc", "too_old"), ("fresh.warc", "taken")],
     )
 
-    for _ in range(2):
-        run_backfill(decisions, str(inbox), str(output))
+    for added in ([("ancient",), ("stale",)], []):
+        written = run_backfill(decisions, str(inbox), str(output))
+        write_files(inbox, {"ancient.warc": b"", "stale.warc": b""})
+        assert_same_rows(written.select("html"), added)
         assert written_texts(spark, output) == ["ancient", "fresh", "stale"]
         assert len(list(output.glob("out_*"))) == 2
 
@@ -191,10 +275,25 @@ def test_output_of_one_stream_feeds_the_next(spark, inbox, output, tmp_path):
     assert_same_rows(monitoring.read_host_totals(spark, str(totals)).drop("last_written_at"), [("a.example", 2, 0, 8)])
 
 
+def test_a_key_keeps_a_byte_order_mark_that_opens_its_file(spark, inbox):
+    line = {"out_folder": "out_1", "line_text": "\N{BYTE ORDER MARK}http::a.example::/::null\ttext"}
+    assert_same_rows(stream_consume_page_lines(spark, write_dataset(inbox, page_lines=[line])).select("host"), [("",)])
+
+
+def test_a_backlog_of_records_drains_over_several_micro_batches(spark, inbox, output):
+    _, add = table_stream(spark, inbox, "http_records")
+    for body in (b"a", b"b", b"a"):
+        add(capture(body=body))
+    stream = watch_files(spark, str(inbox), "parquet", TABLE_COLUMNS["http_records"], batch_bytes=1)
+    pages.start_distinct_captures(stream, str(output), None).awaitTermination()
+    assert len(list(output.glob("batch-*"))) == 3
+    assert_same_rows(pages.read_distinct_captures(spark, str(output)).select("html"), [("a",), ("b",)])
+
+
 def test_record_table_resumes_without_repeats(spark, inbox, output):
     for name in ("one", "two"):
         move_in(inbox, name, page_record(name) + b"junk", age=10**6)
-        archives.start_record_table(watch_archives(spark, str(inbox)), str(output), None).awaitTermination()
+        start_follower(spark, "records", str(inbox), str(output), None).awaitTermination()
         forget_last_commit(output)
     records = archives.read_record_table(spark, str(output)).selectExpr("source_file", "right(string(block), 3)")
     assert_same_rows(records, [("one", "one"), ("one", None), ("two", "two"), ("two", None)])
@@ -202,19 +301,26 @@ def test_record_table_resumes_without_repeats(spark, inbox, output):
 
 def test_records_are_available_as_a_streaming_data_frame(spark, inbox, output):
     move_in(inbox, "a.warc", page_record("one") + image_record())
-    writer = read_warc_stream(spark, str(inbox), Admission()).select("record_index").writeStream
-    writer.trigger(availableNow=True).start(str(output), checkpointLocation=f"{output}/_checkpoint").awaitTermination()
+
+    def job(arrivals):
+        writer = read_warc_stream(arrivals, Admission()).select("record_index").writeStream
+        return writer.trigger(availableNow=True).start(str(output), checkpointLocation=f"{output}/_checkpoint")
+
+    watch_archives(spark, str(inbox), str(output)).feed(job, None).awaitTermination()
     assert_same_rows(spark.read.parquet(str(output)), [(0,), (1,)])
 
 
-def test_late_and_undated_records_go_to_the_side_table(spark, inbox, output):
+def test_records_in_any_order_are_counted_or_else_set_aside(spark, inbox, output):
     stream, add = table_stream(spark, inbox, "http_records")
     late, undated = capture(loaded_at=CAPTURED + 73 * HOUR), capture(warc_date=None)
-    for delivery in ([capture(), undated], [capture(loaded_at=CAPTURED + 72 * HOUR), late]):
+    next_year = CAPTURED + 9000 * HOUR
+    out_of_order = capture(warc_date=next_year, loaded_at=next_year)
+    for delivery in ([out_of_order], [capture(), undated], [capture(loaded_at=CAPTURED + 72 * HOUR), late]):
         add(*delivery)
-        for query in monitoring.start_hourly_outcomes(stream, str(output), None):
-            query.awaitTermination()
-    assert_same_rows(monitoring.read_hourly_outcomes(spark, str(output)), [(CAPTURED, "page", 2, 16)])
+        monitoring.start_hourly_outcomes(stream, str(output), None).awaitTermination()
+        forget_last_commit(output)
+    hours = [(CAPTURED, "page", 2, 16), (next_year, "page", 1, 8)]
+    assert_same_rows(monitoring.read_hourly_outcomes(spark, str(output)), hours)
     set_aside = monitoring.read_set_aside(spark, str(output), "capture_id long, body binary")
     assert_same_rows(set_aside, [(row["capture_id"], row["body"]) for row in (late, undated)])
 
