@@ -1,31 +1,60 @@
-"""Jobs on the archives themselves: an index of where pages lie, and slimmer copies."""
+"""Jobs on the archives themselves: delivering them, an index of where pages lie, and slimmer copies."""
 
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pagemill import folders
+from pagemill.operators.admission import is_uploading
+from pagemill.operators.extraction import with_page_key
+from pagemill.operators.http import with_http
 from pagemill.plans.batch import archive_pages
-from pagemill.session import core_count
+from pagemill.scratch import ScratchTable
 from pagemill.sinks.archives import write_warc
-from pagemill.sources.archives import map_frames
-from pagemill.sources.files import with_location
+from pagemill.sinks.files import copy_files
+from pagemill.sources.archives import Needs, map_frames
+from pagemill.sources.files import find_files, with_location
 from pagemill.sources.framing import ArchiveReader, Frame
+from pagemill.sources.spans import plan_spans
+from pagemill.sources.storage import task_location
 from pagemill.sources.tables import column_names, read_parquet
 
 _INDEX_COLUMNS = (
     "source_file string, record_index long, page_key string, "
-    "plain_offset long, plain_length long, stored_offset long, stored_length long"
+    "plain_offset long, plain_length long, stored_offset long, stored_length long, block_md5 string"
 )
 
+# The entries within this many stored bytes of a file are fetched by one task.
+_FETCH_RANGE_BYTES = 128 << 20
+
+
+def deliver_archives(spark: SparkSession, source: str, input_folder: str) -> int:
+    """Copy finished archives into the jobs' input folder unless they are there, and return how many that was.
+
+    Each file is written beside the folder and moved in as soon as it is complete, so a watching job
+    sees it whole and fresh, and a run that was interrupted can simply be repeated. The tasks must be
+    able to read `source`, which stays as it is.
+    """
+    folders.require_named(source=source, input_folder=input_folder)
+    target = task_location(spark, input_folder)
+    finished = find_files(spark, source).where(~is_uploading())
+    folders.make(spark, target)
+    missing = ScratchTable(finished.join(find_files(spark, target), "file_path", "left_anti"))
+    if missing.count:
+        copy_files(plan_spans(missing.rows, cut=False).even, target)
+    missing.drop()
+    return missing.count
+
 
 def write_offset_index(archives: DataFrame, folder: str) -> None:
-    """Write where each page's record lies, before and after decompression, to a new table.
+    """Write where each page's record lies, before and after decompression, and its digest to a new table.
 
     The stored range can be read and decompressed alone. It is null in a gzip file unless the record
     has a member to itself. Files are sorted by key, so a search by key skips most of each.
     """
-    index = archive_pages(archives).select(column_names(_INDEX_COLUMNS))
+    index = archive_pages(archives, needs=Needs.HEADS).select(column_names(_INDEX_COLUMNS))
     index.sortWithinPartitions("page_key").write.parquet(folder)
 
 
@@ -33,25 +62,50 @@ def read_offset_index(spark: SparkSession, folder: str) -> DataFrame:
     return read_parquet(spark, folder, _INDEX_COLUMNS)
 
 
-def _read_entry(stream: pa.NativeFile, entry: dict) -> Iterator[tuple[int, Frame]]:
-    stored = pa.BufferReader(stream.read_at(entry["stored_length"], entry["stored_offset"]))
-    frames = ArchiveReader(stored, plain_offset=entry["plain_offset"]).frames()
-    frame = next(frames, Frame(read_error="indexed range lies beyond the file"))
-    yield entry["record_index"], frame._replace(stored_offset=entry["stored_offset"])
+class _EntryReader:
+    """Reads entries in file order. Those without a stored range share one pass over their file."""
+
+    def __init__(self):
+        self._passing: ArchiveReader | None = None
+
+    def __call__(self, stream: pa.NativeFile, entry: dict) -> Iterator[tuple[int, Frame]]:
+        frame = next(self._frames(stream, entry), Frame(read_error="archive is gone or ends before the indexed place"))
+        Needs.ALL_BYTES.check(frame, entry["record_index"])
+        yield entry["record_index"], frame
+
+    def _frames(self, stream: pa.NativeFile, entry: dict) -> Iterator[Frame]:
+        start = entry["stored_offset"]
+        if start is None:
+            if self._passing is None or self._passing.stream is not stream:
+                self._passing = ArchiveReader(stream)
+            self._passing.discard(entry["plain_offset"] - self._passing.position)
+            yield from self._passing.fork().frames()
+        elif start < stream.size():
+            yield from ArchiveReader(stream, start, entry["plain_offset"], start + entry["stored_length"]).frames()
 
 
 def fetch_records(entries: DataFrame, archive_folder: str) -> DataFrame:
-    """The original records behind some rows of the index, reading only their bytes, with indexed_key.
+    """The original record behind each of some rows of the index, with indexed_key.
 
-    Entries without a stored range can only be reached by a scan and are left out. If an archive has
-    changed since it was indexed, its entries come back as damaged rows.
+    Only an entry's own bytes are read, or without a stored range, its file up to the last such entry.
+    If the archive is gone, or the place no longer holds a sound record with the indexed key and digest,
+    the row is damaged and has no record.
     """
-    reachable = entries.where("stored_offset IS NOT NULL").withColumnsRenamed(
-        {"source_file": "file_path", "page_key": "indexed_key"}
+    names = {"source_file": "file_path", "page_key": "indexed_key", "block_md5": "indexed_md5"}
+    by_range = entries.repartition("source_file", F.expr(f"stored_offset DIV {_FETCH_RANGE_BYTES}"))
+    in_file_order = by_range.sortWithinPartitions("source_file", "plain_offset").withColumnsRenamed(names)
+    located = with_location(in_file_order, archive_folder)
+    records = map_frames(located, _EntryReader(), carry=["indexed_key", "indexed_md5"], missing_ok=True)
+
+    is_original = F.expr("page_key <=> indexed_key AND block_md5 <=> indexed_md5")
+    checked = with_page_key(with_http(records)).withColumn("damaged", ~is_original)
+    of_entry = ("source_file", "record_index", "indexed_key", "damaged")
+    of_record = [name for name in records.columns if name not in (*of_entry, "indexed_md5", "read_error")]
+    return checked.selectExpr(
+        *of_entry,
+        "if(damaged, coalesce(read_error, 'record differs from the indexed one'), NULL) AS read_error",
+        *(f"if(damaged, NULL, {name}) AS {name}" for name in of_record),
     )
-    spread = reachable.repartition(core_count(entries.sparkSession), "file_path", "stored_offset")
-    in_file_order = with_location(spread.sortWithinPartitions("file_path", "stored_offset"), archive_folder)
-    return map_frames(in_file_order, _read_entry, carry=["indexed_key"])
 
 
 def repack_pages(archives: DataFrame, folder: str) -> None:

@@ -1,26 +1,73 @@
-"""Loading archives as the record tables of a crawl dataset, on which the reports run."""
+"""Loading archives into the record tables of a crawl dataset, on which the reports run.
 
-from pyspark.sql import DataFrame
+Each load is a subfolder of both tables that appears by one rename. That of warc_records also lists the
+load's archives with their numbers, and a record's number is its archive's followed by its own index.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagemill import folders
 from pagemill.operators.http import with_http, with_http_headers
+from pagemill.operators.ordered import Histories
+from pagemill.scratch import ScratchTable
 from pagemill.sources.archives import scan_archives
-from pagemill.sources.tables import TABLE_COLUMNS, column_names, read_parquet, table_path
+from pagemill.sources.tables import TABLE_COLUMNS, column_names, read_appended, read_parquet, table_path
+
+_RAW_COLUMNS = f"{TABLE_COLUMNS['warc_records']}, ip_address string"
+_ARCHIVE_COLUMNS = "file_path string, edition string, archive_no long"
+_ARCHIVES = "_load/archives"
+_INDEX_BITS = 32
+
+
+def _with_edition(archives: DataFrame) -> DataFrame:
+    """Add what tells an archive from another that was delivered under the same name."""
+    if "file_bytes" in archives.columns:
+        return archives.withColumn("edition", F.sha2("file_bytes", 256))
+    return archives.withColumn("edition", F.concat_ws(" ", "size_bytes", F.unix_millis("modified_at"), "location"))
+
+
+def _numbered(archives: DataFrame, taken: int) -> DataFrame:
+    """Give archives the next free numbers, in order of name."""
+    in_order = Histories.of(archives.selectExpr("*", "1L AS one"), "one", ["file_path", "edition"])
+    counted = in_order.with_running_sums(place="one").to_frame()
+    return counted.selectExpr("file_path", "edition", f"{taken} + place - 1 AS archive_no")
+
+
+def _write_records(archives: DataFrame, numbers: DataFrame, folder: str) -> None:
+    numbers.write.parquet(f"{folder}/{_ARCHIVES}")
+    stored = read_parquet(archives.sparkSession, f"{folder}/{_ARCHIVES}", _ARCHIVE_COLUMNS)
+    records = scan_archives(archives.join(stored, ["file_path", "edition"]), carry=["archive_no"])
+    record_no = F.shiftleft("archive_no", _INDEX_BITS) + F.col("record_index")
+    loaded = records.withColumns({"record_no": record_no, "loaded_at": F.current_timestamp()})
+    loaded.select(column_names(_RAW_COLUMNS)).write.mode("append").parquet(folder)
+
+
+def _derive_http_records(spark: SparkSession, data_dir: str) -> None:
+    """Split the HTTP messages of every load that http_records lacks, as after an interruption."""
+    raw, split = (table_path(data_dir, name) for name in ("warc_records", "http_records"))
+    for load in sorted({*folders.children(spark, raw, "load-")} - {*folders.children(spark, split)}):
+        records = read_parquet(spark, f"{raw}/{load}", _RAW_COLUMNS).withColumnRenamed("record_no", "capture_id")
+        messages = with_http_headers(with_http(records), http_location="Location")
+        captures = messages.select(column_names(TABLE_COLUMNS["http_records"]))
+        folders.publish(spark, f"{split}/{load}", captures.write.parquet)
 
 
 def write_crawl_tables(archives: DataFrame, data_dir: str) -> None:
-    """Create warc_records and http_records in a dataset folder. A record has the same number in both.
+    """Add the archives that a dataset doesn't hold yet to its warc_records and http_records.
 
+    A record has the same number in both, which no other load uses and the same loads always give it.
     The archives are scanned once; the second table is derived from the first.
     """
-    spark = archives.sparkSession
-    raw_columns = f"{TABLE_COLUMNS['warc_records']}, ip_address string"
-    numbered = scan_archives(archives).withColumns(
-        {"record_no": F.monotonically_increasing_id(), "loaded_at": F.current_timestamp()}
-    )
-    numbered.select(column_names(raw_columns)).write.parquet(table_path(data_dir, "warc_records"))
-
-    stored = read_parquet(spark, table_path(data_dir, "warc_records"), raw_columns)
-    messages = with_http_headers(with_http(stored), http_location="Location")
-    captures = messages.withColumnRenamed("record_no", "capture_id")
-    captures.select(column_names(TABLE_COLUMNS["http_records"])).write.parquet(table_path(data_dir, "http_records"))
+    spark, raw = archives.sparkSession, table_path(data_dir, "warc_records")
+    loads = folders.children(spark, raw, "load-")
+    if not loads and [name for name in folders.children(spark, raw) if name[0] not in "._"]:
+        raise FileExistsError(f"{raw} holds records that were numbered in another way")
+    known = read_appended(spark, [f"{raw}/{load}/{_ARCHIVES}" for load in loads], _ARCHIVE_COLUMNS)
+    given = _with_edition(archives)
+    new = ScratchTable(given.select("file_path", "edition").join(known, ["file_path", "edition"], "left_anti"))
+    if new.count or not loads:
+        numbers = _numbered(new.rows, known.selectExpr("coalesce(max(archive_no) + 1, 0)").first()[0])
+        target = folders.numbered(raw, "load", (folders.last_number(spark, raw, "load") or 0) + 1)
+        folders.publish(spark, target, lambda draft: _write_records(given, numbers, draft))
+    _derive_http_records(spark, data_dir)

@@ -1,6 +1,7 @@
 """The batch jobs and checks on archives, run on a dataset's warc_files table."""
 
 from datetime import UTC, datetime
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from pagemill.plans.crawl_tables import write_crawl_tables
 from pagemill.reports import archives as reports
 from pagemill.scratch import scratch_folder
 from pagemill.sinks.archives import unpack_archives
-from pagemill.sources.archives import read_warc
+from pagemill.sources.archives import Needs, read_warc
 from pagemill.sources.files import list_files
 from pagemill.sources.page_files import read_lines, read_sequence_files
 from pagemill.sources.tables import read_table
@@ -21,10 +22,10 @@ from pagemill.sources.tables import read_table
 FIRST_RUN_UNTIL = datetime(2017, 1, 10, tzinfo=UTC)
 
 
-def _unpacked_folder(spark: SparkSession, data_dir: str) -> str:
+def _unpacked_folder(spark: SparkSession, data_dir: str, table: str = "warc_files") -> str:
     """A new folder that holds the dataset's archives as files."""
     folder = scratch_folder(spark, "archives")
-    unpack_archives(read_table(spark, data_dir, "warc_files"), folder)
+    unpack_archives(read_table(spark, data_dir, table), folder)
     return folder
 
 
@@ -38,14 +39,14 @@ def record_listing(records: DataFrame) -> DataFrame:
         "target_uri",
         "record_content_type",
         "block_bytes",
-        "md5(block) AS block_md5",
+        "block_md5",
         "damaged",
     )
 
 
 def scan_archive_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per record of every archive, and one for the damage that ends a file early."""
-    return record_listing(read_warc(spark, _unpacked_folder(spark, data_dir)))
+    return record_listing(read_warc(spark, _unpacked_folder(spark, data_dir), needs=Needs.HEADS))
 
 
 def batch_archives_to_sequence_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,19 +111,48 @@ def archive_offset_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the index of where each page's record lies in its archive."""
     index = scratch_folder(spark, "index")
     archive_upkeep.write_offset_index(read_table(spark, data_dir, "warc_files"), index)
-    return archive_upkeep.read_offset_index(spark, index)
+    return archive_upkeep.read_offset_index(spark, index).drop("block_md5")
 
 
-def fetch_indexed_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Index the archives, then fetch the record behind every page key by its byte range alone."""
-    archives, index = _unpacked_folder(spark, data_dir), scratch_folder(spark, "index")
-    archive_upkeep.write_offset_index(list_files(spark, archives), index)
-    fetched = archive_upkeep.fetch_records(archive_upkeep.read_offset_index(spark, index), archives)
+def _fetch_all(spark: SparkSession, indexed_folder: str, current_folder: str) -> DataFrame:
+    index = scratch_folder(spark, "index")
+    archive_upkeep.write_offset_index(list_files(spark, indexed_folder), index)
+    fetched = archive_upkeep.fetch_records(archive_upkeep.read_offset_index(spark, index), current_folder)
     return fetched.selectExpr(
-        "source_file", "record_index", "indexed_key AS page_key", "record_id", "md5(block) AS block_md5"
+        "source_file", "record_index", "indexed_key AS page_key", "record_id", "block_md5", "damaged"
     )
 
 
+def fetch_indexed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index the archives, then fetch the record behind every entry by its offsets alone."""
+    archives = _unpacked_folder(spark, data_dir)
+    return _fetch_all(spark, archives, archives)
+
+
+def fetch_kept_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Index kept_archives as delivered, then fetch from the files as they are now; lost records are damaged."""
+    kept, current = read_table(spark, data_dir, "kept_archives"), scratch_folder(spark, "archives")
+    remaining = kept.where("NOT removed").withColumn("file_bytes", F.coalesce("rewritten_bytes", "file_bytes"))
+    unpack_archives(remaining, current)
+    return _fetch_all(spark, _unpacked_folder(spark, data_dir, "kept_archives"), current)
+
+
+def stage_archives_on_cluster(spark: SparkSession, data_dir: str, input_folder: str | None = None) -> DataFrame:
+    """Deliver the finished archives to an input folder, and report on the files found there afterwards.
+
+    Unless one is named, the folder is new and has an address that only the session's mount table resolves.
+    """
+    if input_folder is None:
+        store = scratch_folder(spark, "store")
+        name = store.rpartition("/")[2]
+        spark.conf.set(f"fs.viewfs.mounttable.{name}.link./crawl", quote(store, safe=":/@"))
+        input_folder = f"viewfs://{name}/crawl/incoming"
+    archive_upkeep.deliver_archives(spark, _unpacked_folder(spark, data_dir), input_folder)
+    delivered = list_files(spark, input_folder)
+    checked = reports.file_integrity(delivered).join(reports.file_digests(delivered), "file_path")
+    return checked.select("file_path", "size_bytes", "file_md5", "records", "pages")
+
+
 def salvage_damaged_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records at and beyond each archive's first damage, with key and text where they give a page."""
     return reports.salvaged_pages(read_table(spark, data_dir, "warc_files"))

@@ -10,7 +10,7 @@ from pagemill.plans.page_folders import read_page_folders
 from pagemill.scratch import materialize, scratch_folder
 from pagemill.sinks.page_files import write_pages
 from pagemill.sources.page_files import read_sequence_files
-from pagemill.sources.tables import read_for_decoding, read_table
+from pagemill.sources.tables import read_table
 
 
 def http_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,13 +70,13 @@ def reject_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The keyed, decoded, one-line pages of a crawl, exactly as existing consumers expect them."""
-    pages = extraction.extract_pages(read_for_decoding(spark, data_dir))
+    pages = extraction.extract_pages(read_table(spark, data_dir, "http_records"))
     return pages.select("capture_id", "page_key", "address", "host", "fetched_at", "charset", "html")
 
 
 def extract_pages_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same pages with stamps that sort by time, and with words kept apart at line breaks."""
-    pages = extraction.extract_pages(read_for_decoding(spark, data_dir), legacy=False)
+    pages = extraction.extract_pages(read_table(spark, data_dir, "http_records"), legacy=False)
     return pages.select("capture_id", "page_key", "html")
 
 

@@ -9,7 +9,7 @@ from pagemill.operators import history, membership
 from pagemill.operators.extraction import keyed_records
 from pagemill.plans import page_store
 from pagemill.scratch import materialize, scratch_folder
-from pagemill.sources.tables import read_for_decoding, read_table
+from pagemill.sources.tables import read_table
 
 SNAPSHOT_MOMENT = datetime(2016, 10, 2, tzinfo=UTC)
 
@@ -22,7 +22,7 @@ def snapshot_as_of(spark: SparkSession, data_dir: str, moment: datetime = SNAPSH
 
 def page_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each page's version history, with validity intervals, as a table and return it."""
-    return materialize(history.version_history(read_for_decoding(spark, data_dir)))
+    return materialize(history.version_history(read_table(spark, data_dir, "http_records")))
 
 
 def upsert_page_store(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,26 +8,26 @@ from pagemill.learning.change_forecast import forecast_changes
 from pagemill.learning.charset_guess import guess_charsets
 from pagemill.learning.html_guess import guess_html
 from pagemill.learning.wrong_charsets import find_wrong_charsets
-from pagemill.sources.tables import read_for_decoding
+from pagemill.sources.tables import read_table
 
 TRAINING_CUTOFF = datetime(2016, 11, 1, tzinfo=UTC)
 
 
 def learn_charsets(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
     """Each non-ASCII page's charset as guessed from its bytes, beside the declared one."""
-    return guess_charsets(read_for_decoding(spark, data_dir), cutoff)
+    return guess_charsets(read_table(spark, data_dir, "http_records"), cutoff)
 
 
 def learn_html_detection(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
     """Whether each body is HTML as guessed from its bytes, beside what its content type says."""
-    return guess_html(read_for_decoding(spark, data_dir), cutoff)
+    return guess_html(read_table(spark, data_dir, "http_records"), cutoff)
 
 
 def learn_page_changes(spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF) -> DataFrame:
     """The forecast that each recaptured page has changed, beside whether it had."""
-    return forecast_changes(read_for_decoding(spark, data_dir), cutoff)
+    return forecast_changes(read_table(spark, data_dir, "http_records"), cutoff)
 
 
 def detect_wrong_charsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pages that their declared charset garbles, with the likely charset and the evidence."""
-    return find_wrong_charsets(read_for_decoding(spark, data_dir))
+    return find_wrong_charsets(read_table(spark, data_dir, "http_records"))

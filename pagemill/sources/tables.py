@@ -5,11 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from pagemill import folders
-from pagemill.session import core_count, enable_batched_listing
+from pagemill.session import enable_batched_listing
 
 TABLE_COLUMNS = {
     # Small archives packed into a table, with the times at which they were delivered.
     "warc_files": "file_path string, modified_at timestamp, arrived_at timestamp, file_bytes binary",
+    # Another such delivery, and whether each file has since been deleted or overwritten.
+    "kept_archives": (
+        "file_path string, modified_at timestamp, arrived_at timestamp, file_bytes binary, "
+        "removed boolean, rewritten_bytes binary"
+    ),
     # Records with their raw blocks. Rows with the same record_no are copies from a repeated load.
     "warc_records": (
         "record_no long, source_file string, record_index long, loaded_at timestamp, warc_type string, "
@@ -30,10 +35,6 @@ TABLE_COLUMNS = {
     "pages": "page_id long, url string, html string",
 }
 
-# Tables between these sizes are too few row groups to keep the cores busy, yet worth the trouble.
-_SPREAD_FROM_BYTES = 2 << 20
-_SPREAD_UP_TO_BYTES_PER_CORE = 4 << 20
-
 
 def column_names(columns: str) -> list[str]:
     """The names in a list of columns like `host string, pages long`."""
@@ -45,7 +46,9 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return read_parquet(spark, table_path(data_dir, name), TABLE_COLUMNS[name])
+    """A dataset's table, which may be a file or a folder tree."""
+    reader = spark.read.schema(TABLE_COLUMNS[name])
+    return reader.parquet(folders.literal(table_path(data_dir, name)), recursiveFileLookup=True)
 
 
 def read_parquet(spark: SparkSession, path: str, columns: str) -> DataFrame:
@@ -59,16 +62,3 @@ def read_appended(spark: SparkSession, folder: str | Sequence[str], columns: str
     wanted = [folder] if isinstance(folder, str) else folder
     found = [folders.literal(path) for path in wanted if folders.exists(spark, path)]
     return spark.read.schema(columns).parquet(*found, recursiveFileLookup=True)
-
-
-def read_for_decoding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The http_records table, for queries that go through the text of every page.
-
-    Pages compress tenfold and cost far more to process than to move, so a small table is first spread
-    over the cores. A table large enough to occupy them by its own splits is never shuffled.
-    """
-    records, cores = read_table(spark, data_dir, "http_records"), core_count(spark)
-    size = folders.size_of(spark, table_path(data_dir, "http_records"))
-    if _SPREAD_FROM_BYTES <= size < cores * _SPREAD_UP_TO_BYTES_PER_CORE:
-        return records.repartition(cores)
-    return records
