@@ -2,8 +2,9 @@
 
 A single-byte charset accepts almost any bytes, so only the text can show that it is wrong. Valid UTF-8
 is next to never an accident, which makes a crawl's UTF-8 pages a free sample of what its text looks
-like. Each doubtful page is decoded under its rival charsets too, and is reported if one of them gives
-text that is far likelier by that sample.
+like. A page with signs of garbling is decoded under its rival charsets too, and is reported if one of
+them mends those signs and gives text that is far likelier by that sample. Letters that the sample
+lacks are no such sign: they may just be another language.
 """
 
 from collections.abc import Iterable, Iterator, Sequence
@@ -28,11 +29,34 @@ _KINDS = 2 << 16
 _LEAD_OF_CLAIMED = 2.0
 _LEAD_OF_OTHERS = 8.0
 
+# What sound text in any language seldom has.
+_SIGNS_OF_GARBLING = "|".join(
+    [
+        r"[\x80-\x9F¤\uFFFD]",
+        # A symbol that touches a letter.
+        r"[\p{S}\p{No}§¶&&\P{ASCII}](?:(?=\pL)|(?<=\pL.))",
+        # Letters of another alphabet inside a Latin word.
+        r"[\p{LC}&&\P{IsLatin}](?:(?=[A-Za-z])|(?<=[A-Za-z].))",
+        # A word of accented letters only, as other alphabets give in a Latin charset.
+        r"[\p{IsLatin}&&\P{ASCII}]{4,}+",
+        # Capitals that begin after a small letter.
+        r"[\p{Lu}&&\P{ASCII}](?<=\p{Ll}.)[\p{Lu} ,]*+",
+    ]
+)
+
+# A rival must mend signs in at least this share of the characters that it reads differently.
+_MENDED_SHARE = 0.25
+
 # Evidence that needs no statistics: a byte order mark, multi-byte UTF-8, or markup lost in decoding.
 _CERTAIN_EVIDENCE = """
     CASE
         WHEN substring(body, 1, 2) IN (X'FFFE', X'FEFF') AND contains(body_text, '<\\u0000')
             THEN struct('utf-16' AS likely_charset, 'byte_order_mark' AS evidence)
+        WHEN NOT contains(body_text, '</') AND contains(decode(body, 'utf-16le'), '</')
+                AND substring(body, 1, 1) != X'00'
+            THEN struct('utf-16le' AS likely_charset, 'lost_markup' AS evidence)
+        WHEN NOT contains(body_text, '</') AND contains(decode(body, 'utf-16be'), '</')
+            THEN struct('utf-16be' AS likely_charset, 'lost_markup' AS evidence)
         WHEN is_valid_utf8(string(body)) AND length(string(body)) < length(body) AND body_text != string(body)
                 AND NOT contains(body, X'00')
             THEN struct('utf-8' AS likely_charset, 'valid_utf8' AS evidence)
@@ -65,17 +89,29 @@ def _character_costs(pages: DataFrame) -> np.ndarray:
     return costs
 
 
-def _surprises(texts: Column, costs: np.ndarray) -> Column:
-    """For an array of texts, the total cost of each one's non-ASCII characters; infinite for a null."""
+def _signs(text: Column) -> Column:
+    """How many of a text's characters are part of a sign of garbling."""
+    return F.length(text) - F.length(F.regexp_replace(text, _SIGNS_OF_GARBLING, ""))
+
+
+def _surprises(readings: Column, signs: Column, costs: np.ndarray) -> Column:
+    """The total cost of the non-ASCII characters in the declared reading, the meta tag's and each rival's.
+
+    It is infinite for a null, and for a rival that mends too few of the declared reading's `signs`.
+    """
 
-    def surprise(text: str | None) -> float:
-        return np.inf if text is None else float(costs[_kinds(text)].sum(dtype=np.float64))
+    def score(texts: list[str | None], counts: list[int | None]) -> list[float]:
+        kinds = [_kinds(text or "") for text in texts]
+        changed = [np.count_nonzero(~np.isin(kinds[0], other)) for other in kinds]
+        is_option = [True, texts[1] is not None]
+        is_option += [counts[0] - count >= max(1, _MENDED_SHARE * size) for count, size in zip(counts[2:], changed[2:])]
+        return [float(costs[own].sum(dtype=np.float64)) if option else np.inf for own, option in zip(kinds, is_option)]
 
-    def score(readings: pa.Array) -> pa.Array:
-        scores = [[*map(surprise, row.as_py())] if row.is_valid else None for row in readings]
+    def score_each(texts: pa.Array, counts: pa.Array) -> pa.Array:
+        scores = [score(own.as_py(), count.as_py()) if own.is_valid else None for own, count in zip(texts, counts)]
         return pa.array(scores, pa.list_(pa.float64()))
 
-    return F.arrow_udf(score, "array<double>")(texts)
+    return F.arrow_udf(score_each, "array<double>")(readings, signs)
 
 
 def _statistical_evidence(rivals: Sequence[str]) -> Column:
@@ -97,21 +133,24 @@ def _statistical_evidence(rivals: Sequence[str]) -> Column:
 def find_wrong_charsets(records: DataFrame, rivals: Sequence[str] = RIVAL_CHARSETS) -> DataFrame:
     """Each garbled capture's id, page_key, declared_charset, likely_charset and the kind of evidence.
 
-    Pages that read the same as UTF-8 are beyond doubt, so most of a crawl never reaches the scoring.
-    `character_use` is the weakest evidence: it can wrong a language that no UTF-8 page is written in.
+    Pages without NULs that read the same as UTF-8 are beyond doubt, so most of a crawl is never scored.
+    A wrong charset that turns letters into other plausible letters is found only by a meta tag.
     """
     pages = drop_rejects(records)
     is_text = F.substring("body", 1, len(GZIP_MAGIC)) != GZIP_MAGIC
     decoded = pinned(with_body_text(pages.where(F.col("declared") & is_text)), "body_text")
-    doubtful = decoded.where("body_text != string(body) AND NOT contains(body_text, '\N{REPLACEMENT CHARACTER}')")
+    is_unlike_utf8 = "body_text != string(body) AND NOT contains(body_text, '\N{REPLACEMENT CHARACTER}')"
+    doubtful = decoded.where(rf"({is_unlike_utf8}) OR contains(body_text, '<\u0000')")
 
     # A multi-byte charset that decodes cleanly, or a meta tag that agrees, outweighs any statistics.
     as_claimed = charsets.decoded("body", "claimed")
     is_open = (F.length("body_text") == F.length("body")) & ~as_claimed.eqNullSafe(F.col("body_text"))
-    readings = F.when(is_open, F.array("body_text", as_claimed, *(F.decode("body", name) for name in rivals)))
+    is_suspect = is_open & (as_claimed.isNotNull() | F.col("body_text").rlike(_SIGNS_OF_GARBLING))
+    readings = F.when(is_suspect, F.array("body_text", as_claimed, *(F.decode("body", name) for name in rivals)))
     weighed = (
         doubtful.withColumn("claimed", F.lower(charsets.meta_charset("body")))
-        .withColumn("costs", _surprises(readings, _character_costs(pages)))
+        .withColumn("readings", readings)
+        .withColumn("costs", _surprises(F.col("readings"), F.transform("readings", _signs), _character_costs(pages)))
         .withColumn("finding", F.coalesce(F.expr(_CERTAIN_EVIDENCE), _statistical_evidence(rivals)))
     )
     found = with_page_key(pinned(weighed, "finding").where("finding IS NOT NULL"))

@@ -20,9 +20,16 @@ from tests.comparing import assert_same_rows, rows_of
 
 LATER = TRAINING_CUTOFF + timedelta(days=9)
 
-# Both sentences are made up for the tests.
+# All sentences are made up for the tests.
 ESTONIAN = "<p>Väike jõgi töötab, žürii sööb šokolaadi ja õunu üle öö. Šokk ja tšekk, garaaž ja dušš.</p>"
 RUSSIAN = "<p>Маленькая река работает, а жюри всю ночь ест шоколад и яблоки.</p>"
+OTHER_LANGUAGES = [
+    ("Το μικρό ποτάμι κυλά όλη τη νύχτα. Έχει 20 m² και 18°C.", "iso-8859-7", "windows-1253"),
+    ("Mała rzeka płynie całą noc. Zażółć gęślą jaźń, Łódź śpi.", "iso-8859-2", "windows-1250"),
+    ("הנהר הקטן זורם כל הלילה ליד הבית, בWindows®.", "iso-8859-8", "windows-1255"),
+    ("Küçük ırmak bütün gece akıyor. İşçi çocuğu görüşmüş.", "iso-8859-9", "windows-1254"),
+    ("Þetta er lítið fljót við húsið. ©Firma, it´s Brand®, 1ª.", "iso-8859-1", "windows-1252"),
+]
 
 
 def is_training(record, label):
@@ -114,7 +121,15 @@ def test_wrong_charsets_are_found_and_right_ones_left_alone(spark):
     right += [page(RUSSIAN.encode(name), name) for name in ("koi8-r", "windows-1251")]
     right += [page(b"<p>plain</p>", "koi8-r"), page(gzip_members(RUSSIAN.encode()), "latin1")]
     right += [page("<meta charset=iso-8859-7><p>μικρό ποτάμι</p>".encode("iso-8859-7"), "iso-8859-7")]
+    right += [page(f"<p>{text}</p>".encode(name), name) for text, *names in OTHER_LANGUAGES for name in names]
+    right += [page(ESTONIAN.encode(name), name) for name in ("utf-16le", "utf-16be")]
     wrong = [
+        *(
+            (page(text.encode(name), declared), name, "lost_markup")
+            for text in ("<p>plain</p>", ESTONIAN)
+            for name in ("utf-16le", "utf-16be")
+            for declared in ("utf-8", "iso-8859-1")
+        ),
         (page(ESTONIAN.encode(), "latin1"), "utf-8", "valid_utf8"),
         (page(ESTONIAN.encode("utf-16"), "latin1"), "utf-16", "byte_order_mark"),
         (page(b"<p>plain</p>", "utf-16"), "utf-8", "lost_markup"),
@@ -127,3 +142,8 @@ def test_wrong_charsets_are_found_and_right_ones_left_alone(spark):
     found = find_wrong_charsets(frame(spark, "http_records", right + [row for row, *_ in wrong] * 2))
     expected = [(row["capture_id"], *finding) for row, *finding in wrong]
     assert_same_rows(found.select("capture_id", "likely_charset", "evidence"), expected)
+
+
+def test_the_mislabelled_pages_of_the_sample_are_found(spark, datasets):
+    found = Counter(rows_of(predictions.detect_wrong_charsets(spark, datasets["sample"]).select("likely_charset")))
+    assert found["iso-8859-15",] == 43
