@@ -7,7 +7,7 @@ names, spaces, bars and unescaped non-ASCII text.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from pagemill.functions.base import expression, leading_groups
+from pagemill.functions.base import empty_to_null, expression, leading_groups
 
 # Protocols whose URIs are split into parts. Any other URI is used whole.
 PROTOCOLS = "http|https|ftp|file|mailto"
@@ -19,6 +19,9 @@ _HOST = r"(\[[^\]/?#]*+\]|[^:/?#]*+)"
 _PORT = r"(?::[0-9]*+)?(?![^/?#])"
 _URL = rf"((?i:{PROTOCOLS})):(?://{_USER}{_HOST}{_PORT}|(?!//))([^?#]*)(\?[^#]*)?"
 
+# RFC 3986's split of any reference: scheme, authority, path and query, each with its delimiter.
+_REFERENCE = r"([^:/?#]++:)?(//[^/?#]*+)?([^?#]*+)(\?[^#]*+)?"
+
 
 @expression
 def is_acceptable_uri(uri: Column) -> Column:
@@ -66,3 +69,42 @@ def redirect_target(uri: Column, location: Column) -> Column:
 def linked_hosts(html: Column) -> Column:
     """The host of every absolute `href` in a page, as written and with repeats."""
     return F.regexp_extract_all(html, F.lit(r"""(?i)href=(?=["']?https?://([a-z0-9._-]+))"""), 1)
+
+
+@expression
+def quoted_links(html: Column) -> Column:
+    """The distinct quoted `href` values of a page, as written but for `&amp;`."""
+    quoted = F.array_distinct(F.regexp_extract_all(html, F.lit(r"""(?i)href=("[^"]*+(?=")|'[^']*+(?='))."""), 1))
+    return F.transform(quoted, lambda link: F.replace(F.substr(link, F.lit(2)), F.lit("&amp;"), F.lit("&")))
+
+
+@expression
+def reference_fields(reference: Column) -> Column:
+    """The raw pieces of a URI or a relative link, to be stored in a column and passed to `resolved`."""
+    return leading_groups(reference, _REFERENCE, 4, "#")
+
+
+def _without_dot_segments(path: Column) -> Column:
+    def step(kept: Column, segment: Column) -> Column:
+        shortened = F.regexp_replace(kept, r"(?:\A|/)[^/]*+\z", "")
+        return F.when(segment == "/..", shortened).when(segment == "/.", kept).otherwise(F.concat(kept, segment))
+
+    tidied = F.regexp_replace(F.regexp_replace(path, r"\G\.\.?(?:/|\z)", ""), r"/\.\.?\z", "$0/")
+    return F.aggregate(F.regexp_extract_all(tidied, F.lit("/[^/]*|[^/]+"), 0), F.lit(""), step)
+
+
+@expression
+def resolved(base: Column, link: Column) -> Column:
+    """Where a link leads from a base URI by RFC 3986, less any fragment. Both are `reference_fields`."""
+    scheme, authority, path, query = (link[place] for place in range(4))
+    has_origin = F.concat(scheme, authority) != ""
+    is_same_page = ~has_origin & (path == "")
+    base_path = F.when((base[1] != "") & (base[2] == ""), "/").otherwise(base[2])
+    merged = F.concat(F.regexp_extract(base_path, "(?s).*/", 0), path)
+    whole_path = _without_dot_segments(F.when(has_origin | path.startswith("/"), path).otherwise(merged))
+    return F.concat(
+        F.coalesce(empty_to_null(scheme), base[0]),
+        F.when(has_origin, authority).otherwise(base[1]),
+        F.when(is_same_page, base[2]).otherwise(whole_path),
+        F.when(is_same_page & (query == ""), base[3]).otherwise(query),
+    )

@@ -5,8 +5,14 @@ sizes to choose joins by. Hubs are met in two ways: every aggregate combines bef
 joins are between plain stored tables, the shape whose hot partitions adaptive execution splits.
 """
 
+import heapq
+import math
+from collections import defaultdict
+from collections.abc import Sequence
 from functools import reduce
+from itertools import compress
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -67,63 +73,61 @@ def connected_components(ties: DataFrame) -> DataFrame:
     return members.union(members.select("last", "last").distinct()).toDF("node", "root")
 
 
-def _relaxed(nodes: DataFrame, links: DataFrame, node_count: int) -> DataFrame:
-    """One pass of the search: take the best of what is known, a parent's news and the ancestor's depth.
-
-    A node then moves on to its ancestor's ancestor. At a start, or in a loop, it begins again from its
-    origin, so that later improvements travel as fast as the first ones.
-    """
-    news = nodes.where("improved").selectExpr("node AS parent", "struct(depth + 1 AS depth, start) AS offer")
-    by_parent = links.join(news, "parent").groupBy("node").agg(F.min("offer").alias("offer"))
-    ancestors = nodes.selectExpr("node AS ancestor", "struct(ancestor, gap, depth, start) AS above")
-    options = {
-        "known": "if(depth IS NULL, NULL, struct(depth, start))",
-        "shortcut": "if(above.depth IS NULL, NULL, struct(above.depth + gap AS depth, above.start))",
-        "climbs": f"above.ancestor IS NOT NULL AND gap + above.gap <= {node_count}",
-    }
-    return (
-        nodes.join(ancestors, "ancestor", "left")
-        .join(by_parent, "node", "left")
-        .withColumns({name: F.expr(sql) for name, sql in options.items()})
-        .withColumn("best", F.least("known", "shortcut", "offer"))
-        .selectExpr(
-            "node",
-            "origin",
-            "if(climbs, above.ancestor, origin) AS ancestor",
-            "if(climbs, gap + above.gap, 1L) AS gap",
-            "best.depth",
-            "best.start",
-            "NOT (best <=> known) AS improved",
-        )
-    )
-
-
-def distances_from_starts(steps: DataFrame) -> DataFrame:
+def _search_block(links: pa.Table, known: pa.Table) -> pa.Table:
+    """Go on from the newly reached nodes as far as a block's links lead; return what improves on the known."""
+    children = defaultdict(list)
+    for parent, node in zip(links["parent"].to_pylist(), links["node"].to_pylist()):
+        children[parent].append(node)
+    reached = known.select(["depth", "start", "node"])
+    labels = list(zip(*reached.to_pydict().values()))
+    best, improved = {label[2]: label for label in labels}, {}
+    waiting = sorted(compress(labels, known["is_new"].to_pylist()))
+    while waiting:
+        depth, start, parent = label = heapq.heappop(waiting)
+        for node in children[parent] if label == best[parent] else ():
+            offer = depth + 1, start, node
+            if node not in best or offer < best[node]:
+                best[node] = improved[node] = offer
+                heapq.heappush(waiting, offer)
+    return pa.Table.from_pylist([dict(zip(reached.schema.names, row)) for row in improved.values()], reached.schema)
+
+
+def distances_from_starts(steps: DataFrame, slice_links: int = 250_000) -> DataFrame:
     """node, depth and start: the fewest steps from any start, and the least start at that distance.
 
-    `steps` has node, parent and seen_at. A null parent makes the node a start. Nodes that no start
-    leads to have null depth and start.
+    `steps` has node and parent. A null parent makes the node a start. Nodes that no start leads to
+    have null depth and start.
 
     Plain breadth-first search takes one pass per level, and a crawler trap is thousands of levels
-    deep. So besides passing improvements along every step, each node reads them from one ancestor,
-    at first its earliest parent, and doubles the distance to that ancestor with every pass. These
-    shortcuts are real paths: they speed the search up and can't change its result.
+    deep. But its addresses are alike, so the links are sorted and cut into slices, and in each pass a
+    task searches a block of two slices to any depth. Passes then follow the number of times that a
+    path changes blocks. The blocks shift by a slice with every pass, so no trap stays cut in two, and
+    only blocks with a newly reached node are searched.
     """
-    links = materialize(steps.groupBy("node", "parent").agg(F.min("seen_at").alias("seen_at")))
-    earliest_parent = F.expr("min(struct(parent IS NOT NULL, seen_at IS NULL, seen_at, parent)).parent AS origin")
-    origins = links.groupBy("node").agg(earliest_parent)
-    nodes = origins.selectExpr(
-        "node",
-        "origin",
-        "origin AS ancestor",
-        "1L AS gap",
-        "if(origin IS NULL, 0L, NULL) AS depth",
-        "if(origin IS NULL, node, NULL) AS start",
-        "origin IS NULL AS improved",
-    )
-    state = ScratchTable(nodes, improved=F.count_if("improved"))
-    while state.totals["improved"]:
-        previous = state
-        state = ScratchTable(_relaxed(state.rows, links, state.count), improved=F.count_if("improved"))
-        previous.drop()
-    return state.rows.select("node", "depth", "start")
+    distinct = ScratchTable(steps.select("node", "parent").distinct())
+    slices = math.ceil(distinct.count / slice_links) or 1
+    ranged = distinct.rows.where("parent IS NOT NULL").repartitionByRange(slices, "parent", "node")
+    links = materialize(ranged.withColumn("slice", F.spark_partition_id()))
+    homes = materialize(links.selectExpr("parent AS node", "slice").distinct())
+
+    starts = distinct.rows.where("parent IS NULL").selectExpr("node", "struct(0L AS depth, node AS start) AS label")
+    found = [ScratchTable(starts)]
+    while found[-1].count:
+        block = f"(slice + {len(found) % 2}) DIV 2 AS block"
+        placed = homes.selectExpr("node", block).distinct()
+        active = materialize(placed.join(found[-1].rows, "node", "left_semi").select("block").distinct())
+        labels = _best_labels(found)
+        known = placed.join(active, "block", "left_semi").join(labels, "node").select("*", "label.*")
+        searched = links.selectExpr("parent", "node", block).join(active, "block", "left_semi").groupBy("block")
+        schema = known.select("depth", "start", "node").schema
+        offers = searched.cogroup(known.groupBy("block")).applyInArrow(_search_block, schema)
+        offered = offers.groupBy("node").agg(F.expr("min(struct(depth, start)) AS offer")).join(labels, "node", "left")
+        found.append(ScratchTable(offered.where("label IS NULL OR offer < label").selectExpr("node", "offer AS label")))
+    return distinct.rows.select("node").distinct().join(_best_labels(found), "node", "left").select("node", "label.*")
+
+
+def _best_labels(passes: Sequence[ScratchTable]) -> DataFrame:
+    """Each reached node's best label among the improvements of all passes, and whether the last pass gave it."""
+    marked = (table.rows.withColumn("is_new", F.lit(table is passes[-1])) for table in passes)
+    by_node = reduce(DataFrame.union, marked).groupBy("node")
+    return by_node.agg(F.min("label").alias("label"), F.max("is_new").alias("is_new"))

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pagemill.operators.extraction import extract_pages
 from pagemill.reports import archives, extraction, hosts, links
-from pagemill.scratch import scratch_folder
-from pagemill.sources.tables import read_for_decoding, read_table
+from pagemill.scratch import materialize, scratch_folder
+from pagemill.sources.tables import read_table
 
 
 def http_header_census(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,12 +30,12 @@ def charset_census(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The page keys shared by several captures, and why."""
-    return extraction.shared_keys(read_for_decoding(spark, data_dir))
+    return extraction.shared_keys(read_table(spark, data_dir, "http_records"))
 
 
 def separator_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How safe each candidate separator is for text output of these pages."""
-    return extraction.separator_clashes(extract_pages(read_for_decoding(spark, data_dir)))
+    return extraction.separator_clashes(extract_pages(read_table(spark, data_dir, "http_records")))
 
 
 def sample_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def approx_body_size_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def host_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """What extraction yields for each host."""
-    return hosts.yield_per_host(read_for_decoding(spark, data_dir))
+    return hosts.yield_per_host(read_table(spark, data_dir, "http_records"))
 
 
 def date_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,12 +65,12 @@ def date_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_damage_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where deleting lone line feeds glues text together, and the corrected extraction is needed."""
-    return hosts.flattening_damage(read_for_decoding(spark, data_dir))
+    return hosts.flattening_damage(read_table(spark, data_dir, "http_records"))
 
 
 def longest_lines_per_host(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each host's three longest output lines."""
-    return hosts.longest_lines(read_for_decoding(spark, data_dir))
+    return hosts.longest_lines(read_table(spark, data_dir, "http_records"))
 
 
 def approx_addresses_per_host(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,12 +82,17 @@ def approx_addresses_per_host(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def host_link_graph(spark: SparkSession, data_dir: str) -> DataFrame:
     """The links between hosts, and which linked hosts the crawl lacks."""
-    return links.host_links(read_for_decoding(spark, data_dir))
+    return links.host_links(read_table(spark, data_dir, "http_records"))
 
 
 def host_link_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hosts ranked by the links between them."""
-    return links.host_ranks(read_for_decoding(spark, data_dir))
+    return links.host_ranks(read_table(spark, data_dir, "http_records"))
+
+
+def missing_link_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write and return the work list for a follow-up crawl: linked addresses that were never fetched well."""
+    return materialize(links.unfetched_targets(read_table(spark, data_dir, "http_records")))
 
 
 def redirect_chains(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,21 +54,29 @@ def test_components_of_a_shuffled_path_a_star_and_random_ties(spark):
     assert_same_rows(found, [(node, min(group)) for node, group in results.components(ties).items()])
 
 
-def test_distances_in_a_random_graph(spark):
+@pytest.mark.parametrize("slice_links", [20, 1000])
+def test_distances_in_a_random_graph(spark, slice_links):
     chance = random.Random(9)
     steps = [(chance.randrange(150), chance.randrange(160)) for _ in range(260)] + [(n, None) for n in (7, 70, 140)]
-    dated = [(*step, chance.choice([None, 1, 2, 3])) for step in steps]
-    found = graphs.distances_from_starts(spark.createDataFrame(dated, "node long, parent long, seen_at long"))
+    found = graphs.distances_from_starts(spark.createDataFrame(steps, "node long, parent long"), slice_links)
     assert_same_rows(found, results.distances(steps))
 
 
-def test_a_crawler_trap_does_not_take_a_pass_per_level(spark, passes):
-    """A calendar whose pages link both ways, entered by a detour and later by a shorter way."""
-    steps = [(0, None, 0), (20, 0, 9999)]
-    steps += [(page + 1, page, page) for page in range(500)] + [(page, page + 1, 1000) for page in range(500)]
-    found = graphs.distances_from_starts(spark.createDataFrame(steps, "node long, parent long, seen_at long"))
-    assert_same_rows(found, results.distances([step[:2] for step in steps]))
-    assert len(passes) <= 25
+@pytest.mark.parametrize("naming", ["rising", "falling", "random"])
+def test_a_crawler_trap_does_not_take_a_pass_per_level(spark, passes, naming):
+    """An undated calendar whose pages link both ways, entered by a detour and by a shorter way.
+
+    It spans all four slices, or with random names, lies across the border between two.
+    """
+    names = {"rising": range(501), "falling": range(500, -1, -1), "random": random.Random(1).sample(range(501), 501)}
+    calendar = names[naming]
+    steps = [(calendar[0], None), (calendar[20], calendar[0])]
+    steps += [*zip(calendar, calendar[1:]), *zip(calendar[1:], calendar)]
+    if naming == "random":
+        steps += [(page, page - 1) for page in (*range(-1700, 0), *range(1000, 2700))]
+    found = graphs.distances_from_starts(spark.createDataFrame(steps, "node long, parent long"), len(steps) // 4 + 1)
+    assert_same_rows(found, results.distances(steps))
+    assert len(passes) <= 10
 
 
 def test_ranks_with_dead_ends_a_closed_pair_and_salted_sources(spark):
