@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pagemill.functions.digests import fingerprint
+from pagemill.operators.extraction import extract_pages
 from pagemill.operators.history import latest_pages
 from pagemill.sinks.tables import current_version, publish_version
 from pagemill.sources.tables import TABLE_COLUMNS, read_appended, read_parquet
@@ -20,9 +21,9 @@ _MERGE_ACTION = """
 
 _DIFFERENCE = """
     CASE
-        WHEN stored_text IS NULL THEN 'new'
-        WHEN crawl_text IS NULL THEN 'unseen'
-        WHEN stored_text = crawl_text THEN 'same'
+        WHEN stored IS NULL THEN 'new'
+        WHEN crawled IS NULL THEN 'unseen'
+        WHEN stored.text = crawled.text THEN 'same'
         ELSE 'changed'
     END AS difference
 """
@@ -64,11 +65,12 @@ def read_store(spark: SparkSession, store_folder: str) -> DataFrame:
 
 
 def compare_with_store(store: DataFrame, records: DataFrame) -> DataFrame:
-    """Whether each address is `new`, `changed`, the `same` or `unseen` in a crawl, with both lengths."""
+    """Whether each address is `new`, `changed`, the `same` or `unseen` in a crawl, with both lengths.
 
-    def summary(pages: DataFrame, side: str) -> DataFrame:
-        measured = pages.select("address", fingerprint("html"), F.length("html").cast("long"))
-        return measured.toDF("address", f"{side}_text", f"{side}_chars")
-
-    both = summary(store, "stored").join(summary(latest_pages(records), "crawl"), "address", "full")
-    return both.selectExpr("address", _DIFFERENCE, "stored_chars", "crawl_chars")
+    Every page is reduced to a digest and a length where it is read, so none is shuffled.
+    """
+    summary = F.struct(fingerprint("html").alias("text"), F.length("html").cast("long").alias("chars"))
+    captures = extract_pages(records).select("address", "fetched_at", "capture_id", summary.alias("crawled"))
+    latest = captures.groupBy("address").agg(F.max_by("crawled", F.struct("fetched_at", "capture_id")).alias("crawled"))
+    both = store.select("address", summary.alias("stored")).join(latest, "address", "full")
+    return both.selectExpr("address", _DIFFERENCE, "stored.chars AS stored_chars", "crawled.chars AS crawl_chars")
