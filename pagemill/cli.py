@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from pagemill import folders
 from pagemill.operators.admission import Admission
-from pagemill.plans import archive_upkeep, line_files, page_folders
+from pagemill.plans import archive_upkeep, line_files, page_folders, withdrawal
 from pagemill.plans.batch import run_batch
 from pagemill.plans.crawl_tables import write_crawl_tables
 from pagemill.plans.ingest import run_ingest
@@ -21,16 +21,20 @@ from pagemill.reports.archives import file_integrity, salvaged_pages
 from pagemill.scratch import clear_scratch
 from pagemill.session import build_session
 from pagemill.sinks.page_files import FORMATS, SEQUENCE_CODECS, TAB
-from pagemill.sources.files import list_files
+from pagemill.sources.files import BATCH_BYTES, list_files
 from pagemill.sources.page_files import read_lines
 from pagemill.sources.tables import read_table
 from pagemill.streaming.archives import start_extraction
-from pagemill.streaming.follow import FOLLOWERS, follow
+from pagemill.streaming.follow import FOLLOWERS, start_follower
 from pagemill.streaming.runner import DEFAULT_INTERVAL
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
 
+def _admission(args: argparse.Namespace) -> Admission:
+    return Admission(max_age=timedelta(seconds=args.max_age))
+
+
 def _batch(spark: SparkSession, args: argparse.Namespace) -> None:
     """Extract the pages of a folder of archives into SequenceFiles or text."""
     options = {"file_format": args.format, "separator": args.separator, "compression": args.compression}
@@ -44,9 +48,10 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
         args.input,
         args.output,
         separator=args.separator,
-        admission=Admission(max_age=timedelta(seconds=args.max_age)),
+        admission=_admission(args),
         new_files_only=not args.include_existing,
         delivery_log=args.delivery_log,
+        batch_bytes=args.batch_bytes,
         interval=args.interval,
         legacy=args.legacy,
     ).awaitTermination()
@@ -54,7 +59,13 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a table current from a growing folder of archives, text output or records, until stopped."""
-    follow(spark, args.job, args.input, args.output, args.interval)
+    options = {"admission": _admission(args), "stream_output": args.stream_output, "separator": args.separator}
+    start_follower(spark, args.job, args.input, args.output, args.interval, **options).awaitTermination()
+
+
+def _deliver(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy finished archives into the jobs' input folder, moving each one in only when it is complete."""
+    archive_upkeep.deliver_archives(spark, args.input, args.output)
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -100,22 +111,22 @@ def _repack(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _load_lines(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load text output as a Parquet table of pages and one of broken lines."""
-    line_files.load_lines(read_lines(spark, args.input), args.output)
+    line_files.load_lines(read_lines(spark, args.input), args.output, args.separator)
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Compact text output into daily folders without repeated lines."""
-    line_files.compact_lines(read_lines(spark, args.input), args.output)
+    line_files.compact_lines(read_lines(spark, args.input), args.output, args.separator)
 
 
 def _convert(spark: SparkSession, args: argparse.Namespace) -> None:
     """Convert text output to SequenceFiles."""
-    line_files.convert_lines(read_lines(spark, args.input), args.output)
+    line_files.convert_lines(read_lines(spark, args.input), args.output, args.separator)
 
 
 def _reconcile(spark: SparkSession, args: argparse.Namespace) -> None:
     """List the pages on which the batch job's output and the stream's disagree."""
-    page_folders.reconcile(spark, args.input, args.stream_output).write.parquet(args.output)
+    page_folders.reconcile(spark, args.input, args.stream_output, args.separator).write.parquet(args.output)
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -123,6 +134,14 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     run_upsert(read_store(spark, args.output), read_table(spark, args.input, "http_records"), args.output)
 
 
+def _withdraw(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Take a site's pages out of page stores and text output, and print the folders that still hold them."""
+    replaced = [withdrawal.withdraw_from_store(spark, folder, args.domain) for folder in args.store]
+    replaced += [withdrawal.withdraw_from_lines(spark, folder, args.domain, args.separator) for folder in args.lines]
+    for folder in filter(None, replaced):
+        print(folder)
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a named query on a crawl dataset and write its result as Parquet."""
     folders.require_new(spark, args.output)
@@ -150,16 +169,19 @@ def build_parser() -> argparse.ArgumentParser:
     batch.add_argument("--compression", choices=SEQUENCE_CODECS)
 
     stream = add("stream", _stream, extracts=True, writes_lines=True)
-    stream.add_argument("--max-age", type=float, default=Admission.max_age.total_seconds(), help="in seconds")
+    stream.add_argument("--batch-bytes", type=int, default=BATCH_BYTES, help="of archives in one micro-batch")
     stream.add_argument("--include-existing", action="store_true", help="also take files from before the start")
     stream.add_argument("--delivery-log", help="folder of Parquet files with the true times of arrival")
 
     follower = add("follow", _follow)
     follower.add_argument("--job", required=True, choices=FOLLOWERS)
+    follower.add_argument("--stream-output", help="output folder of the stream whose view of the archives to share")
     for command in (stream, follower):
+        command.add_argument("--max-age", type=float, default=Admission.max_age.total_seconds(), help="in seconds")
         command.add_argument("--interval", default=DEFAULT_INTERVAL, help="how often to look (default: %(default)s)")
         command.add_argument("--once", dest="interval", action="store_const", help="handle what is there, then stop")
 
+    add("deliver", _deliver)
     add("backfill", _backfill, extracts=True, writes_lines=True)
     add("page-table", _page_table, extracts=True)
     add("ingest", _ingest, extracts=True)
@@ -168,11 +190,19 @@ def build_parser() -> argparse.ArgumentParser:
     add("salvage", _salvage)
     add("index", _index)
     add("repack", _repack)
-    add("load-lines", _load_lines)
-    add("compact", _compact)
-    add("convert", _convert)
-    add("reconcile", _reconcile).add_argument("--stream-output", required=True, help="the stream's output folder")
     add("merge", _merge)
+
+    reconcile = add("reconcile", _reconcile)
+    reconcile.add_argument("--stream-output", required=True, help="the stream's output folder")
+    withdraw = commands.add_parser("withdraw", help=_withdraw.__doc__, description=_withdraw.__doc__)
+    withdraw.set_defaults(run=_withdraw)
+    withdraw.add_argument("domain", help="host whose pages, and those of its subdomains, are to go")
+    withdraw.add_argument("--store", action="append", default=[], help="folder of a page store")
+    withdraw.add_argument("--lines", action="append", default=[], help="folder with subfolders of text output")
+    line_readers = [add("load-lines", _load_lines), add("compact", _compact), add("convert", _convert)]
+    for command in (*line_readers, reconcile, withdraw, follower):
+        command.add_argument("--separator", help="the one that the text was written with, unless that is TAB")
+
     query = add("query", _query)
     query.add_argument("--name", required=True, choices=all_queries(), metavar="NAME", help="%(choices)s")
     return parser

@@ -46,6 +46,13 @@ def address_fields(page_address: Column) -> Column:
     return leading_groups(page_address, _ADDRESS, 4, "\n")
 
 
+@expression
+def address_host(page_address: Column) -> Column:
+    """The host alone of `address_parts`, for an address of any number of lines."""
+    pattern = rf"(?s)\A{_ADDRESS}"
+    return F.when(page_address.rlike(pattern), F.regexp_extract(page_address, pattern, 2))
+
+
 @expression
 def address_parts(fields: Column) -> Column:
     """A struct of the URL parts of an address, and whether path and query could be cut elsewhere too."""

@@ -25,14 +25,15 @@ def with_written_at(lines: DataFrame) -> DataFrame:
     return lines.withColumn("written_at", F.timestamp_millis(millis))
 
 
-def split_lines(lines: DataFrame) -> DataFrame:
+def split_lines(lines: DataFrame, separator: str | None = None) -> DataFrame:
     """Add page_key, html and problem. A line has either the first two or the last.
 
-    line_text is cut at its first TAB or, if it has none, at the first LONG_SEPARATOR.
+    line_text is cut at the first `separator`. Without one, that is TAB or, in a line that has none,
+    LONG_SEPARATOR.
     """
-    separator = F.when(F.contains("line_text", F.lit("\t")), "\t").otherwise(LONG_SEPARATOR)
+    usual = F.when(F.contains("line_text", F.lit("\t")), "\t").otherwise(LONG_SEPARATOR)
     assessed = (
-        lines.withColumn("_separator", separator)
+        lines.withColumn("_separator", F.lit(separator) if separator else usual)
         .withColumn("_key", F.expr("substring_index(line_text, _separator, 1)"))
         .withColumn("problem", F.expr(_PROBLEM))
     )
@@ -43,9 +44,9 @@ def split_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def good_lines(lines: DataFrame) -> DataFrame:
+def good_lines(lines: DataFrame, separator: str | None = None) -> DataFrame:
     """The lines that hold a page, with page_key and html."""
-    return split_lines(lines).where("problem IS NULL").drop("problem")
+    return split_lines(lines, separator).where("problem IS NULL").drop("problem")
 
 
 def with_key_parts(pages: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Upkeep of text output: loading it as a table, compacting it, converting it, and exporting to it.
 
-The jobs take rows of out_folder and line_text, as `read_lines` returns them. A broken line never
-fails a job; it is set aside with its text and its problem.
+The jobs take rows of out_folder and line_text, as `read_lines` returns them, and the `separator` that
+`split_lines` takes. A broken line never fails a job; it is set aside with its text and its problem.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pagemill.functions import dates, text, urls
 from pagemill.operators.extraction import with_address
 from pagemill.operators.page_lines import good_lines, split_lines, with_written_at
-from pagemill.sinks.page_files import page_line, write_pages
+from pagemill.sinks.page_files import TAB, kept_whole, page_line, write_pages
 from pagemill.sinks.tables import current_version, publish_version, read_side_table, write_side_by_side
 from pagemill.sources.page_files import read_lines
 from pagemill.sources.tables import read_parquet
@@ -19,9 +19,9 @@ _PAGE_COLUMNS = "out_folder string, written_at timestamp, page_key string, html
 _BROKEN_COLUMNS = "out_folder string, written_at timestamp, line_text string, problem string"
 
 
-def _quarantine(lines: DataFrame, folder: str) -> None:
+def _quarantine(lines: DataFrame, folder: str, separator: str | None) -> None:
     """Write the broken lines inside an output folder, under a name that its readers pass over."""
-    broken = with_written_at(split_lines(lines)).where("problem IS NOT NULL")
+    broken = with_written_at(split_lines(lines, separator)).where("problem IS NOT NULL")
     broken.select("out_folder", "written_at", "line_text", "problem").write.parquet(f"{folder}/_quarantine/lines")
 
 
@@ -30,9 +30,9 @@ def read_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return read_parquet(spark, f"{folder}/_quarantine/lines", _BROKEN_COLUMNS)
 
 
-def load_lines(lines: DataFrame, folder: str) -> None:
+def load_lines(lines: DataFrame, folder: str, separator: str | None = None) -> None:
     """Write a page table and a table of broken lines to a new folder, in one pass."""
-    rows = with_written_at(split_lines(lines)).withColumn(
+    rows = with_written_at(split_lines(lines, separator)).withColumn(
         "line_text", F.expr("if(problem IS NULL, NULL, line_text)")
     )
     write_side_by_side(rows, folder, F.expr("if(problem IS NULL, 'pages', 'broken')"))
@@ -46,38 +46,35 @@ def read_broken_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_side_table(spark, folder, "broken", _BROKEN_COLUMNS)
 
 
-def compact_lines(lines: DataFrame, folder: str) -> str:
+def compact_lines(lines: DataFrame, folder: str, separator: str | None = None) -> str:
     """Rewrite lines as gzip text in one folder per UTC day, each distinct page under its first day.
 
     The result replaces any earlier one as the folder's current version, whose path is returned.
     Rebalancing gives a quiet day one file and a busy day as many as it needs tasks.
     """
-    first_written = with_written_at(good_lines(lines)).groupBy(page_line().alias("line")).agg(
-        F.min("written_at").alias("written_at")
-    )
-    # Readers drop a U+FEFF that opens a file, so a key that starts with one must never come first.
-    line = F.expr(r"if(startswith(line, '\uFEFF'), '\n' || line, line)")
-    daily = first_written.select(line, dates.utc_day("written_at").alias("written_day"))
+    by_line = with_written_at(good_lines(lines, separator)).groupBy(page_line(separator or TAB).alias("line"))
+    first_written = by_line.agg(F.min("written_at").alias("written_at"))
+    daily = first_written.select(kept_whole("line"), dates.utc_day("written_at").alias("written_day"))
 
     def write(draft: str) -> None:
         writer = daily.hint("rebalance", "written_day").write.partitionBy("written_day")
         writer.text(draft, compression="gzip", lineSep="\n")
-        _quarantine(lines, draft)
+        _quarantine(lines, draft, separator)
 
     return publish_version(lines.sparkSession, folder, write)
 
 
-def read_compacted(spark: SparkSession, folder: str) -> DataFrame:
+def read_compacted(spark: SparkSession, folder: str, separator: str | None = None) -> DataFrame:
     """written_day, page_key and html of the current compacted output."""
-    pages = good_lines(read_lines(spark, current_version(spark, folder)))
+    pages = good_lines(read_lines(spark, current_version(spark, folder)), separator)
     written_day = F.substring_index("out_folder", "=", -1).try_cast("date")
     return pages.select(written_day.alias("written_day"), "page_key", "html")
 
 
-def convert_lines(lines: DataFrame, folder: str) -> None:
+def convert_lines(lines: DataFrame, folder: str, separator: str | None = None) -> None:
     """Write the pages of text lines, unchanged, as SequenceFiles in a new folder."""
-    write_pages(good_lines(lines), folder, "sequence")
-    _quarantine(lines, folder)
+    write_pages(good_lines(lines, separator), folder, "sequence")
+    _quarantine(lines, folder, separator)
 
 
 def export_lines(pages: DataFrame, folder: str, legacy: bool = True) -> None:

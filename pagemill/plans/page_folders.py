@@ -14,6 +14,7 @@ from pagemill import folders
 from pagemill.operators.admission import SKIPPED_FOR_AGE
 from pagemill.operators.page_lines import good_lines
 from pagemill.plans.batch import archive_pages
+from pagemill.scratch import materialize
 from pagemill.sinks.page_files import TAB, write_text
 from pagemill.sources.files import with_location
 from pagemill.sources.page_files import read_lines, read_sequence_files
@@ -76,33 +77,32 @@ def run_backfill(
 ) -> DataFrame:
     """Add one output folder for the archives skipped as too old that no earlier backfill has read.
 
-    `decisions` is as `logged_decisions` returns it. The result, which costs nothing unless it is used,
-    is the pages of all backfills so far with their provenance and decision.
+    `decisions` is as `logged_decisions` returns it. The result is the table from which the folder was
+    written: source_file, record_index, decision, page_key and html of each page.
     """
     spark, orders = decisions.sparkSession, f"{output_folder}/_orders/backfill"
 
-    def carry_out(number: int) -> None:
-        order = folders.numbered(orders, "run", number)
-        if not folders.exists(spark, f"{order}/_done"):
-            pages = _ordered_pages(_read_orders(spark, order), input_folder, legacy)
-            _carry_out(pages, order, output_folder, separator)
+    def carry_out(order: str) -> DataFrame:
+        extracted = _ordered_pages(_read_orders(spark, order), input_folder, legacy)
+        pages = materialize(extracted.select("source_file", "record_index", "decision", "page_key", "html"))
+        _carry_out(pages, order, output_folder, separator)
+        return pages
 
-    last = folders.last_number(spark, orders, "run") or 0
-    if last:
+    number = folders.last_number(spark, orders, "run") or 0
+    last, new = (folders.numbered(orders, "run", run) for run in (number, number + 1))
+    if number and not folders.exists(spark, f"{last}/_done"):
         carry_out(last)
     skipped = decisions.where(F.col("decision").isin(*SKIPPED_FOR_AGE))
-    unread = skipped.join(_read_orders(spark, orders), "file_path", "left_anti")
-    _place_order(unread, folders.numbered(orders, "run", last + 1))
-    carry_out(last + 1)
-    return _ordered_pages(_read_orders(spark, orders), input_folder, legacy)
+    _place_order(skipped.join(_read_orders(spark, orders), "file_path", "left_anti"), new)
+    return carry_out(new)
 
 
-def read_page_folders(spark: SparkSession, output_folder: str) -> DataFrame:
+def read_page_folders(spark: SparkSession, output_folder: str, separator: str | None = None) -> DataFrame:
     """out_folder, page_key and html of every page in the output folders."""
-    return good_lines(read_lines(spark, output_folder)).drop("line_text")
+    return good_lines(read_lines(spark, output_folder), separator).drop("line_text")
 
 
-def reconcile(spark: SparkSession, sequence_folder: str, text_folder: str) -> DataFrame:
+def reconcile(spark: SparkSession, sequence_folder: str, text_folder: str, separator: str | None = None) -> DataFrame:
     """The pages that the batch job's and the streaming job's outputs don't hold equally often.
 
     Both sides are reduced to digests and counted in one aggregation, so no page is shuffled.
@@ -113,7 +113,7 @@ def reconcile(spark: SparkSession, sequence_folder: str, text_folder: str) -> Da
         return pages.selectExpr(*columns, f"{from_batch} AS from_batch")
 
     both = digests(read_sequence_files(spark, sequence_folder), True).union(
-        digests(read_page_folders(spark, text_folder), False)
+        digests(read_page_folders(spark, text_folder, separator), False)
     )
     counts = both.groupBy("page_key", "html_md5", "second_digest").agg(
         F.expr("count_if(from_batch) AS batch_rows"), F.expr("count_if(NOT from_batch) AS stream_rows")

@@ -1,11 +1,17 @@
 """Work on the text output of earlier runs, kept in a dataset's page_lines table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pagemill.functions import dates, keys
 from pagemill.operators.page_lines import good_lines, with_key_parts, with_written_at
-from pagemill.plans import line_files
+from pagemill.plans import line_files, withdrawal
+from pagemill.plans.page_folders import read_page_folders
+from pagemill.plans.page_store import read_store
 from pagemill.scratch import scratch_folder
+from pagemill.sinks.files import write_files
+from pagemill.sinks.page_files import line_file_pieces
+from pagemill.sinks.tables import publish_version
 from pagemill.sources.page_files import read_lines, read_sequence_files
 from pagemill.sources.tables import read_table
 
@@ -64,3 +70,16 @@ def export_page_table_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     exported = scratch_folder(spark, "exported")
     line_files.export_lines(read_table(spark, data_dir, "pages"), exported)
     return read_lines(spark, exported).select("line_text")
+
+
+def withdraw_site(spark: SparkSession, data_dir: str, domain: str = "varuvelo.example") -> DataFrame:
+    """Take a site out of copies of the page store and the text output, and list the pages left in both."""
+    store, output = scratch_folder(spark, "store"), scratch_folder(spark, "pages")
+    publish_version(spark, store, read_table(spark, data_dir, "page_store").write.parquet)
+    write_files(line_file_pieces(good_lines(read_table(spark, data_dir, "page_lines")), F.lit("")), output)
+    withdrawal.withdraw_from_store(spark, store, domain)
+    withdrawal.withdraw_from_lines(spark, output, domain)
+
+    stored = read_store(spark, store).selectExpr("'store'", "string(NULL)", "address", "md5(html)")
+    written = read_page_folders(spark, output).selectExpr("'lines'", "out_folder", "page_key", "md5(html)")
+    return stored.union(written).toDF("held_in", "out_folder", "page_key", "html_md5")

@@ -22,6 +22,24 @@ def page_line(separator: str = TAB) -> Column:
     return F.concat("page_key", F.lit(separator), "html")
 
 
+def kept_whole(line: str) -> Column:
+    """A line made safe to open a file. Readers drop a U+FEFF there, so an empty line goes before it."""
+    return F.expr(rf"if(startswith(`{line}`, '\uFEFF'), '\n' || `{line}`, `{line}`)")
+
+
+def line_file_pieces(lines: DataFrame, parent: Column) -> DataFrame:
+    """What `write_files` needs to put rows of out_folder and line_text back into their folders.
+
+    `parent` is put before each path. A name that is not of the form `out_<digits>` is escaped.
+    """
+    folder = F.expr(r"if(out_folder RLIKE r'\Aout_\d+\z', out_folder, 'out_folder=' || url_encode(out_folder))")
+    # A stored line with a line feed in it is broken, and must not come back as two good ones.
+    line = F.expr(r"replace(coalesce(line_text, ''), '\n', '\r') || '\n' AS line")
+    by_folder = lines.select(F.concat(parent, folder).alias("folder"), line).hint("rebalance", "folder")
+    path = F.expr("printf('%s/part-%05d', folder, spark_partition_id()) AS path")
+    return by_folder.sortWithinPartitions("folder").select(path, kept_whole("line").cast("binary").alias("line"))
+
+
 def write_text(pages: DataFrame, folder: str, separator: str = TAB, compression: str | None = None) -> int:
     """Write one UTF-8 line per page to a new folder, and return how many there were."""
     observation = Observation()
@@ -38,7 +56,7 @@ def write_sequence_files(pages: DataFrame, folder: str, compression: str | None
     """
     spark = pages.sparkSession
     jvm_spark, java_class = spark._jvm.org.apache.spark, spark._jvm.java.lang.Class.forName
-    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    settings = folders.hadoop_settings(spark)
     settings.setBoolean("mapreduce.output.fileoutputformat.compress", compression is not None)
     if compression is not None:
         settings.set("mapreduce.output.fileoutputformat.compress.codec", SEQUENCE_CODECS[compression])

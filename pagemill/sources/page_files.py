@@ -25,19 +25,32 @@ def read_sequence_files(spark: SparkSession, folder: str) -> DataFrame:
     return DataFrame(dataset.toDF(), spark).toDF("page_key", "html")
 
 
-def _folder_name() -> Column:
-    """The name of the folder that holds a line's file, less any `out_folder=` partition prefix."""
-    return F.regexp_extract("_metadata.file_path", r"/(?:out_folder=)?([^/]*)/[^/]*\z", 1)
+def _folder() -> Column:
+    """The location of the folder that holds a line's file."""
+    uri = F.regexp_replace("_metadata.file_path", r"/[^/]*\z", "")
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
 
 
 def _as_lines(text: DataFrame) -> DataFrame:
-    return text.select(_folder_name().alias("out_folder"), F.col("value").alias("line_text"))
+    """A folder goes by its name, or if that is `out_folder=` and an escaped name, by the latter."""
+    name = F.substring_index(_folder(), "/", -1)
+    unescaped = F.when(name.startswith("out_folder="), F.try_url_decode(F.substring_index(name, "=", -1)))
+    return text.select(F.coalesce(unescaped, name).alias("out_folder"), F.col("value").alias("line_text"))
+
+
+def _read_text(spark: SparkSession, folder: str) -> DataFrame:
+    enable_batched_listing(spark)
+    return spark.read.text(folders.literal(folder), lineSep="\n", recursiveFileLookup=True)
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """out_folder and line_text of all text files under a folder. Only LF ends a line."""
-    enable_batched_listing(spark)
-    return _as_lines(spark.read.text(folders.literal(folder), lineSep="\n", recursiveFileLookup=True))
+    return _as_lines(_read_text(spark, folder))
+
+
+def read_lines_with_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Like `read_lines`, with each line's `folder` as a whole location."""
+    return _read_text(spark, folder).select(_folder().alias("folder"), F.col("value").alias("line_text"))
 
 
 def watch_lines(spark: SparkSession, folder: str) -> DataFrame:

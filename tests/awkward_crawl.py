@@ -183,6 +183,7 @@ def _files():
         "k=v/12:30 #\\'%zz\n.warc": three,
         "_hidden/.name.warc": one,
         "a/_name.warc.gz": gzip_members(two),
+        "d/.b.crc": two,
         "a/empty.gz": b"",
         "a/empty-member.gz": gzip_members(b""),
         "a/images.warc": image_record(),
@@ -214,10 +215,36 @@ def _files():
     return rows
 
 
+def _kept_files():
+    one, two = page_record("one"), page_record("two")
+    packings = {"plain": b"".join, "members": lambda records: gzip_members(*records)}
+    packings["whole"] = lambda records: gzip_members(b"".join(records))
+    changes = {"swapped": [two, one], "shortened": [one], "emptied": [], "altered": [one, two[:-5] + b"x" + two[-4:]]}
+    rows = []
+    for name, pack in packings.items():
+        fates = {"kept": None, "removed": None} | {fate: pack(records) for fate, records in changes.items()}
+        for fate, content in fates.items():
+            state = {"removed": fate == "removed", "rewritten_bytes": content}
+            rows.append({"file_path": f"{name}/{fate}", "file_bytes": pack([one, two]), **state})
+    return rows
+
+
+def _linking_captures():
+    links = """g:h g ./g g/ /g //G.example ?y g?y#s #s ;x . ./ .. ../ ../g ../../.. ../../../g /./g /../g g. .g ..g
+        ./../g ./g/. g/../h g;x=1/../y g?y/../x http:g HTTP://H.example:80 a?b&amp;c ftp://f.example/ //h:x/ a//../b
+        http:../a/..//rootless.example/ /gone /moved /flaky ä?null"""
+    body = "".join(f'<a href="{link}">' for link in [*links.split(), "", "a b"]) + """<A HREF='/it"s'><a href="/open>"""
+    rows = [capture(base, body.encode()) for base in ("http://a/b/c/d;p?q", "http://A", "http://a/", "urn:x:y")]
+    answers = [("gone", 500, None), ("gone", 404, CAPTURED), ("gone", 410, CAPTURED), ("gone", None, CAPTURED + DAY)]
+    answers += [("moved", 399, None), ("flaky", 200, CAPTURED), ("flaky", 503, CAPTURED + DAY)]
+    return rows + [capture(f"http://A:81/{path}#x", http_status=status, warc_date=at) for path, status, at in answers]
+
+
 def _lines():
     addresses = "http::a.example::/::null http::A.example::::q http::::/:: HTTP::a::/::q urn:x".split()
     addresses += "http::[::1]::/x::null http::[::1]x::/::q http::[a::/::q".split()
     addresses += "http::a::/x::y::z http::a::/x:::q http::a:::/::q http::a::/".split()
+    addresses += [f"http::{host}::/::null" for host in ("VARUVELO.example", "a.varuvelo.example", "avaruvelo.example")]
     stamps = "20161215081231 20161231121231 20161229011231 20161315081231 20161215131231 20161215081260".split()
     stamps += "19691215081231 19700001120000 20991215081231 20161200081231 2016121508123 201612150812311".split()
     texts = [f"{key}\t<p>😀</p>" for key in addresses + [f"{address}::{stamps[0]}" for address in addresses]]
@@ -237,6 +264,8 @@ def _store():
         "dns:a.example": (fetched - TICK, "older"),
         "ftp::f.example::::null": (None, ""),
         "http::bodies.example::/::null": (fetched + TICK, "newer"),
+        "http::www.Varuvelo.example::/::20161215081231": (None, "withdrawn"),
+        "http::a.example::/varuvelo.example::null": (None, "varuvelo.example"),
         "http::BODIES.example::/::null": (None, "😀"),
     }
     return [
@@ -250,9 +279,10 @@ def write_awkward_crawl(folder):
     pages = [{"page_id": number, "url": uri, "html": texts[number % 4]} for number, uri in enumerate(URIS * 2)]
     return write_dataset(
         folder,
-        http_records=_captures(),
+        http_records=_captures() + _linking_captures(),
         warc_records=_raw_records(),
         warc_files=_files(),
+        kept_archives=_kept_files(),
         page_lines=_lines(),
         page_store=_store(),
         pages=pages,

@@ -39,7 +39,10 @@ class Dataset:
 
     @cached_property
     def files(self):
-        files = self.table("warc_files")
+        return self.archives("warc_files")
+
+    def archives(self, table):
+        files = self.table(table)
         for file in files:
             records = rules.archive_records(file.file_path, file.file_bytes)
             file.records = [rules.add_page(rules.add_http(record)) for record in records]

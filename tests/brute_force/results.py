@@ -163,8 +163,28 @@ def archive_offset_index(data):
 
 
 def fetch_indexed_records(data):
-    pages = [page for file in data.files for page in file.pages if page.stored_range != (None, None)]
-    return [(r.source_file, r.record_index, r.page_key, r.record_id, md5(r.block)) for r in pages]
+    pages = [page for file in data.files for page in file.pages]
+    return [(r.source_file, r.record_index, r.page_key, r.record_id, md5(r.block), False) for r in pages]
+
+
+def fetch_kept_records(data):
+    for file in data.archives("kept_archives"):
+        now = b"" if file.removed else file.file_bytes if file.rewritten_bytes is None else file.rewritten_bytes
+        plain = rules.inflate(now)[0] if now[:2] == b"\x1f\x8b" else now
+        for r in file.pages:
+            start, length = r.plain_range if r.stored_range == (None, None) else r.stored_range
+            content = (plain if r.stored_range == (None, None) else now)[start : start + length]
+            found = next((rules.add_page(rules.add_http(first)) for first in rules.archive_records("", content)), None)
+            is_same = found is not None and (found.page_key, found.block) == (r.page_key, r.block)
+            fetched = (found.record_id, md5(r.block), False) if is_same else (None, None, True)
+            yield r.source_file, r.record_index, r.page_key, *fetched
+
+
+def stage_archives_on_cluster(data):
+    finished = [file for file in data.files if _decision(file) != "uploading"]
+    for file in finished:
+        records = len(file.records) - _is_damaged(file)
+        yield file.file_path, len(file.file_bytes), md5(file.file_bytes), records, len(file.pages)
 
 
 def archives_to_crawl_tables(data):
@@ -624,3 +644,31 @@ def diff_against_store(data):
         old, new = stored.get(address), crawled.get(address)
         kinds = {"new": old is None, "unseen": new is None, "same": old == new, "changed": True}
         yield address, next(filter(kinds.get, kinds)), _length(old), _length(new)
+
+
+def withdraw_site(data):
+    def stays(key):
+        return not f".{rules.ascii_lower(rules.key_parts(key).host or '')}".endswith(".varuvelo.example")
+
+    stored = [page for page in data.store.values() if stays(f"{page.address}::{'0' * 14}")]
+    lines = [("lines", line.out_folder, line.page_key, md5(line.html)) for line in data.good_lines]
+    return [("store", None, page.address, md5(page.html)) for page in stored] + [row for row in lines if stays(row[2])]
+
+
+def missing_link_targets(data):
+    def address(uri):
+        protocol, host, path, query = rules.url_parts(uri)
+        return "::".join([protocol, host.lower(), path or "/", "null" if query is None else query]) if protocol else uri
+
+    links = set()
+    for page in (page for page in data.pages if page.http_status == 200):
+        for _, link in re.findall(r"""(?ais)href=(["'])(.*?)\1""", page.body_text):
+            uri = rules.resolve(page.target_uri, link.replace("&amp;", "&"))
+            protocol, host, *_ = rules.url_parts(uri)
+            if rules.is_acceptable(uri) and protocol in ("http", "https") and host:
+                links.add((address(uri), address(page.target_uri)))
+    answers = dict(groups([r for r in data.rows if r.http_status is not None], lambda r: address(r.target_uri)))
+    for target, sources in Counter(target for target, _ in links).items():
+        own = sorted(answers.get(target, []), key=lambda r: (r.warc_date or EARLIEST, r.capture_id))
+        if not any(200 <= r.http_status <= 399 for r in own):
+            yield target, sources, own[-1].http_status if own else None

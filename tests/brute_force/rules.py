@@ -187,6 +187,34 @@ def address(uri):
     return uri if protocol is None else "::".join([protocol, host, path, "null" if query is None else query])
 
 
+def _without_dots(path):
+    done = ""
+    while path:
+        segment = re.match("/?[^/]*", path)[0]
+        rest = path[len(segment) :]
+        if segment in (".", ".."):
+            path = rest[1:]
+        elif segment in ("/.", "/.."):
+            path, done = rest or "/", done if segment == "/." else done.rpartition("/")[0]
+        else:
+            path, done = rest, done + segment
+    return done
+
+
+def resolve(base, link):
+    """Section 5.2 of RFC 3986, step by step, less the fragment."""
+    parts = re.compile(r"([^:/?#]+:)?(//[^/?#]*)?([^?#]*)(\?[^#]*)?")
+    scheme, authority, path, query = parts.match(link).groups("")
+    base_scheme, base_authority, base_path, base_query = parts.match(base).groups("")
+    if scheme or authority:
+        return (scheme or base_scheme) + authority + _without_dots(path) + query
+    if not path:
+        return base_scheme + base_authority + base_path + (query or base_query)
+    if not path.startswith("/"):
+        path = "/" + path if base_authority and not base_path else base_path[: base_path.rfind("/") + 1] + path
+    return base_scheme + base_authority + _without_dots(path) + query
+
+
 def _zone_minutes(zone):
     for hours, names in ZONES_BY_HOURS.items():
         if zone in names.split():

@@ -6,13 +6,14 @@ from datetime import UTC, datetime
 import pytest
 
 from pagemill import folders
-from pagemill.plans import ingest, line_files, page_store, page_table
+from pagemill.plans import crawl_tables, ingest, line_files, page_store, page_table, withdrawal
 from pagemill.plans.batch import run_batch
 from pagemill.sinks.page_files import write_pages
 from pagemill.sources.files import list_files
-from pagemill.sources.page_files import read_sequence_files
+from pagemill.sources.page_files import read_lines, read_sequence_files
+from pagemill.sources.tables import read_table
 from tests.builders import capture, frame, image_record, page_pair, page_record, write_files
-from tests.comparing import assert_same_rows, snapshot
+from tests.comparing import assert_same_rows, rows_of, snapshot
 
 # Torn and blank lines are made up for the tests.
 LINES = [
@@ -153,3 +154,52 @@ def test_loading_keeps_the_text_of_broken_lines(spark, tmp_path):
     line_files.load_lines(frame(spark, "page_lines", LINES), str(tmp_path / "out"))
     broken = line_files.read_broken_lines(spark, str(tmp_path / "out"))
     assert_same_rows(broken.select("line_text", "problem"), [("torn", "no_separator")])
+
+
+def test_loads_into_one_dataset_give_distinct_and_repeatable_ids(spark, archives, tmp_path, monkeypatch):
+    second = write_files(tmp_path / "second", {"a.warc": page_record("six")})
+
+    def load(folder, dataset):
+        crawl_tables.write_crawl_tables(list_files(spark, folder), str(tmp_path / dataset))
+        return sorted(rows_of(read_table(spark, str(tmp_path / dataset), "http_records").select("capture_id", "body")))
+
+    first = load(archives, "one")
+    both = load(second, "one")
+    assert both[:4] == first and len(dict(both)) == 5 and load(second, "one") == both
+
+    with monkeypatch.context() as patch, pytest.raises(Interrupted):
+        patch.setattr(crawl_tables, "_derive_http_records", interrupt)
+        load(archives, "again")
+    assert load(second, "again") == both
+
+
+def test_withdrawal_rewrites_only_what_it_must_and_survives_an_interruption(spark, tmp_path, monkeypatch):
+    ours, other = "http::www.A.example::/::null", "http::b.example::/a.example::null"
+    contents = {
+        "out_1": [f"{ours}\tgone"],
+        "out_2 %+": [f"{ours}\tgone", f"\N{BYTE ORDER MARK}{ours}\tstays", f"{other}*_*_*_*_*_*_*_*_stays", "torn"],
+        "out_3": [f"{other}\t{ours}"],
+    }
+    output = write_files(tmp_path, {f"{name}/part-0": "\n".join(lines).encode() for name, lines in contents.items()})
+    untouched = (tmp_path / "out_3/part-0").stat()
+
+    with monkeypatch.context() as patch, pytest.raises(Interrupted):
+        patch.setattr(withdrawal, "run_in_tasks", interrupt)
+        withdrawal.withdraw_from_lines(spark, output, "a.example")
+    (remainder,) = tmp_path.glob("_withdrawals/*/new/name=*")
+    (tmp_path / "out_2 %+").rename(remainder.parents[1] / "old" / remainder.name)
+
+    for _ in range(2):
+        withdrawal.withdraw_from_lines(spark, output, "a.example")
+        left = [(name, line) for name, lines in contents.items() for line in lines if "gone" not in line]
+        assert_same_rows(read_lines(spark, output).where("line_text != ''"), left)
+    assert not (tmp_path / "out_1").exists() and (tmp_path / "out_3/part-0").stat().st_ino == untouched.st_ino
+    assert len(list(tmp_path.glob("_withdrawals/*"))) == 1
+
+
+def test_withdrawal_from_a_store_publishes_one_version(spark, tmp_path):
+    crawl = frame(spark, "http_records", [capture("http://a.example/"), capture("http://b.example/")])
+    page_store.run_upsert(frame(spark, "page_store", []), crawl, str(tmp_path))
+    replaced = [withdrawal.withdraw_from_store(spark, str(tmp_path), "a.example") for _ in range(2)]
+    assert replaced == [f"{tmp_path}/version-00000001", None]
+    assert_same_rows(page_store.read_store(spark, str(tmp_path)).select("address"), [("http::b.example::/::null",)])

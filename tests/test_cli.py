@@ -1,5 +1,7 @@
 """The command line, and the scratch space that its jobs share."""
 
+import os
+import time
 from types import SimpleNamespace
 
 import pytest
@@ -11,7 +13,7 @@ from pagemill.sources.archives import read_warc
 from pagemill.sources.page_files import read_sequence_files
 from pagemill.streaming.follow import FOLLOWERS
 from tests.builders import image_record, page_pair, page_record, write_files
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, snapshot
 
 PAGES = [page_pair("one"), page_pair("two")]
 
@@ -58,16 +60,23 @@ def test_separator_and_corrections_take_effect(spark, run, archives):
     assert_same_rows(lines, [(f"http::a.example::/{name}::null::20161115201231 | {name}",) for name in ("one", "two")])
 
 
-def test_commands_on_text_output(spark, run, archives):
-    text = run("stream", archives, "--once")
-    assert spark.read.parquet(run("reconcile", run("batch", archives), "--stream-output", text)).count() == 2
+@pytest.mark.parametrize("separator", [None, "|"])
+def test_commands_on_text_output(spark, run, archives, separator):
+    written, read = ([separator], ["--separator", separator]) if separator else ([], [])
+    text, batch = run("stream", archives, *written, "--once"), run("batch", archives)
+    assert page_folders.reconcile(spark, batch, text, separator).count() == 2
 
-    args = build_parser().parse_args(["backfill", archives, text])
+    args = build_parser().parse_args(["backfill", archives, text, *written])
     args.run(spark, args)
-    assert_same_rows(pairs(page_folders.read_page_folders(spark, text)), PAGES)
-    assert_same_rows(read_sequence_files(spark, run("convert", text)), PAGES)
-    assert_same_rows(pairs(line_files.read_compacted(spark, run("compact", text))), PAGES)
-    assert_same_rows(pairs(line_files.read_loaded_pages(spark, run("load-lines", text))), PAGES)
+    assert spark.read.parquet(run("reconcile", batch, "--stream-output", text, *read)).count() == 0
+    assert_same_rows(pairs(page_folders.read_page_folders(spark, text, separator)), PAGES)
+    assert_same_rows(read_sequence_files(spark, run("convert", text, *read)), PAGES)
+    assert_same_rows(pairs(line_files.read_compacted(spark, run("compact", text, *read), separator)), PAGES)
+    assert_same_rows(pairs(line_files.read_loaded_pages(spark, run("load-lines", text, *read))), PAGES)
+
+    args = build_parser().parse_args(["withdraw", "A.example", "--lines", text, *read])
+    args.run(spark, args)
+    assert page_folders.read_page_folders(spark, text, separator).count() == 0
 
 
 def test_commands_on_archives(spark, run, archives):
@@ -77,6 +86,7 @@ def test_commands_on_archives(spark, run, archives):
     assert_same_rows(pairs(spark.read.parquet(run("salvage", archives))), [page_pair("lost")])
     assert_same_rows(spark.read.parquet(run("index", archives)).select("plain_offset"), [(0,), (0,)])
     assert read_warc(spark, run("repack", archives)).count() == 2
+    assert snapshot(run("deliver", archives)) == snapshot(archives)
 
 
 def test_commands_on_a_dataset(spark, run, archives):
@@ -88,6 +98,7 @@ def test_commands_on_a_dataset(spark, run, archives):
 
 def test_every_follower_writes_its_table(spark, run, archives, tmp_path):
     crawl = run("load", archives)
+    os.utime(f"{archives}/a.warc", (0, time.time() + 3600))
     inputs = dict.fromkeys(["records", "admissions", "volumes"], archives)
     inputs["host-totals"] = run("batch", archives, "--format", "text")
     inputs["request-pairs"] = f"{crawl}/warc_records.parquet"
