@@ -84,7 +84,8 @@ def _fit(texts: Ragged, earlier: np.ndarray, labels: np.ndarray) -> LinearModel:
     """Elastic-net logistic regression by accelerated proximal gradient steps.
 
     Features are scaled by their log ratios (Wang and Manning, "Baselines and Bigrams", ACL 2012), which
-    lets a rare but telling word outweigh the penalty.
+    lets a rare but telling word outweigh the penalty. Earlier probabilities are scaled like the most
+    telling word, or the penalty would always prefer words to them.
     """
     if labels.all() or not labels.any():
         certainty = np.inf if labels.any() else -np.inf
@@ -92,7 +93,8 @@ def _fit(texts: Ragged, earlier: np.ndarray, labels: np.ndarray) -> LinearModel:
     features, scales = _telling_features(texts, labels)
     by_text, count = _among(features, texts), len(features)
     by_feature = Ragged(by_text.rows[np.argsort(by_text.values)], offsets_of(np.bincount(by_text.values)))
-    dense = np.column_stack((earlier, np.ones(len(texts))))
+    earlier_scale = abs(scales).max(initial=1)
+    dense = np.column_stack((earlier * earlier_scale, np.ones(len(texts))))
 
     def margins(weights: np.ndarray, scales: np.ndarray) -> np.ndarray:
         return by_text.sums_of(weights[:count] * scales) + dense @ weights[count:]
@@ -110,7 +112,8 @@ def _fit(texts: Ragged, earlier: np.ndarray, labels: np.ndarray) -> LinearModel:
         shrunk = np.sign(moved) * np.maximum(abs(moved) - steps * _L1_PENALTY * penalised, 0)
         weights, ahead = shrunk, shrunk + step / (step + 3) * (shrunk - weights)
     used = weights[:count] != 0
-    return LinearModel(features[used], (weights[:count] * scales)[used], weights[count:-1], weights[-1])
+    word_weights, earlier_weights = (weights[:count] * scales)[used], weights[count:-1] * earlier_scale
+    return LinearModel(features[used], word_weights, earlier_weights, weights[-1])
 
 
 @dataclass(frozen=True)
