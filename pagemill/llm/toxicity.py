@@ -177,12 +177,13 @@ def train_chain(
     sample = labelled.withColumn("lot", F.xxhash64("doc_id")).orderBy("lot").limit(max_examples)
     example = piecewise(lambda: _examples, "features array<int>, family long")(whole_text("text"))
     joined = docs.select(doc_id, text).toDF("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    stored = ScratchTable(joined.withColumn("example", example).select("marks", "lot", "example.*"))
+    numbered = joined.withColumns({"example": example, "number": F.monotonically_increasing_id()})
+    stored = ScratchTable(numbered.selectExpr("number", "marks", "lot", "example.*", "size(example.features) AS size"))
 
-    distinct = stored.rows.groupBy("family", "marks").agg(F.min(F.struct("lot", "features")).alias("first"))
-    so_far = F.sum(F.size("features") + 1).over(Window.orderBy("lot", "family", "marks"))
-    in_order = distinct.select("family", "marks", "first.*").withColumn("so_far", so_far)
-    examples = in_order.where(F.col("so_far") <= max_features).toArrow()
+    firsts = stored.rows.groupBy("family", "marks").agg(F.min(F.struct("lot", "number", "size")).alias("first"))
+    so_far = F.sum(F.col("size") + 1).over(Window.orderBy("lot", "number"))
+    chosen = firsts.select("first.*").withColumn("so_far", so_far).where(F.col("so_far") <= max_features)
+    examples = stored.rows.join(F.broadcast(chosen), "number", "left_semi").toArrow().sort_by("lot")
     stored.drop()
 
     texts, known = (Ragged.of_lists(examples[name].combine_chunks()) for name in ("features", "marks"))
