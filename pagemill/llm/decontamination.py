@@ -133,7 +133,9 @@ def _covered_words(part: np.ndarray, text: np.ndarray, ngram: int) -> int:
     if not size:
         return 0
     runs = ngrams(Ragged(np.concatenate((part, text)), np.array([0, len(part), len(part) + len(text)])), size)
-    return np.count_nonzero(np.convolve(np.isin(runs[0], runs[1]), np.ones(size)))
+    in_text = np.sort(runs[1])
+    is_found = np.searchsorted(in_text, runs[0], "right") > np.searchsorted(in_text, runs[0])
+    return np.count_nonzero(np.convolve(is_found, np.ones(size)))
 
 
 def find_contamination(

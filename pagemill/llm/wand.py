@@ -32,7 +32,7 @@ class Hits(NamedTuple):
 class BlockMaxIndex:
     """Postings of (term, entry, impact). A query's score for an entry sums the impacts of its distinct terms."""
 
-    def __init__(self, terms: np.ndarray, entries: np.ndarray, impacts: np.ndarray, block_entries: int = 8):
+    def __init__(self, terms: np.ndarray, entries: np.ndarray, impacts: np.ndarray, block_entries: int = 4):
         vocabulary, numbers = np.unique(terms, return_inverse=True)
         self._vocabulary = pd.Index(vocabulary)
         self._block_count = int(entries.max(initial=0)) // block_entries + 1
