@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-Converter = Callable[[pa.Array], pa.Array]
+Converter = Callable[[pa.Array], pa.Array | Iterator[pa.Array]]
 
 # Bytes of text that a task works on at once. The arrays derived from them then fit the CPU's caches.
 PIECE_SIZE = 1 << 19
@@ -138,8 +138,10 @@ def piecewise(prepare: Callable[[], Converter], result: str, piece_size: int = P
     """A function of one string or list column, computed over Arrow batches.
 
     `prepare` runs once in each task and returns the converter, which is given whole rows of about
-    `piece_size` bytes or elements at a time. Unless the session limits the size of Arrow batches itself,
-    it gets a limit here: Spark's own lets the buffers of a few chained functions outgrow an executor.
+    `piece_size` bytes or elements at a time and returns their results, in one array or in several.
+
+    Unless the session limits the size of Arrow batches itself, it gets a limit here: Spark's own lets
+    the buffers of a few chained functions outgrow an executor.
     """
     settings = SparkSession.active().conf
     settings.set(_BATCH_LIMIT, settings.get(_BATCH_LIMIT, None) or str(BATCH_BYTES))
@@ -148,6 +150,9 @@ def piecewise(prepare: Callable[[], Converter], result: str, piece_size: int = P
         convert = prepare()
         for batch in batches:
             for piece in bounded_runs(sizes_of(batch), piece_size):
-                yield convert(batch[piece])
+                converted = convert(batch[piece])
+                yield from [converted] if isinstance(converted, pa.Array) else converted
+        # Python workers outlive their tasks, and would each keep the most they ever needed.
+        pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(run, result)

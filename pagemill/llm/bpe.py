@@ -7,6 +7,7 @@ over several tokens.
 
 import json
 import os
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
@@ -16,8 +17,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from pagemill.llm.batches import BATCH_BYTES, Ragged, bounded_runs, offsets_of, piecewise, sizes_of, whole_text
+from pagemill.llm.batches import (
+    BATCH_BYTES,
+    PIECE_SIZE,
+    Ragged,
+    bounded_runs,
+    offsets_of,
+    piecewise,
+    sizes_of,
+    whole_text,
+)
 from pagemill.llm.vocabularies import TOKENIZER_FILE, read_vocabulary
+from pagemill.sources.tables import column_names
 
 # The bytes that stand for themselves in a vocabulary. The others take the code points from 256 on.
 _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -30,6 +41,8 @@ _TEXT_BYTES_AT_ONCE = BATCH_BYTES * 5 // 4
 _BYTES_PER_CALL = 1 << 13
 _IDS_AT_ONCE = 1 << 18
 
+_UNKNOWN = "\N{REPLACEMENT CHARACTER}".encode()
+
 
 def byte_characters() -> dict[int, str]:
     """The character that stands for each byte in a byte-level vocabulary."""
@@ -47,11 +60,11 @@ def _token_bytes(definition: str) -> pa.Array:
     reverse = {ord(character): byte for byte, character in byte_characters().items()}
     known = {number: token.translate(reverse).encode("latin-1") for token, number in parsed["model"]["vocab"].items()}
     known |= {token["id"]: token["content"].encode() for token in parsed["added_tokens"]}
-    return pa.array([known.get(number, "�".encode()) for number in range(max(known) + 2)], pa.large_binary())
+    return pa.array([known.get(number, _UNKNOWN) for number in range(max(known) + 2)], pa.large_binary())
 
 
-def _segments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts before each space that opens a word; return the segments and each text's range of them.
+def _segments(texts: pa.Array) -> tuple[pa.Array, pa.ListArray]:
+    """Cut texts before each space that opens a word; return the distinct segments and each text's by number.
 
     No token crosses such a place, so a text's tokens are those of its segments.
     """
@@ -62,32 +75,40 @@ def _segments(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     cuts[content.offsets] = True
     places = np.flatnonzero(cuts)
     segments = pa.LargeStringArray.from_buffers(len(places) - 1, pa.py_buffer(places), pa.py_buffer(content.values))
-    return segments, np.searchsorted(places, content.offsets)
+    coded = segments.dictionary_encode()
+    return coded.dictionary, Ragged(coded.indices.to_numpy(), np.searchsorted(places, content.offsets)).to_arrow()
 
 
 class _Encoder:
     """Encodes a batch of texts, passing each distinct segment through the tokenizer only once."""
 
-    def __init__(self, definition: str, token_bytes: pa.Array, offsets: bool):
+    def __init__(self, definition: str, token_bytes: pa.Array, fields: Sequence[str]):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         loaded = Tokenizer.from_str(definition)
         # A bare tokenizer has no special tokens and neither truncates nor pads.
         self._tokenizer = Tokenizer(loaded.model)
         self._tokenizer.pre_tokenizer = loaded.pre_tokenizer
-        self._with_offsets = offsets
+        self._token_bytes, self._fields = token_bytes, fields
         content = Ragged.of_bytes(token_bytes)
         opens_character = content.values & 0xC0 != 0x80
         self._sizes = content.lengths
         self._characters_opened = content.where(opens_character).lengths.astype(np.int32)
         self._characters_touched = self._characters_opened + ~opens_character[content.offsets[:-1]]
 
-    def __call__(self, texts: pa.Array) -> pa.Array:
-        segments, bounds = _segments(texts)
-        coded = segments.dictionary_encode()
-        by_segment = self._encode(coded.dictionary).to_arrow().take(coded.indices)
-        ids = Ragged(by_segment.values.to_numpy(), by_segment.offsets.to_numpy()[bounds])
-        fields = {"ids": ids, **(self._offsets(ids) if self._with_offsets else {})}
-        return pa.StructArray.from_arrays([field.to_arrow() for field in fields.values()], list(fields))
+    def __call__(self, texts: pa.Array) -> Iterator[pa.Array]:
+        """Ids and offsets take several times the room of their text, so they are put together bit by bit."""
+        distinct, numbers = _segments(texts)
+        encoded = self._encode(distinct).to_arrow()
+        for some in bounded_runs(sizes_of(texts), PIECE_SIZE):
+            own = Ragged.of_lists(numbers[some])
+            by_segment = Ragged.of_lists(encoded.take(own.values))
+            ids = Ragged(by_segment.values, by_segment.offsets[own.offsets])
+            found = [ids.to_arrow()]
+            if "starts" in self._fields:
+                found += [ids.holding(offsets).to_arrow() for offsets in self._offsets(ids)]
+            if "decoded" in self._fields:
+                found.append(_decode(self._token_bytes, "replace", found[0]))
+            yield pa.StructArray.from_arrays(found, self._fields)
 
     def _encode(self, segments: pa.Array) -> Ragged:
         sizes, found = sizes_of(segments), [np.empty(0, np.int32)]
@@ -97,11 +118,11 @@ class _Encoder:
         ids = np.concatenate(found)
         return Ragged(ids, np.searchsorted(offsets_of(self._sizes[ids]), offsets_of(sizes)))
 
-    def _offsets(self, ids: Ragged) -> dict[str, Ragged]:
+    def _offsets(self, ids: Ragged) -> tuple[np.ndarray, np.ndarray]:
         opened = np.zeros(len(ids.values) + 1, np.int32)
         np.cumsum(self._characters_opened[ids.values], out=opened[1:])
         ends = opened[1:] - np.repeat(opened[ids.offsets[:-1]], ids.lengths)
-        return {"starts": ids.holding(ends - self._characters_touched[ids.values]), "ends": ids.holding(ends)}
+        return ends - self._characters_touched[ids.values], ends
 
 
 def _decode(token_bytes: pa.Array, errors: str, lists: pa.Array) -> pa.Array:
@@ -117,18 +138,26 @@ def _decode(token_bytes: pa.Array, errors: str, lists: pa.Array) -> pa.Array:
 
 
 def with_tokens(
-    rows: DataFrame, text: str = "text", output: str = "tokens", *, tokenizer: str | None = None, offsets: bool = True
+    rows: DataFrame,
+    text: str = "text",
+    output: str = "tokens",
+    *,
+    tokenizer: str | None = None,
+    offsets: bool = True,
+    decoded: bool = False,
 ) -> DataFrame:
     """Add a struct of the text's token `ids` and, with `offsets`, of their `starts` and `ends`.
 
     Offsets count code points, ends exclusive. Tokens that share the bytes of a character each cover
     all of it. Special tokens are neither added nor recognised. A null or empty text has no tokens, a
     long one is encoded whole, and repeated rows stay. `tokenizer` is the path of a tokenizer's JSON file.
+
+    With `decoded`, the struct also has the decoding of the ids, at less cost than `with_decoded_text`.
     """
     definition = read_vocabulary(tokenizer, TOKENIZER_FILE)
-    fields = "ids array<int>" + (", starts array<int>, ends array<int>" if offsets else "")
-    encode = piecewise(partial(_Encoder, definition, _token_bytes(definition), offsets), fields, _TEXT_BYTES_AT_ONCE)
-    return rows.withColumn(output, encode(whole_text(text)))
+    fields = "ids array<int>" + ", starts array<int>, ends array<int>" * offsets + ", decoded string" * decoded
+    encoder = partial(_Encoder, definition, _token_bytes(definition), column_names(fields))
+    return rows.withColumn(output, piecewise(encoder, fields, _TEXT_BYTES_AT_ONCE)(whole_text(text)))
 
 
 def with_decoded_text(

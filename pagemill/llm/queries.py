@@ -111,15 +111,12 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, digests of its ids and of their decoding, and where its last token ends."""
-    encoded = bpe.with_tokens(read_corpus_table(spark, data_dir, "documents")).selectExpr(
-        "doc_id", "tokens.ids", "bigint(coalesce(try_element_at(tokens.ends, -1), 0)) AS covered_chars"
-    )
-    return bpe.with_decoded_text(encoded, "ids").selectExpr(
+    return bpe.with_tokens(read_corpus_table(spark, data_dir, "documents"), decoded=True).selectExpr(
         "doc_id",
-        "bigint(size(ids)) AS n_tokens",
-        "sha2(array_join(cast(ids AS array<string>), ' '), 256) AS ids_sha256",
-        "sha2(decoded, 256) AS decoded_sha256",
-        "covered_chars",
+        "bigint(size(tokens.ids)) AS n_tokens",
+        "sha2(array_join(cast(tokens.ids AS array<string>), ' '), 256) AS ids_sha256",
+        "sha2(tokens.decoded, 256) AS decoded_sha256",
+        "bigint(coalesce(try_element_at(tokens.ends, -1), 0)) AS covered_chars",
     )
 
 
