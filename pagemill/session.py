@@ -15,12 +15,18 @@ DECODING_SETTINGS = {
     "spark.sql.legacy.codingErrorAction": "true",
 }
 
+# Rows hold whole pages, so Spark's own batch sizes can exhaust an executor's memory.
+ARROW_BATCH_BYTES = 8 << 20
+SMALL_BATCH_SETTINGS = {
+    "spark.sql.parquet.columnarReaderBatchSize": "128",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(ARROW_BATCH_BYTES),
+}
+
 JOB_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Rows hold whole pages, so the default of 4,096 rows a batch can exhaust an executor's heap.
-    "spark.sql.parquet.columnarReaderBatchSize": "512",
+    **SMALL_BATCH_SETTINGS,
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -41,6 +47,10 @@ def _apply(spark: SparkSession, settings: Mapping[str, str]) -> None:
         spark.conf.set(name, value)
 
 
+def _apply_unless_set(spark: SparkSession, settings: Mapping[str, str]) -> None:
+    _apply(spark, {name: value for name, value in settings.items() if spark.conf.get(name, None) is None})
+
+
 def enable_lenient_decoding(spark: SparkSession) -> None:
     """Let `decode` use every charset of the JVM and turn malformed bytes into U+FFFD."""
     _apply(spark, DECODING_SETTINGS)
@@ -51,8 +61,12 @@ def enable_batched_listing(spark: SparkSession) -> None:
 
     By default Spark spends a task on each single path, which dominates a micro-batch of small files.
     """
-    name = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    spark.conf.set(name, spark.conf.get(name, None) or str(core_count(spark)))
+    _apply_unless_set(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(core_count(spark))})
+
+
+def enable_small_batches(spark: SparkSession) -> None:
+    """Read and hand to Python few rows at a time, unless the caller has chosen otherwise."""
+    _apply_unless_set(spark, SMALL_BATCH_SETTINGS)
 
 
 @contextmanager
