@@ -11,14 +11,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from pagemill.session import enable_small_batches
+
 Converter = Callable[[pa.Array], pa.Array | Iterator[pa.Array]]
 
 # Bytes of text that a task works on at once. The arrays derived from them then fit the CPU's caches.
 PIECE_SIZE = 1 << 19
 
-BATCH_BYTES = 8 << 20
-_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
-
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where consecutive runs of these lengths begin, followed by the end of the last."""
@@ -139,12 +138,8 @@ def piecewise(prepare: Callable[[], Converter], result: str, piece_size: int = P
 
     `prepare` runs once in each task and returns the converter, which is given whole rows of about
     `piece_size` bytes or elements at a time and returns their results, in one array or in several.
-
-    Unless the session limits the size of Arrow batches itself, it gets a limit here: Spark's own lets
-    the buffers of a few chained functions outgrow an executor.
     """
-    settings = SparkSession.active().conf
-    settings.set(_BATCH_LIMIT, settings.get(_BATCH_LIMIT, None) or str(BATCH_BYTES))
+    enable_small_batches(SparkSession.active())
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         convert = prepare()

@@ -17,17 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from pagemill.llm.batches import (
-    BATCH_BYTES,
-    PIECE_SIZE,
-    Ragged,
-    bounded_runs,
-    offsets_of,
-    piecewise,
-    sizes_of,
-    whole_text,
-)
+from pagemill.llm.batches import PIECE_SIZE, Ragged, bounded_runs, offsets_of, piecewise, sizes_of, whole_text
 from pagemill.llm.vocabularies import TOKENIZER_FILE, read_vocabulary
+from pagemill.session import ARROW_BATCH_BYTES
 from pagemill.sources.tables import column_names
 
 # The bytes that stand for themselves in a vocabulary. The others take the code points from 256 on.
@@ -37,7 +29,7 @@ _PRINTABLE_BYTES = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _MAY_OPEN_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
 # The more text is encoded at once, the more of its words are repeats. This takes a batch whole.
-_TEXT_BYTES_AT_ONCE = BATCH_BYTES * 5 // 4
+_TEXT_BYTES_AT_ONCE = ARROW_BATCH_BYTES * 5 // 4
 _BYTES_PER_CALL = 1 << 13
 _IDS_AT_ONCE = 1 << 18
 
