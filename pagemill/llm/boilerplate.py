@@ -209,7 +209,7 @@ def main_texts(
     html: str = "html",
     *,
     rule: Repetition = Repetition(),
-    part_bytes: int = 2 << 20,
+    part_bytes: int = 1 << 18,
 ) -> DataFrame:
     """`key`, url and text: each page's own blocks in order, joined by empty lines.
 
