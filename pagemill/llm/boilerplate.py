@@ -7,7 +7,7 @@ that does not repeat, such as comments, changing adverts and the menus of a host
 
 A large host is dealt into parts with a suffix array each. A passage on some share of the host's pages
 has that share in at least one part, so the parts nominate passages and then all count them: the
-counts are those of the whole host, however it is dealt. Pages are parsed and shuffled once.
+counts are those of the whole host, however it is dealt. Pages are parsed once for all three steps.
 """
 
 import math
@@ -41,8 +41,8 @@ _PAGE = pa.struct(
 # A part gets at least this many pages on average. With fewer, every passage would be nominated.
 _PART_PAGES = 32
 
-# The share of a page's unique text that its main container holds.
-_MAIN_SHARE = 2 / 3
+# The share of a page's unique text that its main container holds. Less will do if it has the headline.
+_MAIN_SHARE, _HEADED_SHARE = 2 / 3, 1 / 4
 
 
 @dataclass(frozen=True)
@@ -166,7 +166,12 @@ def _in_main_container(page: dict, sizes: list[int]) -> list[bool]:
     parents, totals = page["parents"], np.bincount(page["containers"], sizes, len(page["parents"])).tolist()
     for container in range(len(parents) - 1, 0, -1):
         totals[parents[container]] += totals[container]
-    inside = {max(container for container, total in enumerate(totals) if total >= _MAIN_SHARE * totals[0])}
+    main = max(container for container, total in enumerate(totals) if total >= _MAIN_SHARE * totals[0])
+    if page["headline"] >= 0:
+        headed = page["containers"][page["headline"]]
+        if _HEADED_SHARE * totals[0] <= totals[headed] - sizes[page["headline"]] < _MAIN_SHARE * totals[0]:
+            main = headed
+    inside = {main}
     for container, parent in enumerate(parents):
         if parent in inside:
             inside.add(container)
@@ -224,7 +229,8 @@ def main_texts(
 
     parsed = raw.withColumn("page", piecewise(lambda: _parse, _PAGE_COLUMNS)(whole_text("html")))
     dealt = parsed.select("key", "url", "host", "page.*").join(hosts, "host")
-    by_part = dealt.withColumn("part", F.pmod(F.xxhash64("key", "url"), "parts")).groupBy(*_PART)
+    # Said outright, or after a join by shuffle Spark would leave all parts of a host in one task.
+    by_part = dealt.withColumn("part", F.pmod(F.xxhash64("key", "url"), "parts")).repartition(*_PART).groupBy(*_PART)
 
     passage_columns = "host string, host_pages long, parts long, passage long"
     nominated = by_part.applyInArrow(lambda part, own: _nominate(rule, part, own), passage_columns).distinct()

@@ -46,6 +46,9 @@ _FURNITURE_WORDS = frozenset(
     widget""".split()
 )
 
+# The words that make a header, as in post-header, the article's rather than the site's.
+_ARTICLE_WORDS = frozenset("article entry post story".split())
+
 # Classes that describe a layout or a topic rather than their element, such as has-sidebar or tag-cookies.
 _NOT_A_HINT = re.compile(r"(?<!\S)(?:has|no|with|without|tag|category)[-_]\S*")
 
@@ -80,11 +83,12 @@ def _standing(tag: str, attributes: dict[str, str], around: int) -> int:
         return max(around, MAIN)
     names = f"{attributes.get('class', '')} {attributes.get('id', '')}"
     words = re.findall("[a-z]+", _NOT_A_HINT.sub("", names)) if attributes else ()
-    if tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or not _FURNITURE_WORDS.isdisjoint(words):
-        return FURNITURE
+    is_furniture = tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES or not _FURNITURE_WORDS.isdisjoint(words)
     if "article" in (tag, role) or attributes.get("itemprop") == "articlebody":
-        return ARTICLE if around >= UNMARKED else WRAPPED
-    return FURNITURE if "header" in words and around < MAIN else around
+        return WRAPPED if is_furniture or around < UNMARKED else ARTICLE
+    if is_furniture:
+        return FURNITURE
+    return FURNITURE if "header" in words and around < MAIN and _ARTICLE_WORDS.isdisjoint(words) else around
 
 
 class _Reader:
@@ -111,7 +115,7 @@ class _Reader:
 
     def _add_text(self, text: str) -> None:
         if not self._stack[-1].is_unseen:
-            self._pieces.append(unescape(_ENDLESS_NUMBER.sub("�", text)) if "&" in text else text)
+            self._pieces.append(unescape(_ENDLESS_NUMBER.sub("&#xFFFD;", text)) if "&" in text else text)
             if self._open["a"]:
                 self._linked += len(" ".join(self._pieces[-1].split()))
 

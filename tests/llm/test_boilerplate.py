@@ -8,10 +8,12 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from pagemill.llm.boilerplate import main_texts, suffix_array
 from pagemill.llm.html_blocks import read_blocks
 from pagemill.llm.queries import page_main_texts
+from pagemill.session import sql_settings
 from tests.comparing import assert_same_rows, rows_of
 from tests.llm.corpus import prose, read_rows, with_clashing_columns
 
@@ -73,6 +75,14 @@ def test_repeats_alone_reveal_the_template_however_a_host_is_dealt(spark, part_b
     assert extracted(spark, pages, part_bytes=part_bytes) == [*expected, f"{legal}\n\n{menu}"]
 
 
+def test_a_hot_host_is_shared_among_tasks_without_any_broadcast(spark):
+    pages = page_table(spark, [(number, "http://hot.example/", f"<p>{number}") for number in range(2000)])
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with sql_settings(spark, settings):
+        loads = rows_of(main_texts(pages, part_bytes=1).groupBy(F.spark_partition_id()).count())
+    assert max(load for _, load in loads) < 1000
+
+
 def test_copies_of_an_article_keep_it_and_lose_the_template(spark):
     chance = random.Random(2)
     banner, twice, once = prose(chance, 15), prose(chance, 60), [prose(chance, 60) for _ in range(3)]
@@ -93,6 +103,8 @@ def test_furniture_that_does_not_repeat_is_known_by_its_markup(spark):
         "<section id=comments><article><p>~</p><p>~</p></article></section><div role=contentinfo>~</div>",
         f"<div class=a><a href=/>~</a> | <a href=/b>~</a></div><h1>Title</h1><div class=b>{body}</div>"
         "<div class=c><p>~</p></div>",
+        f"<div class=a><div class=post-header></div><h1>Title</h1>{body}</div>" + "<div class=c><p>~</p></div>" * 20,
+        f"<div class=site-header>~</div><div class=post-header><h1>Title</h1></div><div>{body}</div>",
         f"<form><div>~</div><article><h1>Title</h1>{body}</article></form>",
     ]
     pages = [(f"{n}.example", re.sub("~", lambda _: prose(chance, 9), layout)) for n, layout in enumerate(layouts)]
@@ -106,6 +118,8 @@ def test_odd_rows_other_columns_and_empty_tables(spark):
     pages = with_clashing_columns(page_table(spark, rows), "host", "part", "key", "text", "lines")
     assert_same_rows(main_texts(pages), [(*row[:2], text) for row, text in zip(rows, ["a", "a", "", "", "", long])])
     assert main_texts(pages.limit(0)).collect() == []
+    repeated = [(5, "x://y", long[:400].strip())] * 100
+    assert_same_rows(main_texts(page_table(spark, repeated), part_bytes=1), repeated)
 
 
 def test_query_gives_the_articles_and_parses_each_page_once(spark, datasets, capsys):
