@@ -5,12 +5,16 @@ benchmark. Each stage's result is written as Parquet and read again by the next,
 costs part of one stage at most.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pagemill import folders
 from pagemill.llm import bpe, decontamination, jaccard, secret_scan, toxicity
 from pagemill.llm.queries import benchmark_items, read_corpus_table, toxicity_chain
-from pagemill.scratch import ScratchTable
+from pagemill.scratch import ScratchTable, clear_scratch
+from pagemill.session import build_session
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -38,10 +42,14 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its token_ids, with n_tokens and whether they decode to it. A null text has none."""
-    encoded = bpe.with_tokens(docs, output="token_ids", offsets=False).withColumn("token_ids", F.col("token_ids.ids"))
-    decoded = bpe.with_decoded_text(encoded, "token_ids", output="round_trips")
-    round_trips = F.col("round_trips") == F.coalesce("text", F.lit(""))
-    return decoded.withColumns({"round_trips": round_trips, "n_tokens": F.size("token_ids").cast("long")}).drop("text")
+    encoded = bpe.with_tokens(docs, output="token_ids", offsets=False, decoded=True)
+    tokens = F.col("token_ids")
+    columns = {
+        "token_ids": tokens["ids"],
+        "n_tokens": F.size(tokens["ids"]).cast("long"),
+        "round_trips": tokens["decoded"] == F.coalesce("text", F.lit("")),
+    }
+    return encoded.withColumns(columns).drop("text")
 
 
 STAGES = [
@@ -62,3 +70,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.drop()
         docs, previous = written.rows, written
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("dataset", help="folder with the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the encoded documents")
+    args = parser.parse_args()
+    with build_session("corpus-pipeline") as spark:
+        folders.require_new(spark, args.output)
+        try:
+            run(spark, args.dataset).write.parquet(args.output)
+        finally:
+            clear_scratch(spark)
+
+
+if __name__ == "__main__":
+    main()
