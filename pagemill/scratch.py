@@ -1,8 +1,9 @@
 """Intermediate tables in the cluster's shared checkpoint folder, where they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pagemill.session import sql_settings
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _roots: dict[str, folders.OwnFolder] = {}
+_steps: ContextVar[list[folders.OwnFolder]] = ContextVar("steps")
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -66,6 +68,7 @@ class ScratchTable:
     def __init__(self, source: DataFrame, **aggregates: Column):
         spark = source.sparkSession
         self._folder = folders.OwnFolder(spark, _root(spark), "table")
+        _steps.get([]).append(self._folder)
         observation = Observation()
         measures = [column.alias(name) for name, column in aggregates.items()]
         with sql_settings(spark, _RELEASE_SHUFFLES):
@@ -81,3 +84,17 @@ class ScratchTable:
 def materialize(source: DataFrame) -> DataFrame:
     """Compute a DataFrame now and return a reader of the stored result."""
     return ScratchTable(source).rows
+
+
+def materialize_outcome(build: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize` what a job of several steps returns, and remove the tables that it wrote on the way."""
+    steps = []
+    token = _steps.set(steps)
+    try:
+        outcome = build()
+    finally:
+        _steps.reset(token)
+    stored = materialize(outcome)
+    for folder in steps:
+        folder.remove()
+    return stored

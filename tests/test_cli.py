@@ -118,6 +118,17 @@ def test_scratch_tables_lie_in_the_checkpoint_folder_and_can_be_cleared(spark):
     assert not folders.exists(spark, folder) and folders.exists(spark, shared)
 
 
+def test_only_the_outcome_of_several_steps_is_kept(spark):
+    steps = []
+
+    def build():
+        steps.append(scratch.materialize(spark.range(3)))
+        return steps[0].where("id > 0")
+
+    assert_same_rows(scratch.materialize_outcome(build), [(1,), (2,)])
+    assert not any(folders.exists(spark, path) for path in steps[0].inputFiles())
+
+
 def test_a_cluster_without_a_checkpoint_folder_is_refused():
     context = SimpleNamespace(applicationId="application-1", master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
