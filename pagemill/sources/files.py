@@ -94,7 +94,11 @@ def watch_files(
     batch_bytes: int = BATCH_BYTES,
     **options,
 ) -> DataFrame:
-    """Spark's file stream over a folder tree, less its age limit, which would drop files unnoticed."""
+    """Spark's file stream over a folder tree, less its age limit, which would drop files unnoticed.
+
+    Spark then remembers and lists every file for good. The `options` cleanSource and sourceArchiveDir
+    have it move finished files away.
+    """
     enable_batched_listing(spark)
     limits = {"maxFileAge": "36500d", "maxBytesPerTrigger": batch_bytes}
     reader = spark.readStream.options(recursiveFileLookup=True, **limits, **options)

@@ -152,11 +152,12 @@ def plan_spans(files: DataFrame, task_bytes: int | None = None, cut: bool = True
 
     Only these small rows are shuffled, and `files` is read more than once. By default a task gets an
     even share of the input, within MIN_TASK_BYTES and MAX_TASK_BYTES. Without `cut`, every span is a whole
-    file. A stream has no known size, so its files are spread over the cores uncut.
+    file. A stream can't be probed, so its files are spread over the cores and its outsized ones are bulky.
     """
     cores = core_count(files.sparkSession)
     if files.isStreaming:
-        return SpanPlan(_uncut(files).repartition(cores))
+        is_bulky = F.col("size_bytes") > _CUT_ABOVE_TASKS * (task_bytes or MAX_TASK_BYTES)
+        return SpanPlan(*(_uncut(files.where(kind)).repartition(cores) for kind in (~is_bulky, is_bulky)), cores)
     placed, total, largest = _laid_end_to_end(files)
     share = task_bytes or min(max(math.ceil(total / cores), MIN_TASK_BYTES), MAX_TASK_BYTES)
     tasks = max(math.ceil(total / share), 1)

@@ -141,7 +141,8 @@ def test_a_file_does_not_grow_too_old_while_the_job_is_busy(spark, inbox, output
 
 
 def test_only_files_from_the_downtime_are_spared_the_age_limit(spark, inbox, output):
-    extract_once(spark, inbox, output, admission=Admission(start=CAPTURED))
+    with running_job(spark, inbox, output, admission=Admission(start=CAPTURED)):
+        wait_for(lambda: list(output.glob("_arrivals/log/_checkpoint/offsets/0")))
     move_in(inbox, "downtime.warc", page_record("downtime"), age=7200)
     with running_job(spark, inbox, output):
         move_in(inbox, "_stale.warc", page_record("stale"), age=7200)
@@ -301,13 +302,17 @@ def test_record_table_resumes_without_repeats(spark, inbox, output):
 
 def test_records_are_available_as_a_streaming_data_frame(spark, inbox, output):
     move_in(inbox, "a.warc", page_record("one") + image_record())
+    move_in(inbox, "large.warc", image_record() * 40)
 
     def job(arrivals):
-        writer = read_warc_stream(arrivals, Admission()).select("record_index").writeStream
+        records = read_warc_stream(arrivals, Admission(), task_bytes=1000)
+        writer = records.selectExpr("source_file", "record_index", "spark_partition_id() AS task").writeStream
         return writer.trigger(availableNow=True).start(str(output), checkpointLocation=f"{output}/_checkpoint")
 
     watch_archives(spark, str(inbox), str(output)).feed(job, None).awaitTermination()
-    assert_same_rows(spark.read.parquet(str(output)), [(0,), (1,)])
+    written = spark.read.parquet(str(output))
+    assert_same_rows(written.drop("task"), [("a.warc", 0), ("a.warc", 1), *(("large.warc", n) for n in range(40))])
+    assert written.where("source_file = 'large.warc'").select("task").distinct().count() > 1
 
 
 def test_records_in_any_order_are_counted_or_else_set_aside(spark, inbox, output):
