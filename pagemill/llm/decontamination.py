@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pagemill.llm.batches import Ragged, piecewise, ranges, whole_text
 from pagemill.llm.wand import BlockMaxIndex
 from pagemill.llm.words import ngrams, plain_words
-from pagemill.scratch import ScratchTable, materialize
+from pagemill.scratch import ScratchTable, materialize, materialize_outcome
 
 # Items are indexed in entries of at most this many words. Passages are twice as long and overlap by
 # half, so a copied entry lies whole in one of them.
@@ -181,7 +181,7 @@ def contamination_report(
     docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text", **options
 ) -> DataFrame:
     """For every row of `docs`: doc_id, whether `find_contamination` names it, for which items, and how closely."""
-    matches = materialize(find_contamination(docs, items, doc_id, text, **options))
+    matches = materialize_outcome(lambda: find_contamination(docs, items, doc_id, text, **options))
     closest = [F.max(name).alias(name) for name in ("score", "question_overlap", "answer_overlap")]
     by_doc = matches.groupBy("doc_id").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"), *closest)
     report = docs.select(F.col(doc_id).alias("doc_id")).join(by_doc, "doc_id", "left")
@@ -192,5 +192,5 @@ def drop_contaminated(
     docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text", **options
 ) -> DataFrame:
     """The rows whose id `find_contamination` doesn't name. Rows without an id stay."""
-    named = materialize(find_contamination(docs, items, doc_id, text, **options).select("doc_id").distinct())
+    named = materialize_outcome(lambda: find_contamination(docs, items, doc_id, text, **options).select("doc_id"))
     return docs.join(named, docs[doc_id] == named["doc_id"], "left_anti")

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pagemill.llm.batches import Ragged, piecewise, whole_text
 from pagemill.llm.linking import BLOCK_NODES, Links, tiled
 from pagemill.llm.words import shingles, spaced_words
-from pagemill.scratch import ScratchTable, materialize
+from pagemill.scratch import ScratchTable, materialize, materialize_outcome
 
 # How many entries of an inverted list can be scanned for the cost of shuffling one key.
 _KEY_COST = 1000
@@ -229,8 +229,9 @@ def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
 
     Rows without an id stay. Of rows that share one, that with the greatest text stays.
     """
-    classes = jaccard_join(docs, doc_id, text, **options).classes()
-    others = materialize(classes.where("doc_id != component_id").select("doc_id"))
+    others = materialize_outcome(
+        lambda: jaccard_join(docs, doc_id, text, **options).classes().where("doc_id != component_id").select("doc_id")
+    )
     rows = docs.select(F.col(doc_id).cast("long"), F.struct("*")).toDF("doc_id", "row")
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.col("row")[text].desc()))
     kept = rows.where("doc_id IS NOT NULL").join(others, "doc_id", "left_anti").withColumn("place", place)
