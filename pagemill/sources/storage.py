@@ -4,6 +4,7 @@ Python tasks can't call Hadoop's file systems, so they open files with Arrow's.
 where a store is and who may use it are read when a job is planned, and travel with its tasks.
 """
 
+import json
 import re
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
@@ -54,7 +55,8 @@ def _s3(settings: Settings, bucket: str) -> tuple[fs.FileSystem, str]:
 
     arguments = {argument: setting(name) for name, argument in _S3_ARGUMENTS.items() if setting(name)}
     uses_ssl, uses_paths, provider = (setting(name).strip().lower() for name in _S3_SWITCHES)
-    if provider.endswith(".anonymousawscredentialsprovider"):
+    if provider.endswith(".anonymousawscredentialsprovider") and "," not in provider:
+        arguments = {name: arguments[name] for name in arguments.keys() & {"endpoint_override", "region"}}
         arguments["anonymous"] = True
     if "endpoint_override" in arguments:
         arguments["force_virtual_addressing"] = uses_paths != "true"
@@ -92,7 +94,10 @@ class Storage:
 
     @classmethod
     def of(cls, spark: SparkSession) -> Self:
-        return cls(dict(folders.hadoop_settings(spark).getValByRegex(_RELEVANT_SETTINGS)))
+        found = folders.hadoop_settings(spark).getValByRegex(_RELEVANT_SETTINGS)
+        # As JSON they take one call into the JVM, rather than several each.
+        to_json = getattr(spark._jvm, "com.fasterxml.jackson.databind.ObjectMapper")().writeValueAsString
+        return cls(json.loads(to_json(found)))
 
     def require_supported(self, path: str) -> None:
         """Fail if a path names a file system that tasks can't open. Nothing is contacted."""
