@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pagemill.llm.batches import Ragged, piecewise, whole_text
 from pagemill.llm.linking import BLOCK_NODES, Links, tiled
 from pagemill.llm.words import shingles, spaced_words
+from pagemill.operators.grouping import first_per_group
 from pagemill.scratch import ScratchTable, materialize, materialize_outcome
 
 # How many entries of an inverted list can be scanned for the cost of shuffling one key.
@@ -72,11 +73,11 @@ def _unique_counts(docs: DataFrame, measure: _Measure) -> DataFrame:
 
 def _sets(docs: DataFrame, unique_counts: DataFrame, measure: _Measure) -> DataFrame:
     """doc_id, n_shingles and, unless the document can have no partner, its shingles and their digest."""
-    by_id = Window.partitionBy("doc_id").orderBy(F.desc("text"))
-    ranked = docs.repartition("doc_id").withColumn("last", F.lead("doc_id").over(by_id).isNull())
-    chosen = ranked.withColumn("first", F.lag("doc_id").over(by_id).isNull()).where("first")
+    ranked = first_per_group(docs, "doc_id", [F.desc("text")], count=2, place="place")
+    chosen = ranked.withColumn("rows", F.count("*").over(Window.partitionBy("doc_id"))).where("place = 1")
+    # The count of an id with several rows mixes their texts, and so proves nothing.
     counted = chosen.join(unique_counts, "doc_id", "left").select(
-        "doc_id", F.expr("if(last, coalesce(unique, 0), 0) AS unique"), measure.sets("text").alias("shingles")
+        "doc_id", F.expr("if(rows = 1, coalesce(unique, 0), 0) AS unique"), measure.sets("text").alias("shingles")
     )
     size = F.size("shingles").cast("long")
     may_link = (size > 0) & (size - F.col("unique") >= measure.least_overlap(size))
@@ -233,6 +234,5 @@ def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
         lambda: jaccard_join(docs, doc_id, text, **options).classes().where("doc_id != component_id").select("doc_id")
     )
     rows = docs.select(F.col(doc_id).cast("long"), F.struct("*")).toDF("doc_id", "row")
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.col("row")[text].desc()))
-    kept = rows.where("doc_id IS NOT NULL").join(others, "doc_id", "left_anti").withColumn("place", place)
-    return kept.where("place = 1").select("row.*").union(docs.where(F.isnull(doc_id)))
+    once_each = first_per_group(rows.where("doc_id IS NOT NULL"), "doc_id", [F.col("row")[text].desc()])
+    return once_each.join(others, "doc_id", "left_anti").select("row.*").union(docs.where(F.isnull(doc_id)))

@@ -34,15 +34,23 @@ _OUTPUT_ROWS = 1 << 16
 def tiled(members: DataFrame, block_share: Column) -> DataFrame:
     """Repeat each row of (group, node) for every tile it is in. Groups of one node have no tiles.
 
-    `block_share` is how much of a block a row takes up. `members` is read twice.
+    `block_share` is how much of a block a row takes up. `members` is read twice. Its rows are salted,
+    so that the repeating of a large group is itself shared among tasks.
     """
-    sizes = members.groupBy("group").agg(F.count("*").alias("nodes"), F.ceil(F.sum(block_share)).alias("blocks"))
-    groups = materialize(sizes.where("nodes > 1").drop("nodes"))
-    placed = members.join(groups, "group").selectExpr(
+    salts = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = members.withColumn("salt", F.pmod(F.hash("node"), F.lit(salts)))
+    loads = salted.groupBy("group", "salt").agg(F.count("*").alias("nodes"), F.sum(block_share).alias("share"))
+    sizes = loads.selectExpr(
+        "group",
+        "salt",
+        "sum(nodes) OVER (PARTITION BY group) AS nodes",
+        "ceil(sum(share) OVER (PARTITION BY group)) AS blocks",
+    )
+    placed = salted.join(materialize(sizes.where("nodes > 1").drop("nodes")), ["group", "salt"]).selectExpr(
         "*", "pmod(xxhash64(node), blocks) AS block", "explode(sequence(0, blocks - 1)) AS other"
     )
     return placed.selectExpr(
-        "* EXCEPT (blocks, other)", "least(block, other) AS low_block", "greatest(block, other) AS high_block"
+        "* EXCEPT (salt, blocks, other)", "least(block, other) AS low_block", "greatest(block, other) AS high_block"
     )
 
 
