@@ -11,6 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -65,16 +66,16 @@ class LinearModel:
 
 def _among(features: pd.Index, texts: Ragged) -> Ragged:
     """The texts' features that are among the given ones, as places in those."""
-    places = features.get_indexer(texts.values)
-    return texts.holding(places).where(places >= 0)
+    known = texts.where(pc.is_in(texts.values, pa.array(features)).to_numpy(zero_copy_only=False))
+    return known.holding(features.get_indexer(known.values))
 
 
 def _telling_features(texts: Ragged, labels: np.ndarray) -> tuple[pd.Index, np.ndarray]:
     """The features of two or more texts with the greatest chi-square, and their naive Bayes log ratios."""
-    counts = pd.Series(texts.values).value_counts(sort=False)
-    counts = counts[(counts > 1) & (counts < len(texts))].sort_index()
-    positive = pd.Series(texts.values[np.repeat(labels, texts.lengths)]).value_counts(sort=False)
-    positive, rate = positive.reindex(counts.index, fill_value=0), labels.mean()
+    features, spread = np.unique(texts.values, return_counts=True)
+    usable = (spread > 1) & (spread < len(texts))
+    counts, rate = pd.Series(spread[usable], features[usable]), labels.mean()
+    positive = pd.Series(texts.rows_where(labels).values).value_counts().reindex(counts.index, fill_value=0)
     chosen = ((positive - rate * counts) ** 2 / (counts * (len(texts) - counts))).nlargest(_MODEL_FEATURES).index
     ratios = (positive[chosen] / rate + 1) / ((counts[chosen] - positive[chosen]) / (1 - rate) + 1)
     return chosen, np.log(ratios.to_numpy())
