@@ -43,11 +43,17 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(hadoop_path)
 
 
-def matching(spark: SparkSession, pattern: str) -> list[tuple[str, int, int, bool]]:
-    """Path, size, modification time in microseconds and folder flag of each match of a glob pattern."""
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders that match a glob pattern."""
     file_system, hadoop_path = _resolve(spark, pattern)
-    found = file_system.globStatus(hadoop_path) or []
-    return [(s.getPath().toString(), s.getLen(), 1000 * s.getModificationTime(), s.isDirectory()) for s in found]
+    return [status.getPath().toString() for status in file_system.globStatus(hadoop_path) or [] if status.isDirectory()]
+
+
+def split_pattern(spark: SparkSession, pattern: str) -> list[tuple[str, str]]:
+    """For each alternative of a glob pattern, the pattern of its folders and a regex for the names in them."""
+    hadoop = getattr(spark._jvm, "org.apache.hadoop.fs")
+    alternatives = (each.rpartition("/") for each in hadoop.GlobExpander.expand(pattern))
+    return [(parents, hadoop.GlobPattern.compile(name).pattern()) for parents, _, name in alternatives]
 
 
 def require_new(spark: SparkSession, path: str) -> None:

@@ -18,7 +18,7 @@ _LEDGER_COLUMNS = "file_path string, run_no int, pages long, damaged boolean"
 
 def _read_from_runs(spark: SparkSession, table_folder: str, part: str, columns: str) -> DataFrame:
     found = folders.matching(spark, f"{folders.literal(table_folder)}/run-*/{part}")
-    paths = [folders.literal(path) for path, *_ in found]
+    paths = [folders.literal(path) for path in found]
     return spark.read.schema(columns).parquet(*paths, recursiveFileLookup=True)
 
 

@@ -3,6 +3,7 @@
 import re
 from collections.abc import Iterable, Iterator
 from contextlib import suppress
+from functools import reduce
 from itertools import islice
 
 import pyarrow as pa
@@ -66,6 +67,13 @@ def _open_folders(entries: DataFrame, root: str, recursive: bool) -> DataFrame:
     return entries.mapInArrow(open_folders, _ENTRY_COLUMNS)
 
 
+def _matches(spark: SparkSession, root: str, folder_pattern: str, name_regex: str) -> DataFrame:
+    """Only the folders of a pattern are looked up here. What they hold is listed and matched in tasks."""
+    found = [(folder[len(root) + 1 :], True) for folder in folders.matching(spark, folder_pattern)]
+    entries = _open_folders(spark.createDataFrame(found, "file_path string, is_folder boolean"), root, recursive=False)
+    return entries.where(F.substring_index("file_path", "/", -1).rlike(rf"(?s)\A(?:{name_regex})\z"))
+
+
 def _starting_points(spark: SparkSession, path: str) -> tuple[str, DataFrame]:
     """The folder that file paths are relative to, and the entries that a path or pattern names."""
     path = task_location(spark, path)
@@ -73,12 +81,13 @@ def _starting_points(spark: SparkSession, path: str) -> tuple[str, DataFrame]:
         top = spark.range(1, numPartitions=1).selectExpr("'' AS file_path", "true AS is_folder")
         return path, _open_folders(top, path, recursive=False)
     pattern = folders.literal(path) if folders.exists(spark, path) else path
-    matches = folders.matching(spark, pattern)
-    if not matches:
-        raise FileNotFoundError(f"input path does not exist: {path}")
     fixed_part = re.split(r"[*?\[{]", path)[0] if pattern == path else path
     root = fixed_part.rpartition("/")[0]
-    return root, spark.createDataFrame([(match[len(root) + 1 :], *rest) for match, *rest in matches], _ENTRY_COLUMNS)
+    alternatives = (_matches(spark, root, *alternative) for alternative in folders.split_pattern(spark, pattern))
+    entries = reduce(DataFrame.union, alternatives).distinct()
+    if entries.isEmpty():
+        raise FileNotFoundError(f"input path does not exist: {path}")
+    return root, entries
 
 
 def with_location(files: DataFrame, folder: str) -> DataFrame:

@@ -195,8 +195,10 @@ def test_listing_takes_folders_files_and_patterns(spark, tmp_path):
     assert listed("b/3[x].warc") == [("3[x].warc", 3)]
     assert listed("*/*.warc") == [("a/1.warc", 1), ("b/3[x].warc", 3)]
     assert listed("a/d*") == [("deep/er/_2.gz", 0)]
-    with pytest.raises(FileNotFoundError):
-        listed("missing")
+    assert listed("{a/?.warc,b/[0-9]*,a/1*}") == [("a/1.warc", 1), ("b/3[x].warc", 3)]
+    for missing in ("missing", "missing/*", "a/*.gz"):
+        with pytest.raises(FileNotFoundError):
+            listed(missing)
 
 
 def test_unpacking_refuses_paths_that_leave_the_folder(spark, tmp_path):
