@@ -39,6 +39,13 @@ def withdraw_from_store(spark: SparkSession, store_folder: str, domain: str) ->
     return replaced
 
 
+def _require_no_subfolders(storage: Storage, rows: Rows) -> None:
+    for folder, _ in rows:
+        file_system, place = storage.connect(folder.as_py())
+        if not all(info.is_file for info in file_system.get_file_info(fs.FileSelector(place))):
+            raise ValueError(f"{folder} can't be exchanged: text must lie in subfolders that hold only files")
+
+
 def _prepare(lines: DataFrame, domain: str, draft: str) -> None:
     """Write which folders hold pages of the site, and what remains of each."""
     is_withdrawn = _is_of_site(keys.key_address(F.col("page_key"), keys.key_stamp("page_key")), domain)
@@ -46,6 +53,7 @@ def _prepare(lines: DataFrame, domain: str, draft: str) -> None:
     affected = read_parquet(lines.sparkSession, f"{draft}/folders", _FOLDER_COLUMNS)
     if affected.isEmpty():
         raise folders.NothingToPublish
+    run_in_tasks(affected, _require_no_subfolders)
     remaining = lines.where(~is_withdrawn).join(affected, "folder").select(kept_whole("line_text"), "name")
     remaining.write.partitionBy("name").text(f"{draft}/new", compression="gzip", lineSep="\n")
 
@@ -83,8 +91,6 @@ def withdraw_from_lines(
     last = folders.last_number(spark, orders, "run") or 0
     if last:
         _exchange(spark, folders.numbered(orders, "run", last))
-    if folders.children(spark, root, "part-"):
-        raise ValueError(f"{output_folder} holds text files itself; name the folder above it")
     lines, order = split_lines(read_lines_with_paths(spark, root), separator), folders.numbered(orders, "run", last + 1)
     if not folders.publish(spark, order, lambda draft: _prepare(lines, domain, draft)):
         return None

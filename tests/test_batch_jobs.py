@@ -184,9 +184,10 @@ def test_withdrawal_rewrites_only_what_it_must_and_survives_an_interruption(spar
     untouched = (tmp_path / "out_3/part-0").stat()
 
     with monkeypatch.context() as patch, pytest.raises(Interrupted):
-        patch.setattr(withdrawal, "run_in_tasks", interrupt)
+        patch.setattr(withdrawal, "_exchange", interrupt)
         withdrawal.withdraw_from_lines(spark, output, "a.example")
     (remainder,) = tmp_path.glob("_withdrawals/*/new/name=*")
+    (remainder.parents[1] / "old").mkdir()
     (tmp_path / "out_2 %+").rename(remainder.parents[1] / "old" / remainder.name)
 
     for _ in range(2):
@@ -203,3 +204,10 @@ def test_withdrawal_from_a_store_publishes_one_version(spark, tmp_path):
     replaced = [withdrawal.withdraw_from_store(spark, str(tmp_path), "a.example") for _ in range(2)]
     assert replaced == [f"{tmp_path}/version-00000001", None]
     assert_same_rows(page_store.read_store(spark, str(tmp_path)).select("address"), [("http::b.example::/::null",)])
+
+
+def test_withdrawal_refuses_a_folder_that_holds_others(spark, tmp_path):
+    files = {"out_1/part-0": b"http::a.example::/::null\tours", "out_1/nested/part-0": b"urn:b\tother"}
+    with pytest.raises(Exception, match="can't be exchanged"):
+        withdrawal.withdraw_from_lines(spark, write_files(tmp_path, files), "a.example")
+    assert snapshot(tmp_path) == files
