@@ -1,7 +1,5 @@
 """The batch job: a folder of web archives in, a folder of keyed one-line pages out."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from pagemill import folders
@@ -13,11 +11,9 @@ from pagemill.sources.archives import Needs, scan_archives
 from pagemill.sources.files import list_files
 
 
-def archive_pages(
-    archives: DataFrame, legacy: bool = True, carry: Sequence[str] = (), needs: Needs = Needs.HTML_BYTES
-) -> DataFrame:
-    """The pages of some archives, given as `scan_archives` takes them, with their records' columns."""
-    records = scan_archives(archives, needs=needs, carry=carry, block_contains=HTML_TYPE.encode())
+def archive_pages(archives: DataFrame, legacy: bool = True, needs: Needs = Needs.HTML_BYTES, **options) -> DataFrame:
+    """The pages of some archives, with their records' columns. Archives and options are as for `scan_archives`."""
+    records = scan_archives(archives, needs=needs, block_contains=HTML_TYPE.encode(), **options)
     return extract_pages(with_http(pinned(records, "target_uri")), legacy)
 
 

@@ -47,7 +47,7 @@ def _carry_out(pages: DataFrame, order: str, output_folder: str, separator: str)
 
 
 def _ordered_pages(orders: DataFrame, input_folder: str, legacy: bool) -> DataFrame:
-    return archive_pages(with_location(orders, input_folder), legacy, carry=["decision"])
+    return archive_pages(with_location(orders, input_folder), legacy, carry=["decision"], missing_ok=True)
 
 
 def write_micro_batch(

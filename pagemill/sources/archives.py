@@ -88,15 +88,9 @@ def _opened(
         if location is None:
             for batch, position, row in own_rows:
                 yield batch, position, pa.BufferReader(batch["file_bytes"][position].as_buffer()), row
-            continue
-        try:
-            stream = storage.open(location)
-        except FileNotFoundError:
-            if not missing_ok:
-                raise
-            stream = pa.BufferReader(b"")
-        with stream:
-            yield from ((batch, position, stream, row) for batch, position, row in own_rows)
+        else:
+            with storage.open(location, missing_ok) as stream:
+                yield from ((batch, position, stream, row) for batch, position, row in own_rows)
 
 
 def _record_batch(carried: pa.RecordBatch, rows: list[tuple]) -> pa.RecordBatch:
@@ -152,6 +146,7 @@ def scan_archives(
     carry: Sequence[str] = (),
     block_contains: bytes = b"",
     keep_empty: bool = False,
+    missing_ok: bool = False,
     task_bytes: int | None = None,
 ) -> DataFrame:
     """One row per record, with source_file, record_index, block, its digest and offsets, and RECORD_HEADERS.
@@ -164,11 +159,14 @@ def scan_archives(
     block_contains: leave out sound records without these bytes. Catalyst can't push a filter into
         Python, so this is how images and the like are kept from crossing into the JVM.
     keep_empty: give a file without content one row with a null record_index.
+    missing_ok: give a file that has gone since it was listed a damaged row, instead of failing.
     """
 
-    def read(stream: BinaryIO, span: dict) -> Iterator[tuple[int | None, Frame]]:
+    def read(stream: pa.NativeFile, span: dict) -> Iterator[tuple[int | None, Frame]]:
         reader = ArchiveReader(stream, span.get("entry_offset", 0), span.get("first_plain_offset", 0))
-        if keep_empty and not span.get("entry_offset") and not reader.fill(1):
+        if span.get("size_bytes") and not stream.size():
+            yield span["first_index"], Frame(read_error="file is gone or was emptied")
+        elif keep_empty and not span.get("entry_offset") and not reader.fill(1):
             yield None, Frame()
         frames = islice(reader.frames(blocks=needs is not Needs.NOTHING), span.get("record_limit"))
         for index, frame in enumerate(frames, span.get("first_index", 0)):
@@ -180,11 +178,11 @@ def scan_archives(
         return map_frames(archives.select("file_path", "file_bytes", *carry), read, carry)
     needed = dict.fromkeys(["file_path", "location", "size_bytes", *carry])
     plan = plan_spans(archives.select(*needed), task_bytes)
-    records = map_frames(plan.even, read, carry)
+    records = map_frames(plan.even, read, carry, missing_ok)
     if plan.bulky is None:
         return records
     # What can't be cut has to be framed by one task, but all further work on its records is spread.
-    return records.union(map_frames(plan.bulky, read, carry).repartition(plan.bulky_tasks))
+    return records.union(map_frames(plan.bulky, read, carry, missing_ok).repartition(plan.bulky_tasks))
 
 
 def read_warc(spark: SparkSession, path: str, **options) -> DataFrame:

@@ -105,7 +105,7 @@ def _cut(files: DataFrame, task_bytes: int, tasks: int) -> DataFrame:
     def probe_ranges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for location, start in zip(*batch.to_pydict().values()):
-                with storage.open(location) as stream:
+                with storage.open(location, missing_ok=True) as stream:
                     leg = _probe(stream, start, start + task_bytes)
                 if leg:
                     yield from _table(location, Leg._fields, [leg]).to_batches()
@@ -114,7 +114,7 @@ def _cut(files: DataFrame, task_bytes: int, tasks: int) -> DataFrame:
         location = probes["location"][0].as_py()
         legs = {row["entry"]: Leg(**row) for row in probes.select(Leg._fields).to_pylist()}
         spans, entry, index, plain = [], 0, 0, 0
-        with storage.open(location) as stream:
+        with storage.open(location, missing_ok=True) as stream:
             while entry is not None:
                 leg = legs.get(entry) or _walk(stream, entry, (entry // task_bytes + 1) * task_bytes)
                 end, limit = (stream.size(), None) if leg.next_entry is None else (leg.next_entry, leg.records)

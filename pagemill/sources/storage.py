@@ -112,9 +112,15 @@ class Storage:
         file_system, prefix = self._connections[scheme, authority]
         return file_system, prefix + path
 
-    def open(self, location: str) -> pa.NativeFile:
+    def open(self, location: str, missing_ok: bool = False) -> pa.NativeFile:
+        """With `missing_ok`, a file that is gone reads as empty."""
         file_system, path = self.connect(location)
-        return file_system.open_input_file(path)
+        try:
+            return file_system.open_input_file(path)
+        except FileNotFoundError:
+            if missing_ok:
+                return pa.BufferReader(b"")
+            raise
 
     def _resolve(self, location: str) -> tuple[str, str, str]:
         """The scheme, authority and path of a location, after following any mount table."""

@@ -57,7 +57,8 @@ def start_extraction(
 
     Uploads in progress and files that are too old on arrival are skipped. With `new_files_only`, so
     are files modified before the job's first start, which is `admission.start` or else now. Every
-    decision is logged (see `logged_decisions`), so that `run_backfill` can make up for the skips.
+    decision is logged (see `logged_decisions`), so that `run_backfill` can make up for the skips. A file
+    that is damaged, or gone before its turn, doesn't stop the job.
     """
     folders.require_named(input_folder=input_folder, output_folder=output_folder)
     rules = since_first_start(spark, output_folder, admission) if new_files_only else replace(admission, start=None)
@@ -90,7 +91,8 @@ def start_record_table(arrivals: DataFrame, folder: str, interval: str | None =
 
     def append(archives: DataFrame, batch_id: int) -> bool:
         with cached(archives):
-            return append_batch(scan_archives(archives).select(column_names(_RECORD_COLUMNS)), folder, batch_id)
+            records = scan_archives(archives, missing_ok=True)
+            return append_batch(records.select(column_names(_RECORD_COLUMNS)), folder, batch_id)
 
     return start_batches(taken_archives(arrivals, Admission(max_age=None)), append, folder, interval)
 
@@ -119,7 +121,7 @@ def start_volume_monitor(
     def merge(archives: DataFrame, batch_id: int) -> bool:
         with cached(archives):
             files = archives.selectExpr("interval_start", "1L", "size_bytes", "0L")
-            pages = archive_pages(archives, carry=["interval_start"], needs=Needs.HEADS)
+            pages = archive_pages(archives, carry=["interval_start"], needs=Needs.HEADS, missing_ok=True)
             both = files.union(pages.selectExpr("interval_start", "0L", "0L", "1L"))
             return table.merge(both.toDF("interval_start", "files", "input_bytes", "pages"), batch_id)
 

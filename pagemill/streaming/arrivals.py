@@ -47,13 +47,13 @@ class WatchedFolder:
         found = find_files(self.spark, self.folder)
         unseen = found.join(read_appended(self.spark, self.log, DELIVERY_COLUMNS), "file_path", "left_anti")
         timed = unseen.withColumn("arrived_at", F.col("modified_at") if after_downtime else F.current_timestamp())
-        new = ScratchTable(self._as_delivered(timed).select(column_names(DELIVERY_COLUMNS)), size=F.sum("size_bytes"))
+        new = ScratchTable(timed.select(column_names(DELIVERY_COLUMNS)), size=F.sum("size_bytes"))
         try:
             folders.make(self.spark, self.log)
             if new.count:
                 parts = min(max(math.ceil(new.totals["size"] / self.batch_bytes), 1), new.count)
                 number = (folders.last_number(self.spark, self.log, "look") or 0) + 1
-                in_order = new.rows.repartitionByRange(parts, "arrived_at", "file_path")
+                in_order = self._as_delivered(new.rows).repartitionByRange(parts, "arrived_at", "file_path")
                 folders.publish(self.spark, folders.numbered(self.log, "look", number), in_order.write.parquet)
         finally:
             new.drop()
@@ -73,12 +73,13 @@ class WatchedFolder:
         return Queries(started)
 
     def _as_delivered(self, files: DataFrame) -> DataFrame:
+        """The delivery log is read after the folder, so that it has all that was logged before a file came."""
         if self.delivery_log is None:
             return files
         logged = read_appended(self.spark, self.delivery_log, DELIVERY_COLUMNS)
         times = logged.groupBy("file_path").agg(F.expr("min(struct(arrived_at, modified_at)) AS logged"))
         corrections = {name: F.coalesce(f"logged.{name}", name) for name in ("modified_at", "arrived_at")}
-        return files.join(times, "file_path", "left").withColumns(corrections)
+        return files.join(times, "file_path", "left").withColumns(corrections).drop("logged")
 
 
 def watch_archives(spark: SparkSession, folder: str, output_folder: str, **options) -> WatchedFolder:

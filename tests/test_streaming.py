@@ -206,16 +206,17 @@ def test_state_partitions_do_not_follow_the_cores_at_the_start(spark, inbox, out
     assert '"spark.sql.shuffle.partitions":"200"' in (output / "_checkpoint/offsets/0").read_text()
 
 
-def test_an_upload_renamed_in_the_middle_of_a_micro_batch_does_not_stop_the_job(spark, inbox, output, monkeypatch):
+@pytest.mark.parametrize("name", ["COPYING.warc", ".done.warc.tmp"])
+def test_a_file_renamed_in_the_middle_of_a_micro_batch_does_not_stop_the_job(spark, inbox, output, monkeypatch, name):
     write = archives.write_micro_batch
 
     def rename_then_write(*args):
-        for upload in inbox.glob("*COPYING*"):
+        for upload in inbox.glob(name):
             upload.rename(inbox / "done.warc")
         write(*args)
 
     monkeypatch.setattr(archives, "write_micro_batch", rename_then_write)
-    move_in(inbox, "COPYING.warc", page_record("uploaded"))
+    move_in(inbox, name, page_record("uploaded"))
     for _ in range(2):
         extract_once(spark, inbox, output, new_files_only=False)
     assert written_texts(spark, output) == ["uploaded"]
