@@ -26,13 +26,13 @@ from pagemill.llm.words import shingles, spaced_words
 from pagemill.operators.grouping import first_per_group
 from pagemill.scratch import ScratchTable, materialize, materialize_outcome
 
-# How many entries of an inverted list can be scanned for the cost of shuffling one key.
-_KEY_COST = 1000
+# In entries of an inverted list scanned: the cost of shuffling a key, and of carrying it to one tile.
+_KEY_COST, _CARRY_COST = 1000, 50
 
 # The share of all shingles that is probed for uniqueness, beyond the share that a set may lack.
 _PROBE_MARGIN = 0.25
 
-_BLOCK_SHINGLES = 1 << 19
+_BLOCK_VALUES = 1 << 19
 _MATRIX_CELLS = 1 << 22
 
 
@@ -111,9 +111,14 @@ def _prefixes(nodes: DataFrame, measure: _Measure, subset_size: int) -> DataFram
 
 
 def cheapest_boundary(prefixes: DataFrame, subset_size: int) -> int:
-    """The greatest size of a small set, a power of two or 0, for which the join costs least."""
+    """The greatest size of a small set, a power of two or 0, for which the join costs least.
+
+    Enumerating saves a set the scan of its lists. But it has more keys, and if its lists are long
+    because it is one of a large family, it carries them to each of the family's tiles.
+    """
     subsets = math.prod(F.greatest(F.size("combined") - taken, F.lit(0)) / (taken + 1) for taken in range(subset_size))
-    extra = _KEY_COST * (subsets - F.size("listed")) - F.col("list_lengths")
+    tiles = F.col("list_lengths") / F.size("listed") / BLOCK_NODES
+    extra = (subsets - F.size("listed")) * (_KEY_COST + _CARRY_COST * tiles) - F.col("list_lengths")
     by_size = prefixes.groupBy(F.ceil(F.log2("n_shingles"))).agg(F.sum(extra)).collect()
     costs, total = {0: 0.0}, 0.0
     for bits, extra_cost in sorted(by_size):
@@ -153,7 +158,8 @@ def _tiles(nodes: DataFrame, keys: DataFrame, block_nodes: int) -> DataFrame:
         )
     )
     members = sets.withColumn("group", F.explode(F.array_distinct("key_groups")))
-    return tiled(members, F.least(F.greatest(F.col("n_shingles") / _BLOCK_SHINGLES, F.lit(1 / block_nodes)), F.lit(1)))
+    by_values = (F.col("n_shingles") + F.size("keys")) / _BLOCK_VALUES
+    return tiled(members, F.least(F.greatest(by_values, F.lit(1 / block_nodes)), F.lit(1)))
 
 
 def _overlaps(sets: Ragged) -> np.ndarray:

@@ -75,7 +75,7 @@ def test_boundary_follows_the_cost_of_subsets_and_of_lists(spark):
         columns = "n_shingles long, listed array<long>, combined array<long>, list_lengths long"
         return cheapest_boundary(spark.createDataFrame(rows, columns), 2)
 
-    assert [boundary(length) for length in (2, 2_000, 50_000, 10**7)] == [0, 16, 64, 4096]
+    assert [boundary(length) for length in (2, 2_000, 50_000, 10**7)] == [0, 16, 64, 64]
 
 
 def test_one_document_of_each_class_stays_whatever_the_ids(spark):
