@@ -21,6 +21,8 @@ from pyspark.sql.types import StructType
 
 from pagemill.llm.batches import Converter, piecewise, whole_text
 from pagemill.llm.vocabularies import RANKS_FILE, count_tokens, rank_encoding, read_vocabulary
+from pagemill.operators.ordered import Histories
+from pagemill.scratch import ScratchTable
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 
@@ -38,6 +40,7 @@ _PART_FIELDS = {
 }
 PART_TYPE = f"struct<{', '.join(f'{name}: {kind}' for name, kind in _PART_FIELDS.items())}>"
 
+_PIECE = ("conv_id", "segment", "piece")
 _FORMATTED_COLUMNS = (
     "text string, n_turns long, n_tokens long, loss_spans array<struct<start: long, end: long>>, "
     "attachments array<struct<type: string, uri: string, start: long, end: long, n_tokens: long>>"
@@ -165,6 +168,23 @@ def unescaped(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*+)\|", "<$1|")
 
 
+def _in_pieces(rows: DataFrame, size: int) -> DataFrame:
+    """place, piece, said and its copies, such that no piece of a segment has more than `size` turns.
+
+    Only repeated or missing turn numbers can crowd a segment. Its equal turns are then counted, and the
+    different ones ranked across the cluster, so no task sees all of it.
+    """
+    crowded = ScratchTable(rows.groupBy("place").count().where(F.col("count") > size))
+    whole = rows.selectExpr("place", "0L AS piece", "said", "1 AS copies")
+    if not crowded.count:
+        return whole
+    counted = rows.join(crowded.rows, "place", "left_semi").groupBy("place", "said").count()
+    ranked = Histories.of(counted, "place", ["said"]).with_running_sums(stop="count").to_frame()
+    pieces = ranked.selectExpr("*", f"explode(sequence((stop - count) DIV {size}, (stop - 1) DIV {size})) AS piece")
+    copies = f"int(least(stop, (piece + 1) * {size}) - greatest(stop - count, piece * {size})) AS copies"
+    return whole.join(crowded.rows, "place", "left_anti").union(pieces.selectExpr("place", "piece", "said", copies))
+
+
 def format_conversations(
     turns: DataFrame,
     conv_id: str = "conv_id",
@@ -177,22 +197,24 @@ def format_conversations(
     segment_turns: int = 1024,
     ranks: str | None = None,
 ) -> DataFrame:
-    """conv_id, segment, text, n_turns, n_tokens, loss_spans and attachments, from one row per turn.
+    """conv_id, segment, piece, text, n_turns, n_tokens, loss_spans and attachments, from one row per turn.
 
     `content` is a string or an array of `PART_TYPE`. Spans count code points, ends exclusive; those of
     the loss cover the text of `trained_role` and nothing else. n_tokens counts text under the tiktoken
     file `ranks`, a marker as one token, and attachments as expanded.
 
-    Turns are numbered from 0. Each `segment_turns` of them make one row, so an endless conversation is
-    shared among tasks; its rows in order of segment are its whole text. Turns without a number form a
-    null segment, which comes last. Repeated turns all stay, ordered by role and content. A null role or
-    content is empty, a null conv_id is one conversation, and texts of any length are kept whole.
+    Turns are numbered from 0. Each `segment_turns` numbers make a segment, and turns without a number
+    a null one, which comes last. A segment with more turns than that is cut into pieces. So an endless
+    conversation is shared among tasks, and its rows in order of segment and piece are its whole text.
+    Repeated turns all stay, ordered by role and content. A null role or content is empty, a null
+    conv_id is one conversation, and texts of any length are kept whole. `turns` is read more than once.
     """
     is_plain = dict(turns.select(content).dtypes)[content] == "string"
     parts = F.array(content_part("text", text=whole_text(content))) if is_plain else F.col(content)
     said = F.struct(F.col(turn).alias("turn"), whole_text(role).alias("role"), parts.alias("parts"))
-    rows = turns.select(conv_id, F.floor(F.col(turn) / segment_turns), said).toDF("conv_id", "segment", "said")
-    segments = rows.repartition("conv_id", "segment").groupBy("conv_id", "segment")
+    place = F.struct(F.col(conv_id).alias("conv_id"), F.floor(F.col(turn) / segment_turns).alias("segment"))
+    rows = _in_pieces(turns.select(place.alias("place"), said.alias("said")), segment_turns)
+    pieces = rows.select("place.*", "piece", "said", "copies").repartition(*_PIECE).groupBy(*_PIECE)
 
     vocabulary, result = read_vocabulary(ranks, RANKS_FILE), to_arrow_type(StructType.fromDDL(_FORMATTED_COLUMNS))
 
@@ -201,8 +223,8 @@ def format_conversations(
         return lambda lists: pa.array([flattener().flatten(each) for each in lists.to_pylist()], result)
 
     flatten = piecewise(prepare, _FORMATTED_COLUMNS, piece_size=segment_turns)
-    ordered = segments.agg(F.sort_array(F.collect_list("said")).alias("turns"))
-    return ordered.withColumn("flat", flatten("turns")).select("conv_id", "segment", "flat.*")
+    ordered = pieces.agg(F.expr("sort_array(flatten(collect_list(array_repeat(said, copies)))) AS turns"))
+    return ordered.withColumn("flat", flatten("turns")).select(*_PIECE, "flat.*")
 
 
 def read_turns(text: Column) -> Column:

@@ -85,6 +85,21 @@ def test_a_long_conversation_is_cut_into_segments_that_add_up_to_it(spark):
     assert "".join(text for *_, text in segments) == format_conversations(rows).first().text
 
 
+def test_repeated_and_missing_turn_numbers_cannot_crowd_a_row(spark):
+    said = [(0, "again")] * 35 + [(1, f"{n:02d}") for n in range(8)] + [(10, "alone")]
+    said += [(None, f"{n // 2:02d}") for n in range(25)]
+    rows = [(conv_id, turn, "user", text) for conv_id in (1, None) for turn, text in said] + [(2, 0, "user", "hi")]
+    formatted = format_conversations(turn_table(spark, random.Random(2).sample(rows, len(rows))), segment_turns=10)
+    ordered = formatted.orderBy(F.asc_nulls_last("segment"), "piece")
+    found = rows_of(ordered.select("conv_id", read_turns(F.col("text"))["text"]))
+
+    assert [texts for conv_id, texts in found if conv_id == 2] == [["hi"]]
+    for wanted in (1, None):
+        pieces = [texts for conv_id, texts in found if conv_id == wanted]
+        assert [len(piece) for piece in pieces] == [10, 10, 10, 10, 3, 1, 10, 10, 5]
+        assert sum(pieces, []) == [text for _, text in said]
+
+
 def test_nulls_repeats_other_columns_and_empty_tables(spark):
     rows = [(1, 0, "b", "x"), (1, 0, "a", "y"), (1, 0, "a", "y"), (1, None, None, None), (None, 0, "a", "")]
     turns = with_clashing_columns(turn_table(spark, rows), "segment", "parts", "said", "flat")
