@@ -6,8 +6,9 @@ document has word for word. The index goes to the documents, so the corpus is ne
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import cache, partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -95,9 +96,15 @@ class _Matcher:
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         words = plain_words(texts).hashes()
+
+        # A text may hold a whole benchmark, so its runs are sorted once for all the items that it retrieves.
+        @cache
+        def sorted_runs(row: int, size: int) -> np.ndarray:
+            return np.sort(_runs(words[row], size))
+
         found = []
         for (row, item), score in sorted(self._retrieve(words).items()):
-            if overlaps := self._verify(words[row], item):
+            if overlaps := self._verify(partial(sorted_runs, row), item):
                 found.append((row, item, score, *overlaps))
         rows, items, *figures = zip(*found) if found else [()] * 5
         fields = [self._item_ids.take(pa.array(items, pa.int64())), *(pa.array(each, pa.float64()) for each in figures)]
@@ -116,10 +123,10 @@ class _Matcher:
         pairs = zip(rows[hits.queries[rising]].tolist(), self._entry_items[hits.entries[rising]].tolist())
         return dict(zip(pairs, hits.scores[rising].round(6).tolist()))
 
-    def _verify(self, text: np.ndarray, item: int) -> list[float | None]:
+    def _verify(self, text_runs: Callable[[int], np.ndarray], item: int) -> list[float | None]:
         """The overlaps of the question and of the answer, or nothing if they don't suffice."""
         sizes = [len(part[item]) for part in self._parts]
-        covered = [_covered_words(part[item], text, self._criteria.ngram) for part in self._parts]
+        covered = [_covered_words(part[item], text_runs, self._criteria.ngram) for part in self._parts]
         fewest = min(self._criteria.min_words, sum(sizes))
         options = zip([*covered, sum(covered)], [*sizes, sum(sizes)])
         if not any(count >= max(fewest, self._criteria.min_overlap * size) for count, size in options):
@@ -127,14 +134,17 @@ class _Matcher:
         return [count / size if size else None for count, size in zip(covered, sizes)]
 
 
-def _covered_words(part: np.ndarray, text: np.ndarray, ngram: int) -> int:
+def _runs(words: np.ndarray, size: int) -> np.ndarray:
+    return ngrams(Ragged(words, np.array([0, len(words)])), size).values
+
+
+def _covered_words(part: np.ndarray, text_runs: Callable[[int], np.ndarray], ngram: int) -> int:
     """How many words of a part lie in an n-gram that the text has too. A shorter part must be there whole."""
     size = min(ngram, len(part))
     if not size:
         return 0
-    runs = ngrams(Ragged(np.concatenate((part, text)), np.array([0, len(part), len(part) + len(text)])), size)
-    in_text = np.sort(runs[1])
-    is_found = np.searchsorted(in_text, runs[0], "right") > np.searchsorted(in_text, runs[0])
+    runs, in_text = _runs(part, size), text_runs(size)
+    is_found = np.searchsorted(in_text, runs, "right") > np.searchsorted(in_text, runs)
     return np.count_nonzero(np.convolve(is_found, np.ones(size)))
 
 

@@ -72,6 +72,14 @@ def test_items_are_found_at_any_place_in_any_disguise(spark, index_words):
     assert_same_rows(found.select("doc_id", "item_id"), expected)
 
 
+def test_a_document_that_holds_a_whole_benchmark_is_named_for_every_item(spark):
+    chance = random.Random(5)
+    items = [(f"q{n}", prose(chance, 30), prose(chance, n % 7)) for n in range(3000)]
+    dump = "\n".join(f"{question}? {answer}" for _, question, answer in items)
+    found = find_contamination(documents(spark, [dump]), item_table(spark, items))
+    assert_same_rows(found.select("item_id", "question_overlap"), [(name, 1) for name, *_ in items])
+
+
 def test_question_and_answer_are_verified_apart(spark):
     chance = random.Random(3)
     question, answer, brief = prose(chance, 30), prose(chance, 40), prose(chance, 6)
