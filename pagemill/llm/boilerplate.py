@@ -229,8 +229,9 @@ def main_texts(
 
     parsed = raw.withColumn("page", piecewise(lambda: _parse, _PAGE_COLUMNS)(whole_text("html")))
     dealt = parsed.select("key", "url", "host", "page.*").join(hosts, "host")
+    placed = dealt.withColumn("part", F.pmod(F.xxhash64("key", "url", "lines"), "parts"))
     # Said outright, or after a join by shuffle Spark would leave all parts of a host in one task.
-    by_part = dealt.withColumn("part", F.pmod(F.xxhash64("key", "url"), "parts")).repartition(*_PART).groupBy(*_PART)
+    by_part = placed.repartition(*_PART).groupBy(*_PART)
 
     passage_columns = "host string, host_pages long, parts long, passage long"
     nominated = by_part.applyInArrow(lambda part, own: _nominate(rule, part, own), passage_columns).distinct()

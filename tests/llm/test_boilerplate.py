@@ -75,8 +75,9 @@ def test_repeats_alone_reveal_the_template_however_a_host_is_dealt(spark, part_b
     assert extracted(spark, pages, part_bytes=part_bytes) == [*expected, f"{legal}\n\n{menu}"]
 
 
-def test_a_hot_host_is_shared_among_tasks_without_any_broadcast(spark):
-    pages = page_table(spark, [(number, "http://hot.example/", f"<p>{number}") for number in range(2000)])
+@pytest.mark.parametrize("has_ids", [True, False])
+def test_a_hot_host_is_shared_among_tasks_without_any_broadcast(spark, has_ids):
+    pages = page_table(spark, [(n if has_ids else None, "http://hot.example/", f"<p>{n}") for n in range(2000)])
     settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     with sql_settings(spark, settings):
         loads = rows_of(main_texts(pages, part_bytes=1).groupBy(F.spark_partition_id()).count())
