@@ -6,7 +6,7 @@ their first few. Small sets enumerate fixed-size subsets of those and meet on eq
 unrelated sets seldom share. Large sets have too many subsets and meet in the inverted lists of single
 shingles. The size that divides the two is the one of least estimated cost.
 
-Counts, order and boundary only decide how much work is done. Every candidate is verified on its whole
+Counts, order and boundary only decide how much work is done. Every link is established on whole
 sets, with shingles compared by 64-bit hashes.
 """
 
@@ -21,9 +21,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagemill.llm.batches import Ragged, piecewise, whole_text
-from pagemill.llm.linking import BLOCK_NODES, Links, tiled
+from pagemill.llm.linking import BLOCK_NODES, Links
 from pagemill.llm.words import shingles, spaced_words
-from pagemill.operators.grouping import first_per_group
+from pagemill.operators.grouping import first_per_group, lookup
 from pagemill.scratch import ScratchTable, materialize, materialize_outcome
 
 # In entries of an inverted list scanned: the cost of shuffling a key, and of carrying it to one tile.
@@ -143,7 +143,7 @@ def _keys(prefixes: DataFrame, measure: _Measure, subset_size: int, boundary: in
     return subsets.drop("rest").union(prefixes.where(is_listed).select("node", F.explode("listed")))
 
 
-def _tiles(nodes: DataFrame, keys: DataFrame, block_nodes: int) -> DataFrame:
+def _members(nodes: DataFrame, keys: DataFrame, block_nodes: int) -> DataFrame:
     """Bring the sets of each key's list together.
 
     Lists that begin with the same node form one group. Near copies share nearly all their keys, so a
@@ -159,7 +159,7 @@ def _tiles(nodes: DataFrame, keys: DataFrame, block_nodes: int) -> DataFrame:
     )
     members = sets.withColumn("group", F.explode(F.array_distinct("key_groups")))
     by_values = (F.col("n_shingles") + F.size("keys")) / _BLOCK_VALUES
-    return tiled(members, F.least(F.greatest(by_values, F.lit(1 / block_nodes)), F.lit(1)))
+    return members.withColumn("share", F.least(F.greatest(by_values, F.lit(1 / block_nodes)), F.lit(1)))
 
 
 def _overlaps(sets: Ragged) -> np.ndarray:
@@ -191,6 +191,20 @@ def _verify(threshold: Fraction, tile: pa.RecordBatch, wanted: np.ndarray) -> tu
     return left[similar], right[similar], (common / union)[similar]
 
 
+def _central(threshold: Fraction, members: DataFrame) -> DataFrame:
+    """The sets within half the linking distance of their group's centre: the shingles that most of it has.
+
+    Jaccard distance is a metric, so any two of them link. A centre is under twice its group's mean set in size.
+    """
+    votes = members.select("group", "group_nodes", F.explode("shingles").alias("shingle"))
+    elected = votes.groupBy(votes.columns).count().where("2 * count > group_nodes")
+    centres = elected.groupBy("group").agg(F.collect_list("shingle").alias("centre"))
+    common = F.size(F.array_intersect("shingles", "centre")).cast("long")
+    numerator, denominator = ((1 + threshold) / 2).as_integer_ratio()
+    is_near = common * (numerator + denominator) >= (F.col("n_shingles") + F.size("centre")) * numerator
+    return lookup(members, centres, "group", spread_by="node").where(F.isnotnull("centre") & is_near)
+
+
 def jaccard_join(
     docs: DataFrame,
     doc_id: str = "doc_id",
@@ -225,10 +239,10 @@ def jaccard_join(
     prefixes = ScratchTable(_prefixes(nodes, measure, subset_size))
     if boundary is None:
         boundary = cheapest_boundary(prefixes.rows, subset_size)
-    tiles = _tiles(nodes, _keys(prefixes.rows, measure, subset_size, boundary), block_nodes)
+    members = _members(nodes, _keys(prefixes.rows, measure, subset_size, boundary), block_nodes)
     prefixes.drop()
-    verify = partial(_verify, measure.threshold)
-    return Links(sets.drop("shingles"), nodes.select("content", "node", "copies"), tiles, verify)
+    verify, central = partial(_verify, measure.threshold), partial(_central, measure.threshold)
+    return Links(sets.drop("shingles"), nodes.select("content", "node", "copies"), members, verify, central)
 
 
 def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options) -> DataFrame:
@@ -236,9 +250,11 @@ def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
 
     Rows without an id stay. Of rows that share one, that with the greatest text stays.
     """
-    others = materialize_outcome(
-        lambda: jaccard_join(docs, doc_id, text, **options).classes().where("doc_id != component_id").select("doc_id")
-    )
+
+    def superseded() -> DataFrame:
+        return jaccard_join(docs, doc_id, text, **options).classes().where("doc_id != component_id").select("doc_id")
+
+    others = materialize_outcome(superseded)
     rows = docs.select(F.col(doc_id).cast("long"), F.struct("*")).toDF("doc_id", "row")
     once_each = first_per_group(rows.where("doc_id IS NOT NULL"), "doc_id", [F.col("row")[text].desc()])
     return once_each.join(others, "doc_id", "left_anti").select("row.*").union(docs.where(F.isnull(doc_id)))

@@ -3,23 +3,27 @@
 Rows with the same content are one node, so copies cost nothing. A group of nodes is cut into blocks
 of bounded size, and each pair of blocks, a tile, is compared apart from the others. A group of
 any size is thus shared out over the cluster and no link is lost. For classes, a tile reports only a
-spanning forest and a count of links per node, so no table grows with the square of a group.
+spanning forest and a count of links per node, so no result grows with the square of a group.
+
+A large group is mostly one family of near copies, and is spared most of its tiles: nodes that are
+known to belong together, because all of them link or because links connect them, are not compared.
 """
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import groupby, pairwise
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pagemill.llm.batches import changes
 from pagemill.operators.graphs import connected_components
 from pagemill.operators.grouping import lookup
-from pagemill.scratch import materialize
+from pagemill.scratch import ScratchTable, materialize
 from pagemill.sources.tables import column_names
 
 # Given a tile's rows and a square mask of the pairs in question: the linked pairs' row numbers and scores.
@@ -27,31 +31,56 @@ Compare = Callable[[pa.RecordBatch, np.ndarray], tuple[np.ndarray, np.ndarray, n
 
 BLOCK_NODES = 512
 
+# Up to this many blocks, comparing each with all shuffles no more than finding the tiles to spare does.
+_IS_LARGE = "blocks > 6"
+
 _TILE = ("group", "low_block", "high_block")
+_FOREST_COLUMNS = "node long, root long, links long"
 _OUTPUT_ROWS = 1 << 16
 
 
-def tiled(members: DataFrame, block_share: Column) -> DataFrame:
-    """Repeat each row of (group, node) for every tile it is in. Groups of one node have no tiles.
+class _Blocks:
+    """The members of groups, dealt into blocks. Groups with nothing to compare are left out.
 
-    `block_share` is how much of a block a row takes up. `members` is read twice. Its rows are salted,
-    so that the repeating of a large group is itself shared among tasks.
+    Members for which `is_settled` holds have nothing to learn about each other. They fill blocks of
+    their own, after the open ones. `members` is read more than once. Its rows are salted, so that the
+    work on a large group is shared among tasks.
     """
-    salts = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = members.withColumn("salt", F.pmod(F.hash("node"), F.lit(salts)))
-    loads = salted.groupBy("group", "salt").agg(F.count("*").alias("nodes"), F.sum(block_share).alias("share"))
-    sizes = loads.selectExpr(
-        "group",
-        "salt",
-        "sum(nodes) OVER (PARTITION BY group) AS nodes",
-        "ceil(sum(share) OVER (PARTITION BY group)) AS blocks",
-    )
-    placed = salted.join(materialize(sizes.where("nodes > 1").drop("nodes")), ["group", "salt"]).selectExpr(
-        "*", "pmod(xxhash64(node), blocks) AS block", "explode(sequence(0, blocks - 1)) AS other"
-    )
-    return placed.selectExpr(
-        "* EXCEPT (salt, blocks, other)", "least(block, other) AS low_block", "greatest(block, other) AS high_block"
-    )
+
+    def __init__(self, members: DataFrame, is_settled: str = "false"):
+        salts = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        self._members = members.selectExpr("*", f"pmod(hash(node), {salts}) AS salt", f"{is_settled} AS is_settled")
+        loads = self._members.groupBy("group", "salt").agg(
+            F.expr("count(*) AS nodes"),
+            F.expr("sum(if(is_settled, 0, share)) AS open"),
+            F.expr("sum(if(is_settled, share, 0)) AS settled"),
+        )
+        nodes, open_blocks, settled_blocks = (
+            F.ceil(F.sum(name).over(Window.partitionBy("group"))) for name in ("nodes", "open", "settled")
+        )
+        sizes = loads.select("group", "salt", nodes, open_blocks, open_blocks + settled_blocks)
+        named = sizes.toDF("group", "salt", "group_nodes", "open_blocks", "blocks")
+        self._sizes = ScratchTable(named.where("group_nodes > 1 AND open_blocks > 0"), large=F.max(F.expr(_IS_LARGE)))
+
+    @property
+    def has_large_groups(self) -> bool:
+        return bool(self._sizes.totals["large"])
+
+    def of_large_groups(self) -> DataFrame:
+        """The members of the large groups, with their number in group_nodes."""
+        return self._members.join(materialize(self._sizes.rows.where(_IS_LARGE)), ["group", "salt"])
+
+    def tiles(self) -> DataFrame:
+        """Each member once for every tile it is in."""
+        place = "pmod(xxhash64(node), if(is_settled, blocks - open_blocks, open_blocks))"
+        others = "sequence(0, if(is_settled, open_blocks, blocks) - 1)"
+        return (
+            self._members.join(self._sizes.rows, ["group", "salt"])
+            .withColumn("block", F.expr(f"if(is_settled, open_blocks, 0) + {place}"))
+            .withColumn("other", F.explode(F.expr(others)))
+            .withColumns({"low_block": F.least("block", "other"), "high_block": F.greatest("block", "other")})
+            .drop("share", "salt", "is_settled", "group_nodes", "open_blocks", "blocks", "other")
+        )
 
 
 def _tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
@@ -94,22 +123,54 @@ def _as_forest(tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray, _score
     return [nodes[linked], nodes[_least_reachable(len(tile), left, right)[linked]], links[linked].astype(np.int64)]
 
 
+def _as_bridges(tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray, scores: np.ndarray) -> list[np.ndarray]:
+    """The forest of the links between nodes that have had different roots so far."""
+    roots = tile["root"].to_numpy()
+    apart = roots[left] != roots[right]
+    return _as_forest(tile, left[apart], right[apart], scores[apart])
+
+
+def _cliques(central: DataFrame) -> DataFrame:
+    """The forest of the links among each group's central members. A node counts in the least such group only."""
+    homes = materialize(central.groupBy("node", "copies").agg(F.min("group").alias("group")))
+    totals = homes.groupBy("group").agg(F.expr("min(node) AS root"), F.expr("sum(copies) AS total"))
+    joined = lookup(homes, totals, "group", spread_by="node")
+    return joined.selectExpr("node", "root", "total - copies AS links").where("links > 0")
+
+
+def _split_groups(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """group, node, root and in_largest, the group's largest class, for the groups that have several classes."""
+    classed = materialize(members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
+    sizes = classed.groupBy("group", "root").count()
+    groups = sizes.groupBy("group").agg(F.expr("count(*) AS classes"), F.expr("max(struct(count, root)) AS largest"))
+    split = lookup(classed, groups, "group", spread_by="node").where("classes > 1")
+    return split.selectExpr("group", "node", "root", "root = largest.root AS in_largest")
+
+
 @dataclass(frozen=True)
 class Links:
     """The outcome of a similarity search, to be read as `classes` or as `pairs` and `membership`.
 
     `rows` has doc_id and content, which is null for rows known to have no partner. `nodes` has one row
-    per content: node, its least doc_id, and copies. `tiles` comes from `tiled` and includes copies.
+    per content: node, its least doc_id, and copies. `members` has a row for each node in each group of
+    candidates: group, node, copies, the `share` of a block that it takes up, and what `compare` needs.
+    `central`, if the measure has such a test, picks members of which any two in a group are sure to link.
     """
 
     rows: DataFrame
     nodes: DataFrame
-    tiles: DataFrame
+    members: DataFrame
     compare: Compare
+    central: Callable[[DataFrame], DataFrame] | None = None
+
+    @property
+    def tiles(self) -> DataFrame:
+        """The members, laid out so that each two of a group meet in one tile."""
+        return self._blocks.tiles()
 
     def pairs(self) -> DataFrame:
         """left_id < right_id and similarity, once for each link between different contents."""
-        return self._report(_as_pairs, "left_id long, right_id long, similarity double")
+        return self._report(self.tiles, _as_pairs, "left_id long, right_id long, similarity double")
 
     def membership(self) -> DataFrame:
         """doc_id and representative_id, under which the document appears in `pairs`."""
@@ -117,18 +178,38 @@ class Links:
         return joined.selectExpr("doc_id", "coalesce(node, doc_id) AS representative_id")
 
     def classes(self) -> DataFrame:
-        """The rows with component_id, the least doc_id that links lead to, and n_links, which counts copies."""
-        forest = materialize(self._report(_as_forest, "node long, root long, links long"))
-        roots = connected_components(forest.select("node", "root"))
+        """The rows with component_id, the least doc_id that links lead to, and n_links, which counts copies.
+
+        The links among the central members of a large group are counted without comparing them.
+        """
+        if self.central and self._blocks.has_large_groups:
+            cliques = materialize(_cliques(self.central(self._blocks.of_large_groups())))
+            forest = materialize(self._bridges(self.members, cliques.drop("links")).unionByName(cliques))
+        else:
+            forest = materialize(self._report(self.tiles, _as_forest, _FOREST_COLUMNS))
+        roots = connected_components(forest.drop("links"))
         degrees = forest.groupBy("node").agg(F.sum("links").alias("links"))
-        found = self.nodes.join(degrees.join(roots, "node"), "node", "left").selectExpr(
-            "content", "coalesce(root, node) AS component_id", "copies - 1 + coalesce(links, 0) AS n_links"
-        )
+        found = self._rows_with(degrees.join(roots, "node"), "copies - 1 + coalesce(links, 0) AS n_links")
+        return found.withColumn("n_links", F.coalesce("n_links", F.lit(0)))
+
+    @cached_property
+    def _blocks(self) -> _Blocks:
+        return _Blocks(self.members)
+
+    def _bridges(self, among: DataFrame, roots: DataFrame) -> DataFrame:
+        """The forest of the links in some groups that join different classes, given the known classes' roots."""
+        split = materialize(_split_groups(among.select("group", "node"), roots))
+        blocks = _Blocks(self.members.join(split, ["group", "node"]), is_settled="in_largest")
+        return self._report(blocks.tiles(), _as_bridges, _FOREST_COLUMNS)
+
+    def _rows_with(self, roots: DataFrame, *measures: str) -> DataFrame:
+        """The rows with component_id and some SQL expressions of their node, given the linked nodes' roots."""
+        by_node = self.nodes.join(roots, "node", "left")
+        found = by_node.selectExpr("content", "coalesce(root, node) AS component_id", *measures)
         joined = lookup(self.rows, found, "content", spread_by="doc_id").drop("content")
-        alone = {"component_id": F.coalesce("component_id", "doc_id"), "n_links": F.coalesce("n_links", F.lit(0))}
-        return joined.withColumns(alone)
+        return joined.withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
-    def _report(self, shape: Callable[..., list[np.ndarray]], columns: str) -> DataFrame:
+    def _report(self, tiles: DataFrame, shape: Callable[..., list[np.ndarray]], columns: str) -> DataFrame:
         compare, names = self.compare, column_names(columns)
 
         def report(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -144,4 +225,4 @@ class Links:
             if waiting:
                 yield pa.concat_batches(waiting)
 
-        return self.tiles.repartition(*_TILE).sortWithinPartitions(*_TILE).mapInArrow(report, columns)
+        return tiles.repartition(*_TILE).sortWithinPartitions(*_TILE).mapInArrow(report, columns)

@@ -1,6 +1,7 @@
 """Texts and tables for the tests. All of them are made up."""
 
 import random
+from collections import Counter
 from pathlib import Path
 
 import pyarrow as pa
@@ -69,4 +70,5 @@ def expected_classes(ids, links):
         if classes[one] is not classes[other]:
             merged = classes[one] | classes[other]
             classes.update(dict.fromkeys(merged, merged))
-    return [(number, min(classes[number]), sum(number in link for link in links)) for number in ids]
+    degrees = Counter(number for link in links for number in link)
+    return [(number, min(classes[number]), degrees[number]) for number in ids]

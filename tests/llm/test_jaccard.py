@@ -7,6 +7,7 @@ from itertools import combinations
 import duckdb
 import pytest
 
+from pagemill.llm import jaccard
 from pagemill.llm.jaccard import cheapest_boundary, drop_near_duplicates, jaccard_join
 from pagemill.llm.queries import equivalent_sql, jaccard_components
 from pagemill.sources.tables import table_path
@@ -69,6 +70,38 @@ def test_a_large_family_is_shared_out_without_a_row_per_pair(spark):
     assert_same_rows(links.classes().select("component_id", "n_links"), [(0, 599)] * 600)
 
 
+def test_a_tight_family_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    """Only the dozen looser copies have to meet the others. Every tenth text is there twice."""
+    chance, verify, compared = random.Random(8), jaccard._verify, spark.sparkContext.accumulator(0)
+
+    def counting(threshold, tile, wanted):
+        compared.add(int(wanted.sum()))
+        return verify(threshold, tile, wanted)
+
+    monkeypatch.setattr(jaccard, "_verify", counting)
+    base = prose(chance, 150)
+    texts = [edited(chance, base, edits) for edits in [2, 3, 4, 6] * 3] + [f"{base} {number}" for number in range(400)]
+    texts += texts[::10]
+    expected = expected_classes(range(len(texts)), all_links([shingle_set(text, 5) for text in texts], 0.8))
+    assert_same_rows(jaccard_join(documents(spark, texts), block_nodes=20).classes().drop("n_shingles"), expected)
+    assert compared.value < 0.3 * 412 * 411 / 2
+
+
+def test_a_set_is_central_up_to_exactly_half_the_linking_distance(spark):
+    sets = [range(20), range(20), range(18), range(3, 20), range(22), range(23), range(100, 120)]
+    rows = [(0, 7, node, len(own), list(own)) for node, own in enumerate(sets)]
+    without_centre = [(1, 2, 7, 1, [1]), (1, 2, 8, 1, [2])]
+    columns = "group long, group_nodes long, node long, n_shingles long, shingles array<long>"
+    central = jaccard._central(Fraction(4, 5), spark.createDataFrame(rows + without_centre, columns))
+    assert_same_rows(central.select("node"), [(0,), (1,), (2,), (4,)])
+
+
+def test_near_duplicates_go_alike_when_families_span_many_blocks(spark, texts):
+    classes = expected_classes(range(len(texts)), all_links([shingle_set(text, 5) for text in texts], 0.8))
+    kept = drop_near_duplicates(documents(spark, texts), block_nodes=1).select("doc_id")
+    assert_same_rows(kept, {(least,) for _, least, _ in classes})
+
+
 def test_boundary_follows_the_cost_of_subsets_and_of_lists(spark):
     def boundary(list_length):
         rows = [(size, [0] * (size // 5), [0] * (size // 5 + 1), list_length * (size // 5)) for size in (16, 64, 4096)]
