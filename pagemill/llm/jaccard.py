@@ -252,7 +252,7 @@ def drop_near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "t
     """
 
     def superseded() -> DataFrame:
-        return jaccard_join(docs, doc_id, text, **options).classes().where("doc_id != component_id").select("doc_id")
+        return jaccard_join(docs, doc_id, text, **options).components().where("doc_id != component_id").select("doc_id")
 
     others = materialize_outcome(superseded)
     rows = docs.select(F.col(doc_id).cast("long"), F.struct("*")).toDF("doc_id", "row")

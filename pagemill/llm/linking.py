@@ -70,10 +70,11 @@ class _Blocks:
         """The members of the large groups, with their number in group_nodes."""
         return self._members.join(materialize(self._sizes.rows.where(_IS_LARGE)), ["group", "salt"])
 
-    def tiles(self) -> DataFrame:
-        """Each member once for every tile it is in."""
+    def tiles(self, neighbours_only: str = "false") -> DataFrame:
+        """Each member once for every tile it is in, or for those of its block with itself and the two beside it."""
         place = "pmod(xxhash64(node), if(is_settled, blocks - open_blocks, open_blocks))"
-        others = "sequence(0, if(is_settled, open_blocks, blocks) - 1)"
+        neighbours = "array_distinct(array(pmod(block - 1, blocks), block, pmod(block + 1, blocks)))"
+        others = f"if({neighbours_only}, {neighbours}, sequence(0, if(is_settled, open_blocks, blocks) - 1))"
         return (
             self._members.join(self._sizes.rows, ["group", "salt"])
             .withColumn("block", F.expr(f"if(is_settled, open_blocks, 0) + {place}"))
@@ -149,7 +150,7 @@ def _split_groups(members: DataFrame, roots: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Links:
-    """The outcome of a similarity search, to be read as `classes` or as `pairs` and `membership`.
+    """The outcome of a similarity search, to be read as `classes`, as `components`, or as `pairs` and `membership`.
 
     `rows` has doc_id and content, which is null for rows known to have no partner. `nodes` has one row
     per content: node, its least doc_id, and copies. `members` has a row for each node in each group of
@@ -192,6 +193,21 @@ class Links:
         found = self._rows_with(degrees.join(roots, "node"), "copies - 1 + coalesce(links, 0) AS n_links")
         return found.withColumn("n_links", F.coalesce("n_links", F.lit(0)))
 
+    def components(self) -> DataFrame:
+        """`classes` without n_links, which spares the comparisons in loose families as well as in tight ones.
+
+        At first the blocks of a large group meet only their neighbours, which connects most of a family.
+        Then whatever is outside the group's largest class meets the whole group. Every link that is
+        passed over has both ends in one class already, so the result is exact.
+        """
+        forest = self._report(self._blocks.tiles(neighbours_only=_IS_LARGE), _as_forest, _FOREST_COLUMNS)
+        roots = connected_components(forest.drop("links"))
+        if self._blocks.has_large_groups:
+            bridges = ScratchTable(self._bridges(self._blocks.of_large_groups(), roots).drop("links"))
+            if bridges.count:
+                roots = connected_components(roots.union(bridges.rows))
+        return self._rows_with(roots)
+
     @cached_property
     def _blocks(self) -> _Blocks:
         return _Blocks(self.members)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pagemill.llm.batches import piecewise, whole_text
-from pagemill.llm.linking import BLOCK_NODES, Links, tiled
+from pagemill.llm.linking import BLOCK_NODES, Links
 from pagemill.llm.words import plain_words
 from pagemill.scratch import ScratchTable, materialize
 
@@ -115,5 +115,5 @@ def hamming_join(
 
     masks = table_masks(radius, blocks or cheapest_blocks(radius, nodes.count))
     entries = nodes.rows.select("*", F.posexplode(F.lit(np.array(masks))).alias("table", "mask"))
-    members = entries.withColumn("group", F.expr("xxhash64(table, content & mask)")).drop("mask")
-    return Links(prints, nodes.rows, tiled(members, F.lit(1 / block_nodes)), partial(_within, radius, masks))
+    members = entries.withColumns({"group": F.expr("xxhash64(table, content & mask)"), "share": F.lit(1 / block_nodes)})
+    return Links(prints, nodes.rows, members.drop("mask"), partial(_within, radius, masks))
