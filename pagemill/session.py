@@ -26,6 +26,8 @@ JOB_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Spark rates opening a file like reading 4 MB, but that much of compressed pages is seconds of work.
+    "spark.sql.files.openCostInBytes": "1m",
     **SMALL_BATCH_SETTINGS,
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
