@@ -40,7 +40,6 @@ _PART_FIELDS = {
 }
 PART_TYPE = f"struct<{', '.join(f'{name}: {kind}' for name, kind in _PART_FIELDS.items())}>"
 
-_PIECE = ("conv_id", "segment", "piece")
 _FORMATTED_COLUMNS = (
     "text string, n_turns long, n_tokens long, loss_spans array<struct<start: long, end: long>>, "
     "attachments array<struct<type: string, uri: string, start: long, end: long, n_tokens: long>>"
@@ -214,7 +213,8 @@ def format_conversations(
     said = F.struct(F.col(turn).alias("turn"), whole_text(role).alias("role"), parts.alias("parts"))
     place = F.struct(F.col(conv_id).alias("conv_id"), F.floor(F.col(turn) / segment_turns).alias("segment"))
     rows = _in_pieces(turns.select(place.alias("place"), said.alias("said")), segment_turns)
-    pieces = rows.select("place.*", "piece", "said", "copies").repartition(*_PIECE).groupBy(*_PIECE)
+    # The key is one struct: Spark would drop a constant piece from the grouping, and then shuffle again.
+    pieces = rows.withColumn("place", rows.place.withField("piece", rows.piece)).repartition("place").groupBy("place")
 
     vocabulary, result = read_vocabulary(ranks, RANKS_FILE), to_arrow_type(StructType.fromDDL(_FORMATTED_COLUMNS))
 
@@ -224,7 +224,7 @@ def format_conversations(
 
     flatten = piecewise(prepare, _FORMATTED_COLUMNS, piece_size=segment_turns)
     ordered = pieces.agg(F.expr("sort_array(flatten(collect_list(array_repeat(said, copies)))) AS turns"))
-    return ordered.withColumn("flat", flatten("turns")).select(*_PIECE, "flat.*")
+    return ordered.withColumn("flat", flatten("turns")).select("place.*", "flat.*")
 
 
 def read_turns(text: Column) -> Column:

@@ -100,6 +100,11 @@ def test_repeated_and_missing_turn_numbers_cannot_crowd_a_row(spark):
         assert sum(pieces, []) == [text for _, text in said]
 
 
+def test_turns_are_shuffled_once(spark, capsys):
+    format_conversations(turn_table(spark, [(1, 0, "user", "hi")])).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 def test_nulls_repeats_other_columns_and_empty_tables(spark):
     rows = [(1, 0, "b", "x"), (1, 0, "a", "y"), (1, 0, "a", "y"), (1, None, None, None), (None, 0, "a", "")]
     turns = with_clashing_columns(turn_table(spark, rows), "segment", "parts", "said", "flat")
