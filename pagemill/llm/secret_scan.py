@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pagemill.llm.batches import piecewise, whole_text
 from pagemill.llm.vocabularies import RANKS_FILE, count_tokens, rank_encoding, read_vocabulary
 
-# Secrets known by their form: a pattern whose group is the secret, and the secret's least length.
+# Secrets known by their form: a pattern whose group is the secret value, and that value's least length.
 KNOWN_FORMS = {
     "assign": (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 12),
     "access": (r"(AKIA[A-Z0-9]+)", 18),
@@ -44,13 +44,14 @@ _PUBLIC = re.compile(rf"(?<![A-Za-z0-9])(?:{'|'.join(_DIGESTS_AND_IDS)})(?![A-Za
 # Names made of short parts in one case, such as paths, dates and x86_64-v2, and plain numbers.
 _IDENTIFIER = re.compile(r"(?:[a-z0-9]{0,8}[/_+-])+[a-z0-9]{0,8}|(?:[A-Z0-9]{0,8}_)+[A-Z0-9]{0,8}|[0-9/_+-]+")
 
-_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
+_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "value_start": pa.int64()}))
 
 
 class Span(NamedTuple):
     kind: str
     start: int
     end: int
+    value_start: int
 
 
 @dataclass(frozen=True)
@@ -89,12 +90,12 @@ class _Scanner:
 
     def _scan(self, text: str) -> list[Span]:
         known = [
-            Span(kind, *match.span(1))
+            Span(kind, *match.span(), match.start(1))
             for kind, form, least in self._forms
             for match in form.finditer(text)
             if len(match[1]) >= least
         ]
-        reported = {(span.start, span.end) for span in known}
+        reported = {(span.value_start, span.end) for span in known}
         further = [span for span in self._random_strings(text) if (span.start, span.end) not in reported]
         return sorted(known + further, key=lambda span: span.start)
 
@@ -104,15 +105,15 @@ class _Scanner:
         for match in self._candidate.finditer(_PUBLIC.sub(lambda public: " " * len(public[0]), text)):
             found = match[1]
             if not _IDENTIFIER.fullmatch(found) and len(found) < self._limit * count_tokens(self._encoding, found):
-                yield Span(RANDOM, *match.span())
+                yield Span(RANDOM, *match.span(), match.start())
 
 
 def _masked(text: str, spans: list[Span], mask: str) -> str:
     pieces, done = [], 0
-    for span in spans:
-        if span.start >= done:
-            pieces += [text[done : span.start], mask]
-        done = max(done, span.end)
+    for start, end in sorted((span.value_start, span.end) for span in spans):
+        if start >= done:
+            pieces += [text[done:start], mask]
+        done = max(done, end)
     return "".join([*pieces, text[done:]])
 
 
@@ -124,18 +125,22 @@ def _scanning(test: EfficiencyTest, method: Callable[..., pa.Array], result: str
 def with_secrets(
     rows: DataFrame, text: str = "text", output: str = "secrets", *, test: EfficiencyTest = EfficiencyTest()
 ) -> DataFrame:
-    """Add the text's secrets as an array of (kind, start, end), in code points with ends exclusive.
+    """Add the text's secrets as an array of (kind, start, end, value_start), in code points with ends exclusive.
 
+    A span is the whole match, so an assignment's begins at its name. The secret itself begins at `value_start`.
     Spans are ordered by start, then as in `KNOWN_FORMS`, with `random` last. Those of different kinds
     may overlap. A null or empty text has none, a long one is scanned whole, and repeated rows stay.
     """
-    scan = _scanning(test, _Scanner.spans, "array<struct<kind: string, start: long, end: long>>")
+    scan = _scanning(test, _Scanner.spans, "array<struct<kind: string, start: long, end: long, value_start: long>>")
     return rows.withColumn(output, scan(whole_text(text)))
 
 
 def mask_secrets(
     rows: DataFrame, text: str = "text", *, mask: str = "<SECRET>", test: EfficiencyTest = EfficiencyTest()
 ) -> DataFrame:
-    """Replace each span of `with_secrets`, or each run of overlapping ones, by `mask`. A null text stays null."""
+    """Replace each value that `with_secrets` finds, or each run of overlapping ones, by `mask`.
+
+    The name in an assignment stays, and a null text stays null.
+    """
     masked = _scanning(test, _Scanner.masked, "string", mask=mask)(whole_text(text))
     return rows.withColumn(text, F.when(F.isnotnull(text), masked))
